@@ -1,0 +1,31 @@
+"""Merging new rows into a stored table, one partition rewrite at a time."""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadwright.operators.latest import latest
+from loadwright.sources.tables import Table
+
+
+def fold_into(
+    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Mapping[str, Any] | None = None
+) -> None:
+    """Replace the partitions that `rows` fall into by `combine` of their old and new rows.
+
+    Rows that `combine` merges must share a partition. `rows` is evaluated twice.
+    """
+    touched = table.partitions_of(rows)
+    together = table.read(touched).unionByName(rows) if table.exists else rows
+    table.write(combine(together), replacing=touched, marks=marks)
+
+
+def upsert(table: Table, rows: DataFrame, key: Sequence[str], marks: Mapping[str, Any] | None = None) -> None:
+    """Insert `rows`, unique by `key`, in place of stored rows with that key. The key must decide the partition."""
+    touched = table.partitions_of(rows)
+    if table.exists:
+        stored = table.read(touched).withColumn("_is_new", F.lit(False))
+        rows = latest(stored.unionByName(rows.withColumn("_is_new", F.lit(True))), key, ["_is_new"]).drop("_is_new")
+    table.write(rows, replacing=touched, marks=marks)
