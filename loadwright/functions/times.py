@@ -1,6 +1,6 @@
 """Date and time expressions on zoneless timestamps. None depends on the session's time zone."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day)
+
+
 def timestamp(value: datetime) -> Column:
     """A zoneless literal; `lit` would read the value in the machine's time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -36,6 +36,13 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise if a key occurs more than once."""
+    repeats = repeated_keys(rows, key).count()
+    if repeats:
+        raise ConstraintError(f"{repeats} values of the key ({', '.join(key)}) occur more than once")
+
+
 def constraint_report(rows: DataFrame, table_name: str, rules: Mapping[str, Column], key: Sequence[str]) -> DataFrame:
     """One row per rule and one for 'unique_key', with the number of offending rows, in one pass.
 

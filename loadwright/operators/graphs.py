@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import lookup_join
+from loadwright.operators.joins import hot_keys, lookup_join
 from loadwright.sources.scratch import Scratch
-from loadwright.sources.shards import union_all
+from loadwright.sources.small import union_all
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each node that has a link in (left, right), the smallest node connected to it.
+    """For each node that is linked to another in (left, right), the smallest node connected to it.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which never add links, until each component is a star around
@@ -36,17 +36,20 @@ def _progress(edges: DataFrame) -> tuple[int, int]:
     return found[0] or 0, found[1]
 
 
+def _join(rows: DataFrame, lookup: DataFrame, key: str, how: str, row_count: int) -> DataFrame:
+    return lookup_join(rows, lookup, [key], how, hot_keys(rows, [key], row_count))
+
+
 def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    joined = lookup_join(edges, smallest, ["low"], "left", edge_count)
-    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
+    return _join(edges, smallest, "low", "left", edge_count).select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    joined = lookup_join(edges, smallest, ["high"], "inner", edge_count)
+    joined = _join(edges, smallest, "high", "inner", edge_count)
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
@@ -59,34 +62,26 @@ def roots(parents: DataFrame) -> DataFrame:
     which doubles the distance covered. Columns: node, root and depth.
     """
     scratch = Scratch(parents.sparkSession)
-    parents = scratch.keep(parents.select("node", F.col("parent").alias("ancestor")))
+    parents, size = scratch.keep_and_measure(parents.selectExpr("node", "parent AS ancestor"), nodes=F.count("*"))
     nodes = parents.select(F.col("node").alias("ancestor"), F.lit(True).alias("is_node"))
-    state = scratch.keep(
-        lookup_join(parents, nodes, ["ancestor"], "left").select(
-            "node",
-            F.when(F.col("is_node"), F.col("ancestor")).otherwise(F.col("node")).alias("ancestor"),
-            F.when(F.col("is_node"), 1).otherwise(0).cast("bigint").alias("depth"),
-            F.col("is_node").isNull().alias("at_root"),
-        )
+    climbing = _join(parents, nodes, "ancestor", "left", size["nodes"]).select(
+        "node",
+        F.when(F.col("is_node"), F.col("ancestor")).otherwise(F.col("node")).alias("ancestor"),
+        F.when(F.col("is_node"), 1).otherwise(0).cast("bigint").alias("depth"),
+        F.col("is_node").isNull().alias("at_root"),
     )
     finished = []
     while True:
-        arrived, climbing = state.agg(F.count_if("at_root"), F.count_if(~F.col("at_root"))).first()
+        state, size = scratch.keep_and_measure(climbing, nodes=F.count("*"), arrived=F.count_if("at_root"))
         finished.append(state.where("at_root"))
-        state = state.where(~F.col("at_root"))
+        climbing = state.where("NOT at_root")
         # Depths below a root have no gaps, so after a pass without arrivals only rings are left.
-        if not arrived or not climbing:
+        if size["arrived"] in (0, size["nodes"]):
             break
-        known = union_all([*finished, state]).toDF("ancestor", "further", "further_depth", "at_root")
-        state = scratch.keep(
-            lookup_join(state.drop("at_root"), known, ["ancestor"], "inner", climbing).select(
-                "node",
-                F.col("further").alias("ancestor"),
-                (F.col("depth") + F.col("further_depth")).alias("depth"),
-                "at_root",
-            )
-        )
-    return union_all([*finished, state]).select(
+        known = union_all([*finished[:-1], state]).toDF("ancestor", "further", "further_depth", "at_root")
+        climbing = _join(climbing.drop("at_root"), known, "ancestor", "inner", size["nodes"] - size["arrived"])
+        climbing = climbing.selectExpr("node", "further AS ancestor", "depth + further_depth AS depth", "at_root")
+    return union_all([*finished, climbing]).select(
         "node",
         F.when(F.col("at_root"), F.col("ancestor")).alias("root"),
         F.when(F.col("at_root"), F.col("depth")).alias("depth"),

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.joins import lookup_join
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the one row that is greatest in `order`, nulls lowest.
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Per key, the one row that wins by `order`: a name prefers the greatest value, nulls lowest.
 
-    Spark applies the limit before the shuffle too, so a hot key sends one row per task.
+    A sort expression in `order` prefers what it sorts first. Spark picks winners before the
+    shuffle too, so a hot key sends one row per task.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
-    return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
+    preferences = [F.desc_nulls_last(item) if isinstance(item, str) else item for item in order]
+    best_first = Window.partitionBy(*keys).orderBy(*preferences)
+    return rows.withColumn("_place", F.row_number().over(best_first)).where("_place = 1").drop("_place")
 
 
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

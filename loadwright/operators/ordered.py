@@ -10,17 +10,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Values = Mapping[str, Column | str]
+
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Mapping[str, Column | str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Values
 ) -> DataFrame:
     """Add each of `values` as it is in the key's previous row. `order` must be unique per key."""
     return _with_neighbour(rows, keys, order, block, values, F.lag, F.lead)
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Mapping[str, Column | str]
-) -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Values) -> DataFrame:
     """Add each of `values` as it is in the key's next row. `order` must be unique per key."""
     return _with_neighbour(rows, keys, order, block, values, F.lead, F.lag)
 
@@ -30,7 +30,7 @@ def _with_neighbour(
     keys: Sequence[str],
     order: Sequence[str],
     block: Column,
-    values: Mapping[str, Column | str],
+    values: Values,
     toward: Callable[..., Column],
     away: Callable[..., Column],
 ) -> DataFrame:
@@ -45,7 +45,10 @@ def _with_neighbour(
     # The first and last rows of a key's blocks share one group; all other rows stay in their block.
     group = F.when(~(F.col("_needs") | F.col("_gives")), F.col("_block"))
     across = Window.partitionBy(*keys, group).orderBy(*order)
-    filled = {name: F.when(F.col("_needs"), toward(value).over(across)).otherwise(F.col(name)) for name, value in values.items()}
+    filled = {
+        name: F.when(F.col("_needs"), toward(value).over(across)).otherwise(F.col(name))
+        for name, value in values.items()
+    }
     return marked.withColumns(filled).drop("_block", "_needs", "_gives")
 
 
@@ -55,12 +58,13 @@ def with_earlier(
     order: Sequence[str],
     block: Column,
     *,
-    counts: Mapping[str, Column | str] | None = None,
-    maxima: Mapping[str, Column | str] | None = None,
+    counts: Values | None = None,
+    maxima: Values | None = None,
 ) -> DataFrame:
-    """Add aggregates over the key's earlier rows, the row itself left out.
+    """Add aggregates over the key's earlier rows, the row itself left out. Keys must not be null.
 
-    `counts` are whole numbers to sum, 0 in the first row; `maxima` are null there.
+    `counts` are whole numbers to sum, 0 in the first row; each also gives `<name>_total`, its sum
+    over all of the key's rows. `maxima` are null in the first row. `rows` is evaluated twice.
     """
     counts, maxima = counts or {}, maxima or {}
     measures = {name: (F.sum, value) for name, value in counts.items()}
@@ -68,16 +72,22 @@ def with_earlier(
     earlier = (Window.unboundedPreceding, -1)
     inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
     across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
+    whole_key = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     blocked = rows.withColumn("_block", block)
-    per_block = blocked.groupBy(*keys, "_block").agg(*(fold(value).alias(name) for name, (fold, value) in measures.items()))
+    per_block = blocked.groupBy(*keys, "_block").agg(
+        *(fold(value).alias(name) for name, (fold, value) in measures.items())
+    )
     carried = per_block.select(
-        *keys, "_block", *(fold(name).over(across).alias(f"_carried_{name}") for name, (fold, _) in measures.items())
+        *keys,
+        "_block",
+        *(fold(name).over(across).alias(f"_carried_{name}") for name, (fold, _) in measures.items()),
+        *(F.sum(name).over(whole_key).alias(f"{name}_total") for name in counts),
     )
     local = blocked.withColumns({name: fold(value).over(inside) for name, (fold, value) in measures.items()})
-
-    def whole(name: str) -> Column:
-        parts = F.col(name), F.col(f"_carried_{name}")
-        return F.greatest(*parts) if name in maxima else F.coalesce(parts[0], F.lit(0)) + F.coalesce(parts[1], F.lit(0))
-
-    return local.join(carried, [*keys, "_block"]).select(*rows.columns, *(whole(name).alias(name) for name in measures))
+    return local.join(carried, [*keys, "_block"]).select(
+        *rows.columns,
+        *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in counts),
+        *(f"{name}_total" for name in counts),
+        *(F.greatest(name, f"_carried_{name}").alias(name) for name in maxima),
+    )

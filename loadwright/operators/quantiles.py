@@ -15,7 +15,7 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     histogram in blocks. Keys and values must not be null.
     """
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    placed = with_earlier(histogram, keys, [value], F.shiftright(value, 16), counts={"_below": "_rows"})
-    sizes = histogram.groupBy(*keys).agg(F.shiftright(F.sum("_rows") + 1, 1).alias("_middle"))
-    holds_middle = (F.col("_below") < F.col("_middle")) & (F.col("_middle") <= F.col("_below") + F.col("_rows"))
-    return placed.join(sizes, list(keys)).where(holds_middle).select(*keys, F.col(value).alias(name))
+    placed = with_earlier(histogram, keys, [value], F.shiftright(value, 14), counts={"_below": "_rows"})
+    middle = F.shiftright(F.col("_below_total") + 1, 1)
+    holds_middle = (F.col("_below") < middle) & (middle <= F.col("_below") + F.col("_rows"))
+    return placed.where(holds_middle).select(*keys, F.col(value).alias(name))

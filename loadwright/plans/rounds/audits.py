@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.amounts import minus, ratio, total
-from loadwright.functions.times import seconds_between, timestamp
+from loadwright.functions.times import midnight, seconds_between, timestamp
 from loadwright.operators.sequences import number_gaps
 from loadwright.plans.rounds.table import SOURCE_COLUMNS, as_loaded
-from loadwright.plans.rounds.windows import midnight
 
 
 def duplicate_ids(loaded: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from itertools import batched, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import day_of, timestamp
+from loadwright.functions.times import day_of, midnight, timestamp
 from loadwright.operators.calendars import DAY, days_between
 from loadwright.operators.constraints import breaks_any
 from loadwright.plans.modes import check_range
 from loadwright.plans.rounds.table import as_loaded, load_rules, open_rounds, quarantine
 from loadwright.plans.rounds.tenants import Tenant, is_listed
-from loadwright.plans.rounds.windows import end_of_day, midnight
+from loadwright.plans.rounds.windows import end_of_day
 
 FINISHED_DAYS = "backfilled_days"
 

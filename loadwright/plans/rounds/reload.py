@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import ConstraintError
 from loadwright.functions.amounts import total
-from loadwright.functions.times import day_of, timestamp
+from loadwright.functions.times import day_of, midnight, timestamp
 from loadwright.operators.calendars import days_between
 from loadwright.plans.modes import Mode, check_range, utc_today
 from loadwright.plans.rounds.table import as_loaded, has_long_type, load_rules, open_rounds, quarantine
@@ -22,7 +22,6 @@ from loadwright.plans.rounds.windows import (
     end_of_day,
     extract,
     mark_loaded,
-    midnight,
     range_windows,
     recent_windows,
     resume_points,
@@ -87,8 +86,11 @@ def reload_rounds(
     fresh = extract(source, windows)
     report, changed_days = _tally(_changes(loaded, fresh, windows), windows)
     _record_findings(table, fresh, report, strict)
-    rows = _without_windows(table.read(changed_days), windows).unionByName(as_loaded(fresh.where(~has_long_type())))
-    table.write(rows if changed_days else None, replacing=changed_days)
+    if changed_days:
+        kept = _without_windows(table.read(changed_days), windows)
+        table.write(as_loaded(fresh.where(~has_long_type())), clustered=kept, replacing=changed_days)
+    else:
+        table.write()
     return report
 
 
@@ -122,7 +124,7 @@ def delete_rounds(spark: SparkSession, target: str, tenants: Sequence[Tenant], s
     marked = mark_loaded(table.read(days_between(start.date(), end.date())), windows)
     deleted = dict(marked.where("is_replaced").groupBy("round_date").count().collect())
     if deleted:
-        table.write(_without_windows(table.read(deleted), windows), replacing=deleted)
+        table.write(clustered=_without_windows(table.read(deleted), windows), replacing=deleted)
     return sum(deleted.values())
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import TooManyRowsError
 from loadwright.sources.datasets import SCHEMAS, SOURCE_ROUNDS
-from loadwright.sources.shards import Shards, union_all
-from loadwright.sources.small import collect_small, small_table
+from loadwright.sources.shards import Shards
+from loadwright.sources.small import collect_small, small_table, union_all
 
 # Everything with a row per tenant is broadcast, and this is what bounds it.
 MAX_TENANTS = 10_000

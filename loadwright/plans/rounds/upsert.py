@@ -9,11 +9,9 @@ from loadwright.functions.times import day_of
 from loadwright.operators.constraints import breaks_any
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.latest import latest
-from loadwright.plans.rounds.table import SOURCE_COLUMNS, as_loaded, load_rules, open_rounds, quarantine
+from loadwright.plans.rounds.table import KEY, SOURCE_COLUMNS, as_loaded, load_rules, open_rounds, quarantine
 from loadwright.plans.rounds.tenants import Tenant, is_listed
 
-KEY = ["id", "round_date"]
-
 
 def upsert_rounds(source: DataFrame, target: str, tenants: Sequence[Tenant]) -> None:
     """Make the last committed version of each source round the only row of its id and day.

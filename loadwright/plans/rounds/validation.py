@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConstraintError
-from loadwright.functions.times import timestamp
+from loadwright.functions.times import midnight, timestamp
 from loadwright.operators.calendars import DAY
 from loadwright.operators.constraints import broken_rules
 from loadwright.plans.rounds.table import load_rules
 from loadwright.plans.rounds.tenants import Tenant, tenant_table
-from loadwright.plans.rounds.windows import midnight
 
 
 def source_rules(today: date) -> dict[str, Column]:

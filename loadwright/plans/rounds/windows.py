@@ -1,13 +1,13 @@
 """Which part of the round table a reload replaces."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import MILLISECOND, day_key, day_of, timestamp
+from loadwright.functions.times import MILLISECOND, day_key, day_of, midnight, timestamp
 from loadwright.operators.calendars import DAY, calendar
 from loadwright.plans.rounds.tenants import Tenant, tenant_table
 from loadwright.sources.small import small_table
@@ -32,10 +32,6 @@ class ReloadWindow(NamedTuple):
     end: datetime
 
 
-def midnight(day: date) -> datetime:
-    return datetime.combine(day, time())
-
-
 def end_of_day(day: date) -> datetime:
     """23:59:59.999, where every window ends; rounds after it wait for the next day's window."""
     return midnight(day + DAY) - MILLISECOND

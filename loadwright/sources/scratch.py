@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,20 +29,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
 class Scratch:
     """A private folder for rows that are read more than once or that end a long lineage.
 
-    In a `with` block the folder is removed at the end. Without one it stays, which is what an
-    operator needs whose result is still to be evaluated.
+    In a `with` block the folder, which this object made up, is removed at the end. Without one it
+    stays, which is what an operator needs whose result is still to be evaluated.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Evaluate `rows` once and return them as a scan of Parquet files."""
         path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_and_measure(
+        self, rows: DataFrame, partition_by: str | None = None, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """As `keep`, with aggregates over all rows that are taken while they are written."""
+        observation = Observation()
+        observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        return self.keep(observed, partition_by), observation.get
+
     def __enter__(self) -> "Scratch":
         return self
 

@@ -1,14 +1,16 @@
 """One logical table that is stored as many: one per tenant, or one per day."""
 
 import re
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from datetime import date
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadwright.functions.names import quoted
 from loadwright.sources.filesystem import FileSystem
-from loadwright.sources.small import as_schema
+from loadwright.sources.small import MAX_DAYS, as_schema, collect_small, union_all
 
 CATALOG_PREFIX = "table:"
 
@@ -50,9 +52,26 @@ class CatalogShards:
         return self.spark.catalog.tableExists(_locate(self._template, name))
 
     def read(self, names: Sequence[str], schema: str) -> DataFrame:
-        fields = as_schema(schema).fields
-        tables = (self.spark.table(_locate(self._template, name)) for name in names)
-        return union_all(rows.select(*(rows[f.name].cast(f.dataType) for f in fields)) for rows in tables)
+        return union_all(conformed(self.spark.table(_locate(self._template, name)), schema) for name in names)
+
+
+class DaySlices:
+    """Daily tables that have been gathered into one, told apart by a date column and named by yyyyMMdd."""
+
+    def __init__(self, rows: DataFrame, day: str):
+        self.spark = rows.sparkSession
+        self._rows = rows
+        self._day = day
+
+    def exists(self, name: str) -> bool:
+        return date.fromisoformat(name) in self._days
+
+    def read(self, names: Sequence[str], schema: str) -> DataFrame:
+        return conformed(self._rows.where(self._rows[self._day].isin(list(map(date.fromisoformat, names)))), schema)
+
+    @cached_property
+    def _days(self) -> set[date]:
+        return {row[0] for row in collect_small(self._rows.select(self._day).distinct(), MAX_DAYS, "days")}
 
 
 def open_shards(spark: SparkSession, template: str) -> Shards:
@@ -64,8 +83,9 @@ def open_shards(spark: SparkSession, template: str) -> Shards:
     return FileShards(spark, template)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the declared columns, in the declared types."""
+    return rows.selectExpr(*(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in as_schema(schema)))
 
 
 def _locate(template: str, name: str) -> str:

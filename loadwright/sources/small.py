@@ -1,6 +1,7 @@
 """Moving short lists, such as tenants, days and column names, between Python and Spark."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from loadwright.errors import TooManyRowsError
 
+MAX_DAYS = 100_000
+
 
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -27,3 +30,7 @@ def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(found) > limit:
         raise TooManyRowsError(f"more than {limit:,} {what}")
     return found
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), frames)

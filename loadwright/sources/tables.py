@@ -1,13 +1,14 @@
-"""Parquet tables whose changes apply whole or not at all.
+"""Partitioned Parquet targets whose changes apply whole or not at all.
 
-Plain Parquet tables cannot delete or merge rows, keep a partition that an overwrite leaves empty,
-and are half-changed when an overwrite dies. So a write here goes to a new folder, and becomes
-visible through one small JSON file that lists the table's current folders:
+Overwriting Parquet in place keeps a partition that should become empty, and leaves a half-changed
+target when the run dies. So every load writes to a folder of its own with Spark's ordinary writer,
+and then publishes one small JSON manifest that lists the folders which are current:
 
     <table>/data/write-id=<id>/<partition column>=<value>/*.parquet
-    <table>/commits/<version>.json
+    <table>/manifests/<version>.json
 
-The same file holds a job's progress marks, so rows and progress can never disagree.
+The manifest also holds the job's progress marks, so rows and progress can never disagree. A table
+has one writer at a time. Nothing is deleted here; `superseded_folders` lists what may go.
 """
 
 import json
@@ -23,28 +24,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from loadwright.errors import ConcurrentWriteError
-from loadwright.functions.names import named
+from loadwright.functions.names import named, quoted
 from loadwright.sources.filesystem import FileSystem
-from loadwright.sources.small import as_schema, collect_small, small_table
+from loadwright.sources.small import as_schema, collect_small, small_table, union_all
 
 WRITE_ID = "write-id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_PARTITIONS = 100_000
-MAX_VERSIONS = 2**24
+
+Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Partition by the column `name`, or by `derived`, which readers of the table do not see."""
+    """Partition by the column `name`, or by the SQL expression `derived`, which readers do not see."""
 
     name: str
-    derived: Column | None = None
+    derived: str | None = None
 
     @property
     def value(self) -> Column:
         """A row's partition, as the text that `Table` methods take."""
-        column = named(self.name) if self.derived is None else self.derived
-        return F.coalesce(column.cast("string"), F.lit(NULL_PARTITION))
+        return F.coalesce(F.expr(self.derived or quoted(self.name)).cast("string"), F.lit(NULL_PARTITION))
 
 
 class Table:
@@ -65,15 +66,15 @@ class Table:
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
         self.version = self._latest_version()
-        stored = json.loads(self._files.read_text(self._commit_path(self.version))) if self.exists else {}
+        stored = json.loads(self._files.read_text(self._manifest_path(self.version))) if self.exists else {}
         self.schema = StructType.fromJson(stored["schema"]) if stored else schema and as_schema(schema)
         self.marks: dict[str, Any] = stored.get("marks", {})
         self._defaults: dict[str, Any] = stored.get("defaults", {})
         self._folders: dict[str, list[str]] = stored.get("folders", {})
-        stored_by = stored.get("partitioned_by")
-        self.partitioning = partitioning or (Partitioning(stored_by) if stored_by else None)
-        if stored and partitioning and partitioning.name != stored_by:
-            raise ValueError(f"{path} is partitioned by {stored_by}, not by {partitioning.name}")
+        stored_by = Partitioning(*stored["partitioning"]) if stored.get("partitioning") else None
+        if stored and partitioning and partitioning != stored_by:
+            raise ValueError(f"{path} has the layout {stored_by}, not {partitioning}")
+        self.partitioning = partitioning or stored_by
 
     @property
     def exists(self) -> bool:
@@ -85,15 +86,22 @@ class Table:
         return sorted(self._folders)
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
-        """The folders that make up the table, or the given partitions of it."""
+        """The Parquet folders that make up the table, or the given partitions of it."""
         wanted = self.partitions if partitions is None else sorted(set(map(str, partitions)))
         return [f"{self.path}/data/{folder}" for name in wanted for folder in self._folders.get(name, [])]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that this version does not use: those of older versions and of failed runs."""
+        found = [f"{self.path}/data/{name}" for name in self._files.children(f"{self.path}/data")]
+        if self.partitioning:
+            found = [f"{write}/{name}" for write in found for name in self._files.children(write) if "=" in name]
+        return sorted(set(found) - set(self.folders()))
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The rows. Naming partitions saves listing the others; filters prune them either way."""
+        """The rows of the table, or of the given partitions."""
         if self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(self.folders(partitions), self.schema)
+        return self._scan(self.folders(partitions), self.schema, self._defaults)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into."""
@@ -115,30 +123,33 @@ class Table:
         self,
         rows: DataFrame | None = None,
         *,
+        clustered: DataFrame | None = None,
         replacing: Iterable = (),
+        check: Check | None = None,
         marks: Mapping[str, Any] | None = None,
     ) -> None:
-        """In one step, empty the partitions in `replacing`, add `rows` and update the marks."""
+        """In one step, empty the partitions in `replacing`, add rows and update the marks.
+
+        `rows` are shuffled to their partitions. `clustered` rows are not: their tasks hold few
+        partitions each already, as when they were read from this table. `check` sees the added
+        rows as stored and may raise to refuse them.
+        """
+        schema = self.schema or (clustered if rows is None else rows).schema
         emptied = set(map(str, replacing))
         folders = {name: paths for name, paths in self._folders.items() if name not in emptied}
-        schema = self.schema or rows.schema
-        if rows is not None:
-            for name, folder in self._store(rows.select(*map(named, schema.names))).items():
-                folders[name] = [*folders.get(name, []), folder]
-        self._commit(schema, self._defaults, folders, marks)
+        for name, folder in self._store(rows, clustered, schema, check).items():
+            folders[name] = [*folders.get(name, []), folder]
+        self._publish(schema, self._defaults, folders, marks)
 
-    def overwrite(
-        self,
-        rows: DataFrame,
-        *,
-        check: Callable[[DataFrame], None] | None = None,
-        marks: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Replace rows and schema whole. `check` sees the stored rows first and may raise to refuse them."""
-        stored = self._store(rows)
-        if check:
-            check(self._scan([f"{self.path}/data/{folder}" for folder in stored.values()], rows.schema))
-        self._commit(rows.schema, {}, {name: [folder] for name, folder in stored.items()}, marks)
+    def overwrite(self, rows: DataFrame, *, check: Check | None = None, marks: Mapping[str, Any] | None = None) -> None:
+        """Replace rows and schema whole."""
+        stored = self._store(rows, None, rows.schema, check)
+        self._publish(rows.schema, {}, {name: [folder] for name, folder in stored.items()}, marks)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
+        if scattered := [name for name, folders in self._folders.items() if len(folders) > max_folders]:
+            self.write(clustered=self.read(scattered), replacing=scattered)
 
     def side_table(self, name: str) -> "Table":
         """A table of findings about this one, such as its quarantine."""
@@ -153,60 +164,67 @@ class Table:
         side = Table(self.spark, f"{self.path}/{name}", partitioning=Partitioning("table_version"))
         side.write(rows.withColumn("table_version", F.lit(version)), replacing=[version])
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: list[str], schema: StructType, defaults: Mapping[str, Any]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema)
         folder_columns = [WRITE_ID, self.partitioning.name] if self.partitioning else [WRITE_ID]
         hidden = [StructField(name, StringType()) for name in folder_columns if name not in schema.names]
         reader = self.spark.read.schema(StructType([*schema.fields, *hidden]))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
-        return rows.select(*(self._with_default(name) for name in schema.names))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders).selectExpr(*map(quoted, schema.names))
+        return rows.withColumns({name: F.coalesce(named(name), F.lit(value)) for name, value in defaults.items()})
+
+    def _store(
+        self, rows: DataFrame | None, clustered: DataFrame | None, schema: StructType, check: Check | None
+    ) -> dict[str, str]:
+        """Write to a new folder, and return the subfolder of each partition."""
+        parts = [] if clustered is None else [self._laid_out(clustered, schema)]
+        by = [self.partitioning.name] if self.partitioning else []
+        if rows is not None:
+            rows = self._laid_out(rows, schema)
+            # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
+            parts.append(rows.hint("rebalance", named(*by)) if by else rows)
+        if not parts:
+            return {}
+        folder = f"{WRITE_ID}={uuid4().hex}"
+        union_all(parts).write.partitionBy(by).parquet(f"{self.path}/data/{folder}")
+        written = (child for child in self._files.children(f"{self.path}/data/{folder}") if "=" in child) if by else []
+        stored = {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in written} if by else {"": folder}
+        if check:
+            check(self._scan([f"{self.path}/data/{path}" for path in stored.values()], schema, {}))
+        return stored
 
-    def _with_default(self, name: str) -> Column:
-        if name not in self._defaults:
-            return named(name)
-        return F.coalesce(named(name), F.lit(self._defaults[name])).alias(name)
+    def _laid_out(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        columns = [quoted(name) for name in schema.names]
+        if self.partitioning and self.partitioning.derived:
+            columns.append(f"{self.partitioning.derived} AS {quoted(self.partitioning.name)}")
+        return rows.selectExpr(*columns)
 
-    def _store(self, rows: DataFrame) -> dict[str, str]:
-        """Write `rows` to a new folder, and return the subfolder of each partition."""
-        folder = f"{WRITE_ID}={uuid4().hex}"
-        path = f"{self.path}/data/{folder}"
-        if self.partitioning is None:
-            rows.write.parquet(path)
-            return {"": folder}
-        name, derived = self.partitioning.name, self.partitioning.derived
-        if derived is not None:
-            rows = rows.withColumn(name, derived)
-        elif name not in rows.columns:
-            raise ValueError(f"open {self.path} with its partitioning to write to it")
-        # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-        rows.hint("rebalance", named(name)).write.partitionBy(name).parquet(path)
-        written = [child for child in self._files.children(path) if "=" in child]
-        return {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in written}
-
-    def _commit(self, schema: StructType, defaults: dict, folders: dict, marks: Mapping | None) -> None:
+    def _publish(self, schema: StructType, defaults: dict, folders: dict, marks: Mapping | None) -> None:
         marks = {**self.marks, **(marks or {})}
-        commit = {
+        manifest = {
             "schema": schema.jsonValue(),
             "defaults": defaults,
-            "partitioned_by": self.partitioning and self.partitioning.name,
+            "partitioning": self.partitioning and [self.partitioning.name, self.partitioning.derived],
             "folders": folders,
             "marks": marks,
         }
         try:
-            self._files.create_text(self._commit_path(self.version + 1), json.dumps(commit))
+            self._files.create_text(self._manifest_path(self.version + 1), json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed since version {self.version}") from error
         self.version += 1
         self.schema, self._defaults, self._folders, self.marks = schema, defaults, folders, marks
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:08d}.json"
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:08d}.json"
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so the last is found without listing them all."""
 
         def missing(version: int) -> bool:
-            return not self._files.exists(self._commit_path(version))
+            return not self._files.exists(self._manifest_path(version))
 
-        return 0 if missing(1) else bisect_left(range(1, MAX_VERSIONS), True, key=missing)
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=missing)
