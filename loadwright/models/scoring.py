@@ -1,10 +1,12 @@
 """The classifier that the scoring models share."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.sources.scratch import new_folder
+
 
 def with_score(training: DataFrame, rows: DataFrame, label: str, penalty: float) -> DataFrame:
     """Add score, the chance of the boolean `label`, by logistic regression on the vector column features.
@@ -16,6 +18,9 @@ def with_score(training: DataFrame, rows: DataFrame, label: str, penalty: float)
     if positives in (0, size):
         return rows.withColumn("score", F.lit((positives + 1) / (size + 2)))
     regression = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=50, tol=1e-5)
-    model = regression.fit(training.select("features", F.col(label).cast("double").alias("label")))
+    # A fresh model holds on to its training session, which Spark cannot always send to a task; a loaded one does not.
+    folder = new_folder(rows.sparkSession, "model")
+    regression.fit(training.select("features", F.col(label).cast("double").alias("label"))).save(folder)
+    model = LogisticRegressionModel.load(folder)
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(rows).select(*rows.columns, F.round(chance, 6).alias("score"))

@@ -180,3 +180,13 @@ RUNNING_NET = """
     SELECT *, greatest(max(running_net) OVER (PARTITION BY tenant, session_id ORDER BY created_at), 0) - running_net
               AS drawdown
     FROM running"""
+
+SORTED_STAKES = """
+    SELECT tenant, measure_name, list(amount ORDER BY amount) AS amounts
+    FROM (UNPIVOT tenant_rounds ON total_bet, win INTO NAME measure_name VALUE amount) GROUP BY ALL"""
+
+EXACT_SESSION_SIZES = """
+    SELECT round_date, session_id, sum(rounds) OVER (PARTITION BY round_date) AS day_rounds, rounds
+    FROM (
+        SELECT created_at::DATE AS round_date, hex(session_id) AS session_id, count(*) AS rounds
+        FROM tenant_rounds WHERE session_id IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL)"""

@@ -1,33 +1,25 @@
 """The warehouse-wide jobs, ready to run on a folder of extracts."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.plans.calculations.merge import adopt_wide
 from loadwright.plans.rounds.table import append_rounds
-from loadwright.plans.rounds.tenants import listed_tenants
 from loadwright.plans.warehouse.constraints import check_constraints
 from loadwright.plans.warehouse.refresh import Sources, refresh_warehouse
 from loadwright.sources.datasets import EXTRACT_DAY, load
 from loadwright.sources.scratch import new_folder
-from loadwright.sources.shards import DaySlices
 
 FIRST_DAY = date(2024, 11, 1)
 
 
-def sources_in(spark: SparkSession, data_dir: str) -> Sources:
-    table = partial(load, spark, data_dir)
-    return Sources(table, listed_tenants(table("tenants")), DaySlices(table("fact_overview"), "table_date"))
-
-
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of one refresh of a warehouse that starts with copies of staged_rounds and calculation_inputs."""
     warehouse = new_folder(spark, "warehouse")
     append_rounds(load(spark, data_dir, "staged_rounds"), f"{warehouse}/rounds")
     adopt_wide(load(spark, data_dir, "calculation_inputs"), f"{warehouse}/calculation_inputs")
-    return refresh_warehouse(sources_in(spark, data_dir), warehouse, FIRST_DAY, EXTRACT_DAY).drop("seconds")
+    return refresh_warehouse(Sources.in_folder(spark, data_dir), warehouse, FIRST_DAY, EXTRACT_DAY).drop("seconds")
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.plans.activity.export import MonthlyOutputs, export_activity
 from loadwright.plans.agents.history import build_staging
@@ -14,8 +15,9 @@ from loadwright.plans.calculations.merge import merge_calculations
 from loadwright.plans.leads.metrics import build_metrics
 from loadwright.plans.modes import Mode
 from loadwright.plans.rounds.reload import reload_rounds
-from loadwright.plans.rounds.tenants import Tenant
-from loadwright.sources.shards import Shards
+from loadwright.plans.rounds.tenants import listed_tenants
+from loadwright.sources import datasets
+from loadwright.sources.shards import DaySlices, Shards
 from loadwright.sources.small import small_table
 from loadwright.sources.tables import Table
 
@@ -28,11 +30,16 @@ CURRENT_RUN = "current_run"
 
 @dataclass(frozen=True)
 class Sources:
-    """What the loads read. `table` opens a source by name when its load starts, so a missing one fails that load only."""
+    """What the loads read. A source is opened when its load starts, so a missing one fails that load only."""
 
+    spark: SparkSession
     table: Callable[[str], DataFrame]
-    tenants: Sequence[Tenant]
-    activity_days: Shards
+    activity_days: Callable[[], Shards]
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, data_dir: str) -> "Sources":
+        table = partial(datasets.load, spark, data_dir)
+        return cls(spark, table, lambda: DaySlices(table("fact_overview"), "table_date"))
 
 
 def refresh_warehouse(sources: Sources, warehouse: str, start: date, today: date, run_id: str | None = None) -> DataFrame:
@@ -41,7 +48,7 @@ def refresh_warehouse(sources: Sources, warehouse: str, start: date, today: date
     Each load has its table in the folder `warehouse`; `start` is where an empty one begins. The
     loads do not depend on each other, so all are tried before the failures are raised together.
     """
-    spark = sources.activity_days.spark
+    spark = sources.spark
     run_id = run_id or today.isoformat()
     run_log = Table(spark, f"{warehouse}/{LOG_TABLE}", LOG_SCHEMA)
     earlier = run_log.marks.get(CURRENT_RUN, {})
@@ -72,11 +79,12 @@ def _loads(sources: Sources, start: date, today: date) -> dict[str, Callable[[st
     """Per target, the load that takes its path and says what it did."""
 
     def rounds(target: str) -> str:
+        tenants = listed_tenants(sources.table("tenants"))
         report = reload_rounds(
             sources.table("tenant_rounds"),
             target,
-            tenants=[tenant.name for tenant in sources.tenants],
-            setups=[tenant.setup for tenant in sources.tenants],
+            tenants=[tenant.name for tenant in tenants],
+            setups=[tenant.setup for tenant in tenants],
             mode=Mode.AUTO,
             start=start,
             today=today,
@@ -84,7 +92,7 @@ def _loads(sources: Sources, start: date, today: date) -> dict[str, Callable[[st
         return f"deleted {sum(r.deleted for r in report)} rounds, inserted {sum(r.inserted for r in report)}"
 
     def activity_months(target: str) -> str:
-        months = export_activity(sources.activity_days, MonthlyOutputs(target), mode=Mode.AUTO, today=today)
+        months = export_activity(sources.activity_days(), MonthlyOutputs(target), mode=Mode.AUTO, today=today)
         return f"exported {', '.join(f'{month:%Y-%m}' for month in months) or 'no month'}"
 
     def calculation_inputs(target: str) -> str:

@@ -4,6 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadwright.sources.shards import CATALOG_PREFIX, conformed
+
 # The day on which the extracts were taken; the ready-made queries treat it as today.
 EXTRACT_DAY = date(2025, 3, 3)
 
@@ -45,6 +47,14 @@ SCHEMAS = {
 }
 
 
+def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """The source `table` from a Parquet path, or from the catalog if `location` starts with 'table:'."""
+    schema = SCHEMAS.get(table)
+    if location.startswith(CATALOG_PREFIX):
+        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+        return conformed(rows, schema) if schema else rows
+    return (spark.read.schema(schema) if schema else spark.read).parquet(location)
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+    return read_source(spark, f"{data_dir}/{table}.parquet", table)

@@ -1,7 +1,7 @@
 """Moving short lists, such as tenants, days and column names, between Python and Spark."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,9 +12,11 @@ from loadwright.errors import TooManyRowsError
 
 MAX_DAYS = 100_000
 
+_parsed = cache(StructType.fromDDL)
+
 
 def as_schema(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _parsed(schema) if isinstance(schema, str) else schema
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
