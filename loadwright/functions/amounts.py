@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import as_column
+from loadwright.functions.names import as_column
 
 AMOUNT = "decimal(38,10)"
 EURO_TOTAL = "decimal(28,2)"

@@ -1,4 +1,4 @@
-"""Handling of column names that come from the data."""
+"""Column names, also those that come from the data."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,7 @@ def quoted(name: str) -> str:
 
 def named(name: str) -> Column:
     return F.col(quoted(name))
+
+
+def as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -5,6 +5,8 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadwright.functions.names import as_column
+
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -13,10 +15,6 @@ MILLISECOND = timedelta(milliseconds=1)
 MILLIS_RANGE = ((datetime.min - EPOCH) // MILLISECOND, (datetime.max - EPOCH) // MILLISECOND)
 
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
 def midnight(day: date) -> datetime:
     return datetime(day.year, day.month, day.day)
 
@@ -65,6 +63,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return spans_between(start, end, timedelta(seconds=1))
 
 
-def time_block(time: Column | str, span: timedelta = timedelta(hours=1)) -> Column:
+def time_block(time: Column | str, span: timedelta = timedelta(minutes=10)) -> Column:
     """The number of the fixed-width stretch of time that `time` lies in."""
     return spans_between(timestamp(EPOCH), time, span)

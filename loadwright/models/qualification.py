@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.times import day_of
 from loadwright.models.scoring import with_score
-from loadwright.operators.joins import hot_keys, lookup_join
+from loadwright.operators.joins import lookup_join
+from loadwright.operators.skew import HotKeys
 from loadwright.plans.leads.journeys import person_profiles, timed
 from loadwright.plans.leads.metrics import ATTRIBUTES
 from loadwright.sources.scratch import Scratch
@@ -24,7 +25,7 @@ def decided_leads(leads: DataFrame, persons: DataFrame) -> DataFrame:
         F.min("person_id").alias("person_id"),
         F.max(F.when(status.isin("QUALIFIED", "UNQUALIFIED"), status == "QUALIFIED")).alias("is_qualified"),
     )
-    decided, hot = per_lead.where("is_qualified IS NOT NULL"), hot_keys(messages, ["person_id"])
+    decided, hot = per_lead.where("is_qualified IS NOT NULL"), HotKeys.of(messages, ["person_id"])
     return lookup_join(decided, person_profiles(persons, ATTRIBUTES), ["person_id"], "left", hot)
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import ConstraintError
 from loadwright.functions.amounts import total
-from loadwright.functions.names import named
+from loadwright.functions.names import quoted
 
 
 def any_null(columns: Sequence[str]) -> Column:
-    return reduce(or_, (named(name).isNull() for name in columns))
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns))
 
 
 def broken_rules(rules: Mapping[str, Column]) -> Column:

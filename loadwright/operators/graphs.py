@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import hot_keys, lookup_join
+from loadwright.operators.joins import lookup_join
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.small import union_all
 
@@ -18,38 +18,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     scratch = Scratch(links.sparkSession)
     pointing_down = links.select(F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low"))
     edges = scratch.keep(pointing_down.where("high <> low").distinct())
-    while True:
-        edge_count, unsettled = _progress(edges)
-        if not unsettled:
-            break
-        edges = scratch.keep(_large_star(edges, edge_count))
-        edges = scratch.keep(_small_star(edges, edge_count))
+    while not _are_stars(edges):
+        edges = scratch.keep(_small_star(scratch.keep(_large_star(edges))))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
 
 
-def _progress(edges: DataFrame) -> tuple[int, int]:
-    """The number of edges, and of nodes that are neither the centre of a star nor a leaf of one."""
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either the centre of a star or a leaf of one."""
     ends = edges.selectExpr("stack(2, high, 1, 0, low, 0, 1) AS (node, down, up)")
     degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.sum("up").alias("up"))
-    found = degrees.agg(F.sum("down"), F.count_if(F.expr("down > 1 OR (down = 1 AND up > 0)"))).first()
-    return found[0] or 0, found[1]
-
-
-def _join(rows: DataFrame, lookup: DataFrame, key: str, how: str, row_count: int) -> DataFrame:
-    return lookup_join(rows, lookup, [key], how, hot_keys(rows, [key], row_count))
+    return degrees.where("down > 1 OR (down = 1 AND up > 0)").isEmpty()
 
 
-def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return _join(edges, smallest, "low", "left", edge_count).select("high", F.coalesce("smallest", "low").alias("low"))
+    return lookup_join(edges, smallest, ["low"], "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    joined = _join(edges, smallest, "high", "inner", edge_count)
+    joined = lookup_join(edges, smallest, ["high"])
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
@@ -62,9 +53,9 @@ def roots(parents: DataFrame) -> DataFrame:
     which doubles the distance covered. Columns: node, root and depth.
     """
     scratch = Scratch(parents.sparkSession)
-    parents, size = scratch.keep_and_measure(parents.selectExpr("node", "parent AS ancestor"), nodes=F.count("*"))
+    parents = scratch.keep(parents.selectExpr("node", "parent AS ancestor"))
     nodes = parents.select(F.col("node").alias("ancestor"), F.lit(True).alias("is_node"))
-    climbing = _join(parents, nodes, "ancestor", "left", size["nodes"]).select(
+    climbing = lookup_join(parents, nodes, ["ancestor"], "left").select(
         "node",
         F.when(F.col("is_node"), F.col("ancestor")).otherwise(F.col("node")).alias("ancestor"),
         F.when(F.col("is_node"), 1).otherwise(0).cast("bigint").alias("depth"),
@@ -79,7 +70,7 @@ def roots(parents: DataFrame) -> DataFrame:
         if size["arrived"] in (0, size["nodes"]):
             break
         known = union_all([*finished[:-1], state]).toDF("ancestor", "further", "further_depth", "at_root")
-        climbing = _join(climbing.drop("at_root"), known, "ancestor", "inner", size["nodes"] - size["arrived"])
+        climbing = lookup_join(climbing.drop("at_root"), known, ["ancestor"])
         climbing = climbing.selectExpr("node", "further AS ancestor", "depth + further_depth AS depth", "at_root")
     return union_all([*finished, climbing]).select(
         "node",

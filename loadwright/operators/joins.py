@@ -1,50 +1,29 @@
 """Joins that keep a hot key from landing in one task."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import MICROSECOND, time_block
-from loadwright.operators.ordered import with_earlier
-
-# A key is hot if it has this many rows and at least one in MAX_HOT_KEYS of all rows.
-HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 5_000
-# How often a key with HOT_KEY_ROWS rows is expected to show in the probe.
-PROBE_HITS = 20
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> list[int]:
-    """The hashes of the hot keys. A caller that knows `row_count` saves the search where there can be none.
-
-    This is an estimate that only chooses a key's route through a join; no result depends on it.
-    """
-    if row_count is not None and row_count < HOT_KEY_ROWS:
-        return []
-    share = min(1.0, PROBE_HITS / HOT_KEY_ROWS)
-    probe = rows.select(*keys).sample(fraction=share, seed=0).select(F.xxhash64(*keys).alias("key"))
-    frequent = probe.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * share)
-    hits = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    all_hits = hits.pop(None, 0)
-    return [key for key, count in hits.items() if count * MAX_HOT_KEYS >= all_hits]
+from loadwright.operators.ordered import Ordering
+from loadwright.operators.skew import HotKeys
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join `rows` to a `lookup` of any size that has at most one row per key, of the same key types.
 
     The lookup rows of hot keys, at most MAX_HOT_KEYS, are broadcast, so those keys are never
     shuffled; all other keys take an ordinary join. `how` is inner, left, left_semi or left_anti.
-    `hot` is the result of `hot_keys`, for callers that have it already.
+    `hot` is for callers that know the hot keys already.
     """
     keys = list(keys)
-    hot = hot_keys(rows, keys) if hot is None else hot
+    hot = HotKeys.of(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, keys, how)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
+    is_hot = hot.include(keys)
     in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
     return in_place.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
@@ -56,12 +35,13 @@ def asof_join(
     time: str,
     name: str,
     forward: bool = False,
-    block: timedelta = timedelta(hours=1),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the struct `name`: the key's last row of `states` at or before each row's time, or null.
 
     With `forward` it is the first at or after. Both sides are laid on one timeline per key, so no
     pairs are formed. Keys and times must not be null, and each side must be unique in them.
+    `hot` is for callers that know the hot keys of the two sides together.
     """
     direction = -1 if forward else 1
     tick = time_block(time, MICROSECOND) * direction
@@ -70,8 +50,7 @@ def asof_join(
         states.select(*keys, time, tick.alias("_tick"), F.lit(False).alias("_is_row"), state.alias("_state")),
         allowMissingColumns=True,
     )
-    nearest = F.when(~F.col("_is_row"), F.struct("_tick", "_state"))
-    carried = with_earlier(
-        timeline, keys, ["_tick", "_is_row"], time_block(time, block) * direction, maxima={"_nearest": nearest}
-    )
-    return carried.where("_is_row").select(*rows.columns, F.col("_nearest._state").alias(name))
+    hot = HotKeys.of(timeline, keys) if hot is None else hot
+    in_time = Ordering(keys, ["_tick", "_is_row"], time_block(time) * direction, hot)
+    walked = in_time.with_earlier(timeline, maxima={"_nearest": F.when(~F.col("_is_row"), F.struct("_tick", "_state"))})
+    return walked.where("_is_row").select(*rows.columns, F.col("_nearest._state").alias(name))

@@ -3,18 +3,17 @@
 Helper columns have a hyphen in their name, so that they cannot clash with columns named by the data.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.names import named, quoted
-from loadwright.operators.joins import hot_keys, lookup_join
-from loadwright.sources.tables import Table
+from loadwright.operators.joins import lookup_join
+from loadwright.operators.skew import HotKeys
+from loadwright.sources.tables import Marks, Table
 
 Rebuild = Callable[[DataFrame], DataFrame]
-Marks = Mapping[str, Any] | None
 
 
 def fold_into(table: Table, rows: DataFrame, combine: Rebuild, marks: Marks = None) -> None:
@@ -37,7 +36,7 @@ def upsert(
     Every stored row with their key for which `update_if` holds takes the columns `updating`.
     Rows whose key is not stored are inserted.
     """
-    hot = hot_keys(table.read(), key)
+    hot = HotKeys.of(table.read(), key)
     touched = table.partitions_of(lookup_join(table.read(), rows.select(*key), key, "left_semi", hot))
     stored = table.read(touched)
     updates = rows.select(*key, F.struct(*map(named, updating)).alias("new-values"))
@@ -75,7 +74,7 @@ def rebuild_keys(
     if not candidates:
         table.write(rebuild(table.read([])), marks=marks)
         return
-    hot = hot_keys(table.read(candidates), key)
+    hot = HotKeys.of(table.read(candidates), key)
     scope = scope.withColumn("in-scope", F.lit(True))
     added = [name for name in scope.columns if name not in key]
     is_taken = named("in-scope") if condition is None else named("in-scope") & condition

@@ -1,93 +1,114 @@
-"""Lag, lead and running aggregates for keys that are too large for one task.
+"""Lag, lead and running aggregates that also work for keys too large for one task.
 
-A plain window sends all rows of a key to one task. These operators cut each key's rows into
-blocks, work inside the blocks, and let only a row or two per block meet per key. `block` is any
-never-null expression that does not fall as the order rises, such as the hour of a timestamp.
+A plain window sends all rows of a key to one task. Here a hot key's rows are cut into blocks, the
+window runs inside each block, and what a block needs from the others is worked out on one row per
+block. All other keys are a single block, and without hot keys the plan is just the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
+
+from loadwright.functions.names import as_column
+from loadwright.operators.skew import HotKeys
 
 Values = Mapping[str, Column | str]
 
+BLOCK = "_block"
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Values
-) -> DataFrame:
-    """Add each of `values` as it is in the key's previous row. `order` must be unique per key."""
-    return _with_neighbour(rows, keys, order, block, values, F.lag, F.lead)
-
-
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Values) -> DataFrame:
-    """Add each of `values` as it is in the key's next row. `order` must be unique per key."""
-    return _with_neighbour(rows, keys, order, block, values, F.lead, F.lag)
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    values: Values,
-    toward: Callable[..., Column],
-    away: Callable[..., Column],
-) -> DataFrame:
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    marked = rows.withColumn("_block", block).withColumns(
-        {
-            **{name: toward(value).over(inside) for name, value in values.items()},
-            "_needs": toward("_block").over(inside).isNull(),
-            "_gives": away("_block").over(inside).isNull(),
-        }
-    )
-    # The first and last rows of a key's blocks share one group; all other rows stay in their block.
-    group = F.when(~(F.col("_needs") | F.col("_gives")), F.col("_block"))
-    across = Window.partitionBy(*keys, group).orderBy(*order)
-    filled = {
-        name: F.when(F.col("_needs"), toward(value).over(across)).otherwise(F.col(name))
-        for name, value in values.items()
-    }
-    return marked.withColumns(filled).drop("_block", "_needs", "_gives")
-
-
-def with_earlier(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    *,
-    counts: Values | None = None,
-    maxima: Values | None = None,
-) -> DataFrame:
-    """Add aggregates over the key's earlier rows, the row itself left out. Keys must not be null.
-
-    `counts` are whole numbers to sum, 0 in the first row; each also gives `<name>_total`, its sum
-    over all of the key's rows. `maxima` are null in the first row. `rows` is evaluated twice.
+
+@dataclass(frozen=True)
+class Ordering:
+    """Each key's rows by `order`, which must be unique per key. Keys must not be null.
+
+    `block` cuts up the `hot` keys. It is any never-null expression that does not fall as the
+    order rises, such as the hour of a timestamp. The rows of hot keys are evaluated twice.
     """
-    counts, maxima = counts or {}, maxima or {}
-    measures = {name: (F.sum, value) for name, value in counts.items()}
-    measures |= {name: (F.max, value) for name, value in maxima.items()}
-    earlier = (Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
-    across = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    whole_key = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    blocked = rows.withColumn("_block", block)
-    per_block = blocked.groupBy(*keys, "_block").agg(
-        *(fold(value).alias(name) for name, (fold, value) in measures.items())
-    )
-    carried = per_block.select(
-        *keys,
-        "_block",
-        *(fold(name).over(across).alias(f"_carried_{name}") for name, (fold, _) in measures.items()),
-        *(F.sum(name).over(whole_key).alias(f"{name}_total") for name in counts),
-    )
-    local = blocked.withColumns({name: fold(value).over(inside) for name, (fold, value) in measures.items()})
-    return local.join(carried, [*keys, "_block"]).select(
-        *rows.columns,
-        *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in counts),
-        *(f"{name}_total" for name in counts),
-        *(F.greatest(name, f"_carried_{name}").alias(name) for name in maxima),
-    )
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    block: Column
+    hot: HotKeys
+
+    def with_previous(self, rows: DataFrame, values: Values) -> DataFrame:
+        """Add each of `values` as it is in the key's previous row."""
+        return self._with_neighbour(rows, values, F.lag, F.max_by)
+
+    def with_next(self, rows: DataFrame, values: Values) -> DataFrame:
+        """Add each of `values` as it is in the key's next row."""
+        return self._with_neighbour(rows, values, F.lead, F.min_by)
+
+    def with_earlier(self, rows: DataFrame, *, counts: Values | None = None, maxima: Values | None = None) -> DataFrame:
+        """Add aggregates over the key's earlier rows, the row itself left out.
+
+        `counts` are whole numbers to sum, 0 in the first row; each also gives `<name>_total`, its
+        sum over all of the key's rows. `maxima` are null in the first row.
+        """
+        counts, maxima = counts or {}, maxima or {}
+
+        def running(window: WindowSpec, values: Values) -> dict[str, Column]:
+            earlier, whole = window.rowsBetween(*EARLIER_ROWS), window.rowsBetween(*ALL_ROWS)
+            return {
+                **{name: F.zeroifnull(F.sum(values[name]).over(earlier)) for name in counts},
+                **{f"{name}_total": F.zeroifnull(F.sum(values[name]).over(whole)) for name in counts},
+                **{name: F.max(values[name]).over(earlier) for name in maxima},
+            }
+
+        local = self.in_blocks(rows).withColumns(running(self.inside_block, {**counts, **maxima}))
+        if not self.hot:
+            return local.drop(BLOCK)
+        per_block = self.hot_blocks(self.in_blocks(rows)).agg(
+            *(F.sum(value).alias(name) for name, value in counts.items()),
+            *(F.max(value).alias(name) for name, value in maxima.items()),
+        )
+        across = running(self.across_blocks, {name: name for name in [*counts, *maxima]})
+        carried = F.col("carried")
+        combined = {
+            **{name: F.col(name) + F.zeroifnull(carried[name]) for name in counts},
+            **{f"{name}_total": F.coalesce(carried[f"{name}_total"], f"{name}_total") for name in counts},
+            **{name: F.greatest(name, carried[name]) for name in maxima},
+        }
+        return self.with_carried(local, per_block, _packed(across)).withColumns(combined).drop(BLOCK, "carried")
+
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """The rows with their block, which is null for a key that is not hot."""
+        return rows.withColumn(BLOCK, F.when(self.hot.include(self.keys), self.block)) if self.hot else rows
+
+    @property
+    def inside_block(self) -> WindowSpec:
+        """The window over rows that went through `in_blocks`."""
+        return Window.partitionBy(*self.keys, *([BLOCK] if self.hot else [])).orderBy(*self.order)
+
+    def hot_blocks(self, blocked: DataFrame) -> GroupedData:
+        """The rows of hot keys, grouped by block."""
+        return blocked.where(self.hot.include(self.keys)).groupBy(*self.keys, BLOCK)
+
+    @property
+    def across_blocks(self) -> WindowSpec:
+        """The window over an aggregate of `hot_blocks`."""
+        return Window.partitionBy(*self.keys).orderBy(BLOCK)
+
+    def with_carried(self, blocked: DataFrame, per_block: DataFrame, value: Column) -> DataFrame:
+        """Add the column carried: `value` of the row's block in `per_block`, or null for a key that is not hot."""
+        carried = per_block.select(*self.keys, BLOCK, value.alias("carried"))
+        return blocked.join(carried, [*self.keys, BLOCK], "left").select(*blocked.columns, "carried")
+
+    def _with_neighbour(
+        self, rows: DataFrame, values: Values, neighbour: Callable[..., Column], at_edge: Callable[..., Column]
+    ) -> DataFrame:
+        blocked, found = self.in_blocks(rows), F.col("_neighbour")
+        local = blocked.withColumn("_neighbour", neighbour(_packed(values)).over(self.inside_block))
+        if self.hot:
+            edges = self.hot_blocks(blocked).agg(at_edge(_packed(values), F.struct(*self.order)).alias("edge"))
+            local = self.with_carried(local, edges, neighbour("edge").over(self.across_blocks))
+            found = F.coalesce(found, "carried")
+        return local.select(*rows.columns, *(found[name].alias(name) for name in values))
+
+
+def _packed(values: Values) -> Column:
+    return F.struct(*(as_column(value).alias(name) for name, value in values.items()))

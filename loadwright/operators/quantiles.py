@@ -2,20 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.operators.ordered import with_earlier
+BUCKET_BITS = 14
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per key, the whole number at position n/2, rounded up, of its n values in ascending order.
 
-    Spark's own `median` holds all of a group's distinct values in memory; this walks a
-    histogram in blocks. Keys and values must not be null.
+    Spark's own `median` holds all of a group's distinct values in memory. This counts the values
+    in buckets of 2**BUCKET_BITS, and then looks into the one bucket that holds the middle. Keys
+    and values must not be null. `rows` is evaluated twice.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
-    placed = with_earlier(histogram, keys, [value], F.shiftright(value, 14), counts={"_below": "_rows"})
-    middle = F.shiftright(F.col("_below_total") + 1, 1)
-    holds_middle = (F.col("_below") < middle) & (middle <= F.col("_below") + F.col("_rows"))
-    return placed.where(holds_middle).select(*keys, F.col(value).alias(name))
+    bucketed = rows.select(*keys, value, F.shiftright(value, BUCKET_BITS).alias("_bucket"))
+    middle = F.shiftright(F.sum("count").over(Window.partitionBy(*keys)) + 1, 1)
+    buckets = _holding(bucketed.groupBy(*keys, "_bucket").count(), keys, "_bucket", middle).drop("count")
+    inside = bucketed.groupBy(*keys, "_bucket", value).count().join(buckets, [*keys, "_bucket"])
+    return _holding(inside, keys, value, F.col("_place")).select(*keys, F.col(value).alias(name))
+
+
+def _holding(histogram: DataFrame, keys: Sequence[str], order: str, place: Column) -> DataFrame:
+    """Each key's histogram row that holds the value at `place`, with that value's place within the row."""
+    below = F.sum("count").over(Window.partitionBy(*keys).orderBy(order)) - F.col("count")
+    return histogram.withColumn("_place", place - below).where(F.col("_place").between(1, F.col("count")))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.times import time_block
 from loadwright.operators.calendars import daily_levels
-from loadwright.operators.ordered import with_earlier, with_next, with_previous
+from loadwright.operators.ordered import Ordering
+from loadwright.operators.skew import HotKeys
 from loadwright.plans.agents.history import daily_history
 from loadwright.plans.agents.messages import RECENCY, newest_per, readable
 from loadwright.sources.scratch import Scratch
@@ -20,9 +21,9 @@ def change_history(landed: DataFrame) -> DataFrame:
     """One row per stretch of an agent's messages in which no field changed, naming the fields that began it."""
     messages = newest_per(readable(landed), "id", "k_timestamp")
     tracked = sorted(set(messages.columns) - set(UNTRACKED))
-    in_time_order = ["id"], ["k_timestamp"], time_block("k_timestamp")
+    in_time = Ordering(["id"], ["k_timestamp"], time_block("k_timestamp"), HotKeys.of(landed, ["id"]))
 
-    paired = with_previous(messages, *in_time_order, {"before": F.struct(*tracked)})
+    paired = in_time.with_previous(messages, {"before": F.struct(*tracked)})
     differing = ", ".join(f"if({name} <=> before.{name}, NULL, '{name}')" for name in tracked)
     changed_fields = F.when(F.col("before").isNotNull(), F.expr(f"concat_ws(',', {differing})"))
     compared = Scratch(landed.sparkSession).keep(
@@ -31,8 +32,8 @@ def change_history(landed: DataFrame) -> DataFrame:
 
     starts_version = ~F.col("changed_fields").eqNullSafe("")
     counts = {"position": F.lit(1), "versions": starts_version.cast("int")}
-    starts = with_earlier(compared, *in_time_order, counts=counts).where(starts_version)
-    versions = with_next(starts, *in_time_order, {"valid_to": "k_timestamp", "next_position": "position"})
+    starts = in_time.with_earlier(compared, counts=counts).where(starts_version)
+    versions = in_time.with_next(starts, {"valid_to": "k_timestamp", "next_position": "position"})
     return versions.select(
         "id",
         (F.col("versions") + 1).cast("int").alias("version_no"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.constraints import repeated_keys, require_unique
 from loadwright.operators.latest import latest, latest_with_ties
-from loadwright.operators.ordered import with_next
 from loadwright.plans.agents.messages import POSITION, newest_per, quarantine_unreadable, readable
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.tables import Table
@@ -38,9 +37,9 @@ def build_staging(landed: DataFrame, target: str) -> Table:
 def _with_next_row_date(numbered: DataFrame) -> DataFrame:
     """A lead over the whole table without sorting it: only a day's last row is followed by another day."""
     last_rows = latest(numbered, ["date_start"], [*POSITION, "row_no"]).selectExpr("date_start", "row_no AS last_row")
-    days = with_next(last_rows, [], ["date_start"], F.year("date_start"), {"next_day": "date_start"})
+    # The window and the broadcast see one short row per calendar day, whatever the number of messages.
+    days = last_rows.withColumn("next_day", F.lead("date_start").over(Window.orderBy("date_start")))
     date_end = F.when(F.col("row_no") == F.col("last_row"), F.col("next_day")).otherwise(F.col("date_start"))
-    # One short row per calendar day, whatever the number of messages.
     return numbered.join(F.broadcast(days), "date_start").withColumn("date_end", date_end)
 
 

@@ -1,13 +1,4 @@
-"""Reading the exported JSON documents.
-
-A document is one save of a calculation:
-
-    {"_id": {"$oid": text}, "created_date": {"$date": epoch ms}, "last_modified_date": {"$date": epoch ms},
-     "inputs": [{"name": text, "value": anything}, ...]}
-
-It is well-formed if it is one complete object with that id and both times. Its entries are the
-elements of inputs whose name is a non-empty string.
-"""
+"""The exported JSON documents as saves of calculations, and as one row per input."""
 
 import logging
 from typing import NamedTuple
@@ -15,30 +6,30 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions import json_text
 from loadwright.functions.names import column_name
-from loadwright.functions.times import from_epoch_millis, month_start
+from loadwright.functions.times import month_start
+from loadwright.plans.calculations.parsing import FIXED_COLUMNS, MODIFIED, parse
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-OID, CREATED, MODIFIED = "calculation_oid", "created_date", "last_modified_date"
-FIXED_COLUMNS = [OID, CREATED, MODIFIED]
-
-END_MARK = "end of document"
-# Values that a variant does not give back as written: objects, whose keys it sorts, arrays of
-# anything but plain strings, and numbers such as 1.50, 1e3, -0 or those of over 38 digits.
-RESPELLED_VALUE = (
-    r'"value"\s*+:\s*+(?:\{|\[(?!(?:\s*+"[^"\\]*+"\s*+,?)*+\s*+\])|-0|-?\d++\.\d*0\b|-?[\d.]++[eE]|-?[\d.]{39})'
-)
+# What stands for an input that was sent without a value.
+UNKNOWN = "unknown"
 
 
 class Intake(NamedTuple):
-    """Parsed documents: the usable saves with their month of modification, and how many were quarantined."""
+    """Parsed documents: the usable saves with their month of modification, and those that are not well-formed."""
 
     saves: DataFrame
-    quarantined: int
+    flawed: DataFrame
+    flawed_count: int
+
+    def quarantine(self, table: Table) -> None:
+        """Keep the text and flaw of the flawed documents in the side table 'quarantine'."""
+        if self.flawed_count:
+            log.warning("%d documents are not well-formed; see %s/quarantine", self.flawed_count, table.path)
+            table.set_aside("quarantine", self.flawed)
 
 
 def read_documents(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
@@ -46,83 +37,36 @@ def read_documents(spark: SparkSession, path: str, separator: str | None = None)
     return spark.read.text(path, lineSep=separator).toDF("json_string")
 
 
-def parse(documents: DataFrame) -> DataFrame:
-    """Each document with its typed id, times and inputs, and its flaw, which is null if it is well-formed.
-
-    An element of inputs has raw_name, value, the text of the value, and value_type, Spark's name
-    for its JSON type. No document can make this fail.
-    """
-    # The parser stops after the first value, so only the end mark shows that nothing follows it.
-    framed = F.try_parse_json(F.concat(F.lit("["), "json_string", F.lit(f',"{END_MARK}"]')))
-    # A generator's output is computed once; a plain column would be parsed again in every filter.
-    parsed = documents.select("json_string", F.explode(F.array(framed)).alias("framed"))
-    is_object = F.col("json_string").rlike(r"^\s*\{") & _field("$[1]", "string").eqNullSafe(END_MARK)
-    typed = parsed.select(
-        "json_string",
-        is_object.alias("is_object"),
-        _field('$[0]._id["$oid"]', "string").alias(OID),
-        from_epoch_millis(_field('$[0].created_date["$date"]', "bigint")).alias(CREATED),
-        from_epoch_millis(_field('$[0].last_modified_date["$date"]', "bigint")).alias(MODIFIED),
-        _inputs().alias("inputs"),
-    )
-    flaw = (
-        F.when(F.col("json_string").isNull(), "null_document")
-        .when(~F.col("is_object"), "not_json_object")
-        .when(F.col(OID).isNull(), "no_oid")
-        .when(F.col(CREATED).isNull(), "no_created")
-        .when(F.col(MODIFIED).isNull(), "no_modified")
-    )
-    return typed.withColumn("flaw", flaw).drop("is_object")
-
-
 def saves_of(documents: DataFrame) -> DataFrame:
-    """The well-formed documents: id, times and inputs."""
-    return parse(documents).where(F.col("flaw").isNull()).select(*FIXED_COLUMNS, "inputs")
+    """The well-formed documents that have entries: id, times and inputs."""
+    return parse(documents).where("flaw IS NULL AND size(inputs) > 0").select(*FIXED_COLUMNS, "inputs")
 
 
 def entries_of(saves: DataFrame) -> DataFrame:
-    """One row per entry, with its save's id and times and with input_name, the column that it belongs in."""
-    return saves.select(*FIXED_COLUMNS, F.inline("inputs")).withColumn("input_name", column_name(F.col("raw_name")))
+    """One row per entry: its save's id and times, raw_name, value, and input_name, the column that it belongs in."""
+    entries = saves.selectExpr(*FIXED_COLUMNS, "inline(inputs) AS (raw_name, value)")
+    return entries.withColumn("input_name", column_name(F.col("raw_name")))
 
 
-def take_in(documents: DataFrame, table: Table, scratch: Scratch, wanted: Column | None = None) -> Intake:
-    """Parse the documents once for a job that reads them several times.
+def valued_entries(saves: DataFrame) -> DataFrame:
+    """The entries by raw name, with UNKNOWN for a missing value."""
+    return entries_of(saves).selectExpr(*FIXED_COLUMNS, "raw_name", f"coalesce(value, '{UNKNOWN}') AS value")
 
-    Those that are not well-formed go to the side table 'quarantine' of `table`. The `wanted`
-    saves stay in `scratch`, partitioned by month.
+
+def take_in(documents: DataFrame, scratch: Scratch, wanted: Column | None = None, by_month: bool = False) -> Intake:
+    """Parse the documents once, into `scratch`, for a job that reads them several times.
+
+    Only the `wanted` saves are kept. With `by_month`, a filter on month reads no other month's files.
     """
+    is_save = F.expr("size(inputs) > 0") & (True if wanted is None else wanted)
     is_flawed = F.col("flaw").isNotNull()
-    parsed = parse(documents) if wanted is None else parse(documents).where(is_flawed | wanted)
+    parsed = parse(documents).where(is_flawed | is_save)
     parsed = parsed.withColumns(
         {"json_string": F.when(is_flawed, F.col("json_string")), "month": F.when(~is_flawed, month_start(MODIFIED))}
     )
-    kept, counts = scratch.keep_and_measure(parsed, "month", flawed=F.count("flaw"))
-    if counts["flawed"]:
-        log.warning("%d documents are not well-formed; see %s/quarantine", counts["flawed"], table.path)
-        table.set_aside("quarantine", kept.where("month IS NULL").select("json_string", "flaw"))
-    saves = kept.where("month IS NOT NULL AND size(inputs) > 0").select(*FIXED_COLUMNS, "inputs", "month")
-    return Intake(saves, counts["flawed"])
-
-
-def _field(path: str, sql_type: str) -> Column:
-    """The field if it has that very type; a cast alone would also take 5 for '5'."""
-    value = F.try_variant_get("framed", path, "variant")
-    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
-
-
-def _inputs() -> Column:
-    text = F.col("json_string")
-    elements = F.try_variant_get("framed", "$[0].inputs", "array<struct<name: variant, value: variant>>")
-    as_written = F.when(text.rlike(RESPELLED_VALUE), json_text.elements(json_text.member(json_text.compact(text), "inputs")))
-
-    def entry(element: Column, written: Column) -> Column:
-        name, value = element["name"], element["value"]
-        respelled = F.when(written.rlike(RESPELLED_VALUE), json_text.member(written, "value"))
-        return F.struct(
-            F.when(F.schema_of_variant(name) == "STRING", name.cast("string")).alias("raw_name"),
-            F.when(~respelled.startswith('"'), respelled).otherwise(value.cast("string")).alias("value"),
-            F.schema_of_variant(value).alias("value_type"),
-        )
-
-    entries = F.zip_with(elements, F.coalesce(as_written, F.array()), entry)
-    return F.coalesce(F.filter(entries, lambda found: found["raw_name"] != ""), F.array())
+    kept, counts = scratch.keep_and_measure(parsed, "month" if by_month else None, flawed=F.count("flaw"))
+    return Intake(
+        saves=kept.where("month IS NOT NULL").select(*FIXED_COLUMNS, "inputs", "month"),
+        flawed=kept.where("month IS NULL").select("json_string", "flaw"),
+        flawed_count=counts["flawed"],
+    )

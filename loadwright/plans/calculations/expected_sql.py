@@ -1,5 +1,7 @@
 """The calculation queries restated in plain DuckDB SQL. The tests compare the two."""
 
+from itertools import pairwise
+
 FIXED = "calculation_oid, created_date, last_modified_date"
 
 DOCUMENTS = """(
@@ -81,6 +83,19 @@ MERGE_RECENT = _merged(RESUME_DAY, "DATE '2025-03-04'")
 
 MERGE_RANGE = _merged("DATE '2024-12-01'", "DATE '2025-01-11'")
 
+MONTH_STARTS = [f"DATE '{month}-01'" for month in ("2024-11", "2024-12", "2025-01", "2025-02", "2025-03", "2025-04")]
+MONTHLY_CELLS = " UNION ALL ".join(
+    f"SELECT * FROM {newest_cells(batch_between(*span))}" for span in pairwise(MONTH_STARTS)
+)
+
+BACKFILL_IN_TWO_RUNS = f"""
+    SELECT * FROM (
+        SELECT calculation_oid, arg_max(c.created_date, c.last_modified_date) OVER calculation AS created_date,
+               max(c.last_modified_date) OVER calculation AS last_modified_date, input_name, input_value
+        FROM ({MONTHLY_CELLS}) c WINDOW calculation AS (PARTITION BY calculation_oid)
+        QUALIFY row_number() OVER (PARTITION BY calculation_oid, input_name ORDER BY c.last_modified_date DESC) = 1)
+    WHERE input_value <> 'not applicable'"""
+
 MERGE_PREVIEW = f"""
     SELECT calculation_oid,
            CASE WHEN row_no IS NULL THEN 'insert' WHEN is_held THEN 'held'

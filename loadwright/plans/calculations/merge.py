@@ -1,32 +1,29 @@
 """The merge: flatten the saves of a time window, grow the wide table's schema, and merge into it by id."""
 
 import logging
-from collections.abc import Iterable
 from datetime import date
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from loadwright.functions.names import named
+from loadwright.functions.names import quoted
 from loadwright.functions.times import midnight, timestamp
 from loadwright.operators.calendars import DAY, months_between, next_month
-from loadwright.operators.constraints import any_null, constraint_report, enforce
+from loadwright.operators.constraints import enforce
 from loadwright.operators.joins import lookup_join
-from loadwright.operators.merges import Marks, upsert, without_keys_of
-from loadwright.plans.calculations.documents import CREATED, MODIFIED, OID, saves_of, take_in
-from loadwright.plans.calculations.pivot import NOT_APPLICABLE, input_columns, last_saves, stored_input_columns, wide_rows
+from loadwright.operators.merges import upsert, without_keys_of
+from loadwright.plans.calculations.documents import take_in
+from loadwright.plans.calculations.parsing import CREATED, MODIFIED, OID
+from loadwright.plans.calculations.pivot import NOT_APPLICABLE, Pivot, input_columns
+from loadwright.plans.calculations.table import add_input_columns, open_wide, wide_constraints
 from loadwright.plans.modes import Mode, check_range, utc_today
 from loadwright.sources.scratch import Scratch
-from loadwright.sources.tables import Partitioning, Table
+from loadwright.sources.tables import Marks, Table
 
 log = logging.getLogger(__name__)
 
-FIXED_SCHEMA = f"{OID} string, {CREATED} timestamp_ntz, {MODIFIED} timestamp_ntz"
-# Calculations are edited soon after they are made, so a merge mostly rewrites the last months.
-BY_MODIFIED_MONTH = Partitioning("modified-month", f"date_format(date({MODIFIED}), 'yyyyMM')")
 MERGED_MONTHS = "merged_months"
 
 
@@ -54,28 +51,11 @@ class MergeReport(NamedTuple):
         return f"Update from {self.window.start} to {self.window.end} Completed"
 
 
-def open_wide(spark: SparkSession, path: str) -> Table:
-    """The wide table at `path`; one that does not exist yet is empty and has the fixed columns."""
-    return Table(spark, path, FIXED_SCHEMA, BY_MODIFIED_MONTH)
-
-
-def adopt_wide(rows: DataFrame, path: str) -> Table:
-    """Make `rows`, such as those of a table being migrated, the wide table at `path`."""
-    table = open_wide(rows.sparkSession, path)
-    table.overwrite(rows)
-    return table
-
-
 def auto_window(wide: DataFrame, start: date, today: date) -> MergeWindow:
     """From the day of the last merged save, or from `start` if there is none, through today."""
     return MergeWindow(wide.agg(F.max(MODIFIED).cast("date")).first()[0] or start, today + DAY)
 
 
-def wide_constraints(wide: DataFrame) -> DataFrame:
-    """The report on the wide table's rules: no nulls, and one row per calculation."""
-    return constraint_report(wide, "calculation_inputs", {"not_null": any_null(wide.columns)}, [OID])
-
-
 def merge_calculations(
     documents: DataFrame,
     target: str,
@@ -94,13 +74,15 @@ def merge_calculations(
     """
     table = open_wide(documents.sparkSession, target)
     if Mode(mode) is Mode.AUTO:
-        window = auto_window(table.read(table.partitions[-1:]), start, today or utc_today())
+        last_month = table.read(sorted(table.partitions, key=int)[-1:])
+        window = auto_window(last_month, start, today or utc_today())
     else:
         check_range(start, end)
         window = MergeWindow(start, end + DAY)
     with Scratch(table.spark) as scratch:
-        saves, quarantined = take_in(documents, table, scratch, window.covers())
-        report = MergeReport(window, _merge_saves(table, saves, window, scratch), quarantined)
+        intake = take_in(documents, scratch, window.covers())
+        intake.quarantine(table)
+        report = MergeReport(window, _merge_saves(table, intake.saves, window, scratch), intake.flawed_count)
     log.info(report.status)
     return report
 
@@ -120,24 +102,27 @@ def backfill_calculations(
     if not months:
         return []
     with Scratch(table.spark) as scratch:
-        saves = take_in(documents, table, scratch, MergeWindow(months[0], next_month(months[-1])).covers()).saves
+        intake = take_in(documents, scratch, MergeWindow(months[0], next_month(months[-1])).covers(), by_month=True)
+        if not merged:
+            # Flawed documents belong to no month; a restart must not set them aside again.
+            intake.quarantine(table)
         for month in months:
             merged = [*merged, str(month)]
-            window = MergeWindow(month, next_month(month))
-            _merge_saves(table, saves.where(F.col("month") == month), window, scratch, {MERGED_MONTHS: merged})
+            saves, window = intake.saves.where(F.col("month") == month), MergeWindow(month, next_month(month))
+            _merge_saves(table, saves, window, scratch, {MERGED_MONTHS: merged})
     return months
 
 
 def preview_merge(documents: DataFrame, wide: DataFrame, window: MergeWindow) -> DataFrame:
     """What a merge would do to each stored row of the batch's calculations, and to those that have none."""
     scratch = Scratch(documents.sparkSession)
-    saves = scratch.keep(saves_of(documents).where(window.covers()))
-    columns = input_columns(saves)
-    batch = scratch.keep(wide_rows(last_saves(saves), columns))
+    saves = take_in(documents, scratch, window.covers()).saves
+    pivot = Pivot.of(saves)
+    batch = scratch.keep(pivot.wide_rows(pivot.line_up_newest(saves)))
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        cells = F.array(*(named(column) if column in rows.columns else F.lit(NOT_APPLICABLE) for column in columns))
-        return rows.select(OID, F.struct(CREATED, MODIFIED, cells.alias("cells")).alias(name))
+        cells = ", ".join(quoted(c) if c in rows.columns else f"'{NOT_APPLICABLE}'" for c in pivot.columns)
+        return rows.selectExpr(OID, f"struct({CREATED}, {MODIFIED}, array({cells}) AS cells) AS {name}")
 
     action = (
         F.when(window.is_past(F.col("old")[MODIFIED]), "held")
@@ -152,21 +137,20 @@ def preview_merge(documents: DataFrame, wide: DataFrame, window: MergeWindow) ->
     )
 
 
-def add_input_columns(table: Table, columns: Iterable[str]) -> list[str]:
-    """Give the table those of the columns that it lacks, and return them."""
-    return [name for name in columns if table.add_column(name, StringType(), NOT_APPLICABLE)]
-
-
-def _merge_saves(table: Table, saves: DataFrame, window: MergeWindow, scratch: Scratch, marks: Marks = None) -> list[str]:
-    columns = input_columns(saves)
-    if not columns:
+def _merge_saves(
+    table: Table, saves: DataFrame, window: MergeWindow, scratch: Scratch, marks: Marks = None
+) -> list[str]:
+    """Merge the saves, and return the columns that this added."""
+    pivot = Pivot.of(saves)
+    if not pivot.columns:
         if marks:
             table.write(marks=marks)
         return []
-    new_columns = add_input_columns(table, columns)
-    batch = wide_rows(last_saves(saves), stored_input_columns(table.schema.names))
+    new_columns = add_input_columns(table, pivot.columns)
+    batch = pivot.wide_rows(pivot.line_up_newest(saves), input_columns(table.schema.names))
     if table.partitions:
-        upsert(table, scratch.keep(batch), [OID], [CREATED, MODIFIED, *columns], ~window.is_past(F.col(MODIFIED)), marks)
+        updating, update_if = [CREATED, MODIFIED, *pivot.columns], ~window.is_past(F.col(MODIFIED))
+        upsert(table, scratch.keep(batch), [OID], updating, update_if, marks)
     else:
         table.write(batch, check=lambda stored: enforce(wide_constraints(stored)), marks=marks)
     return new_columns

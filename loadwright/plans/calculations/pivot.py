@@ -1,95 +1,104 @@
-"""From saves to wide rows: which value wins, and how values become cells."""
+"""From saves to wide rows and back: which save wins, and how its values become cells."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConstraintError
-from loadwright.functions.names import column_name, named, quoted
-from loadwright.operators.latest import latest
-from loadwright.plans.calculations.documents import CREATED, FIXED_COLUMNS, MODIFIED, OID, entries_of, take_in
-from loadwright.sources.scratch import Scratch
+from loadwright.functions.literals import constant_array
+from loadwright.functions.names import column_name, quoted
+from loadwright.plans.calculations.documents import UNKNOWN
+from loadwright.plans.calculations.parsing import CREATED, FIXED_COLUMNS, MODIFIED, OID
 from loadwright.sources.small import collect_small
-from loadwright.sources.tables import Table
 
-# What stands for an input that was sent without a value, and for one that is empty or was not sent.
-UNKNOWN = "unknown"
+# What stands in a cell whose input is empty or was not sent.
 NOT_APPLICABLE = "not applicable"
 
 MAX_INPUT_NAMES = 10_000
 
 
-def input_columns(saves: DataFrame) -> list[str]:
-    """The columns that the saves' inputs need, in name order."""
-    raw_names = saves.select(F.explode("inputs.raw_name").alias("raw_name")).distinct()
-    found = collect_small(raw_names.select(column_name(F.col("raw_name"))), MAX_INPUT_NAMES, "input names")
-    names = sorted({row[0] for row in found})
-    if clashes := set(names) & set(FIXED_COLUMNS):
-        raise ConstraintError(f"inputs would overwrite the fixed columns {sorted(clashes)}")
-    return names
+@dataclass(frozen=True)
+class Pivot:
+    """The input names found in some saves, each with the column that it falls into.
 
-
-def stored_input_columns(columns: Sequence[str]) -> list[str]:
-    """Those of a wide table's columns that hold an input. None of them has a hyphen in its name."""
-    return [name for name in columns if name not in FIXED_COLUMNS and "-" not in name]
-
-
-def valued_entries(saves: DataFrame) -> DataFrame:
-    return entries_of(saves).select(*FIXED_COLUMNS, "raw_name", F.coalesce("value", F.lit(UNKNOWN)).alias("value"))
-
-
-def last_values(saves: DataFrame) -> DataFrame:
-    """Per calculation and raw name, the entry last saved, even if later saves dropped that input."""
-    return latest(valued_entries(saves), [OID, "raw_name"], [MODIFIED, F.asc("value"), CREATED])
-
-
-def last_saves(saves: DataFrame) -> DataFrame:
-    """One save per calculation: its newest. Saves that tie are united, and the smallest value of a name wins."""
-    per_name = latest(valued_entries(saves), [OID, "raw_name"], [MODIFIED, CREATED, F.asc("value")])
-    return _as_saves(newest_only(per_name))
-
-
-def newest_only(per_name: DataFrame) -> DataFrame:
-    """Of rows that are unique per calculation and name, those from the calculation's newest save."""
-    newest_first = Window.partitionBy(OID).orderBy(F.desc(MODIFIED), F.desc(CREATED))
-    return per_name.withColumn("place", F.rank().over(newest_first)).where("place = 1").drop("place")
-
-
-def _as_saves(entries: DataFrame) -> DataFrame:
-    """Entries that are unique by raw name, gathered again; `input_columns` bounds the length of the lists."""
-    return entries.groupBy(*FIXED_COLUMNS).agg(F.collect_list(F.struct("raw_name", "value")).alias("inputs"))
-
-
-def wide_rows(saves: DataFrame, columns: Sequence[str], *extra: str) -> DataFrame:
-    """Each save as a row with the given input columns, and the SQL expressions `extra` before them.
-
-    Spellings that share a column have their distinct values run together, in ascending order.
+    On its way to a wide row a save has its values lined up: an array with one place per name.
     """
 
-    def as_pair(entry: Column) -> Column:
-        return F.struct(column_name(entry["raw_name"]).alias("column"), entry["value"].alias("value"))
+    column_of: Mapping[str, str]
+
+    @classmethod
+    def of(cls, saves: DataFrame) -> "Pivot":
+        names = saves.select(F.explode("inputs.name").alias("name")).distinct()
+        found = collect_small(names.select("name", column_name(F.col("name"))), MAX_INPUT_NAMES, "input names")
+        if clashes := {column for _, column in found} & set(FIXED_COLUMNS):
+            raise ConstraintError(f"inputs would overwrite the fixed columns {sorted(clashes)}")
+        return cls(dict(sorted(found)))
+
+    @property
+    def columns(self) -> list[str]:
+        return sorted(set(self.column_of.values()))
+
+    def line_up(self, saves: DataFrame) -> DataFrame:
+        """Each save with its values lined up. Where it repeats a name, the smallest value wins."""
+        ordered = f"sort_array(transform(inputs, i -> struct(i.name, coalesce(i.value, '{UNKNOWN}') AS value)))"
+        # As a generator's output, the two arrays are made once per save and not once per name.
+        arrays = "inline(array(struct(inputs.name, inputs.value))) AS (name, value)"
+        apart = saves.withColumn("inputs", F.expr(ordered)).selectExpr(*FIXED_COLUMNS, arrays)
+        values = F.transform(self._names(), lambda name: F.get("value", F.array_position("name", name).cast("int") - 1))
+        return apart.select(*FIXED_COLUMNS, values.alias("lined_up"))
+
+    def line_up_newest(self, saves: DataFrame) -> DataFrame:
+        """Each calculation with the values of its newest save. Among saves that tie, the smallest value wins."""
+        smallest = ", ".join(f"min(lined_up[{place}])" for place in range(len(self.column_of)))
+        ties = self.line_up(newest_saves(saves)).groupBy(*FIXED_COLUMNS)
+        return ties.agg(F.expr(f"CAST(array({smallest}) AS array<string>) AS lined_up"))
+
+    def wide_rows(self, lined_up: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Replace the lined-up values by the given input columns, or by those of the names.
+
+        Spellings that share a column have their distinct values run together, in ascending order.
+        """
+        values = {column: [] for column in (self.columns if columns is None else columns)}
+        for place, column in enumerate(self.column_of.values()):
+            values[column].append(f"lined_up[{place}]")
+        others = [quoted(name) for name in lined_up.columns if name != "lined_up"]
+        return lined_up.selectExpr(*others, *(f"{_cell(own)} AS {quoted(column)}" for column, own in values.items()))
+
+    def as_inputs(self) -> Column:
+        """Lined-up values as the inputs of a save again."""
+        pairs = F.arrays_zip(self._names(), "lined_up").cast("array<struct<name: string, value: string>>")
+        return F.filter(pairs, lambda pair: pair["value"].isNotNull())
+
+    def _names(self) -> Column:
+        return constant_array(self.column_of, "string")
+
+
+def _cell(values: Sequence[str]) -> str:
+    text = values[0] if len(values) == 1 else f"array_join(sort_array(array_distinct(array({', '.join(values)}))), '')"
+    return f"if({text} <> '', {text}, '{NOT_APPLICABLE}')"
+
+
+def newest_saves(saves: DataFrame) -> DataFrame:
+    """Each calculation's newest save, or all that tie for it.
+
+    Copies and older saves both drop out before they are shuffled, so a calculation that is saved
+    very often sends only a few rows from each task.
+    """
+    newest_first = Window.partitionBy(OID).orderBy(F.desc(MODIFIED), F.desc(CREATED))
+    distinct = saves.select(*FIXED_COLUMNS, "inputs").distinct()
+    return distinct.withColumn("place", F.rank().over(newest_first)).where("place = 1").drop("place")
 
-    def run_together(name: Column) -> Column:
-        values = F.filter("pairs", lambda pair: pair["column"] == name)["value"]
-        return F.array_join(F.sort_array(F.array_distinct(values)), "")
 
-    names = F.array_distinct("pairs.column")
-    cells = F.when(F.size(names) == F.size("pairs"), F.map_from_entries("pairs")).otherwise(
-        F.map_from_arrays(names, F.transform(names, run_together))
-    )
-    in_order = F.transform(F.lit(list(columns)).cast("array<string>"), lambda name: F.col("cells")[name])
-    rows = saves.withColumn("pairs", F.transform("inputs", as_pair)).withColumn("cells", cells)
-    return rows.withColumn("texts", in_order).selectExpr(
-        *FIXED_COLUMNS,
-        *extra,
-        *(f"if(texts[{at}] <> '', texts[{at}], '{NOT_APPLICABLE}') AS {quoted(name)}" for at, name in enumerate(columns)),
-    )
+def input_columns(columns: Sequence[str]) -> list[str]:
+    """Those of a wide table's columns that hold an input. None of them has a hyphen in its name."""
+    return [name for name in columns if name not in FIXED_COLUMNS and "-" not in name]
 
 
 def long_rows(wide: DataFrame) -> DataFrame:
     """A wide table as one row per cell, which has the same columns whatever inputs there are."""
-    columns = stored_input_columns(wide.columns)
+    columns = input_columns(wide.columns)
     if not columns:
         return wide.selectExpr(*FIXED_COLUMNS, "'' AS input_name", "'' AS input_value").where("false")
     return wide.unpivot(FIXED_COLUMNS, [quoted(name) for name in columns], "input_name", "input_value")
@@ -97,33 +106,3 @@ def long_rows(wide: DataFrame) -> DataFrame:
 
 def filled_cells(wide: DataFrame) -> DataFrame:
     return long_rows(wide).where(F.col("input_value") != NOT_APPLICABLE)
-
-
-def build_last_values(documents: DataFrame, target: str) -> Table:
-    """Replace the long table that holds the last saved value of every input of every calculation."""
-    table = Table(documents.sparkSession, target)
-    with Scratch(documents.sparkSession) as scratch:
-        values = last_values(take_in(documents, table, scratch).saves)
-        name = column_name(F.col("raw_name")).alias("input_name")
-        table.overwrite(values.select(*FIXED_COLUMNS, name, F.col("value").alias("input_value")).distinct())
-    return table
-
-
-def build_last_values_pivot(documents: DataFrame, target: str) -> Table:
-    """Replace the wide form of the last values. Inputs last seen in different saves stand in different rows."""
-    table = Table(documents.sparkSession, target)
-    with Scratch(documents.sparkSession) as scratch:
-        saves = take_in(documents, table, scratch).saves
-        table.overwrite(wide_rows(_as_saves(last_values(saves)), input_columns(saves)))
-    return table
-
-
-def split_report(wide: DataFrame, shown: Sequence[str]) -> DataFrame:
-    """Each row with the `shown` columns, its number of filled cells, and how many rows its calculation has."""
-    columns = stored_input_columns(wide.columns)
-    cells = F.array(F.lit(NOT_APPLICABLE), *map(named, columns))
-    return wide.select(
-        *FIXED_COLUMNS,
-        *(named(name) if name in columns else F.lit(NOT_APPLICABLE).alias(name) for name in shown),
-        F.size(F.array_remove(cells, NOT_APPLICABLE)).alias("filled_cells"),
-    ).withColumn("oid_rows", F.count("*").over(Window.partitionBy(OID)))

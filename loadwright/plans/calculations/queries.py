@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright.operators.calendars import DAY
 from loadwright.plans.calculations import merge, pivot, reports
 from loadwright.plans.calculations.documents import saves_of
+from loadwright.plans.calculations.last_values import build_long, build_wide, split_report
+from loadwright.plans.calculations.table import adopt_wide, open_wide
 from loadwright.plans.calculations.validation import validate_documents
 from loadwright.plans.modes import Mode
 from loadwright.sources.datasets import EXTRACT_DAY, load
@@ -34,9 +36,9 @@ def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str, mode: Mode, start: date, end: date | None = None) -> DataFrame:
-    target = merge.adopt_wide(_wide(spark, data_dir), new_folder(spark, "calculation-inputs")).path
+    target = adopt_wide(_wide(spark, data_dir), new_folder(spark, "calculation-inputs")).path
     merge.merge_calculations(_documents(spark, data_dir), target, mode=mode, start=start, end=end, today=EXTRACT_DAY)
-    return pivot.long_rows(merge.open_wide(spark, target).read())
+    return pivot.long_rows(open_wide(spark, target).read())
 
 
 def merge_recent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,14 @@ def merge_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, Mode.RANGE, *REPAIR_DAYS)
 
 
+def backfill_in_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled cells of a wide table that one run built for two months and a second run finished."""
+    documents, target = _documents(spark, data_dir), new_folder(spark, "calculation-inputs")
+    merge.backfill_calculations(documents, target, FIRST_DAY, EXTRACT_DAY, max_months=2)
+    merge.backfill_calculations(documents, target, FIRST_DAY, EXTRACT_DAY)
+    return pivot.filled_cells(open_wide(spark, target).read())
+
+
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of merging the REPAIR_DAYS."""
     window = merge.MergeWindow(REPAIR_DAYS[0], REPAIR_DAYS[1] + DAY)
@@ -57,13 +67,13 @@ def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored long table with the last saved value of every input."""
-    return pivot.build_last_values(_documents(spark, data_dir), new_folder(spark, "last-values")).read()
+    return build_long(_documents(spark, data_dir), new_folder(spark, "last-values")).read()
 
 
 def last_values_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored wide form of the last values, showing the calculations that split over several rows."""
-    table = pivot.build_last_values_pivot(_documents(spark, data_dir), new_folder(spark, "last-values-wide"))
-    return pivot.split_report(table.read(), SHOWN_INPUTS)
+    table = build_wide(_documents(spark, data_dir), new_folder(spark, "last-values-wide"))
+    return split_report(table.read(), SHOWN_INPUTS)
 
 
 def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +104,7 @@ def input_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON types and lengths of every input's values."""
-    return reports.input_profile(_saves(spark, data_dir))
+    return reports.input_profile(_documents(spark, data_dir))
 
 
 def input_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

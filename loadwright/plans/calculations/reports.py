@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.literals import constant_array
+from loadwright.functions.names import column_name, quoted
 from loadwright.functions.times import month_start, time_block
-from loadwright.operators.ordered import with_previous
-from loadwright.plans.calculations.documents import CREATED, MODIFIED, OID, entries_of
+from loadwright.operators.ordered import Ordering
+from loadwright.operators.skew import HotKeys
+from loadwright.plans.calculations.documents import entries_of, saves_of, valued_entries
 from loadwright.plans.calculations.merge import MergeWindow
-from loadwright.plans.calculations.pivot import filled_cells, newest_only, stored_input_columns, valued_entries
-from loadwright.sources.small import small_table
+from loadwright.plans.calculations.parsing import MODIFIED, OID
+from loadwright.plans.calculations.pivot import NOT_APPLICABLE, input_columns, newest_saves
+from loadwright.sources.scratch import Scratch
 
 # 2**14 registers give a distinct-count sketch a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -18,11 +22,8 @@ def schema_drift(saves: DataFrame, wide: DataFrame, window: MergeWindow) -> Data
     """Each input of the window's batch or of the wide table: new, kept, or only in the target."""
     batch = entries_of(saves.where(window.covers())).groupBy("input_name")
     sent = batch.agg(F.count_distinct(OID).alias("batch_oids"), F.min(MODIFIED).alias("first_modified"))
-    known = small_table(wide.sparkSession, [[name, 0] for name in stored_input_columns(wide.columns)], "input_name string, n int")
-    cells = known.unionByName(filled_cells(wide).select("input_name", F.lit(1).alias("n")))
-    stored = cells.groupBy("input_name").agg(F.sum("n").alias("target_filled"))
     drift = F.when(F.col("target_filled").isNull(), "new").when(F.col("batch_oids").isNull(), "target_only")
-    return sent.join(stored, "input_name", "full").select(
+    return sent.join(_filled_per_column(wide), "input_name", "full").select(
         "input_name",
         drift.otherwise("kept").alias("drift"),
         F.zeroifnull("batch_oids").alias("batch_oids"),
@@ -31,16 +32,29 @@ def schema_drift(saves: DataFrame, wide: DataFrame, window: MergeWindow) -> Data
     )
 
 
+def _filled_per_column(wide: DataFrame) -> DataFrame:
+    columns = input_columns(wide.columns)
+    counts = ", ".join(f"count_if({quoted(name)} <> '{NOT_APPLICABLE}')" for name in columns)
+    totals = wide.groupBy().agg(F.expr(f"CAST(array({counts}) AS array<bigint>) AS filled"))
+    per_column = F.inline(F.arrays_zip(constant_array(columns, "string"), "filled"))
+    return totals.select(per_column.alias("input_name", "target_filled"))
+
+
 def name_collisions(saves: DataFrame) -> DataFrame:
-    """The columns that several spellings fall into, and the saves in which two of those meet."""
-    per_save = entries_of(saves).groupBy("input_name", OID, MODIFIED).agg(F.collect_set("raw_name").alias("raw_names"))
-    spellings = per_save.select("input_name", OID, F.posexplode("raw_names").alias("place", "raw_name"))
-    columns = spellings.groupBy("input_name").agg(
-        F.sort_array(F.collect_set("raw_name")).alias("raw_names"),
-        F.count_distinct(OID).alias("oids"),
-        F.count_if(F.col("place") == 1).alias("colliding_saves"),
-    )
-    return columns.where("size(raw_names) > 1").select(
+    """The columns that several spellings fall into, and the saves in which two of those meet.
+
+    The spellings are found first, so that only their entries are shuffled.
+    """
+    named = Scratch(saves.sparkSession).keep(saves.select(OID, MODIFIED, F.col("inputs.name").alias("names")))
+    entries = named.select(OID, MODIFIED, F.explode("names").alias("raw_name"))
+    columns = entries.select("raw_name").distinct().groupBy(column_name(F.col("raw_name")).alias("input_name"))
+    shared = columns.agg(F.sort_array(F.collect_list("raw_name")).alias("raw_names")).where("size(raw_names) > 1")
+    spellings = shared.select("input_name", F.posexplode("raw_names").alias("spelling", "raw_name"))
+
+    per_save = entries.join(spellings, "raw_name").groupBy("input_name", OID, MODIFIED)
+    per_column = per_save.agg((F.min("spelling") < F.max("spelling")).alias("collides")).groupBy("input_name")
+    counts = per_column.agg(F.count_distinct(OID).alias("oids"), F.count_if("collides").alias("colliding_saves"))
+    return shared.join(counts, "input_name").select(
         "input_name",
         F.size("raw_names").cast("bigint").alias("spellings"),
         F.array_join("raw_names", "|").alias("raw_names"),
@@ -51,48 +65,51 @@ def name_collisions(saves: DataFrame) -> DataFrame:
 
 def input_sets(saves: DataFrame) -> DataFrame:
     """The calculations per set of columns that their newest save fills."""
-    last_seen = entries_of(saves).groupBy(OID, "input_name").agg(F.max(F.struct(MODIFIED, CREATED)).alias("seen"))
-    current = newest_only(last_seen.select(OID, "input_name", "seen.*")).groupBy(OID, MODIFIED)
-    listed = current.agg(F.array_join(F.sort_array(F.collect_list("input_name")), ",").alias("column_list"))
-    return listed.groupBy("column_list").agg(
-        F.count("*").alias("calculations"),
-        F.min(MODIFIED).alias("first_modified"),
-        F.max(MODIFIED).alias("last_modified"),
+    newest = newest_saves(saves.withColumn("inputs", F.col("inputs.name")))
+    current = newest.select(OID, MODIFIED, F.explode("inputs").alias("raw_name")).groupBy(OID, MODIFIED)
+    columns = F.sort_array(F.collect_set(column_name(F.col("raw_name"))))
+    return (
+        current.agg(F.array_join(columns, ",").alias("column_list"))
+        .groupBy("column_list")
+        .agg(
+            F.count("*").alias("calculations"),
+            F.min(MODIFIED).alias("first_modified"),
+            F.max(MODIFIED).alias("last_modified"),
+        )
     )
 
 
 def input_changes(saves: DataFrame) -> DataFrame:
     """One row each time an input's value differs from the one it had in the last save that carried it."""
-    values = valued_entries(saves).groupBy(OID, "raw_name", F.col(MODIFIED).alias("changed_at"))
-    paired = with_previous(
-        values.agg(F.min("value").alias("new_value")),
-        [OID, "raw_name"],
-        ["changed_at"],
-        time_block("changed_at"),
-        {"previous_saved_at": "changed_at", "old_value": "new_value"},
-    )
+    saves = Scratch(saves.sparkSession).keep(saves)
+    entries, keys = valued_entries(saves).withColumnRenamed(MODIFIED, "changed_at"), [OID, "raw_name"]
+    in_time = Ordering(keys, ["changed_at"], time_block("changed_at"), HotKeys.of(entries, keys))
+    values = entries.groupBy(*keys, "changed_at").agg(F.min("value").alias("new_value"))
+    paired = in_time.with_previous(values, {"previous_saved_at": "changed_at", "old_value": "new_value"})
     changes = paired.where("old_value <> new_value")
     return changes.select(OID, "raw_name", "changed_at", "previous_saved_at", "old_value", "new_value")
 
 
-def input_profile(saves: DataFrame) -> DataFrame:
+def input_profile(documents: DataFrame) -> DataFrame:
     """Per column, its entries by JSON type and its longest string, to see which columns could be typed."""
-    kind, value = F.col("value_type"), F.col("value")
-    is_string = kind == "STRING"
+    # String values keep their opening quote, so that a value's first character tells its type.
+    marked = F.regexp_replace("json_string", r'"value"\s*+:\s*+"', r'$0\\"')
+    value = F.col("value")
+    first = F.substring(value, 1, 1)
     counts = {
         "null_values": value.isNull(),
-        "empty_strings": is_string & (value == ""),
-        "other_strings": is_string & (value != ""),
-        "numbers": kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"),
-        "booleans": kind == "BOOLEAN",
-        "nested": kind.startswith("ARRAY") | kind.startswith("OBJECT"),
+        "empty_strings": value == '"',
+        "other_strings": (first == '"') & (value != '"'),
+        "numbers": (first == "-") | first.between("0", "9"),
+        "booleans": first.isin("t", "f"),
+        "nested": first.isin("[", "{"),
     }
-    columns = entries_of(saves).groupBy("input_name")
+    columns = entries_of(saves_of(documents.select(marked.alias("json_string")))).groupBy("input_name")
     return columns.agg(
         F.count("*").alias("entries"),
         F.count_distinct(OID).alias("oids"),
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-        F.max(F.when(is_string, F.length(value))).alias("max_string_length"),
+        F.max(F.when(first == '"', F.length(value) - 1)).alias("max_string_length"),
     )
 
 
@@ -112,11 +129,8 @@ def input_cardinality(saves: DataFrame) -> DataFrame:
 
 def target_audit(saves: DataFrame, wide: DataFrame) -> DataFrame:
     """Each calculation of the source or the wide table: missing, purged, behind, current or ahead."""
-    source = saves.select(OID, MODIFIED, (F.size("inputs") > 0).alias("has_entries")).groupBy(OID, MODIFIED)
-    source = source.agg(F.bool_or("has_entries").alias("has_entries")).where("has_entries")
-    both = source.select(OID, F.col(MODIFIED).alias("saved")).unionByName(
-        wide.select(OID, F.col(MODIFIED).alias("stored")), allowMissingColumns=True
-    )
+    source = saves.select(OID, F.col(MODIFIED).alias("saved")).distinct()
+    both = source.unionByName(wide.select(OID, F.col(MODIFIED).alias("stored")), allowMissingColumns=True)
     compared = both.groupBy(OID).agg(
         F.max("saved").alias("source_modified"),
         F.max("stored").alias("target_modified"),

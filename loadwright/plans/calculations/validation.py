@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.amounts import total
-from loadwright.plans.calculations.documents import FIXED_COLUMNS, parse
+from loadwright.plans.calculations.parsing import FIXED_COLUMNS, parse
 
 OK = "ok"
 
@@ -32,5 +32,5 @@ def validate_documents(documents: DataFrame, output: str) -> DataFrame:
     return stored.groupBy("outcome").agg(
         F.count("*").alias("documents"),
         F.count_distinct("text_digest").alias("distinct_documents"),
-        total(F.array_size("inputs.raw_name")).alias("entries"),
+        total(F.array_size("inputs.name")).alias("entries"),
     )

@@ -8,6 +8,13 @@ class Mode(StrEnum):
     AUTO = "auto"  # continue from what is loaded, up to today
     RANGE = "range"  # repair the days from a start date to an end date
 
+    @classmethod
+    def _missing_(cls, value: object) -> "Mode | None":
+        """Schedules may give a single letter instead: 'a' is auto, and any other a range."""
+        if isinstance(value, str) and len(value) == 1:
+            return cls.AUTO if value == "a" else cls.RANGE
+        return None
+
 
 def check_range(start: date | None, end: date | None) -> None:
     if start is None or end is None:

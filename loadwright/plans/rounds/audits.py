@@ -8,27 +8,34 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.amounts import minus, ratio, total
 from loadwright.functions.times import midnight, seconds_between, timestamp
+from loadwright.operators.constraints import repeated_keys
+from loadwright.operators.joins import lookup_join
 from loadwright.operators.sequences import number_gaps
-from loadwright.plans.rounds.table import SOURCE_COLUMNS, as_loaded
+from loadwright.plans.rounds.table import KEY, SOURCE_COLUMNS, as_loaded
+from loadwright.sources.scratch import Scratch
 
 
 def duplicate_ids(loaded: DataFrame) -> DataFrame:
-    """The ids that occur more than once on a day, with how many of their copies differ."""
-    versions = loaded.where(F.col("id").isNotNull()).groupBy(*loaded.columns).agg(
-        F.count("*").alias("copies"), F.sum("total_credit").alias("credit")
-    )
-    per_id = versions.groupBy("id", "round_date").agg(
+    """The ids that occur more than once on a day, with how many of their copies differ.
+
+    The keys are counted first, so that only the repeated ones are shuffled with all their columns.
+    """
+    identified = loaded.where(F.col("id").isNotNull())
+    repeated = Scratch(loaded.sparkSession).keep(repeated_keys(identified, KEY).select(*KEY))
+    copies = lookup_join(identified, repeated, KEY, "left_semi").groupBy(*loaded.columns)
+    versions = copies.agg(F.count("*").alias("copies"), F.sum("total_credit").alias("credit"))
+    return versions.groupBy(*KEY).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.count_distinct("setup").alias("setups"),
         F.coalesce(minus(F.sum("credit"), F.max("total_credit")), F.lit(0)).alias("surplus_credit"),
     )
-    return per_id.where("copies > 1")
 
 
 def _both_sides(source: DataFrame, loaded: DataFrame) -> DataFrame:
     """Source and table in one frame, so that comparing them is one aggregation and no join."""
-    return as_loaded(source).withColumn("in_source", F.lit(True)).unionByName(loaded.withColumn("in_source", F.lit(False)))
+    sent = as_loaded(source).withColumn("in_source", F.lit(True))
+    return sent.unionByName(loaded.withColumn("in_source", F.lit(False)))
 
 
 def reconcile(source: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.plans.modes import Mode
-from loadwright.plans.rounds import audits, estimates, reload, sessions, windows
+from loadwright.plans.rounds import audits, estimates, reload, runs, sessions, windows
 from loadwright.plans.rounds.table import append_rounds, open_rounds, with_hex_ids
 from loadwright.plans.rounds.tenants import Tenant, listed_tenants
 from loadwright.plans.rounds.upsert import upsert_rounds
@@ -20,6 +20,7 @@ from loadwright.sources.scratch import new_folder
 FIRST_DAY = date(2025, 2, 1)
 REPAIR_DAYS = (date(2025, 2, 10), date(2025, 2, 20))
 DELETED_SPAN = (datetime(2025, 2, 15, 12), datetime(2025, 2, 24, 11, 59, 59, 999_000))
+RUN_TIMES = [datetime(2025, 3, day, hour) for day in (1, 2, 3) for hour in (6, 18)]
 
 
 def tenants_of(spark: SparkSession, data_dir: str) -> list[Tenant]:
@@ -60,6 +61,13 @@ def reload_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reloaded(spark, data_dir, Mode.RANGE, *REPAIR_DAYS)
 
 
+def scheduled_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of reloading an empty table as of each of the RUN_TIMES."""
+    target = new_folder(spark, "rounds")
+    runs.catch_up(load(spark, data_dir, "tenant_rounds"), target, tenants_of(spark, data_dir), FIRST_DAY, RUN_TIMES)
+    return runs.open_run_log(spark, target).read()
+
+
 def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round table after the newest version of every source round replaced the rows of its id and day."""
     target = _working_copy(spark, data_dir)

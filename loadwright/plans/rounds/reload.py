@@ -1,6 +1,7 @@
 """The reload: delete each tenant's window from the round table and insert it again from the source."""
 
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
@@ -9,31 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConstraintError
-from loadwright.functions.amounts import total
 from loadwright.functions.times import day_of, midnight, timestamp
 from loadwright.operators.calendars import days_between
 from loadwright.plans.modes import Mode, check_range, utc_today
 from loadwright.plans.rounds.table import as_loaded, has_long_type, load_rules, open_rounds, quarantine
 from loadwright.plans.rounds.tenants import Tenant, pair_tenants, read_sources
-from loadwright.plans.rounds.windows import (
-    DAYS_BACK,
-    WINDOW_SCHEMA,
-    ReloadWindow,
-    end_of_day,
-    extract,
-    mark_loaded,
-    range_windows,
-    recent_windows,
-    resume_points,
-)
+from loadwright.plans.rounds.windows import DAYS_BACK, ReloadWindows, end_of_day, resume_points
 from loadwright.sources.shards import Shards
 from loadwright.sources.small import small_table
-from loadwright.sources.tables import Table
+from loadwright.sources.tables import Marks, Table
 
 log = logging.getLogger(__name__)
 
-COUNTS = ["deleted", "inserted", "quarantined", "foreign_setup"]
-
 
 class TenantReload(NamedTuple):
     """What a reload did for one tenant. foreign_setup counts inserted rows that claim another setup."""
@@ -63,8 +51,8 @@ def reload_rounds(
     """Reload the table at `target` from `source`: rounds with a tenant column, or a table per tenant.
 
     In auto mode each tenant resumes five minutes before its last loaded round of the last three
-    days, and at `start` if that is later. In range mode the days `start` to `end` are replaced.
-    Only days that change are rewritten, and all in one step.
+    days; a day on which it has none counts as loaded up to `start`. In range mode the days
+    `start` to `end` are replaced. Only days that change are rewritten, and all in one step.
 
     Rows with an over-long type go to the side table 'quarantine'. A row that claims another setup
     than its tenant's is loaded as it is, but no later reload of this tenant deletes it; it is
@@ -75,107 +63,88 @@ def reload_rounds(
         source = read_sources(source, listed)
     table = open_rounds(source.sparkSession, target)
     if Mode(mode) is Mode.AUTO:
-        today = today or utc_today()
-        loaded = table.read(days_between(today - DAYS_BACK, today))
-        windows = recent_windows(loaded, listed, start, today)
+        windows = next_windows(table, listed, start, today or utc_today())
     else:
         check_range(start, end)
-        loaded = table.read(days_between(start, end))
-        windows = range_windows(listed, midnight(start), end_of_day(end))
+        windows = ReloadWindows.between(listed, midnight(start), end_of_day(end))
+    return replace_windows(table, source, windows, strict)
+
+
+def next_windows(table: Table, tenants: Sequence[Tenant], start: date, today: date) -> ReloadWindows:
+    """The windows of today's reload, from the recent partitions of the stored table."""
+    return ReloadWindows.recent(table.read(days_between(today - DAYS_BACK, today)), tenants, start, today)
+
 
-    fresh = extract(source, windows)
-    report, changed_days = _tally(_changes(loaded, fresh, windows), windows)
+def replace_windows(
+    table: Table, source: DataFrame, windows: ReloadWindows, strict: bool = False, marks: Marks = None
+) -> list[TenantReload]:
+    """Replace the table's rows in the windows by the source's. The rows that stay are copied without a shuffle."""
+    fresh, is_replaced = windows.extract(source), windows.covers_loaded()
+    report, changed_days = _tally(table.read(windows.days).where(is_replaced), fresh, windows)
     _record_findings(table, fresh, report, strict)
     if changed_days:
-        kept = _without_windows(table.read(changed_days), windows)
-        table.write(as_loaded(fresh.where(~has_long_type())), clustered=kept, replacing=changed_days)
+        kept = table.read(changed_days).where(~is_replaced)
+        table.write(as_loaded(fresh.where(~has_long_type())), clustered=kept, replacing=changed_days, marks=marks)
     else:
-        table.write()
+        table.write(marks=marks)
     return report
 
 
 def reload_plan(source: DataFrame, loaded: DataFrame, tenants: Sequence[Tenant], start: date, today: date) -> DataFrame:
     """What today's reload would delete and insert, per tenant and partition. Nothing is written."""
-    windows = [
-        ReloadWindow(*tenant, max(resume_at.date(), today - DAYS_BACK), today, resume_at, end_of_day(today))
-        for tenant, resume_at in resume_points(loaded, tenants, start, today).items()
-        if resume_at.date() <= today
-    ]
-    partitions = small_table(source.sparkSession, windows, WINDOW_SCHEMA).withColumn(
-        "round_date", F.explode(F.sequence("first_day", "last_day"))
+    windows = ReloadWindows(resume_points(loaded, tenants, start, today), end_of_day(today), today - DAYS_BACK)
+    partitions = small_table(
+        source.sparkSession,
+        [(*t, day, begin) for t, begin in windows.starts.items() for day in windows.days if day >= begin.date()],
+        "tenant string, setup bigint, round_date date, start_created_at timestamp_ntz",
     )
-    recent = loaded.where(F.col("round_date").between(today - DAYS_BACK, today))
-    changes = _changes(recent, extract(source, windows), windows)
-    return partitions.join(changes, ["tenant", "round_date"], "left").select(
-        "tenant",
-        "setup",
-        "round_date",
-        F.col("start").alias("start_created_at"),
-        F.col("end").alias("end_created_at"),
-        F.coalesce("deleted", F.lit(0)).alias("rows_to_delete"),
-        F.coalesce("inserted", F.lit(0)).alias("rows_to_insert"),
+    leaving = loaded.where(F.col("round_date").isin(windows.days) & windows.covers_loaded())
+    arriving = windows.extract(source).where(~has_long_type()).withColumn("round_date", day_of("created_at"))
+    deletes = leaving.groupBy("setup", "round_date").agg(F.count("*").alias("deleted"))
+    inserts = arriving.groupBy("tenant", "round_date").agg(F.count("*").alias("inserted"))
+    counted = partitions.join(deletes, ["setup", "round_date"], "left").join(inserts, ["tenant", "round_date"], "left")
+    return counted.select(
+        *partitions.columns,
+        timestamp(windows.end).alias("end_created_at"),
+        F.zeroifnull("deleted").alias("rows_to_delete"),
+        F.zeroifnull("inserted").alias("rows_to_insert"),
     )
 
 
 def delete_rounds(spark: SparkSession, target: str, tenants: Sequence[Tenant], start: datetime, end: datetime) -> int:
     """Delete the tenants' rounds created from `start` to `end`, both included, and return their number."""
-    table = open_rounds(spark, target)
-    windows = range_windows(tenants, start, end)
-    marked = mark_loaded(table.read(days_between(start.date(), end.date())), windows)
-    deleted = dict(marked.where("is_replaced").groupBy("round_date").count().collect())
+    table, windows = open_rounds(spark, target), ReloadWindows.between(tenants, start, end)
+    is_deleted = windows.covers_loaded()
+    deleted = dict(table.read(windows.days).where(is_deleted).groupBy("round_date").count().collect())
     if deleted:
-        table.write(clustered=_without_windows(table.read(deleted), windows), replacing=deleted)
+        table.write(clustered=table.read(deleted).where(~is_deleted), replacing=deleted)
     return sum(deleted.values())
 
 
-def log_reload(spark: SparkSession, target: str, run_at: datetime, report: Sequence[TenantReload]) -> None:
-    """Append a reload's counts, and each tenant's size after it, to the side table 'runs'."""
-    table = open_rounds(spark, target)
-    done = small_table(
-        spark,
-        [(r.tenant, r.setup, r.window_start, r.deleted, r.inserted) for r in report],
-        "tenant string, setup bigint, window_start timestamp_ntz, rows_deleted bigint, rows_inserted bigint",
-    )
-    entries = done.join(table.read().groupBy("setup").count(), "setup", "left").select(
-        timestamp(run_at).alias("run_at"),
-        *done.drop("setup").columns,
-        F.coalesce("count", F.lit(0)).alias("rows_after"),
-    )
-    table.side_table("runs").write(entries.repartition(1))
-
-
-def _without_windows(loaded: DataFrame, windows: Sequence[ReloadWindow]) -> DataFrame:
-    return mark_loaded(loaded, windows).where(~F.col("is_replaced")).drop("is_replaced")
-
-
 def _is_foreign() -> Column:
     return ~has_long_type() & ~F.col("setup").eqNullSafe(F.col("listed_setup"))
 
 
-def _changes(loaded: DataFrame, fresh: DataFrame, windows: Sequence[ReloadWindow]) -> DataFrame:
-    """The COUNTS per tenant and day."""
-    owners = small_table(loaded.sparkSession, windows, WINDOW_SCHEMA).select("tenant", "setup")
-    leaving = mark_loaded(loaded, windows).where("is_replaced").join(F.broadcast(owners), "setup")
-    arriving = fresh.select(
-        "tenant",
-        day_of("created_at").alias("round_date"),
-        (~has_long_type()).alias("inserted"),
-        has_long_type().alias("quarantined"),
-        _is_foreign().alias("foreign_setup"),
+def _tally(leaving: DataFrame, fresh: DataFrame, windows: ReloadWindows) -> tuple[list[TenantReload], set[date]]:
+    """The report, and the days that lose or gain rows. Only a few counts per tenant and day are collected."""
+    fate = F.when(has_long_type(), "quarantined").when(_is_foreign(), "foreign").otherwise("own")
+    moves = fresh.select("tenant", day_of("created_at").alias("round_date"), fate.alias("fate")).unionByName(
+        leaving.selectExpr("setup", "round_date", "'deleted' AS fate"), allowMissingColumns=True
     )
-    both = arriving.unionByName(
-        leaving.select("tenant", "round_date", F.lit(True).alias("deleted")), allowMissingColumns=True
-    )
-    return both.groupBy("tenant", "round_date").agg(*(F.count_if(name).alias(name) for name in COUNTS))
-
-
-def _tally(changes: DataFrame, windows: Sequence[ReloadWindow]) -> tuple[list[TenantReload], set[date]]:
-    """The report, and the days that lose or gain rows."""
-    changed_day = F.when(F.col("deleted") + F.col("inserted") > 0, F.col("round_date"))
-    sums = changes.groupBy("tenant").agg(F.collect_set(changed_day).alias("days"), *map(total, COUNTS)).collect()
-    counts = {tenant: numbers for tenant, _, *numbers in sums}
-    report = [TenantReload(w.tenant, w.setup, w.start, w.end, *counts.get(w.tenant, ())) for w in windows]
-    return report, {day for row in sums for day in row.days}
+    by_tenant, by_setup, days = defaultdict(Counter), Counter(), set()
+    for tenant, setup, day, fate, rows in moves.groupBy("tenant", "setup", "round_date", "fate").count().collect():
+        if fate == "deleted":
+            by_setup[setup] += rows
+        else:
+            by_tenant[tenant][fate] += rows
+        if fate != "quarantined":
+            days.add(day)
+
+    def outcome(tenant: Tenant, start: datetime) -> TenantReload:
+        own, foreign, quarantined = (by_tenant[tenant.name][fate] for fate in ("own", "foreign", "quarantined"))
+        return TenantReload(*tenant, start, windows.end, by_setup[tenant.setup], own + foreign, quarantined, foreign)
+
+    return [outcome(tenant, start) for tenant, start in windows.starts.items()], days
 
 
 def _record_findings(table: Table, fresh: DataFrame, report: Sequence[TenantReload], strict: bool) -> None:

@@ -47,7 +47,7 @@ def add_validity_flag(spark: SparkSession, path: str) -> bool:
 
 
 def _declare_validity_flag(table: Table) -> bool:
-    return table.add_column("is_valid", BooleanType(), default=True)
+    return table.add_column("is_valid", BooleanType(), default="true")
 
 
 def append_rounds(rows: DataFrame, path: str) -> Table:

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.errors import TooManyRowsError
+from loadwright.functions.literals import constant_map
 from loadwright.sources.datasets import SCHEMAS, SOURCE_ROUNDS
 from loadwright.sources.shards import Shards
-from loadwright.sources.small import collect_small, small_table, union_all
+from loadwright.sources.small import collect_small, small_table
 
-# Everything with a row per tenant is broadcast, and this is what bounds it.
-MAX_TENANTS = 10_000
+# The tenants travel to the tasks inside the plans, and this is what bounds them.
+MAX_TENANTS = 1_000
 
 
 class Tenant(NamedTuple):
@@ -55,6 +56,17 @@ def is_listed(tenants: Sequence[Tenant]) -> Column:
     return F.col("tenant").isin([tenant.name for tenant in tenants])
 
 
+def listed_setup(tenants: Iterable[Tenant]) -> Column:
+    """The number of a source row's tenant; null if that is not listed."""
+    return constant_map(dict(list(tenants)), "string", "bigint")[F.col("tenant")]
+
+
+def tenants_of_setup(tenants: Sequence[Tenant]) -> Column:
+    """The names of the tenants that have a row's setup; null if none has."""
+    names = {setup: [tenant.name for tenant in tenants if tenant.setup == setup] for _, setup in tenants}
+    return constant_map(names, "bigint", "array<string>")[F.col("setup")]
+
+
 def read_sources(sources: Shards, tenants: Sequence[Tenant]) -> DataFrame:
     """The rounds of each tenant's own source, with its name in the column tenant.
 
@@ -62,4 +74,4 @@ def read_sources(sources: Shards, tenants: Sequence[Tenant]) -> DataFrame:
     """
     if not tenants:
         return small_table(sources.spark, [], f"{SOURCE_ROUNDS}, tenant string")
-    return union_all(sources.read([name], SOURCE_ROUNDS).withColumn("tenant", F.lit(name)) for name, _ in tenants)
+    return sources.read_labelled([tenant.name for tenant in tenants], SOURCE_ROUNDS, "tenant")

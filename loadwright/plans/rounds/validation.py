@@ -11,7 +11,7 @@ from loadwright.functions.times import midnight, timestamp
 from loadwright.operators.calendars import DAY
 from loadwright.operators.constraints import broken_rules
 from loadwright.plans.rounds.table import load_rules
-from loadwright.plans.rounds.tenants import Tenant, tenant_table
+from loadwright.plans.rounds.tenants import Tenant, listed_setup
 
 
 def source_rules(today: date) -> dict[str, Column]:
@@ -36,9 +36,8 @@ def validate_sources(
     """
     spark = source.sparkSession
     rules = source_rules(today)
-    listed = tenant_table(spark, tenants).withColumnRenamed("setup", "listed_setup")
     checked = (
-        source.join(F.broadcast(listed), "tenant", "left")
+        source.withColumn("listed_setup", listed_setup(tenants))
         .select(*source.columns, broken_rules(rules).alias("broken_rules"))
         .withColumn("verdict", F.when(F.size("broken_rules") > 0, "quarantine").otherwise("clean"))
     )

@@ -1,16 +1,16 @@
 """Which part of the round table a reload replaces."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import MILLISECOND, day_key, day_of, midnight, timestamp
-from loadwright.operators.calendars import DAY, calendar
-from loadwright.plans.rounds.tenants import Tenant, tenant_table
-from loadwright.sources.small import small_table
+from loadwright.functions.literals import constant_map
+from loadwright.functions.times import MILLISECOND, day_key, midnight, timestamp
+from loadwright.operators.calendars import DAY, calendar, days_between
+from loadwright.plans.rounds.tenants import Tenant, listed_setup, tenant_table, tenants_of_setup
 
 # A reload looks at today and the two days before, resumes five minutes before the last loaded
 # round, and has partitions listed three days ahead.
@@ -18,18 +18,47 @@ DAYS_BACK = timedelta(days=2)
 LOOKBACK = timedelta(minutes=5)
 DAYS_AHEAD = timedelta(days=3)
 
-WINDOW_SCHEMA = "tenant string, setup bigint, first_day date, last_day date, start timestamp_ntz, end timestamp_ntz"
 
+@dataclass(frozen=True)
+class ReloadWindows:
+    """Each tenant's rounds from its own start up to `end`, both included, in the partitions from `first_day` on."""
 
-class ReloadWindow(NamedTuple):
-    """A tenant's rounds created from `start` to `end`, in the partitions `first_day` to `last_day`."""
-
-    tenant: str
-    setup: int
-    first_day: date
-    last_day: date
-    start: datetime
+    starts: Mapping[Tenant, datetime]
     end: datetime
+    first_day: date
+
+    @classmethod
+    def between(cls, tenants: Sequence[Tenant], start: datetime, end: datetime) -> "ReloadWindows":
+        return cls(dict.fromkeys(tenants, start), end, start.date())
+
+    @classmethod
+    def recent(cls, loaded: DataFrame, tenants: Sequence[Tenant], start: date, today: date) -> "ReloadWindows":
+        """From each tenant's watermark to the end of today, within the recent days."""
+        first_day = today - DAYS_BACK
+        resumed = resume_points(loaded, tenants, start, today)
+        return cls({t: max(resumed[t], midnight(first_day)) for t in tenants}, end_of_day(today), first_day)
+
+    @property
+    def days(self) -> list[date]:
+        return days_between(self.first_day, self.end.date())
+
+    def covers_loaded(self) -> Column:
+        """Whether a row of the round table lies in the window of its setup; never null."""
+        starts = constant_map({t.setup: start for t, start in self.starts.items()}, "bigint", "timestamp_ntz")
+        in_partitions = F.col("round_date").between(self.first_day, self.end.date())
+        in_time = F.col("created_at").between(starts[F.col("setup")], timestamp(self.end))
+        return F.coalesce(in_partitions & in_time, F.lit(False))
+
+    def extract(self, source: DataFrame) -> DataFrame:
+        """The source rows in the window of their tenant, with that tenant's number as listed_setup.
+
+        The scan of a tenant's own source gets that tenant's bounds; a shared one gets the widest.
+        """
+        starts = constant_map({t.name: start for t, start in self.starts.items()}, "string", "timestamp_ntz")
+        earliest = max(min(self.starts.values(), default=self.end), midnight(self.first_day))
+        created_at = F.col("created_at")
+        inside = created_at.between(timestamp(earliest), timestamp(self.end)) & (created_at >= starts[F.col("tenant")])
+        return source.where(inside).withColumn("listed_setup", listed_setup(self.starts))
 
 
 def end_of_day(day: date) -> datetime:
@@ -61,64 +90,22 @@ def watermarks(loaded: DataFrame, tenants: Sequence[Tenant], start: date, today:
     A day without rounds of the tenant resumes at `start`.
     """
     first_day = today - DAYS_BACK
-    newest = (
-        loaded.where(F.col("round_date").between(first_day, today) & F.col("setup").isin([t.setup for t in tenants]))
+    recent_day = F.explode(F.sequence(F.lit(first_day), F.lit(today))).alias("round_date")
+    expected = tenant_table(loaded.sparkSession, tenants).select("setup", recent_day)
+    found = loaded.where(F.col("round_date").between(first_day, today)).withColumn("is_loaded", F.lit(True))
+    partitions = (
+        found.unionByName(expected, allowMissingColumns=True)
         .groupBy("setup", "round_date")
-        .agg(F.count("*").alias("row_count"), F.max("created_at").alias("last_created_at"))
-    )
-    grid = tenant_table(loaded.sparkSession, tenants).withColumn(
-        "round_date", F.explode(F.sequence(F.lit(first_day), F.lit(today)))
+        .agg(F.count("is_loaded").alias("row_count"), F.max("created_at").alias("last_created_at"))
     )
     resume_at = F.coalesce(F.col("last_created_at") - F.lit(LOOKBACK), timestamp(midnight(start)))
-    return grid.join(F.broadcast(newest), ["setup", "round_date"], "left").select(
-        "tenant",
-        "setup",
-        "round_date",
-        F.coalesce("row_count", F.lit(0)).alias("row_count"),
-        "last_created_at",
-        resume_at.alias("partition_watermark"),
-        F.max(resume_at).over(Window.partitionBy("tenant")).alias("tenant_watermark"),
+    return partitions.select(F.explode(tenants_of_setup(tenants)).alias("tenant"), "*").withColumns(
+        {"partition_watermark": resume_at, "tenant_watermark": F.max(resume_at).over(Window.partitionBy("tenant"))}
     )
 
 
 def resume_points(loaded: DataFrame, tenants: Sequence[Tenant], start: date, today: date) -> dict[Tenant, datetime]:
-    found = watermarks(loaded, tenants, start, today).where(F.col("round_date") == today).collect()
-    return {Tenant(row.tenant, row.setup): row.tenant_watermark for row in found}
-
-
-def recent_windows(loaded: DataFrame, tenants: Sequence[Tenant], start: date, today: date) -> list[ReloadWindow]:
-    """Each tenant's window from its watermark to the end of today, within the recent days."""
-    first_day = today - DAYS_BACK
-    return [
-        ReloadWindow(*tenant, first_day, today, max(resume_at, midnight(first_day)), end_of_day(today))
-        for tenant, resume_at in resume_points(loaded, tenants, start, today).items()
-    ]
-
-
-def range_windows(tenants: Sequence[Tenant], start: datetime, end: datetime) -> list[ReloadWindow]:
-    return [ReloadWindow(*tenant, start.date(), end.date(), start, end) for tenant in tenants]
-
-
-def mark_loaded(loaded: DataFrame, windows: Sequence[ReloadWindow]) -> DataFrame:
-    """The table's rows with is_replaced, true for those in the window of their setup."""
-    by_setup = {window.setup: window._replace(tenant=None) for window in windows}
-    bounds = small_table(loaded.sparkSession, by_setup.values(), WINDOW_SCHEMA).drop("tenant")
-    inside = F.col("round_date").between(F.col("first_day"), F.col("last_day")) & _created_in_window()
-    return loaded.join(F.broadcast(bounds), "setup", "left").select(
-        *loaded.columns, F.coalesce(inside, F.lit(False)).alias("is_replaced")
-    )
-
-
-def extract(source: DataFrame, windows: Sequence[ReloadWindow]) -> DataFrame:
-    """The source rows in the window of their tenant, with that tenant's number as listed_setup."""
-    bounds = small_table(source.sparkSession, windows, WINDOW_SCHEMA).withColumnRenamed("setup", "listed_setup")
-    if windows:
-        # The join alone is right, but only constant bounds reach the scan.
-        earliest = max(min(w.start for w in windows), midnight(min(w.first_day for w in windows)))
-        source = source.where(F.col("created_at").between(timestamp(earliest), timestamp(max(w.end for w in windows))))
-    inside = _created_in_window() & (day_of("created_at") >= F.col("first_day"))
-    return source.join(F.broadcast(bounds), "tenant").where(inside).select(*source.columns, "listed_setup")
-
-
-def _created_in_window() -> Column:
-    return F.col("created_at").between(F.col("start"), F.col("end"))
+    """Each tenant's latest partition watermark."""
+    found = watermarks(loaded, tenants, start, today).select("tenant", "partition_watermark").collect()
+    latest = dict(sorted(found))
+    return {tenant: latest[tenant.name] for tenant in tenants}

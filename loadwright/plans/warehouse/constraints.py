@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.times import day_of
 from loadwright.operators.constraints import any_null, constraint_report, enforce
-from loadwright.plans.calculations.merge import wide_constraints
+from loadwright.plans.calculations.table import wide_constraints
 from loadwright.plans.rounds.table import KEY, has_long_type
 from loadwright.sources.small import union_all
 

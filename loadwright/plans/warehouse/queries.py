@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.plans.calculations.merge import adopt_wide
+from loadwright.plans.calculations.table import adopt_wide
 from loadwright.plans.rounds.table import append_rounds
 from loadwright.plans.warehouse.constraints import check_constraints
 from loadwright.plans.warehouse.refresh import Sources, refresh_warehouse

@@ -3,11 +3,15 @@
 import logging
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.plans.activity.export import MonthlyOutputs, export_activity
 from loadwright.plans.agents.history import build_staging
@@ -24,7 +28,8 @@ from loadwright.sources.tables import Table
 log = logging.getLogger(__name__)
 
 LOG_TABLE = "refresh_log"
-LOG_SCHEMA = "run_id string, attempt int, target string, status string, detail string, rows_stored bigint, seconds double"
+LOG_SCHEMA = """
+    run_id string, attempt int, target string, status string, detail string, rows_stored bigint, seconds double"""
 CURRENT_RUN = "current_run"
 
 
@@ -42,37 +47,53 @@ class Sources:
         return cls(spark, table, lambda: DaySlices(table("fact_overview"), "table_date"))
 
 
-def refresh_warehouse(sources: Sources, warehouse: str, start: date, today: date, run_id: str | None = None) -> DataFrame:
+class Outcome(NamedTuple):
+    """How one load ended, as the log has it."""
+
+    status: str
+    detail: str
+    rows_stored: int | None
+
+
+def refresh_warehouse(
+    sources: Sources, warehouse: str, start: date, today: date, run_id: str | None = None
+) -> DataFrame:
     """Run the loads that have not yet succeeded under `run_id`, by default the date, and return the run's log.
 
     Each load has its table in the folder `warehouse`; `start` is where an empty one begins. The
-    loads do not depend on each other, so all are tried before the failures are raised together.
+    loads do not depend on each other, so they share the cluster, and all are tried before the
+    failures are raised together.
     """
     spark = sources.spark
     run_id = run_id or today.isoformat()
     run_log = Table(spark, f"{warehouse}/{LOG_TABLE}", LOG_SCHEMA)
     earlier = run_log.marks.get(CURRENT_RUN, {})
     attempt, finished = (earlier["attempt"] + 1, earlier["finished"]) if earlier.get("id") == run_id else (1, [])
+    loads, failures, started = _loads(sources, start, today), [], time.monotonic()
 
-    failures = []
-    for name, load in _loads(sources, start, today).items():
-        if name in finished:
-            continue
-        started, target = time.monotonic(), f"{warehouse}/{name}"
+    def run(name: str) -> Outcome:
+        target = f"{warehouse}/{name}"
         try:
-            outcome = "succeeded", load(target), _row_count(Table(spark, target))
-            finished = [*finished, name]
+            return Outcome("succeeded", loads[name](target), _row_count(Table(spark, target)))
         except Exception as error:
             error.add_note(f"while loading {name}")
             failures.append(error)
-            outcome = "failed", f"{type(error).__name__}: {error}", None
-        log.info("%s %s: %s", name, *outcome[:2])
-        entry = small_table(spark, [(run_id, attempt, name, *outcome, time.monotonic() - started)], LOG_SCHEMA)
-        run_log.write(entry, marks={CURRENT_RUN: {"id": run_id, "attempt": attempt, "finished": finished}})
+            return Outcome("failed", f"{type(error).__name__}: {error}", None)
+
+    with ThreadPoolExecutor(len(loads)) as pool:
+        pending = [name for name in loads if name not in finished]
+        running = {pool.submit(inheritable_thread_target(spark)(run), name): name for name in pending}
+        for load in as_completed(running):
+            name, outcome = running[load], load.result()
+            log.info("%s %s: %s", name, outcome.status, outcome.detail)
+            if outcome.status == "succeeded":
+                finished = [*finished, name]
+            entry = small_table(spark, [(run_id, attempt, name, *outcome, time.monotonic() - started)], LOG_SCHEMA)
+            run_log.write(entry, marks={CURRENT_RUN: {"id": run_id, "attempt": attempt, "finished": finished}})
     if failures:
         raise ExceptionGroup(f"run {run_id} is incomplete; start it again to resume", failures)
-    entries = run_log.read()
-    return entries.where(entries.run_id == run_id)
+    run_log.compact()
+    return run_log.read().where(F.col("run_id") == run_id)
 
 
 def _loads(sources: Sources, start: date, today: date) -> dict[str, Callable[[str], str]]:

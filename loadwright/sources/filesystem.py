@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,3 +42,17 @@ class FileSystem:
         if self._files.exists(final) or not self._files.rename(draft, final):
             self._files.delete(draft, False)
             raise FileExistsError(path)
+
+    def own_folder(self, path: str) -> Callable[[], None]:
+        """Create a folder that is not there yet, to be removed when the application ends or the result is called."""
+        folder = self._path(path)
+        if self._files.exists(folder):
+            raise FileExistsError(path)
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+
+        def remove() -> None:
+            self._files.cancelDeleteOnExit(folder)
+            self._files.delete(folder, True)
+
+        return remove

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from loadwright.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,13 +31,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 class Scratch:
     """A private folder for rows that are read more than once or that end a long lineage.
 
-    In a `with` block the folder, which this object made up, is removed at the end. Without one it
-    stays, which is what an operator needs whose result is still to be evaluated.
+    In a `with` block the folder, which this object made, is removed at the end. Without one it stays
+    until the application ends, which is what an operator needs whose result is still to be evaluated.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._remove = FileSystem(spark, self._folder).own_folder(self._folder)
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Evaluate `rows` once and return them as a scan of Parquet files."""
@@ -55,5 +58,4 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._remove()

@@ -1,12 +1,13 @@
 """One logical table that is stored as many: one per tenant, or one per day."""
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.functions.names import quoted
 from loadwright.sources.filesystem import FileSystem
@@ -15,19 +16,25 @@ from loadwright.sources.small import MAX_DAYS, as_schema, collect_small, union_a
 CATALOG_PREFIX = "table:"
 
 
-class Shards(Protocol):
+class Shards(ABC):
     """Tables of one schema whose locations differ in one name."""
 
     spark: SparkSession
 
+    @abstractmethod
     def exists(self, name: str) -> bool: ...
 
+    @abstractmethod
     def read(self, names: Sequence[str], schema: str) -> DataFrame:
         """The rows of the named shards; a missing one is an error."""
 
+    def read_labelled(self, names: Sequence[str], schema: str, label: str) -> DataFrame:
+        """As `read`, with each row's shard in the column `label`."""
+        return union_all(self.read([name], schema).withColumn(label, F.lit(name)) for name in names)
 
-class FileShards:
-    """Parquet folders, located by a template such as 's3a://lake/{}/round'."""
+
+class FileShards(Shards):
+    """Parquet folders, located by a template such as 's3a://lake/{}/round' or 's3a://lake/round/tenant={}'."""
 
     def __init__(self, spark: SparkSession, template: str):
         self.spark = spark
@@ -40,8 +47,16 @@ class FileShards:
     def read(self, names: Sequence[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(_locate(self._template, name) for name in names))
 
+    def read_labelled(self, names: Sequence[str], schema: str, label: str) -> DataFrame:
+        """Folders that are named like partitions by `label` are one scan, however many they are."""
+        base, _, folder = self._template.rpartition("/")
+        if folder != f"{label}={{}}":
+            return super().read_labelled(names, schema, label)
+        reader = self.spark.read.schema(f"{schema}, {label} string").option("basePath", base)
+        return reader.parquet(*(_locate(self._template, name) for name in names))
+
 
-class CatalogShards:
+class CatalogShards(Shards):
     """Catalog tables, located by a template such as 'dwh.{}.round'. A JDBC catalog reaches a database."""
 
     def __init__(self, spark: SparkSession, template: str):
@@ -55,7 +70,7 @@ class CatalogShards:
         return union_all(conformed(self.spark.table(_locate(self._template, name)), schema) for name in names)
 
 
-class DaySlices:
+class DaySlices(Shards):
     """Daily tables that have been gathered into one, told apart by a date column and named by yyyyMMdd."""
 
     def __init__(self, rows: DataFrame, day: str):

@@ -25,14 +25,22 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from loadwright.errors import ConcurrentWriteError
 from loadwright.functions.names import named, quoted
+from loadwright.operators.sizes import input_bytes
 from loadwright.sources.filesystem import FileSystem
 from loadwright.sources.small import as_schema, collect_small, small_table, union_all
 
 WRITE_ID = "write-id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_PARTITIONS = 100_000
+# A partition that has been appended to more often than this is worth rewriting into few files.
+MAX_APPENDS = 200
+# From this size of input on, a partition is written in SALTS parts at least, told apart by the leading columns.
+SALTED_BYTES = 8 * 2**20
+SALTS = 4
+SALT_COLUMNS = 8
 
 Check = Callable[[DataFrame], None]
+Marks = Mapping[str, Any] | None
 
 
 @dataclass(frozen=True)
@@ -64,12 +72,13 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._data = f"{self.path}/data"
         self._files = FileSystem(spark, path)
         self.version = self._latest_version()
         stored = json.loads(self._files.read_text(self._manifest_path(self.version))) if self.exists else {}
         self.schema = StructType.fromJson(stored["schema"]) if stored else schema and as_schema(schema)
         self.marks: dict[str, Any] = stored.get("marks", {})
-        self._defaults: dict[str, Any] = stored.get("defaults", {})
+        self._defaults: dict[str, str] = stored.get("defaults", {})
         self._folders: dict[str, list[str]] = stored.get("folders", {})
         stored_by = Partitioning(*stored["partitioning"]) if stored.get("partitioning") else None
         if stored and partitioning and partitioning != stored_by:
@@ -88,11 +97,11 @@ class Table:
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """The Parquet folders that make up the table, or the given partitions of it."""
         wanted = self.partitions if partitions is None else sorted(set(map(str, partitions)))
-        return [f"{self.path}/data/{folder}" for name in wanted for folder in self._folders.get(name, [])]
+        return [f"{self._data}/{folder}" for name in wanted for folder in self._folders.get(name, [])]
 
     def superseded_folders(self) -> list[str]:
         """The folders that this version does not use: those of older versions and of failed runs."""
-        found = [f"{self.path}/data/{name}" for name in self._files.children(f"{self.path}/data")]
+        found = [f"{self._data}/{name}" for name in self._files.children(self._data)]
         if self.partitioning:
             found = [f"{write}/{name}" for write in found for name in self._files.children(write) if "=" in name]
         return sorted(set(found) - set(self.folders()))
@@ -108,10 +117,10 @@ class Table:
         values = rows.select(self.partitioning.value).distinct()
         return sorted(row[0] for row in collect_small(values, MAX_PARTITIONS, "partitions"))
 
-    def add_column(self, name: str, data_type: DataType, default: Any) -> bool:
+    def add_column(self, name: str, data_type: DataType, default: str) -> bool:
         """Add a never-null column unless it is there, and say whether it was added.
 
-        No file is rewritten: older rows read the default. The next write stores the change.
+        No file is rewritten: older rows read `default`, an SQL literal. The next write stores the change.
         """
         if name in self.schema.names:
             return False
@@ -126,7 +135,7 @@ class Table:
         clustered: DataFrame | None = None,
         replacing: Iterable = (),
         check: Check | None = None,
-        marks: Mapping[str, Any] | None = None,
+        marks: Marks = None,
     ) -> None:
         """In one step, empty the partitions in `replacing`, add rows and update the marks.
 
@@ -141,12 +150,12 @@ class Table:
             folders[name] = [*folders.get(name, []), folder]
         self._publish(schema, self._defaults, folders, marks)
 
-    def overwrite(self, rows: DataFrame, *, check: Check | None = None, marks: Mapping[str, Any] | None = None) -> None:
+    def overwrite(self, rows: DataFrame, *, check: Check | None = None, marks: Marks = None) -> None:
         """Replace rows and schema whole."""
         stored = self._store(rows, None, rows.schema, check)
         self._publish(rows.schema, {}, {name: [folder] for name, folder in stored.items()}, marks)
 
-    def compact(self, max_folders: int = 1) -> None:
+    def compact(self, max_folders: int = MAX_APPENDS) -> None:
         """Rewrite the partitions that appends have spread over more than `max_folders` folders."""
         if scattered := [name for name, folders in self._folders.items() if len(folders) > max_folders]:
             self.write(clustered=self.read(scattered), replacing=scattered)
@@ -164,33 +173,35 @@ class Table:
         side = Table(self.spark, f"{self.path}/{name}", partitioning=Partitioning("table_version"))
         side.write(rows.withColumn("table_version", F.lit(version)), replacing=[version])
 
-    def _scan(self, folders: list[str], schema: StructType, defaults: Mapping[str, Any]) -> DataFrame:
+    def _scan(self, folders: list[str], schema: StructType, defaults: Mapping[str, str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema)
         folder_columns = [WRITE_ID, self.partitioning.name] if self.partitioning else [WRITE_ID]
         hidden = [StructField(name, StringType()) for name in folder_columns if name not in schema.names]
         reader = self.spark.read.schema(StructType([*schema.fields, *hidden]))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders).selectExpr(*map(quoted, schema.names))
-        return rows.withColumns({name: F.coalesce(named(name), F.lit(value)) for name, value in defaults.items()})
+        columns = {name: quoted(name) for name in schema.names}
+        columns |= {name: f"coalesce({columns[name]}, {value}) AS {columns[name]}" for name, value in defaults.items()}
+        return reader.option("basePath", self._data).parquet(*folders).selectExpr(*columns.values())
 
     def _store(
         self, rows: DataFrame | None, clustered: DataFrame | None, schema: StructType, check: Check | None
     ) -> dict[str, str]:
         """Write to a new folder, and return the subfolder of each partition."""
         parts = [] if clustered is None else [self._laid_out(clustered, schema)]
-        by = [self.partitioning.name] if self.partitioning else []
         if rows is not None:
-            rows = self._laid_out(rows, schema)
-            # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
-            parts.append(rows.hint("rebalance", named(*by)) if by else rows)
+            parts.append(self._gathered(self._laid_out(rows, schema)))
         if not parts:
             return {}
         folder = f"{WRITE_ID}={uuid4().hex}"
-        union_all(parts).write.partitionBy(by).parquet(f"{self.path}/data/{folder}")
-        written = (child for child in self._files.children(f"{self.path}/data/{folder}") if "=" in child) if by else []
-        stored = {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in written} if by else {"": folder}
+        if self.partitioning:
+            union_all(parts).write.partitionBy(self.partitioning.name).parquet(f"{self._data}/{folder}")
+            written = (child for child in self._files.children(f"{self._data}/{folder}") if "=" in child)
+            stored = {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in written}
+        else:
+            union_all(parts).write.parquet(f"{self._data}/{folder}")
+            stored = {"": folder}
         if check:
-            check(self._scan([f"{self.path}/data/{path}" for path in stored.values()], schema, {}))
+            check(self._scan([f"{self._data}/{path}" for path in stored.values()], schema, {}))
         return stored
 
     def _laid_out(self, rows: DataFrame, schema: StructType) -> DataFrame:
@@ -199,7 +210,17 @@ class Table:
             columns.append(f"{self.partitioning.derived} AS {quoted(self.partitioning.name)}")
         return rows.selectExpr(*columns)
 
-    def _publish(self, schema: StructType, defaults: dict, folders: dict, marks: Mapping | None) -> None:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition few files and spreads a large one over many tasks."""
+        if not self.partitioning:
+            return rows
+        partition = named(self.partitioning.name)
+        if input_bytes(rows) < SALTED_BYTES:
+            return rows.hint("rebalance", partition)
+        salt = F.pmod(F.hash(*map(named, rows.columns[:SALT_COLUMNS])), F.lit(SALTS))
+        return rows.withColumn("write-salt", salt).hint("rebalance", partition, named("write-salt")).drop("write-salt")
+
+    def _publish(self, schema: StructType, defaults: dict, folders: dict, marks: Marks) -> None:
         marks = {**self.marks, **(marks or {})}
         manifest = {
             "schema": schema.jsonValue(),

@@ -4,27 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.operators.merges import Marks
 from loadwright.plans.activity.export import MonthlyOutputs
 from loadwright.sources.datasets import DAILY_ACTIVITY
-from loadwright.sources.tables import Table
+from loadwright.sources.tables import Marks, Table
 from loadwright.streaming.feeds import Feed
 
-# The month in the path of a file whose folder's name ends in yyyyMMdd.
-MONTH_IN_PATH = r"(\d{6})\d\d/[^/]+$"
-
 
 def collect_days(spark: SparkSession, feed: Feed, outputs: MonthlyOutputs) -> StreamingQuery:
     """Append each daily table to its month as it appears, in any order.
 
-    The feed's path is a pattern for the tables' folders, such as 's3a://lake/fact_overview_*'.
+    The feed's path is a pattern for the tables' folders, whose names end in yyyyMMdd, such as
+    's3a://lake/fact_overview_*'.
     """
 
     def append(batch: DataFrame, table: Table, marks: Marks) -> None:
         table.write(clustered=batch, marks=marks)
 
     path = F.col("_metadata.file_path")
-    month = F.when(path.rlike(MONTH_IN_PATH), F.regexp_extract(path, MONTH_IN_PATH, 1)).otherwise(
+    day = F.right(F.substring_index(F.substring_index(path, "/", -2), "/", 1), F.lit(8))
+    month = F.when(day.try_cast("int") >= 10_000_000, F.left(day, F.lit(6))).otherwise(
         F.raise_error(F.concat(path, F.lit(" is not in a daily table")))
     )
     return feed.load(outputs.as_stored(feed.rows(spark, DAILY_ACTIVITY), month), lambda: outputs.open(spark), append)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.operators.merges import Marks, fold_into
+from loadwright.operators.merges import fold_into
 from loadwright.plans.agents.history import STAGING_GRAIN
 from loadwright.plans.agents.messages import newest_per, quarantine_unreadable, readable
 from loadwright.sources.datasets import SCHEMAS
-from loadwright.sources.tables import Partitioning, Table
+from loadwright.sources.tables import Marks, Partitioning, Table
 from loadwright.streaming.feeds import Feed
 
 BY_MONTH = Partitioning("month", "trunc(date_start, 'month')")

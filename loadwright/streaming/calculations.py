@@ -3,37 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.operators.merges import Marks, rebuild_keys
-from loadwright.plans.calculations.documents import FIXED_COLUMNS, OID, take_in
-from loadwright.plans.calculations.merge import BY_MODIFIED_MONTH, FIXED_SCHEMA, add_input_columns
-from loadwright.plans.calculations.pivot import input_columns, last_saves, stored_input_columns, wide_rows
+from loadwright.functions.names import quoted
+from loadwright.operators.merges import rebuild_keys
+from loadwright.plans.calculations.documents import take_in
+from loadwright.plans.calculations.parsing import FIXED_COLUMNS, OID
+from loadwright.plans.calculations.pivot import Pivot, input_columns
+from loadwright.plans.calculations.table import BY_MODIFIED_MONTH, FIXED_SCHEMA, add_input_columns
 from loadwright.sources.scratch import Scratch
-from loadwright.sources.tables import Table
+from loadwright.sources.tables import Marks, Table
 from loadwright.streaming.feeds import Feed
 
 # Each row keeps the entries that it was made from: a save of the same millisecond may still arrive.
-RAW_INPUTS = "`raw-inputs`"
+RAW_INPUTS = "raw-inputs"
+# The mark that holds every input name so far, with its column.
+KNOWN_NAMES = "input_names"
 
 
 def open_streamed_wide(spark: SparkSession, target: str) -> Table:
-    schema = f"{FIXED_SCHEMA}, {RAW_INPUTS} array<struct<raw_name: string, value: string>>"
+    schema = f"{FIXED_SCHEMA}, {quoted(RAW_INPUTS)} array<struct<name: string, value: string>>"
     return Table(spark, target, schema, BY_MODIFIED_MONTH)
 
 
 def track_calculations(spark: SparkSession, feed: Feed, target: str, separator: str | None = None) -> StreamingQuery:
     """Keep one wide row per calculation, made from its newest save alone. Older saves are ignored."""
+    documents = feed.lines(spark, separator).toDF("json_string")
+    return feed.load(documents, lambda: open_streamed_wide(spark, target), _upsert_saves)
 
-    def upsert_saves(documents: DataFrame, table: Table, marks: Marks) -> None:
-        with Scratch(spark) as scratch:
-            saves = take_in(documents, table, scratch).saves.drop("month")
-            add_input_columns(table, input_columns(saves))
 
-            def rebuild(stored: DataFrame) -> DataFrame:
-                earlier = stored.selectExpr(*FIXED_COLUMNS, f"{RAW_INPUTS} AS inputs")
-                newest = last_saves(earlier.unionByName(saves, allowMissingColumns=True))
-                return wide_rows(newest, stored_input_columns(stored.columns), f"inputs AS {RAW_INPUTS}")
+def _upsert_saves(documents: DataFrame, table: Table, marks: Marks) -> None:
+    with Scratch(table.spark) as scratch:
+        intake = take_in(documents, scratch)
+        intake.quarantine(table)
+        pivot = Pivot(table.marks.get(KNOWN_NAMES, {}) | Pivot.of(intake.saves).column_of)
+        add_input_columns(table, pivot.columns)
 
-            rebuild_keys(table, saves.select(OID).distinct(), [OID], rebuild, marks=marks)
+        def rebuild(stored: DataFrame) -> DataFrame:
+            earlier = stored.selectExpr(*FIXED_COLUMNS, f"{quoted(RAW_INPUTS)} AS inputs")
+            newest = pivot.line_up_newest(earlier.unionByName(intake.saves.drop("month")))
+            return pivot.wide_rows(newest.withColumn(RAW_INPUTS, pivot.as_inputs()), input_columns(stored.columns))
 
-    documents = feed.lines(spark, separator).toDF("json_string")
-    return feed.load(documents, lambda: open_streamed_wide(spark, target), upsert_saves)
+        scope = intake.saves.select(OID).distinct()
+        rebuild_keys(table, scope, [OID], rebuild, marks={**marks, KNOWN_NAMES: pivot.column_of})

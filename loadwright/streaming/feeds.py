@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from loadwright.errors import ConcurrentWriteError
-from loadwright.operators.merges import Marks
-from loadwright.sources.tables import Table
+from loadwright.sources.tables import MAX_APPENDS, Marks, Table
 
 LAST_BATCH = "last_batch"
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
-# A partition that has been appended to this often is rewritten into few files.
-MAX_APPENDS = 200
 
 
 @dataclass(frozen=True)

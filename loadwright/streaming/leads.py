@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions.times import seconds_between
 from loadwright.operators.joins import asof_join
-from loadwright.operators.merges import Marks, fold_into, rebuild_keys
+from loadwright.operators.merges import fold_into, rebuild_keys
 from loadwright.plans.leads.journeys import timed
 from loadwright.plans.leads.metrics import ATTRIBUTES, PERIOD, as_published, kpi_matrix, open_by_period
 from loadwright.sources.datasets import SCHEMAS
 from loadwright.sources.scratch import Scratch
-from loadwright.sources.tables import Partitioning, Table
+from loadwright.sources.tables import Marks, Partitioning, Table
 from loadwright.streaming.feeds import Feed
 
 # Contacts are stored beside the openings, because an opening that arrives late may need an old one.

@@ -11,14 +11,14 @@ from loadwright.functions.amounts import AMOUNT, total
 from loadwright.operators.constraints import breaks_any
 from loadwright.operators.intervals import merge_intervals
 from loadwright.operators.latest import latest
-from loadwright.operators.merges import Marks, fold_into, rebuild_keys
+from loadwright.operators.merges import fold_into, rebuild_keys
 from loadwright.plans.rounds.sessions import SESSION
 from loadwright.plans.rounds.table import as_loaded, load_rules, open_rounds, quarantine
 from loadwright.plans.rounds.tenants import Tenant, is_listed
 from loadwright.sources.datasets import SCHEMAS
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.small import MAX_DAYS, collect_small
-from loadwright.sources.tables import Partitioning, Table
+from loadwright.sources.tables import Marks, Partitioning, Table
 from loadwright.streaming.feeds import Feed
 
 # Up to this many rounds, a batch's times are broadcast to pick out the stored rounds that can equal them.

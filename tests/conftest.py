@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from loadwright.operators import joins
+from loadwright.operators import sizes, skew
 from loadwright.session import build_session
+from loadwright.sources import tables
 from loadwright.sources.scratch import SHARED_FOLDER_SETTING
 from tests.extracts import awkward_rows, write_extracts
 
@@ -53,7 +54,10 @@ def target(tmp_path):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small rows take the routes of large ones: keys count as hot early, and nothing is broadcast unasked."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "PROBED_BYTES", 0)
+    monkeypatch.setattr(sizes, "BYTES_PER_CORE", 0)
+    monkeypatch.setattr(tables, "SALTED_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -9,8 +10,10 @@ from hypothesis import strategies as st
 
 from loadwright.errors import ConstraintError, TooManyRowsError
 from loadwright.plans.calculations import pivot
-from loadwright.plans.calculations.documents import entries_of, parse, read_documents, saves_of
-from loadwright.plans.calculations.merge import backfill_calculations, merge_calculations, open_wide
+from loadwright.plans.calculations.documents import entries_of, read_documents, saves_of
+from loadwright.plans.calculations.merge import backfill_calculations, merge_calculations
+from loadwright.plans.calculations.parsing import parse
+from loadwright.plans.calculations.table import open_wide
 from tests.support import at, document, documents, values
 
 TODAY = date(2025, 3, 3)
@@ -56,6 +59,17 @@ def test_values_are_kept_as_written(spark):
     assert value_texts(spark, [*as_written, *changed]) == [*as_written, *changed.values()]
 
 
+def test_numbers_of_any_length_are_kept_as_written(spark):
+    random = Random(0)
+
+    def digits(most):
+        return "".join(random.choices("0001234567899", k=random.randint(1, most)))
+
+    numbers = [f"{random.choice(['', '-'])}{int(digits(9))}.{digits(10)}" for _ in range(3000)]
+    literals = numbers + [f"[{number}]" for number in numbers]
+    assert value_texts(spark, literals) == literals
+
+
 JSON_TEXT = st.text('ab é🚗"\\{}[],:\n', max_size=5) | st.just("value")
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | JSON_TEXT,
@@ -131,3 +145,4 @@ def test_a_stopped_backfill_resumes_at_the_first_unmerged_month(spark, target, s
     assert backfill_calculations(history, target, *span) == [date(2024, 12, 1), date(2025, 1, 1)]
     assert backfill_calculations(history, target, *span) == []
     assert stored("last_modified_date", "x", "y") == [("a", at("2025-01-02"), "1", "2")]
+    assert values(open_wide(spark, target).side_table("quarantine").read(), "json_string") == ["{oops"]

@@ -15,11 +15,12 @@ from loadwright.functions.times import from_epoch_millis, seconds_between, week_
 from loadwright.operators.calendars import calendar, daily_levels, months_between
 from loadwright.operators.graphs import connected_components, roots
 from loadwright.operators.intervals import merge_intervals
-from loadwright.operators.joins import asof_join, hot_keys, lookup_join
+from loadwright.operators.joins import asof_join, lookup_join
 from loadwright.operators.latest import latest, latest_with_ties
-from loadwright.operators.ordered import with_earlier, with_next, with_previous
+from loadwright.operators.ordered import Ordering
 from loadwright.operators.quantiles import lower_median
 from loadwright.operators.sequences import number_gaps
+from loadwright.operators.skew import HotKeys
 from loadwright.sources.small import small_table
 from tests.support import at, bag, values
 
@@ -40,11 +41,17 @@ def as_frame(spark, points):
     return small_table(spark, rows, "key int, position int, value int")
 
 
-@pytest.mark.parametrize("block_bits", [0, 4, 12])
-def test_neighbours_do_not_depend_on_the_block_size(spark, block_bits):
-    points, ordering = series(1), (["key"], ["position"], F.shiftright("position", block_bits))
-    rows = with_previous(as_frame(spark, points), *ordering, {"before": "value"})
-    rows = with_next(rows, *ordering, {"after": "value"})
+@pytest.fixture(params=[([], 0), ([0, 1, 5], 0), ([0, 1, 5], 4), ([0, 1, 5], 12)], ids=str)
+def ordering(spark, request):
+    hot, block_bits = request.param
+    hashes = small_table(spark, [[key] for key in hot], "key int").select(F.xxhash64("key").alias("hash"))
+    return Ordering(["key"], ["position"], F.shiftright("position", block_bits), HotKeys(values(hashes, "hash")))
+
+
+def test_neighbours_do_not_depend_on_hot_keys_or_block_size(spark, ordering):
+    points = series(1)
+    rows = ordering.with_previous(as_frame(spark, points), {"before": "value"})
+    rows = ordering.with_next(rows, {"after": "value"})
     expected = []
     for key, own in points.items():
         padded = [None, *(value for _, value in own), None]
@@ -52,12 +59,9 @@ def test_neighbours_do_not_depend_on_the_block_size(spark, block_bits):
     assert bag(rows.collect()) == bag(expected)
 
 
-@pytest.mark.parametrize("block_bits", [0, 4, 12])
-def test_running_aggregates_do_not_depend_on_the_block_size(spark, block_bits):
-    points, block = series(2), F.shiftright("position", block_bits)
-    rows = with_earlier(
-        as_frame(spark, points), ["key"], ["position"], block, counts={"sum": "value"}, maxima={"top": "value"}
-    )
+def test_running_aggregates_do_not_depend_on_hot_keys_or_block_size(spark, ordering):
+    points = series(2)
+    rows = ordering.with_earlier(as_frame(spark, points), counts={"sum": "value"}, maxima={"top": "value"})
     expected = []
     for key, own in points.items():
         for i, point in enumerate(own):
@@ -66,7 +70,7 @@ def test_running_aggregates_do_not_depend_on_the_block_size(spark, block_bits):
     assert bag(rows.collect()) == bag(expected)
 
 
-def test_number_gaps(spark):
+def test_number_gaps(spark, as_if_large):
     points = series(3, size=500)
     rows = as_frame(spark, points)
     expected = [(key, a + 1, b - 1) for key, own in points.items() for (a, _), (b, _) in pairwise(own) if b - a > 1]
@@ -81,7 +85,7 @@ def test_lower_median(spark):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_asof_join(spark, forward):
+def test_asof_join(spark, as_if_large, forward):
     def timed(points):
         rows = [(key, START + position * 7 * MINUTE, position) for key, own in points.items() for position, _ in own]
         return small_table(spark, rows, "key int, time timestamp_ntz, position int")
@@ -111,8 +115,8 @@ def test_merge_intervals(spark):
 
 def test_a_key_with_a_third_of_the_rows_is_found_hot(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 0L, id) AS key")
-    assert hot_keys(rows, ["key"]) == values(spark.range(1).select(F.xxhash64("id").alias("hash")), "hash")
-    assert hot_keys(spark.range(600_000), ["id"]) == []
+    assert HotKeys.of(rows, ["key"]).hashes == values(spark.range(1).select(F.xxhash64("id").alias("hash")), "hash")
+    assert not HotKeys.of(spark.range(600_000), ["id"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -120,7 +124,7 @@ def test_hot_keys_join_like_all_others(spark, as_if_large, how):
     keys = [1] * 20 + [2] * 20 + [None] * 20 + [3, 4, 4, 5]
     rows = small_table(spark, enumerate(keys), "n int, key int")
     lookup = small_table(spark, [(1, "hot"), (4, "cold"), (None, "null"), (6, "unused")], "key int, name string")
-    assert len(hot_keys(rows, ["key"])) == 3
+    assert len(HotKeys.of(rows, ["key"]).hashes) == 3
     assert bag(lookup_join(rows, lookup, ["key"], how).collect()) == bag(rows.join(lookup, "key", how).collect())
 
 

@@ -6,7 +6,8 @@ from pyspark.errors import AnalysisException
 
 from loadwright.errors import ConstraintError
 from loadwright.plans.rounds.backfill import backfill_rounds
-from loadwright.plans.rounds.reload import delete_rounds, log_reload, reload_rounds
+from loadwright.plans.rounds.reload import delete_rounds, reload_rounds
+from loadwright.plans.rounds.runs import catch_up, log_reload, open_run_log
 from loadwright.plans.rounds.table import BY_DAY, add_validity_flag, append_rounds, as_loaded, open_rounds
 from loadwright.plans.rounds.tenants import Tenant, pair_tenants
 from loadwright.plans.rounds.upsert import upsert_rounds
@@ -100,11 +101,25 @@ def test_a_failed_reload_leaves_the_table_unchanged(spark, source, target, reloa
 
 
 def test_a_reload_can_be_logged(spark, source, target, reload):
-    log_reload(spark, target, at("2025-03-03T06:00"), reload(source(played(1, "2025-03-02"))))
-    runs = open_rounds(spark, target).side_table("runs").read()
+    report = reload(source(played(1, "2025-03-02")))
+    log_reload(open_rounds(spark, target), at("2025-03-03T06:00"), report)
+    runs = open_run_log(spark, target).read()
     assert values(runs, "tenant", "rows_inserted", "rows_after") == [("north", 1, 1), ("south", 0, 0)]
 
 
+def test_catching_up_skips_logged_runs_and_misses_rows_behind_the_lookback(spark, source, target, stored):
+    rounds = source(
+        played(1, "2025-03-03T05:00", committed_at=at("2025-03-03T06:00")),
+        played(2, "2025-03-03T04:55", committed_at=at("2025-03-03T07:00")),
+        played(3, "2025-03-03T04:54", committed_at=at("2025-03-03T07:00")),
+    )
+    morning, evening = at("2025-03-03T06:00"), at("2025-03-03T18:00")
+    assert catch_up(rounds, target, TENANTS, date(2025, 2, 1), [morning]) == [morning]
+    assert catch_up(rounds, target, TENANTS, date(2025, 2, 1), [evening, morning]) == [evening]
+    assert stored() == [1, 2]
+    assert open_run_log(spark, target).read().count() == 4
+
+
 def test_deleting_again_changes_nothing(spark, source, target, stored):
     append_rounds(as_loaded(source(played(1, "2025-02-15T11:59"), played(2, "2025-02-16"))), target)
     span = at("2025-02-15T12:00"), at("2025-02-16")

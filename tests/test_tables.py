@@ -75,8 +75,8 @@ def test_the_second_of_two_writers_is_refused(spark, table, rows):
 
 
 def test_old_rows_read_the_default_of_a_new_column(spark, table):
-    assert table.add_column("note (%)", StringType(), "none")
-    assert not table.add_column("note (%)", StringType(), "other")
+    assert table.add_column("note (%)", StringType(), "'none'")
+    assert not table.add_column("note (%)", StringType(), "'other'")
     table.write()
     assert values(Table(spark, table.path).read(), "note (%)") == ["none", "none"]
 
@@ -95,7 +95,7 @@ def test_another_layout_is_refused(spark, table):
 def test_compaction_keeps_the_rows_and_deletes_nothing(table, rows):
     table.write(rows(("a", 3)))
     scattered = table.folders(["a"])
-    table.compact()
+    table.compact(max_folders=1)
     assert len(table.folders(["a"])) == 1
     assert values(table.read(), "n") == [1, 2, 3]
     assert table.superseded_folders() == sorted(scattered)
