@@ -1,13 +1,16 @@
-"""Run a warehouse load. A source is a Parquet path, or table:NAME for a catalog table."""
+"""Run a warehouse load or report. A source is a Parquet path, or table:NAME for a catalog table."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.plans.activity.export import MonthlyOutputs, export_activity, export_history
+from loadwright.plans.activity.export import export_activity, export_history, export_stale
+from loadwright.plans.activity.outputs import MonthlyOutputs
 from loadwright.plans.agents.history import build_daily_history, build_snapshot, build_staging
 from loadwright.plans.agents.incremental import merge_messages
 from loadwright.plans.calculations.documents import read_documents
@@ -16,6 +19,7 @@ from loadwright.plans.leads.metrics import build_metrics
 from loadwright.plans.modes import Mode, utc_today
 from loadwright.plans.rounds.backfill import backfill_rounds
 from loadwright.plans.rounds.reload import reload_rounds
+from loadwright.plans.rounds.repair import repair_drift
 from loadwright.plans.rounds.tenants import pair_tenants, read_sources
 from loadwright.plans.warehouse.refresh import Sources, refresh_warehouse
 from loadwright.session import build_session
@@ -23,27 +27,43 @@ from loadwright.sources.datasets import read_source
 from loadwright.sources.shards import open_shards
 from loadwright.sources.tables import Table
 
-BACKFILL = "backfill"
+BACKFILL, REPAIR = "backfill", "repair"
+MODE_HELP = {
+    Mode.AUTO: "continues up to today",
+    Mode.RANGE: "loads start to end again",
+    BACKFILL: "loads start to end in resumable steps",
+    REPAIR: "replaces what differs from the source from start to end",
+}
 AGENT_TABLES = {
     "staging": build_staging,
     "history": build_daily_history,
     "snapshot": build_snapshot,
     "merge": merge_messages,
 }
+QUERY_MODULES = {
+    "rounds": "loadwright.plans.rounds.queries",
+    "activity": "loadwright.plans.activity.queries",
+    "calculations": "loadwright.plans.calculations.queries",
+    "leads": "loadwright.plans.leads.queries",
+    "agents": "loadwright.plans.agents.queries",
+    "warehouse": "loadwright.plans.warehouse.queries",
+    "models": "loadwright.models.queries",
+}
 
 Command = Callable[[SparkSession, Namespace], list[str]]
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def rounds(spark: SparkSession, args: Namespace) -> list[str]:
     """Reload the round table from one source per tenant."""
-    sources = open_shards(spark, args.sources)
+    tenants = pair_tenants(args.tenants, args.setups)
+    source = read_sources(open_shards(spark, args.sources), tenants)
     if args.mode == BACKFILL:
-        tenants = pair_tenants(args.tenants, args.setups)
-        days = backfill_rounds(read_sources(sources, tenants), args.target, tenants, args.start, args.end)
-        return [f"loaded {day}" for day in days]
-    report = reload_rounds(
-        sources, args.target, tenants=args.tenants, setups=args.setups, strict=args.strict, **_window(args)
-    )
+        return [f"loaded {day}" for day in backfill_rounds(source, args.target, tenants, args.start, args.end)]
+    if args.mode == REPAIR:
+        drifted = repair_drift(source, args.target, tenants, args.start, args.end)
+        return [f"replaced {day} of setup {setup}" for day, setup in drifted]
+    report = reload_rounds(source, args.target, tenants=tenants, strict=args.strict, **_window(args))
     return [f"{r.tenant}: from {r.window_start} deleted {r.deleted}, inserted {r.inserted}" for r in report]
 
 
@@ -52,6 +72,8 @@ def activity(spark: SparkSession, args: Namespace) -> list[str]:
     days, outputs = open_shards(spark, args.days), MonthlyOutputs(args.target)
     if args.mode == BACKFILL:
         months = export_history(days, outputs, args.start, args.end)
+    elif args.mode == REPAIR:
+        months = export_stale(days, outputs, args.start, args.end)
     else:
         months = export_activity(days, outputs, **_window(args))
     return [f"exported {month:%Y-%m}" for month in months]
@@ -64,7 +86,8 @@ def calculations(spark: SparkSession, args: Namespace) -> list[str]:
     else:
         documents = read_source(spark, args.documents, "calculations")
     if args.mode == BACKFILL:
-        return [f"merged {month:%Y-%m}" for month in backfill_calculations(documents, args.target, args.start, args.end)]
+        months = backfill_calculations(documents, args.target, args.start, args.end)
+        return [f"merged {month:%Y-%m}" for month in months]
     return [merge_calculations(documents, args.target, **_window(args)).status]
 
 
@@ -87,6 +110,12 @@ def refresh(spark: SparkSession, args: Namespace) -> list[str]:
     return [f"{entry.target} {entry.status}: {entry.detail}" for entry in run_log.sort("attempt", "target").collect()]
 
 
+def query(spark: SparkSession, args: Namespace) -> list[str]:
+    """Write the result of a ready-made query on a folder of extracts to a new Parquet folder."""
+    ready_made_queries()[args.name](spark, args.extracts).write.parquet(args.target)
+    return [f"wrote {args.target}"]
+
+
 def folders(spark: SparkSession, args: Namespace) -> list[str]:
     """List the Parquet folders that make up a table, or those that it no longer uses."""
     table = Table(spark, args.target)
@@ -95,9 +124,20 @@ def folders(spark: SparkSession, args: Namespace) -> list[str]:
     return table.superseded_folders() if args.superseded else table.folders()
 
 
+def ready_made_queries() -> dict[str, Query]:
+    """The public functions of the QUERY_MODULES, under names such as 'rounds.reconciliation'."""
+    return {
+        f"{subject}.{name}": function
+        for subject, module in QUERY_MODULES.items()
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="loadwright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    extracts = "the folder with one Parquet dataset per source table"
 
     def command(run: Command, **required: str) -> ArgumentParser:
         options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
@@ -113,23 +153,27 @@ def build_parser() -> ArgumentParser:
         tenants="comma list of tenant names",
         setups="comma list of their setup numbers",
     )
-    _add_window(options, start_required=True)
+    _add_window(options, [BACKFILL, REPAIR], start_required=True)
     options.add_argument("--strict", action="store_true", help="fail on rounds that claim another tenant's setup")
 
-    _add_window(command(activity, days="the daily tables, with {} for yyyyMMdd"), start_required=False)
+    options = command(activity, days="the daily tables, with {} for yyyyMMdd")
+    _add_window(options, [BACKFILL, REPAIR], start_required=False)
 
     options = command(calculations, documents="the source with the column json_string")
-    _add_window(options, start_required=True)
+    _add_window(options, [BACKFILL], start_required=True)
     options.add_argument("--text", action="store_true", help="the source is text files with a document per line")
 
     command(leads, leads="the lead messages", persons="the persons")
     command(agents, messages="the landed messages").add_argument("--kind", choices=AGENT_TABLES, default="staging")
 
-    options = command(refresh, extracts="the folder with one Parquet dataset per source table")
+    options = command(refresh, extracts=extracts)
     options.add_argument("--start", type=date.fromisoformat, required=True, help="where an empty table begins")
     options.add_argument("--today", type=date.fromisoformat, help="default: today in UTC")
     options.add_argument("--run-id", help="default: the date")
 
+    options = command(query, extracts=extracts)
+    options.add_argument("--name", choices=ready_made_queries(), required=True, metavar="NAME", help="%(choices)s")
+
     command(folders).add_argument("--superseded", action="store_true")
     return parser
 
@@ -142,13 +186,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(line)
 
 
-def _add_window(options: ArgumentParser, start_required: bool) -> None:
-    options.add_argument(
-        "--mode",
-        choices=[*map(str, Mode), BACKFILL],
-        default=str(Mode.AUTO),
-        help="auto continues up to today, range repairs start to end, backfill loads them in resumable steps",
-    )
+def _add_window(options: ArgumentParser, more_modes: Sequence[str], start_required: bool) -> None:
+    modes = [*map(str, Mode), *more_modes]
+    described = "; ".join(f"{mode} {MODE_HELP[mode]}" for mode in modes)
+    options.add_argument("--mode", choices=modes, default=str(Mode.AUTO), help=described)
     options.add_argument("--start", type=date.fromisoformat, required=start_required)
     options.add_argument("--end", type=date.fromisoformat)
     options.add_argument("--today", type=date.fromisoformat, help="default: today in UTC")

@@ -10,6 +10,7 @@ from loadwright.functions.names import as_column
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
+PERIODS = ("day", "week", "month", "quarter", "year")
 
 # The epoch milliseconds of 0001-01-01 and of the last instant of 9999-12-31.
 MILLIS_RANGE = ((datetime.min - EPOCH) // MILLISECOND, (datetime.max - EPOCH) // MILLISECOND)
@@ -33,13 +34,26 @@ def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
+def on_days(time: Column | str, first: date, last: date) -> Column:
+    """Whether the time lies on the days `first` to `last`, in a form by which a scan skips files."""
+    time = as_column(time)
+    return (time >= timestamp(midnight(first))) & (time <= timestamp(datetime.combine(last, datetime.max.time())))
+
+
+def period_start(time: Column | str, period: str) -> Column:
+    """The first day of the time's day, week, month, quarter or year."""
+    if period not in PERIODS:
+        raise ValueError(f"{period!r} is none of {', '.join(PERIODS)}")
+    return day_of(time) if period == "day" else F.trunc(day_of(time), period)
+
+
 def week_start(time: Column | str) -> Column:
     """The Monday on or before the time."""
-    return F.trunc(day_of(time), "week")
+    return period_start(time, "week")
 
 
 def month_start(time: Column | str) -> Column:
-    return F.trunc(day_of(time), "month")
+    return period_start(time, "month")
 
 
 def day_key(time: Column | str) -> Column:

@@ -9,7 +9,8 @@ LEAD_OUTCOMES_WITH_CHANNEL_RATE = """
     SELECT lead_id, is_qualified,
            coalesce(avg(is_qualified::INT) FILTER (is_training) OVER (PARTITION BY source_id),
                     avg(is_qualified::INT) FILTER (is_training) OVER ()) AS baseline
-    FROM decided LEFT JOIN (SELECT person_id, min(source_id) AS source_id FROM dim_persons GROUP BY ALL) USING (person_id)
+    FROM decided
+    LEFT JOIN (SELECT person_id, min(source_id) AS source_id FROM dim_persons GROUP BY ALL) USING (person_id)
     QUALIFY NOT is_training"""
 
 CHURN_OUTCOMES = """

@@ -50,7 +50,9 @@ def _histories(plays: DataFrame, game_ids: np.ndarray, scale: np.ndarray) -> Dat
     games = small_table(plays.sparkSession, rows, "game_id bigint, place int, scale double")
     play = F.struct("place", (F.col("weight") / F.col("scale")).alias("weight"))
     players = plays.join(F.broadcast(games), "game_id").groupBy("player_id")
-    histories = players.agg(F.sort_array(F.collect_list(play)).alias("plays"), F.sqrt(F.sum("weight") + 3).alias("scale"))
+    histories = players.agg(
+        F.sort_array(F.collect_list(play)).alias("plays"), F.sqrt(F.sum("weight") + 3).alias("scale")
+    )
     weights = F.transform("plays.weight", lambda weight: weight / F.col("scale"))
     return histories.select("player_id", F.col("plays.place").alias("places"), weights.alias("weights"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.times import MICROSECOND, time_block
 from loadwright.operators.ordered import Ordering
+from loadwright.operators.sizes import fits_broadcast
 from loadwright.operators.skew import HotKeys
 
 
@@ -28,6 +29,13 @@ def lookup_join(
     return in_place.unionByName(rows.where(~is_hot).join(lookup, keys, how))
 
 
+def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those `rows` whose key is in `batch`; where a small batch meets many rows, only those."""
+    if fits_broadcast(batch) and not fits_broadcast(rows):
+        return rows.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    return rows
+
+
 def asof_join(
     rows: DataFrame,
     states: DataFrame,

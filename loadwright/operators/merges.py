@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.names import named, quoted
 from loadwright.operators.joins import lookup_join
+from loadwright.operators.sizes import fits_broadcast
 from loadwright.operators.skew import HotKeys
 from loadwright.sources.tables import Marks, Table
 
@@ -28,32 +29,6 @@ def fold_into(table: Table, rows: DataFrame, combine: Rebuild, marks: Marks = No
         table.write(combine(rows), marks=marks)
 
 
-def upsert(
-    table: Table, rows: DataFrame, key: Sequence[str], updating: Sequence[str], update_if: Column, marks: Marks = None
-) -> None:
-    """SQL's MERGE for `rows`, which are unique by `key` and are evaluated three times.
-
-    Every stored row with their key for which `update_if` holds takes the columns `updating`.
-    Rows whose key is not stored are inserted.
-    """
-    hot = HotKeys.of(table.read(), key)
-    touched = table.partitions_of(lookup_join(table.read(), rows.select(*key), key, "left_semi", hot))
-    stored = table.read(touched)
-    updates = rows.select(*key, F.struct(*map(named, updating)).alias("new-values"))
-    matched = lookup_join(stored, updates, key, "left", hot)
-    values = {name: quoted(name) for name in stored.columns}
-    values |= {name: f"if(`is-updated`, `new-values`.{quoted(name)}, {quoted(name)})" for name in updating}
-    updated = matched.withColumn("is-updated", named("new-values").isNotNull() & update_if).selectExpr(
-        *(f"{value} AS {quoted(name)}" for name, value in values.items())
-    )
-    table.write(updated.unionByName(without_keys_of(stored, rows, key)), replacing=touched, marks=marks)
-
-
-def without_keys_of(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `rows` whose key is not in `stored`."""
-    return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
-
-
 def rebuild_keys(
     table: Table,
     scope: DataFrame,
@@ -66,16 +41,19 @@ def rebuild_keys(
 ) -> None:
     """Take the stored rows whose key is in `scope` out of the table, and put `rebuild` of them in.
 
-    `scope` has one row per key. `condition`, over the columns of both, narrows the rows that are
-    taken, and `partitions` says where they can be. A first pass over the key columns finds the
+    `scope` has one short row per key. `condition`, over the columns of both, narrows the rows that
+    are taken, and `partitions` says where they can be. A first pass over the key columns finds the
     partitions that hold such rows; only those are rewritten. Rebuilt rows may go to any partition.
+
+    A small scope is broadcast, and the rows that stay are then copied without any shuffle.
     """
     candidates = table.partitions if partitions is None else list(partitions)
     if not candidates:
         table.write(rebuild(table.read([])), marks=marks)
         return
-    hot = HotKeys.of(table.read(candidates), key)
-    scope = scope.withColumn("in-scope", F.lit(True))
+    is_small = fits_broadcast(scope)
+    hot = HotKeys() if is_small else HotKeys.of(table.read(candidates), key)
+    scope = (F.broadcast(scope) if is_small else scope).withColumn("in-scope", F.lit(True))
     added = [name for name in scope.columns if name not in key]
     is_taken = named("in-scope") if condition is None else named("in-scope") & condition
 
@@ -86,4 +64,32 @@ def rebuild_keys(
     stored = with_scope(touched)
     left_alone = stored.where(~F.coalesce(is_taken, F.lit(False))).drop(*added)
     rebuilt = rebuild(stored.where(is_taken).drop(*added))
-    table.write(left_alone.unionByName(rebuilt), replacing=touched, marks=marks)
+    if is_small:
+        table.write(rebuilt, clustered=left_alone, replacing=touched, marks=marks)
+    else:
+        table.write(left_alone.unionByName(rebuilt), replacing=touched, marks=marks)
+
+
+def upsert(
+    table: Table, rows: DataFrame, key: Sequence[str], updating: Sequence[str], update_if: Column, marks: Marks = None
+) -> None:
+    """SQL's MERGE for `rows`, which are unique by `key` and are evaluated several times.
+
+    Every stored row with their key for which `update_if` holds takes the columns `updating`.
+    Rows whose key is not stored are inserted.
+    """
+    updates = rows.selectExpr(*key, f"struct({', '.join(map(quoted, updating))}) AS `new-values`")
+    values = {name: quoted(name) for name in table.schema.names}
+    values |= {name: f"if(`is-updated`, `new-values`.{quoted(name)}, {quoted(name)})" for name in updating}
+
+    def merged(matched: DataFrame) -> DataFrame:
+        decided = lookup_join(matched, updates, key).withColumn("is-updated", update_if)
+        updated = decided.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
+        return updated.unionByName(without_keys_of(matched, rows, key))
+
+    rebuild_keys(table, rows.select(*key), key, merged, marks=marks)
+
+
+def without_keys_of(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is not in `stored`."""
+    return rows.join(stored.select(*key).distinct(), list(key), "left_anti")

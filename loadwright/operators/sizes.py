@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 # Below this much stored data per core, a scan may have fewer Parquet row groups than there are cores.
 BYTES_PER_CORE = 8 * 2**20
+# A little less than Spark broadcasts unasked.
+BROADCAST_BYTES = 8 * 2**20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -12,6 +14,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, which must be no more than those they are computed from, can be sent to every task."""
+    return input_bytes(rows) < BROADCAST_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores, ahead of work that costs much more per row than a shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

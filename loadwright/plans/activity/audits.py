@@ -62,7 +62,8 @@ def late_rows(activity: DataFrame) -> DataFrame:
         F.regexp_replace(date_id.cast("string"), r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date"),
     )
     lag = F.datediff("table_date", played_on)
-    return booked.groupBy(month_key("table_date").alias("file_month"), month_key(played_on).alias("activity_month")).agg(
+    months = booked.groupBy(month_key("table_date").alias("file_month"), month_key(played_on).alias("activity_month"))
+    return months.agg(
         F.sum("n").alias("row_count"),
         total(F.when(lag > LOOKBACK.days, F.col("n"))).alias("late_rows"),
         F.max(lag).alias("max_lag_days"),

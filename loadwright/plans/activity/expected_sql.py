@@ -61,7 +61,8 @@ TOP_GAMES = f"""
 RETENTION = f"""
     WITH cohorts AS (
         SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_players
-        FROM (SELECT player_id, min(month_start) AS cohort_month FROM {MONTHLY} WHERE player_id IS NOT NULL GROUP BY ALL))
+        FROM (SELECT player_id, min(month_start) AS cohort_month
+              FROM {MONTHLY} WHERE player_id IS NOT NULL GROUP BY ALL))
     SELECT cohort_month, date_diff('month', cohort_month, month_start)::INT AS months_since, cohort_players,
            count(DISTINCT player_id) AS active_players, count(DISTINCT player_id) / cohort_players AS retention,
            {euros("ggr_eur")} AS ggr
@@ -86,3 +87,23 @@ EXACT_PLAYERS = """
                    AS period_date
         FROM fact_overview WHERE player_id IS NOT NULL AND site_id IS NOT NULL)
     GROUP BY period_type, period_date, ROLLUP (site_id)"""
+
+STALE_MONTHS = f"""
+    SELECT strftime(table_date, '%Y%m') AS file_month, count(DISTINCT table_date)::INT AS days_loaded,
+           (day(last_day(min(table_date))) - days_loaded)::INT AS days_missing, count(*) AS row_count,
+           count(DISTINCT player_id) AS players,
+           {euros("bets_eur")} AS bets, {euros("wins_eur")} AS wins, {euros("ggr_eur")} AS ggr,
+           max(table_date) > '2025-01-20' AS was_stale
+    FROM fact_overview WHERE table_date BETWEEN '2024-09-01' AND '2025-03-31' GROUP BY file_month"""
+
+MISSING_EUROS = f"""
+    WITH rates AS (
+        SELECT currency_id, table_date,
+               (sum(bets_eur) * 100000000)::HUGEINT // (sum(bets) * 100)::HUGEINT * 0.000001 AS rate
+        FROM fact_overview WHERE is_cash AND bets > 0 AND bets_eur > 0 GROUP BY ALL)
+    SELECT month_start, currency_id, count(*) AS missing_rows, count(*) FILTER (rate IS NULL) AS unvalued_rows,
+           coalesce(sum(m.bets * rate), 0)::DECIMAL(38, 2) AS bets,
+           coalesce(sum(m.wins * rate), 0)::DECIMAL(38, 2) AS wins,
+           coalesce(sum(m.ggr * rate), 0)::DECIMAL(38, 2) AS ggr
+    FROM {MONTHLY} m ASOF LEFT JOIN rates USING (currency_id, table_date)
+    WHERE is_cash AND m.bets IS NOT NULL AND bets_eur IS NULL GROUP BY ALL"""

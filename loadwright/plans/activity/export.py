@@ -1,82 +1,29 @@
 """The export: collect the daily activity tables into one output per month, under display names."""
 
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from itertools import batched, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from loadwright.errors import ConstraintError
-from loadwright.functions.amounts import euro_total, total
-from loadwright.functions.names import quoted
 from loadwright.operators.calendars import days_of_month, months_between
+from loadwright.operators.checksums import differing_groups
+from loadwright.plans.activity.outputs import FINISHED_MONTHS, MonthlyOutputs, yyyymm
 from loadwright.plans.modes import Mode, check_range, utc_today
 from loadwright.sources.datasets import DAILY_ACTIVITY
 from loadwright.sources.shards import Shards
-from loadwright.sources.small import as_schema, small_table, union_all
-from loadwright.sources.tables import Partitioning, Table
+from loadwright.sources.small import union_all
+from loadwright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The names under which reports show the columns. The seven id columns keep their own.
-DISPLAY_NAMES = {
-    "is_cash": "Is Cash",
-    "is_demo": "Is Demo",
-    "new_active_players": "New Active Players",
-    "active_players": "Active Players",
-    "bounce_players": "Bounce Players",
-    "played_sessions": "Played Sessions",
-    "bounce_sessions": "Bounce Sessions",
-    "sessions_duration": "Sessions Duration",
-    "rounds": "Rounds Local",
-    "credits": "Credits Local",
-    "debits": "Debits Local",
-    "bets": "Bets Local",
-    "wins": "Wins Local",
-    "ggr": "GGR Local",
-    "credits_eur": "Credits",
-    "debits_eur": "Debits",
-    "bets_eur": "Bets",
-    "wins_eur": "Wins",
-    "ggr_eur": "GGR",
-    "setup": "Setup",
-    "source_system": "Source",
-}
-
 # A month is exported again until this long after its end, to pick up late bookings.
 LOOKBACK = timedelta(days=5)
-# Per finished month, how many daily tables it was made from.
-FINISHED_MONTHS = "finished_months"
-
-
-@dataclass(frozen=True)
-class MonthlyOutputs:
-    """Where the months are stored. A month's output is named <schema>_<table>_<yyyyMM>."""
-
-    path: str
-    schema: str = "common"
-    table: str = "fact_overview"
-
-    def name(self, month_key: str) -> str:
-        return f"{self.schema}_{self.table}_{month_key}"
-
-    def open(self, spark: SparkSession) -> Table:
-        fields = [StructField(DISPLAY_NAMES.get(f.name, f.name), f.dataType) for f in as_schema(DAILY_ACTIVITY)]
-        return Table(spark, self.path, StructType([*fields, StructField("output", StringType())]), Partitioning("output"))
 
-    def as_stored(self, daily_rows: DataFrame, month_key: Column) -> DataFrame:
-        """Rows of daily tables under their display names, with the output that they go to."""
-        return daily_rows.withColumn("output", F.concat(F.lit(self.name("")), month_key)).withColumnsRenamed(DISPLAY_NAMES)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All months, with file_month as yyyyMM and the display names in lower case with underscores."""
-        stored = self.open(spark).read()
-        columns = (f"{quoted(name)} AS {name.lower().replace(' ', '_')}" for name in stored.drop("output").columns)
-        return stored.selectExpr("right(output, 6) AS file_month", *columns)
+DailyTables = Mapping[date, Sequence[str]]
 
 
 def months_to_export(
@@ -108,7 +55,12 @@ def export_activity(
 
 
 def export_history(
-    days: Shards, outputs: MonthlyOutputs, start: date, end: date, months_per_step: int = 6, max_steps: int | None = None
+    days: Shards,
+    outputs: MonthlyOutputs,
+    start: date,
+    end: date,
+    months_per_step: int = 6,
+    max_steps: int | None = None,
 ) -> list[date]:
     """Export the months from `start` to `end` that are not finished yet, and return those exported.
 
@@ -117,62 +69,54 @@ def export_history(
     """
     table = outputs.open(days.spark)
     finished = table.marks.get(FINISHED_MONTHS, {})
-    pending = [month for month in months_to_export(Mode.RANGE, start, end) if _key(month) not in finished]
+    pending = [month for month in months_to_export(Mode.RANGE, start, end) if yyyymm(month) not in finished]
     steps = islice(batched(pending, months_per_step), max_steps)
     return [month for step in steps for month in _export(days, outputs, table, step)]
 
 
-def control_totals(spark: SparkSession, outputs: MonthlyOutputs) -> DataFrame:
-    """Per finished month, the days that it has and lacks, and the rows, players and euros that are stored."""
-    finished = outputs.open(spark).marks.get(FINISHED_MONTHS, {})
-    coverage = small_table(
-        spark,
-        [(key, days, len(days_of_month(date.fromisoformat(f"{key}01"))) - days) for key, days in finished.items()],
-        "file_month string, days_loaded int, days_missing int",
-    )
-    months = outputs.read(spark).groupBy("file_month")
-    totals = months.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("player_id").alias("players"),
-        *(euro_total(name).alias(name) for name in ("bets", "wins", "ggr")),
-    )
-    return coverage.join(totals, "file_month")
-
+def export_stale(days: Shards, outputs: MonthlyOutputs, start: date, end: date) -> list[date]:
+    """Export those months from `start` to `end` whose output differs from their daily tables, and return them.
 
-def site_totals(spark: SparkSession, outputs: MonthlyOutputs) -> DataFrame:
-    """Per month and site, the rows, players, rounds and euros that are stored."""
-    sites = outputs.read(spark).groupBy("file_month", "site_id")
-    return sites.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("player_id").alias("players"),
-        total("rounds_local").alias("rounds"),
-        *(euro_total(name).alias(name) for name in ("bets", "ggr")),
-    )
-
-
-def _key(month: date) -> str:
-    return f"{month.year:04d}{month.month:02d}"
+    This finds rows that were booked or corrected after the LOOKBACK, without rewriting sound months.
+    """
+    table = outputs.open(days.spark)
+    sources = _daily_tables(days, months_to_export(Mode.RANGE, start, end))
+    if not sources:
+        return []
+    stored = table.read(map(outputs.name, sources))
+    differing = differing_groups(_as_stored(days, outputs, sources), stored, ["output"], stored.columns)
+    stale = {row.output for row in differing.collect()}
+    return _export(days, outputs, table, [month for month in sources if outputs.name(month) in stale])
+
+
+def _daily_tables(days: Shards, months: Iterable[date]) -> DailyTables:
+    """The months that have daily tables, each with their names."""
+    found = {}
+    for month in months:
+        names = [f"{yyyymm(month)}{day.day:02d}" for day in days_of_month(month)]
+        present = [name for name in names if days.exists(name)]
+        if present != names:
+            log.info("no daily table for %s", ", ".join(name for name in names if name not in present))
+        if present:
+            found[month] = present
+    return found
 
 
-def _daily_tables(days: Shards, month: date) -> list[str]:
-    names = [f"{_key(month)}{day.day:02d}" for day in days_of_month(month)]
-    found = [name for name in names if days.exists(name)]
-    if found != names:
-        log.info("no daily table for %s", ", ".join(name for name in names if name not in found))
-    return found
+def _as_stored(days: Shards, outputs: MonthlyOutputs, sources: DailyTables) -> DataFrame:
+    return union_all(
+        outputs.as_stored(days.read(names, DAILY_ACTIVITY), F.lit(yyyymm(month))) for month, names in sources.items()
+    )
 
 
 def _export(days: Shards, outputs: MonthlyOutputs, table: Table, months: Iterable[date]) -> list[date]:
-    sources: dict[date, Sequence[str]] = {month: names for month in months if (names := _daily_tables(days, month))}
+    sources = _daily_tables(days, months)
     if not sources:
         return []
-    rows = union_all(
-        outputs.as_stored(days.read(names, DAILY_ACTIVITY), F.lit(_key(month))) for month, names in sources.items()
-    )
-    finished = table.marks.get(FINISHED_MONTHS, {}) | {_key(month): len(names) for month, names in sources.items()}
+    rows = _as_stored(days, outputs, sources)
+    finished = table.marks.get(FINISHED_MONTHS, {}) | {yyyymm(month): len(names) for month, names in sources.items()}
     table.write(
         clustered=rows,
-        replacing=[outputs.name(_key(month)) for month in sources],
+        replacing=map(outputs.name, sources),
         check=lambda stored: _require_equal_counts(rows, stored),
         marks={FINISHED_MONTHS: finished},
     )

@@ -20,7 +20,8 @@ def retention(activity: DataFrame) -> DataFrame:
     played = activity.where(F.col("player_id").isNotNull())
     months = played.groupBy("player_id", month_start("table_date").alias("month")).agg(F.sum("ggr_eur").alias("ggr"))
     members = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("player_id")))
-    cohorts = members.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cohorts = members.groupBy("cohort_month", months_since)
     active = cohorts.agg(F.count("*").alias("active_players"), euro_total("ggr").alias("ggr"))
     size = F.max("active_players").over(Window.partitionBy("cohort_month"))
     return active.withColumn("cohort_players", size).select(

@@ -1,20 +1,34 @@
-"""The activity reports, ready to run on a folder of extracts."""
+"""The activity jobs and reports, ready to run on a folder of extracts."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.plans.activity import audits, players, revenue
+from loadwright.plans.activity.export import export_history, export_stale
+from loadwright.plans.activity.outputs import MonthlyOutputs, control_totals, yyyymm
 from loadwright.sources.datasets import EXTRACT_DAY, load
 from loadwright.sources.scratch import new_folder
+from loadwright.sources.shards import DaySlices
 
 FIRST_DAY = date(2024, 9, 1)
+LAST_EXPORT_DAY = date(2025, 1, 20)
 
 
 def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "fact_overview")
 
 
+def stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of outputs that were made on LAST_EXPORT_DAY, after the months that differ now were exported again."""
+    activity, outputs = _activity(spark, data_dir), MonthlyOutputs(new_folder(spark, "activity-months"))
+    days_so_far = DaySlices(activity.where(F.col("table_date") <= LAST_EXPORT_DAY), "table_date")
+    export_history(days_so_far, outputs, FIRST_DAY, LAST_EXPORT_DAY)
+    stale = export_stale(DaySlices(activity, "table_date"), outputs, FIRST_DAY, EXTRACT_DAY)
+    return control_totals(spark, outputs).withColumn("was_stale", F.col("file_month").isin(list(map(yyyymm, stale))))
+
+
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expected daily table, showing those that an export would skip."""
     return audits.missing_days(_activity(spark, data_dir), FIRST_DAY, EXTRACT_DAY)
@@ -35,6 +49,11 @@ def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_rollup(_activity(spark, data_dir))
 
 
+def missing_euros(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the euro reports fall short because rows lack their euro amounts."""
+    return revenue.missing_euros(_activity(spark, data_dir))
+
+
 def top_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten games with the highest revenue per site and month."""
     return revenue.top_games(_activity(spark, data_dir))

@@ -48,3 +48,27 @@ def top_games(activity: DataFrame, places: int = 10) -> DataFrame:
     return ranked.where(F.col("game_rank") <= places).select(
         "month_start", "site_id", "game_rank", "game_id", "ggr", "players", "previous_rank"
     )
+
+
+def missing_euros(activity: DataFrame) -> DataFrame:
+    """Per month and currency, the cash play that has local bets but none in euros, and what it is worth in euros.
+
+    Reports in euros leave such rows out. They are valued at the rate that the day's other bets in
+    that currency imply, or else the last rate before; unvalued_rows have no rate yet.
+    """
+    is_missing = F.expr("bets IS NOT NULL AND bets_eur IS NULL")
+    shows_rate = "FILTER (WHERE currency_id IS NOT NULL AND bets > 0 AND bets_eur > 0)"
+    days = _cash_play(activity).groupBy("currency_id", "month_start", "table_date")
+    per_day = days.agg(
+        F.expr(f"floor(sum(bets_eur) {shows_rate} / sum(bets) {shows_rate}, 6) AS rate"),
+        F.count_if(is_missing).alias("missing_rows"),
+        *(F.sum(F.when(is_missing, F.col(name))).alias(name) for name in AMOUNTS),
+    )
+    # The window sees one row per day.
+    last_rate = F.last("rate", ignorenulls=True).over(Window.partitionBy("currency_id").orderBy("table_date"))
+    months = per_day.withColumn("rate", last_rate).where("missing_rows > 0").groupBy("month_start", "currency_id")
+    return months.agg(
+        F.sum("missing_rows").alias("missing_rows"),
+        total(F.when(F.col("rate").isNull(), F.col("missing_rows"))).alias("unvalued_rows"),
+        *(total(F.col(name) * F.col("rate")).cast("decimal(38,2)").alias(name) for name in AMOUNTS),
+    )

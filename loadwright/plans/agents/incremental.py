@@ -27,5 +27,6 @@ def merge_messages(landed: DataFrame, target: str) -> Table:
         ["id"],
         lambda stored: daily_history(stored.unionByName(messages)),
         condition=F.col("date_end").isNull() | (F.col("date_end") > F.col("earliest_day")),
+        partitions=table.partitions_since(messages.selectExpr("date_start AS date_end")),
     )
     return table

@@ -142,7 +142,8 @@ NAME_COLLISIONS = f"""
            string_agg(DISTINCT raw_name, '|' ORDER BY raw_name) AS raw_names, count(DISTINCT calculation_oid) AS oids,
            count(DISTINCT (calculation_oid, last_modified_date)) FILTER (in_save > 1) AS colliding_saves
     FROM (
-        SELECT *, count(DISTINCT raw_name) OVER (PARTITION BY input_name, calculation_oid, last_modified_date) AS in_save
+        SELECT *,
+               count(DISTINCT raw_name) OVER (PARTITION BY input_name, calculation_oid, last_modified_date) AS in_save
         FROM {ENTRIES})
     GROUP BY input_name HAVING spellings > 1"""
 
@@ -180,7 +181,8 @@ EXACT_INPUT_CARDINALITY = f"""
     FROM {ENTRIES} GROUP BY ALL"""
 
 TARGET_AUDIT = f"""
-    SELECT calculation_oid, source_modified, target_modified, coalesce(s.n, 0) AS saves, coalesce(t.n, 0) AS target_rows,
+    SELECT calculation_oid, source_modified, target_modified,
+           coalesce(s.n, 0) AS saves, coalesce(t.n, 0) AS target_rows,
            CASE WHEN t.n IS NULL THEN 'missing' WHEN s.n IS NULL THEN 'purged'
                 WHEN target_modified < source_modified THEN 'behind'
                 WHEN target_modified = source_modified THEN 'current' ELSE 'ahead' END AS audit_result
@@ -188,3 +190,24 @@ TARGET_AUDIT = f"""
           FROM {ENTRIES} GROUP BY ALL) s
     FULL JOIN (SELECT calculation_oid, max(last_modified_date) AS target_modified, count(*) AS n
                FROM calculation_inputs GROUP BY ALL) t USING (calculation_oid)"""
+
+MERGE_SUMMARY = f"""
+    WITH batch AS MATERIALIZED {batch_between(RESUME_DAY, "DATE '2025-03-04'")}
+    SELECT 'Update from ' || {RESUME_DAY} || ' to 2025-03-04 Completed' AS status,
+           (SELECT coalesce(string_agg(DISTINCT input_name, ',' ORDER BY input_name), '') FROM batch
+            WHERE input_name NOT IN (SELECT column_name FROM (DESCRIBE calculation_inputs))) AS new_columns,
+           (SELECT count(*) FROM {DOCUMENTS} WHERE outcome NOT IN ('ok', 'no_entries')) AS quarantined,
+           (SELECT count(*) FROM calculation_inputs
+            FULL JOIN (SELECT DISTINCT calculation_oid FROM batch) USING (calculation_oid)) AS rows_after"""
+
+PURGE = f"""
+    SELECT {FIXED} FROM calculation_inputs
+    QUALIFY max(last_modified_date) OVER (PARTITION BY calculation_oid) >= '2025-03-03' OR calculation_oid IN (
+        SELECT calculation_oid FROM {DOCUMENTS} WHERE outcome NOT IN ('null_document', 'not_json_object', 'no_oid'))"""
+
+WRONG_CELLS = f"""
+    SELECT calculation_oid, last_modified_date, input_name, t.input_value AS stored_value, s.input_value AS source_value
+    FROM {STORED_CELLS} t
+    JOIN {newest_cells(f"(SELECT * FROM {ENTRIES} SEMI JOIN calculation_inputs USING ({FIXED}))")} s
+        USING ({FIXED}, input_name)
+    WHERE s.input_value NOT IN (t.input_value, 'not applicable')"""

@@ -8,15 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.names import quoted
 from loadwright.functions.times import midnight, timestamp
 from loadwright.operators.calendars import DAY, months_between, next_month
 from loadwright.operators.constraints import enforce
-from loadwright.operators.joins import lookup_join
-from loadwright.operators.merges import upsert, without_keys_of
+from loadwright.operators.merges import upsert
 from loadwright.plans.calculations.documents import take_in
 from loadwright.plans.calculations.parsing import CREATED, MODIFIED, OID
-from loadwright.plans.calculations.pivot import NOT_APPLICABLE, Pivot, input_columns
+from loadwright.plans.calculations.pivot import Pivot, input_columns
 from loadwright.plans.calculations.table import add_input_columns, open_wide, wide_constraints
 from loadwright.plans.modes import Mode, check_range, utc_today
 from loadwright.sources.scratch import Scratch
@@ -113,30 +111,6 @@ def backfill_calculations(
     return months
 
 
-def preview_merge(documents: DataFrame, wide: DataFrame, window: MergeWindow) -> DataFrame:
-    """What a merge would do to each stored row of the batch's calculations, and to those that have none."""
-    scratch = Scratch(documents.sparkSession)
-    saves = take_in(documents, scratch, window.covers()).saves
-    pivot = Pivot.of(saves)
-    batch = scratch.keep(pivot.wide_rows(pivot.line_up_newest(saves)))
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        cells = ", ".join(quoted(c) if c in rows.columns else f"'{NOT_APPLICABLE}'" for c in pivot.columns)
-        return rows.selectExpr(OID, f"struct({CREATED}, {MODIFIED}, array({cells}) AS cells) AS {name}")
-
-    action = (
-        F.when(window.is_past(F.col("old")[MODIFIED]), "held")
-        .when(F.col("old") != F.col("new"), "update")
-        .otherwise("unchanged")
-    )
-    changed_cells = F.size(F.array_remove(F.zip_with("old.cells", "new.cells", lambda old, new: old != new), False))
-    matched = lookup_join(packed(wide, "old"), packed(batch, "new"), [OID])
-    inserted = without_keys_of(wide, batch, [OID]).select(OID, F.lit("insert").alias("merge_action"))
-    return matched.select(OID, action.alias("merge_action"), changed_cells.alias("changed_cells")).unionByName(
-        inserted, allowMissingColumns=True
-    )
-
-
 def _merge_saves(
     table: Table, saves: DataFrame, window: MergeWindow, scratch: Scratch, marks: Marks = None
 ) -> list[str]:

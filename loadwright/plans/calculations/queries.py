@@ -7,11 +7,14 @@ one row per cell.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.operators.calendars import DAY
-from loadwright.plans.calculations import merge, pivot, reports
+from loadwright.plans.calculations import audits, merge, pivot, reports
 from loadwright.plans.calculations.documents import saves_of
 from loadwright.plans.calculations.last_values import build_long, build_wide, split_report
+from loadwright.plans.calculations.parsing import FIXED_COLUMNS
+from loadwright.plans.calculations.purge import purge_deleted
 from loadwright.plans.calculations.table import adopt_wide, open_wide
 from loadwright.plans.calculations.validation import validate_documents
 from loadwright.plans.modes import Mode
@@ -35,8 +38,12 @@ def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "calculation_inputs")
 
 
+def _working_copy(spark: SparkSession, data_dir: str) -> str:
+    return adopt_wide(_wide(spark, data_dir), new_folder(spark, "calculation-inputs")).path
+
+
 def _merged(spark: SparkSession, data_dir: str, mode: Mode, start: date, end: date | None = None) -> DataFrame:
-    target = adopt_wide(_wide(spark, data_dir), new_folder(spark, "calculation-inputs")).path
+    target = _working_copy(spark, data_dir)
     merge.merge_calculations(_documents(spark, data_dir), target, mode=mode, start=start, end=end, today=EXTRACT_DAY)
     return pivot.long_rows(open_wide(spark, target).read())
 
@@ -51,6 +58,26 @@ def merge_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, Mode.RANGE, *REPAIR_DAYS)
 
 
+def merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on the merge of all saves since the last: its status, new columns, and the table's size after it."""
+    documents, target = _documents(spark, data_dir), _working_copy(spark, data_dir)
+    report = merge.merge_calculations(documents, target, mode=Mode.AUTO, start=FIRST_DAY, today=EXTRACT_DAY)
+    stored = open_wide(spark, target).read()
+    return stored.agg(
+        F.lit(report.status).alias("status"),
+        F.lit(",".join(report.new_columns)).alias("new_columns"),
+        F.lit(report.quarantined).cast("bigint").alias("quarantined"),
+        F.count("*").alias("rows_after"),
+    )
+
+
+def purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and times in the wide table after the calculations that the source has deleted were removed."""
+    target = _working_copy(spark, data_dir)
+    purge_deleted(_documents(spark, data_dir), target, EXTRACT_DAY)
+    return open_wide(spark, target).read().select(*FIXED_COLUMNS)
+
+
 def backfill_in_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cells of a wide table that one run built for two months and a second run finished."""
     documents, target = _documents(spark, data_dir), new_folder(spark, "calculation-inputs")
@@ -62,7 +89,7 @@ def backfill_in_two_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of merging the REPAIR_DAYS."""
     window = merge.MergeWindow(REPAIR_DAYS[0], REPAIR_DAYS[1] + DAY)
-    return merge.preview_merge(_documents(spark, data_dir), _wide(spark, data_dir), window)
+    return audits.preview_merge(_saves(spark, data_dir), _wide(spark, data_dir), window)
 
 
 def last_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +111,7 @@ def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the next batch against the wide table's columns."""
     wide = _wide(spark, data_dir)
-    return reports.schema_drift(_saves(spark, data_dir), wide, merge.auto_window(wide, FIRST_DAY, EXTRACT_DAY))
+    return audits.schema_drift(_saves(spark, data_dir), wide, merge.auto_window(wide, FIRST_DAY, EXTRACT_DAY))
 
 
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,4 +141,9 @@ def input_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calculations that are missing, outdated, doubled or gone from the source."""
-    return reports.target_audit(_saves(spark, data_dir), _wide(spark, data_dir))
+    return audits.target_audit(_saves(spark, data_dir), _wide(spark, data_dir))
+
+
+def wrong_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cells that differ from the save that they were loaded from."""
+    return audits.wrong_cells(_saves(spark, data_dir), _wide(spark, data_dir))

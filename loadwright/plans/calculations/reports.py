@@ -1,45 +1,21 @@
-"""Reports on the inputs of the calculations, and on how the wide table compares with them."""
+"""Reports on the inputs of the calculations: their names, types, values and changes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.literals import constant_array
-from loadwright.functions.names import column_name, quoted
+from loadwright.functions.names import column_name
 from loadwright.functions.times import month_start, time_block
 from loadwright.operators.ordered import Ordering
 from loadwright.operators.skew import HotKeys
 from loadwright.plans.calculations.documents import entries_of, saves_of, valued_entries
-from loadwright.plans.calculations.merge import MergeWindow
 from loadwright.plans.calculations.parsing import MODIFIED, OID
-from loadwright.plans.calculations.pivot import NOT_APPLICABLE, input_columns, newest_saves
+from loadwright.plans.calculations.pivot import newest_saves
 from loadwright.sources.scratch import Scratch
 
 # 2**14 registers give a distinct-count sketch a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-def schema_drift(saves: DataFrame, wide: DataFrame, window: MergeWindow) -> DataFrame:
-    """Each input of the window's batch or of the wide table: new, kept, or only in the target."""
-    batch = entries_of(saves.where(window.covers())).groupBy("input_name")
-    sent = batch.agg(F.count_distinct(OID).alias("batch_oids"), F.min(MODIFIED).alias("first_modified"))
-    drift = F.when(F.col("target_filled").isNull(), "new").when(F.col("batch_oids").isNull(), "target_only")
-    return sent.join(_filled_per_column(wide), "input_name", "full").select(
-        "input_name",
-        drift.otherwise("kept").alias("drift"),
-        F.zeroifnull("batch_oids").alias("batch_oids"),
-        "first_modified",
-        F.zeroifnull("target_filled").alias("target_filled"),
-    )
-
-
-def _filled_per_column(wide: DataFrame) -> DataFrame:
-    columns = input_columns(wide.columns)
-    counts = ", ".join(f"count_if({quoted(name)} <> '{NOT_APPLICABLE}')" for name in columns)
-    totals = wide.groupBy().agg(F.expr(f"CAST(array({counts}) AS array<bigint>) AS filled"))
-    per_column = F.inline(F.arrays_zip(constant_array(columns, "string"), "filled"))
-    return totals.select(per_column.alias("input_name", "target_filled"))
-
-
 def name_collisions(saves: DataFrame) -> DataFrame:
     """The columns that several spellings fall into, and the saves in which two of those meet.
 
@@ -125,23 +101,3 @@ def input_cardinality(saves: DataFrame) -> DataFrame:
     return months.agg(
         F.count("*").alias("entries"), estimate("value").alias("distinct_values"), estimate(OID).alias("distinct_oids")
     )
-
-
-def target_audit(saves: DataFrame, wide: DataFrame) -> DataFrame:
-    """Each calculation of the source or the wide table: missing, purged, behind, current or ahead."""
-    source = saves.select(OID, F.col(MODIFIED).alias("saved")).distinct()
-    both = source.unionByName(wide.select(OID, F.col(MODIFIED).alias("stored")), allowMissingColumns=True)
-    compared = both.groupBy(OID).agg(
-        F.max("saved").alias("source_modified"),
-        F.max("stored").alias("target_modified"),
-        F.count("saved").alias("saves"),
-        F.count("stored").alias("target_rows"),
-    )
-    result = (
-        F.when(F.col("target_rows") == 0, "missing")
-        .when(F.col("saves") == 0, "purged")
-        .when(F.col("target_modified") < F.col("source_modified"), "behind")
-        .when(F.col("target_modified") > F.col("source_modified"), "ahead")
-        .otherwise("current")
-    )
-    return compared.withColumn("audit_result", result)

@@ -43,6 +43,13 @@ KPI_LEVELS = f"""
         FROM {COUNTED_MESSAGES}) m
     GROUP BY ALL"""
 
+KPI_BY_CAMPAIGN = f"""
+    SELECT 'year-' || period AS period_type, date_trunc(period, kafka_created)::DATE AS period_date, acquisition_id,
+           kpi_name, count(lead_id) AS kpi_value
+    FROM (SELECT * EXCLUDE (period_type, period_date), unnest(['day', 'quarter', 'year']) AS period
+          FROM {COUNTED_MESSAGES} WHERE period_type = 'year-week')
+    GROUP BY ALL"""
+
 KPI_INCREMENTAL = f"""
     SELECT kpi_name, count(lead_id)::VARCHAR AS kpi_value, period_type, period_date, {ATTRIBUTES}, refreshed
     FROM (

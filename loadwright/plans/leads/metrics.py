@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import midnight, month_start, timestamp, week_start
+from loadwright.functions.times import on_days, period_start
 from loadwright.sources.tables import Partitioning, Table
 
 ATTRIBUTES = ["acquisition_id", "source_id", "country", "nationality", "age_group", "gender", "locale"]
@@ -19,8 +19,8 @@ KPIS = {
     "count_unknown": f"status NOT IN {tuple(STATUSES)}",
 }
 
-# Each period type with the column that holds the period's first day.
-PERIODS = {"year-week": "week", "year-month": "month"}
+# The periods of the metrics table; their period_type is 'year-week' and 'year-month'.
+PERIODS = ("week", "month")
 PERIOD = ["period_type", "period_date"]
 LONGEST_PERIOD = timedelta(days=31)
 
@@ -33,26 +33,32 @@ FULL_LEVEL = (
 BY_PERIOD = Partitioning("period", "concat_ws('_', period_type, period_date)")
 
 
-def paired_counts(leads: DataFrame, persons: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Partial counts with week, month, the attributes and one column per KPI, null where no message counts.
+def paired_counts(
+    leads: DataFrame, persons: DataFrame, attributes: Sequence[str], periods: Sequence[str] = PERIODS
+) -> DataFrame:
+    """Partial counts with each period's first day, the attributes and a column per KPI, null where no message counts.
 
     A message counts once for each row of its person, and once under null attributes if there is
     none. Both sides are aggregated before they meet, so a busy person joins with one row per week
     and copies of a person become a factor.
     """
-    periods = week_start("kafka_created").alias("week"), month_start("kafka_created").alias("month")
-    per_person = leads.groupBy("person_id", *periods).agg(
+    per_person = leads.groupBy("person_id", *_period_starts(periods)).agg(
         *(F.expr(f"sum(int(lead_id IS NOT NULL)) FILTER (WHERE {applies}) AS {kpi}") for kpi, applies in KPIS.items())
     )
     profiles = persons.groupBy("person_id", *attributes).agg(F.count("*").alias("copies"))
     return per_person.join(profiles, "person_id", "left").selectExpr(
-        *PERIODS.values(), *attributes, *(f"{kpi} * coalesce(copies, 1) AS {kpi}" for kpi in KPIS)
+        *periods, *attributes, *(f"{kpi} * coalesce(copies, 1) AS {kpi}" for kpi in KPIS)
     )
 
 
-def kpi_counts(leads: DataFrame, persons: DataFrame, attributes: Sequence[str] = tuple(ATTRIBUTES)) -> DataFrame:
-    """One row per KPI, period and attribute values that has a message, with a numeric kpi_value."""
-    groups = _per_period(paired_counts(leads, persons, attributes)).groupBy(*PERIOD, *attributes)
+def kpi_counts(
+    leads: DataFrame, persons: DataFrame, attributes: Sequence[str], periods: Sequence[str] = PERIODS
+) -> DataFrame:
+    """One row per KPI, period and attribute values that has a message, with a numeric kpi_value.
+
+    `periods` are any of day, week, month, quarter and year.
+    """
+    groups = _per_period(paired_counts(leads, persons, attributes, periods), periods).groupBy(*PERIOD, *attributes)
     return _per_kpi(groups.agg(*_kpi_sums()))
 
 
@@ -64,7 +70,7 @@ def as_published(counts: DataFrame) -> DataFrame:
 
 def kpi_matrix(leads: DataFrame, persons: DataFrame) -> DataFrame:
     """The metrics table, from one scan of each input instead of one per KPI and period type."""
-    return as_published(kpi_counts(leads, persons))
+    return as_published(kpi_counts(leads, persons, ATTRIBUTES))
 
 
 def kpi_levels(leads: DataFrame, persons: DataFrame, levels: Sequence[Sequence[str]]) -> DataFrame:
@@ -74,7 +80,7 @@ def kpi_levels(leads: DataFrame, persons: DataFrame, levels: Sequence[Sequence[s
     for level in levels:
         left_out = sum(1 << place for place, name in enumerate(reversed(attributes)) if name not in level)
         label = F.when(F.grouping_id() == left_out, ", ".join(level) or "total").otherwise(label)
-    finest = paired_counts(leads, persons, attributes).groupBy(*PERIODS.values(), *attributes).agg(*_kpi_sums())
+    finest = paired_counts(leads, persons, attributes).groupBy(*PERIODS, *attributes).agg(*_kpi_sums())
     groups = _per_period(finest).groupingSets([[*PERIOD, *level] for level in levels], *PERIOD, *attributes)
     counts = _per_kpi(groups.agg(label.alias("aggregation_level"), *_kpi_sums()))
     return counts.select("aggregation_level", "kpi_name", *PERIOD, *attributes, "kpi_value")
@@ -106,8 +112,7 @@ def refresh_periods(leads: DataFrame, persons: DataFrame, arrived: DataFrame, ta
     repeated refresh harmless.
     """
     table = open_by_period(leads.sparkSession, target)
-    starts = arrived.select(week_start("kafka_created").alias("week"), month_start("kafka_created").alias("month"))
-    touched = table.partitions_of(_per_period(starts))
+    touched = table.partitions_of(_per_period(arrived.select(*_period_starts(PERIODS))))
     if touched:
         recounted = kpi_matrix(leads.where(_can_fall_into(touched)), persons).where(BY_PERIOD.value.isin(touched))
         table.write(recounted.withColumn("refreshed", F.lit(True)), replacing=touched)
@@ -123,7 +128,7 @@ def _can_fall_into(partitions: Iterable[str]) -> Column:
         spans.append((first, min(start, date.max - LONGEST_PERIOD) + LONGEST_PERIOD))
     covered = created.isNull() if "" in starts else F.lit(False)
     for first, last in spans:
-        covered |= (created >= timestamp(midnight(first))) & (created.cast("date") <= last)
+        covered |= on_days(created, first, last)
     return covered
 
 
@@ -131,9 +136,14 @@ def _kpi_sums() -> list[Column]:
     return [F.sum(kpi).alias(kpi) for kpi in KPIS]
 
 
-def _per_period(rows: DataFrame) -> DataFrame:
-    periods = ", ".join(f"'{period_type}', {column}" for period_type, column in PERIODS.items())
-    return rows.selectExpr("*", f"explode(map({periods})) AS (period_type, period_date)").drop(*PERIODS.values())
+def _period_starts(periods: Sequence[str]) -> list[Column]:
+    return [period_start("kafka_created", period).alias(period) for period in periods]
+
+
+def _per_period(rows: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
+    """Each row once per period, with period_type and period_date in place of the periods' first days."""
+    starts = ", ".join(f"'year-{period}', {period}" for period in periods)
+    return rows.selectExpr("*", f"stack({len(periods)}, {starts}) AS (period_type, period_date)").drop(*periods)
 
 
 def _per_kpi(counts: DataFrame) -> DataFrame:

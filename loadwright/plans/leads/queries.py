@@ -32,6 +32,11 @@ def kpi_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def kpi_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six counts per campaign by day, quarter and year."""
+    return metrics.kpi_counts(*_leads_and_persons(spark, data_dir), ["acquisition_id"], ["day", "quarter", "year"])
+
+
 def kpi_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics as built on FIRST_BUILD_DAY and then refreshed with the messages made since."""
     leads, persons = _leads_and_persons(spark, data_dir)

@@ -31,7 +31,8 @@ def weekly_trend(leads: DataFrame, persons: DataFrame, first_week: date, last_we
     week_start = F.when(in_range, F.col("week")).otherwise(first_week).alias("week_start")
     weeks = paired_counts(leads, persons, SERIES).groupBy(*SERIES, week_start).agg(counts.alias("counts"))
     # A series has at most one entry per week of the range.
-    series = weeks.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("week_start", "counts"))).alias("at"))
+    per_week = F.map_from_entries(F.collect_list(F.struct("week_start", "counts")))
+    series = weeks.groupBy(*SERIES).agg(per_week.alias("at"))
     found = F.col("at")[F.col("week_start")]
     filled = series.withColumn("week_start", F.explode(F.sequence(F.lit(first_week), F.lit(last_week), F.lit(WEEK))))
     filled = filled.select(

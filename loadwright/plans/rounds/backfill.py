@@ -7,8 +7,8 @@ from itertools import batched, islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import day_of, midnight, timestamp
-from loadwright.operators.calendars import DAY, days_between
+from loadwright.functions.times import day_of, on_days, timestamp
+from loadwright.operators.calendars import days_between
 from loadwright.operators.constraints import breaks_any
 from loadwright.plans.modes import check_range
 from loadwright.plans.rounds.table import as_loaded, load_rules, open_rounds, quarantine
@@ -44,8 +44,7 @@ def backfill_rounds(
     loaded = []
     for days in islice(batched(pending, days_per_step), max_steps):
         in_step = (
-            (created_at >= timestamp(midnight(days[0])))
-            & (created_at < timestamp(midnight(days[-1] + DAY)))
+            on_days(created_at, days[0], days[-1])
             & (created_at <= timestamp(end_of_day(end)))
             & day_of(created_at).isin(list(days))
         )

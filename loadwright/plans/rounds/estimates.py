@@ -10,7 +10,9 @@ from loadwright.functions.times import day_of
 STAKE_MEASURES = ["total_bet", "win"]
 
 
-def stake_quantiles(source: DataFrame, levels: Sequence[int] = (50, 90, 95, 99), rank_error: float = 0.0005) -> DataFrame:
+def stake_quantiles(
+    source: DataFrame, levels: Sequence[int] = (50, 90, 95, 99), rank_error: float = 0.0005
+) -> DataFrame:
     """Per tenant, for bets and for wins, an amount whose rank is within `rank_error` of each percent level."""
     amounts = source.unpivot("tenant", STAKE_MEASURES, "measure_name", "amount").where(F.col("amount").isNotNull())
     amounts = amounts.withColumn("rounded", F.col("amount").cast("double"))

@@ -75,6 +75,25 @@ UPSERT_BY_ID = f"""
     SELECT {WITH_HEX_IDS} FROM (
         SELECT * FROM newest UNION ALL SELECT * FROM staged_rounds ANTI JOIN newest USING (id, round_date))"""
 
+RELOAD_CHANGES = f"""
+    SELECT * EXCLUDE (n), sum(n)::BIGINT AS change
+    FROM (SELECT *, 1 AS n FROM ({RELOAD_RECENT}) UNION ALL SELECT {WITH_HEX_IDS}, -1 FROM staged_rounds)
+    GROUP BY ALL HAVING change <> 0"""
+
+IS_CHECKED = "setup IN (SELECT setup FROM tenants) AND round_date BETWEEN '2025-02-14' AND '2025-02-28'"
+
+DRIFT_REPAIR = f"""
+    WITH expected AS (
+        SELECT * EXCLUDE (is_valid)
+        FROM (SELECT {AS_LOADED} FROM tenant_rounds WHERE tenant IN (SELECT tenant FROM tenants) AND {TYPE_FITS})
+        WHERE {IS_CHECKED}),
+    loaded AS (SELECT * EXCLUDE (is_valid) FROM staged_rounds WHERE {IS_CHECKED}),
+    drifted AS ((FROM expected EXCEPT ALL FROM loaded) UNION ALL (FROM loaded EXCEPT ALL FROM expected))
+    SELECT {WITH_HEX_IDS} FROM (
+        SELECT * FROM staged_rounds ANTI JOIN drifted USING (round_date, setup)
+        UNION ALL
+        SELECT *, true FROM expected SEMI JOIN drifted USING (round_date, setup))"""
+
 RANGE_DELETE = """
     SELECT round_date, setup, count(*) AS rows_before, count(*) FILTER (stays) AS rows_after,
            coalesce(sum(total_credit) FILTER (stays), 0) AS credit_after
@@ -167,7 +186,8 @@ LOOKBACK_LOSS = """
            floor(max(delay) / 1e6)::BIGINT AS max_delay_seconds
     FROM (
         SELECT *, delay > lookback_minutes::BIGINT * 60000000 AS late
-        FROM (SELECT *, epoch_us(committed_at) - epoch_us(created_at) AS delay, unnest([5, 60, 1440]) AS lookback_minutes
+        FROM (SELECT *, epoch_us(committed_at) - epoch_us(created_at) AS delay,
+                     unnest([5, 60, 1440]) AS lookback_minutes
               FROM tenant_rounds WHERE created_at IS NOT NULL))
     GROUP BY tenant, lookback_minutes"""
 

@@ -9,7 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.plans.modes import Mode
-from loadwright.plans.rounds import audits, estimates, reload, runs, sessions, windows
+from loadwright.plans.rounds import audits, estimates, previews, reload, runs, sessions, windows
+from loadwright.plans.rounds.repair import repair_drift
 from loadwright.plans.rounds.table import append_rounds, open_rounds, with_hex_ids
 from loadwright.plans.rounds.tenants import Tenant, listed_tenants
 from loadwright.plans.rounds.upsert import upsert_rounds
@@ -19,36 +20,36 @@ from loadwright.sources.scratch import new_folder
 
 FIRST_DAY = date(2025, 2, 1)
 REPAIR_DAYS = (date(2025, 2, 10), date(2025, 2, 20))
+CHECKED_DAYS = (date(2025, 2, 14), date(2025, 2, 28))
 DELETED_SPAN = (datetime(2025, 2, 15, 12), datetime(2025, 2, 24, 11, 59, 59, 999_000))
 RUN_TIMES = [datetime(2025, 3, day, hour) for day in (1, 2, 3) for hour in (6, 18)]
 
 
-def tenants_of(spark: SparkSession, data_dir: str) -> list[Tenant]:
+def _tenants(spark: SparkSession, data_dir: str) -> list[Tenant]:
     return listed_tenants(load(spark, data_dir, "tenants"))
 
 
-def stored_rounds(spark: SparkSession, target: str) -> DataFrame:
+def _source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "tenant_rounds")
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "staged_rounds")
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame:
     return with_hex_ids(open_rounds(spark, target).read())
 
 
 def _working_copy(spark: SparkSession, data_dir: str) -> str:
-    return append_rounds(load(spark, data_dir, "staged_rounds"), new_folder(spark, "rounds")).path
+    return append_rounds(_loaded(spark, data_dir), new_folder(spark, "rounds")).path
 
 
 def _reloaded(spark: SparkSession, data_dir: str, mode: Mode, start: date, end: date | None = None) -> DataFrame:
-    target = _working_copy(spark, data_dir)
-    tenants = tenants_of(spark, data_dir)
-    reload.reload_rounds(
-        load(spark, data_dir, "tenant_rounds"),
-        target,
-        tenants=[tenant.name for tenant in tenants],
-        setups=[tenant.setup for tenant in tenants],
-        mode=mode,
-        start=start,
-        end=end,
-        today=EXTRACT_DAY,
-    )
-    return stored_rounds(spark, target)
+    source, target = _source(spark, data_dir), _working_copy(spark, data_dir)
+    tenants = _tenants(spark, data_dir)
+    reload.reload_rounds(source, target, tenants=tenants, mode=mode, start=start, end=end, today=EXTRACT_DAY)
+    return _stored(spark, target)
 
 
 def reload_recent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,92 +65,108 @@ def reload_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of reloading an empty table as of each of the RUN_TIMES."""
     target = new_folder(spark, "rounds")
-    runs.catch_up(load(spark, data_dir, "tenant_rounds"), target, tenants_of(spark, data_dir), FIRST_DAY, RUN_TIMES)
+    runs.catch_up(_source(spark, data_dir), target, _tenants(spark, data_dir), FIRST_DAY, RUN_TIMES)
     return runs.open_run_log(spark, target).read()
 
 
 def upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round table after the newest version of every source round replaced the rows of its id and day."""
     target = _working_copy(spark, data_dir)
-    upsert_rounds(load(spark, data_dir, "tenant_rounds"), target, tenants_of(spark, data_dir))
-    return stored_rounds(spark, target)
+    upsert_rounds(_source(spark, data_dir), target, _tenants(spark, data_dir))
+    return _stored(spark, target)
+
+
+def drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The round table after those of each setup's CHECKED_DAYS that differed from the sources were replaced."""
+    source, target = _source(spark, data_dir), _working_copy(spark, data_dir)
+    repair_drift(source, target, _tenants(spark, data_dir), *CHECKED_DAYS)
+    return _stored(spark, target)
 
 
 def range_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per day and setup before and after the listed tenants' DELETED_SPAN was deleted."""
     target = _working_copy(spark, data_dir)
-    reload.delete_rounds(spark, target, tenants_of(spark, data_dir), *DELETED_SPAN)
-    return audits.deletion_effect(load(spark, data_dir, "staged_rounds"), open_rounds(spark, target).read())
+    reload.delete_rounds(spark, target, _tenants(spark, data_dir), *DELETED_SPAN)
+    return audits.deletion_effect(_loaded(spark, data_dir), open_rounds(spark, target).read())
 
 
 def partition_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily partitions, their size, and whether a reload would consider them."""
-    return windows.partition_catalog(load(spark, data_dir, "staged_rounds"), FIRST_DAY, EXTRACT_DAY, REPAIR_DAYS)
+    return windows.partition_catalog(_loaded(spark, data_dir), FIRST_DAY, EXTRACT_DAY, REPAIR_DAYS)
 
 
 def watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each tenant's next reload resumes."""
-    return windows.watermarks(load(spark, data_dir, "staged_rounds"), tenants_of(spark, data_dir), FIRST_DAY, EXTRACT_DAY)
+    loaded = _loaded(spark, data_dir)
+    return windows.watermarks(loaded, _tenants(spark, data_dir), FIRST_DAY, EXTRACT_DAY)
 
 
 def reload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the next reload."""
-    source, loaded = load(spark, data_dir, "tenant_rounds"), load(spark, data_dir, "staged_rounds")
-    return reload.reload_plan(source, loaded, tenants_of(spark, data_dir), FIRST_DAY, EXTRACT_DAY)
+    source, loaded = _source(spark, data_dir), _loaded(spark, data_dir)
+    return previews.reload_plan(source, loaded, _tenants(spark, data_dir), FIRST_DAY, EXTRACT_DAY)
+
+
+def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the next reload would really add or remove."""
+    source, loaded = _source(spark, data_dir), _loaded(spark, data_dir)
+    recent = windows.ReloadWindows.recent(loaded, _tenants(spark, data_dir), FIRST_DAY, EXTRACT_DAY)
+    return with_hex_ids(previews.reload_changes(source, loaded, recent))
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per tenant and rule, after the source rows were split into clean and quarantined."""
-    source = load(spark, data_dir, "tenant_rounds")
-    return validate_sources(source, tenants_of(spark, data_dir), new_folder(spark, "checked-rounds"), EXTRACT_DAY)
+    source = _source(spark, data_dir)
+    return validate_sources(source, _tenants(spark, data_dir), new_folder(spark, "checked-rounds"), EXTRACT_DAY)
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rounds that would break a unique key on id and day."""
-    return with_hex_ids(audits.duplicate_ids(load(spark, data_dir, "staged_rounds")))
+    return with_hex_ids(audits.duplicate_ids(_loaded(spark, data_dir)))
 
 
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and amounts of sources and round table per day and setup."""
-    return audits.reconcile(load(spark, data_dir, "tenant_rounds"), load(spark, data_dir, "staged_rounds"))
+    return audits.reconcile(_source(spark, data_dir), _loaded(spark, data_dir))
 
 
 def row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missed, stale, doubled and deleted rounds."""
-    source, loaded = load(spark, data_dir, "tenant_rounds"), load(spark, data_dir, "staged_rounds")
+    source, loaded = _source(spark, data_dir), _loaded(spark, data_dir)
     return with_hex_ids(audits.row_differences(source, loaded))
 
 
 def lookback_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What look-backs of five minutes, an hour and a day would miss."""
-    return audits.lookback_loss(load(spark, data_dir, "tenant_rounds"))
+    return audits.lookback_loss(_source(spark, data_dir))
 
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each session's round numbers."""
-    return with_hex_ids(audits.sequence_gaps(load(spark, data_dir, "tenant_rounds")))
+    return with_hex_ids(audits.sequence_gaps(_source(spark, data_dir)))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, duration and amounts of every session."""
-    return with_hex_ids(sessions.session_summary(load(spark, data_dir, "tenant_rounds")))
+    return with_hex_ids(sessions.session_summary(_source(spark, data_dir)))
 
 
 def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily activity measures per setup, as stored by day."""
-    return sessions.store_daily_overview(load(spark, data_dir, "staged_rounds"), new_folder(spark, "daily-overview")).read()
+    loaded = _loaded(spark, data_dir)
+    return sessions.store_daily_overview(loaded, new_folder(spark, "daily-overview")).read()
 
 
 def running_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's result over time, with its drop from the best point so far."""
-    return with_hex_ids(sessions.running_net(load(spark, data_dir, "tenant_rounds")))
+    return with_hex_ids(sessions.running_net(_source(spark, data_dir)))
 
 
 def stake_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of bets and wins per tenant."""
-    return estimates.stake_quantiles(load(spark, data_dir, "tenant_rounds"))
+    return estimates.stake_quantiles(_source(spark, data_dir))
 
 
 def heavy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions with a hundredth or more of a day's rounds."""
-    return estimates.heavy_sessions(load(spark, data_dir, "tenant_rounds"))
+    return estimates.heavy_sessions(_source(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConstraintError
-from loadwright.functions.times import day_of, midnight, timestamp
+from loadwright.functions.times import day_of, midnight
 from loadwright.operators.calendars import days_between
 from loadwright.plans.modes import Mode, check_range, utc_today
 from loadwright.plans.rounds.table import as_loaded, has_long_type, load_rules, open_rounds, quarantine
 from loadwright.plans.rounds.tenants import Tenant, pair_tenants, read_sources
-from loadwright.plans.rounds.windows import DAYS_BACK, ReloadWindows, end_of_day, resume_points
+from loadwright.plans.rounds.windows import DAYS_BACK, ReloadWindows, end_of_day
 from loadwright.sources.shards import Shards
-from loadwright.sources.small import small_table
-from loadwright.sources.tables import Marks, Table
+from loadwright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +39,8 @@ def reload_rounds(
     source: DataFrame | Shards,
     target: str,
     *,
-    tenants: str | Iterable[str],
-    setups: str | Iterable[int],
+    tenants: str | Sequence[Tenant],
+    setups: str = "",
     mode: Mode | str,
     start: date,
     end: date | None = None,
@@ -50,6 +49,8 @@ def reload_rounds(
 ) -> list[TenantReload]:
     """Reload the table at `target` from `source`: rounds with a tenant column, or a table per tenant.
 
+    `tenants` may be a comma list of names; `setups` is then the comma list of their numbers.
+
     In auto mode each tenant resumes five minutes before its last loaded round of the last three
     days; a day on which it has none counts as loaded up to `start`. In range mode the days
     `start` to `end` are replaced. Only days that change are rewritten, and all in one step.
@@ -58,7 +59,7 @@ def reload_rounds(
     than its tenant's is loaded as it is, but no later reload of this tenant deletes it; it is
     reported in the side table 'foreign_setup', or with `strict` fails the run.
     """
-    listed = pair_tenants(tenants, setups)
+    listed = pair_tenants(tenants, setups) if isinstance(tenants, str) else tenants
     if not isinstance(source, DataFrame):
         source = read_sources(source, listed)
     table = open_rounds(source.sparkSession, target)
@@ -76,48 +77,26 @@ def next_windows(table: Table, tenants: Sequence[Tenant], start: date, today: da
 
 
 def replace_windows(
-    table: Table, source: DataFrame, windows: ReloadWindows, strict: bool = False, marks: Marks = None
+    table: Table, source: DataFrame, windows: ReloadWindows, strict: bool = False
 ) -> list[TenantReload]:
     """Replace the table's rows in the windows by the source's. The rows that stay are copied without a shuffle."""
-    fresh, is_replaced = windows.extract(source), windows.covers_loaded()
-    report, changed_days = _tally(table.read(windows.days).where(is_replaced), fresh, windows)
+    fresh = windows.extract(source)
+    report, changed_days = _tally(windows.inside(table.read(windows.days)), fresh, windows)
     _record_findings(table, fresh, report, strict)
     if changed_days:
-        kept = table.read(changed_days).where(~is_replaced)
-        table.write(as_loaded(fresh.where(~has_long_type())), clustered=kept, replacing=changed_days, marks=marks)
+        kept = windows.outside(table.read(changed_days))
+        table.write(as_loaded(fresh.where(~has_long_type())), clustered=kept, replacing=changed_days)
     else:
-        table.write(marks=marks)
+        table.write()
     return report
 
 
-def reload_plan(source: DataFrame, loaded: DataFrame, tenants: Sequence[Tenant], start: date, today: date) -> DataFrame:
-    """What today's reload would delete and insert, per tenant and partition. Nothing is written."""
-    windows = ReloadWindows(resume_points(loaded, tenants, start, today), end_of_day(today), today - DAYS_BACK)
-    partitions = small_table(
-        source.sparkSession,
-        [(*t, day, begin) for t, begin in windows.starts.items() for day in windows.days if day >= begin.date()],
-        "tenant string, setup bigint, round_date date, start_created_at timestamp_ntz",
-    )
-    leaving = loaded.where(F.col("round_date").isin(windows.days) & windows.covers_loaded())
-    arriving = windows.extract(source).where(~has_long_type()).withColumn("round_date", day_of("created_at"))
-    deletes = leaving.groupBy("setup", "round_date").agg(F.count("*").alias("deleted"))
-    inserts = arriving.groupBy("tenant", "round_date").agg(F.count("*").alias("inserted"))
-    counted = partitions.join(deletes, ["setup", "round_date"], "left").join(inserts, ["tenant", "round_date"], "left")
-    return counted.select(
-        *partitions.columns,
-        timestamp(windows.end).alias("end_created_at"),
-        F.zeroifnull("deleted").alias("rows_to_delete"),
-        F.zeroifnull("inserted").alias("rows_to_insert"),
-    )
-
-
 def delete_rounds(spark: SparkSession, target: str, tenants: Sequence[Tenant], start: datetime, end: datetime) -> int:
     """Delete the tenants' rounds created from `start` to `end`, both included, and return their number."""
     table, windows = open_rounds(spark, target), ReloadWindows.between(tenants, start, end)
-    is_deleted = windows.covers_loaded()
-    deleted = dict(table.read(windows.days).where(is_deleted).groupBy("round_date").count().collect())
+    deleted = dict(windows.inside(table.read(windows.days)).groupBy("round_date").count().collect())
     if deleted:
-        table.write(clustered=table.read(deleted).where(~is_deleted), replacing=deleted)
+        table.write(clustered=windows.outside(table.read(deleted)), replacing=deleted)
     return sum(deleted.values())
 
 

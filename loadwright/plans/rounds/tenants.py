@@ -21,9 +21,9 @@ class Tenant(NamedTuple):
     setup: int  # its number in the warehouse
 
 
-def pair_tenants(names: str | Iterable[str], setups: str | Iterable[int]) -> list[Tenant]:
-    """Pair names and setups by position. Each may be a comma list, whose items are trimmed."""
-    names, setups = _items(names), _items(setups)
+def pair_tenants(name_list: str, setup_list: str) -> list[Tenant]:
+    """Pair two comma lists by position, after trimming their items."""
+    names, setups = _items(name_list), _items(setup_list)
     if len(names) != len(setups):
         raise ValueError(f"{len(names)} tenants do not pair with {len(setups)} setups")
     if len(set(names)) != len(names):
@@ -33,12 +33,10 @@ def pair_tenants(names: str | Iterable[str], setups: str | Iterable[int]) -> lis
     return [Tenant(name, int(setup)) for name, setup in zip(names, setups)]
 
 
-def _items(values: str | Iterable) -> list:
-    if not isinstance(values, str):
-        return list(values)
-    items = [item.strip() for item in values.split(",")]
+def _items(comma_list: str) -> list[str]:
+    items = [item.strip() for item in comma_list.split(",")]
     if "" in items:
-        raise ValueError(f"{values!r} has an empty item")
+        raise ValueError(f"{comma_list!r} has an empty item")
     return items
 
 

@@ -42,12 +42,13 @@ class ReloadWindows:
     def days(self) -> list[date]:
         return days_between(self.first_day, self.end.date())
 
-    def covers_loaded(self) -> Column:
-        """Whether a row of the round table lies in the window of its setup; never null."""
-        starts = constant_map({t.setup: start for t, start in self.starts.items()}, "bigint", "timestamp_ntz")
-        in_partitions = F.col("round_date").between(self.first_day, self.end.date())
-        in_time = F.col("created_at").between(starts[F.col("setup")], timestamp(self.end))
-        return F.coalesce(in_partitions & in_time, F.lit(False))
+    def inside(self, loaded: DataFrame) -> DataFrame:
+        """The rows of the round table that lie in the window of their setup."""
+        return loaded.where(self._covers_loaded())
+
+    def outside(self, loaded: DataFrame) -> DataFrame:
+        """All other rows of the round table, those without a setup or a time included."""
+        return loaded.where(~F.coalesce(self._covers_loaded(), F.lit(False)))
 
     def extract(self, source: DataFrame) -> DataFrame:
         """The source rows in the window of their tenant, with that tenant's number as listed_setup.
@@ -60,6 +61,11 @@ class ReloadWindows:
         inside = created_at.between(timestamp(earliest), timestamp(self.end)) & (created_at >= starts[F.col("tenant")])
         return source.where(inside).withColumn("listed_setup", listed_setup(self.starts))
 
+    def _covers_loaded(self) -> Column:
+        starts = constant_map({t.setup: start for t, start in self.starts.items()}, "bigint", "timestamp_ntz")
+        in_partitions = F.col("round_date").between(self.first_day, self.end.date())
+        return in_partitions & F.col("created_at").between(starts[F.col("setup")], timestamp(self.end))
+
 
 def end_of_day(day: date) -> datetime:
     """23:59:59.999, where every window ends; rounds after it wait for the next day's window."""

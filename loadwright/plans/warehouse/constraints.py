@@ -12,7 +12,8 @@ from loadwright.sources.small import union_all
 
 def check_constraints(rounds: DataFrame, wide: DataFrame, persons: DataFrame, strict: bool = False) -> DataFrame:
     """One row per table and rule with its violations. With `strict`, any violation raises."""
-    round_rules = {"type_length": has_long_type(), "partition_range": ~day_of("created_at").eqNullSafe(F.col("round_date"))}
+    is_misfiled = ~day_of("created_at").eqNullSafe(F.col("round_date"))
+    round_rules = {"type_length": has_long_type(), "partition_range": is_misfiled}
     report = union_all(
         [
             constraint_report(rounds, "staged_rounds", round_rules, KEY),

@@ -13,7 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.plans.activity.export import MonthlyOutputs, export_activity
+from loadwright.plans.activity.export import export_activity
+from loadwright.plans.activity.outputs import MonthlyOutputs
 from loadwright.plans.agents.history import build_staging
 from loadwright.plans.calculations.merge import merge_calculations
 from loadwright.plans.leads.metrics import build_metrics
@@ -100,16 +101,8 @@ def _loads(sources: Sources, start: date, today: date) -> dict[str, Callable[[st
     """Per target, the load that takes its path and says what it did."""
 
     def rounds(target: str) -> str:
-        tenants = listed_tenants(sources.table("tenants"))
-        report = reload_rounds(
-            sources.table("tenant_rounds"),
-            target,
-            tenants=[tenant.name for tenant in tenants],
-            setups=[tenant.setup for tenant in tenants],
-            mode=Mode.AUTO,
-            start=start,
-            today=today,
-        )
+        source, tenants = sources.table("tenant_rounds"), listed_tenants(sources.table("tenants"))
+        report = reload_rounds(source, target, tenants=tenants, mode=Mode.AUTO, start=start, today=today)
         return f"deleted {sum(r.deleted for r in report)} rounds, inserted {sum(r.inserted for r in report)}"
 
     def activity_months(target: str) -> str:
@@ -117,7 +110,8 @@ def _loads(sources: Sources, start: date, today: date) -> dict[str, Callable[[st
         return f"exported {', '.join(f'{month:%Y-%m}' for month in months) or 'no month'}"
 
     def calculation_inputs(target: str) -> str:
-        return merge_calculations(sources.table("calculations"), target, mode=Mode.AUTO, start=start, today=today).status
+        documents = sources.table("calculations")
+        return merge_calculations(documents, target, mode=Mode.AUTO, start=start, today=today).status
 
     def lead_metrics(target: str) -> str:
         table = build_metrics(sources.table("fact_leads"), sources.table("dim_persons"), target)

@@ -117,6 +117,11 @@ class Table:
         values = rows.select(self.partitioning.value).distinct()
         return sorted(row[0] for row in collect_small(values, MAX_PARTITIONS, "partitions"))
 
+    def partitions_since(self, rows: DataFrame) -> list[str]:
+        """Of partitions by date, those from the first that `rows` fall into on, and the one for null."""
+        first = self.partitions and min(self.partitions_of(rows), default=None)
+        return [name for name in self.partitions if first and name >= first]
+
     def add_column(self, name: str, data_type: DataType, default: str) -> bool:
         """Add a never-null column unless it is there, and say whether it was added.
 

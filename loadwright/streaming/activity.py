@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.plans.activity.export import MonthlyOutputs
+from loadwright.plans.activity.outputs import MonthlyOutputs
 from loadwright.sources.datasets import DAILY_ACTIVITY
 from loadwright.sources.tables import Marks, Table
 from loadwright.streaming.feeds import Feed

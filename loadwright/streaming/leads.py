@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions.times import seconds_between
-from loadwright.operators.joins import asof_join
+from loadwright.operators.joins import asof_join, narrowed_to
 from loadwright.operators.merges import fold_into, rebuild_keys
 from loadwright.plans.leads.journeys import timed
 from loadwright.plans.leads.metrics import ATTRIBUTES, PERIOD, as_published, kpi_matrix, open_by_period
@@ -30,7 +30,8 @@ def track_metrics(feed: Feed, persons: DataFrame, target: str) -> StreamingQuery
 
     def add_counts(batch: DataFrame, table: Table, marks: Marks) -> None:
         with Scratch(spark) as scratch:
-            fold_into(table, scratch.keep(kpi_matrix(batch, persons)), added_up, marks)
+            counts = kpi_matrix(batch, narrowed_to(persons, batch, ["person_id"]))
+            fold_into(table, scratch.keep(counts), added_up, marks)
 
     return feed.load(feed.rows(spark, SCHEMAS["fact_leads"]), lambda: open_by_period(spark, target), add_counts)
 
@@ -47,13 +48,15 @@ def track_first_contacts(
         return paired.withColumn("contacted_at", in_time).drop("next").unionByName(contacts, allowMissingColumns=True)
 
     def match_again(batch: DataFrame, table: Table, marks: Marks) -> None:
+        reach = F.col("made_at") - F.lit(deadline)
         with Scratch(spark) as scratch:
             rebuild_keys(
                 table,
-                batch.groupBy("lead_id").agg((F.min("made_at") - F.lit(deadline)).alias("reach")),
+                batch.groupBy("lead_id").agg(F.min(reach).alias("reach")),
                 ["lead_id"],
                 lambda stored: matched(scratch.keep(stored.drop("contacted_at").unionByName(batch).distinct())),
                 condition=F.col("made_at") >= F.col("reach"),
+                partitions=table.partitions_since(batch.select(reach.alias("made_at"))),
                 marks=marks,
             )
 

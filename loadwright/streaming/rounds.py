@@ -63,10 +63,13 @@ def track_totals(spark: SparkSession, feed: Feed, target: str, width: str = "5 m
         "tenant", "window.start AS window_start", "window.end AS window_end", *measures
     )
 
+    def newest_totals(rows: DataFrame) -> DataFrame:
+        # A window's count only grows, so the greater one is the newer total.
+        return latest(rows, ["tenant", "window_start"], ["rounds"])
+
     def store_changed(changed: DataFrame, table: Table, marks: Marks) -> None:
         with Scratch(spark) as scratch:
-            # A window's count only grows, so the greater one is the newer total.
-            fold_into(table, scratch.keep(changed), lambda rows: latest(rows, ["tenant", "window_start"], ["rounds"]), marks)
+            fold_into(table, scratch.keep(changed), newest_totals, marks)
 
     by_day = Partitioning("window_date", "date(window_start)")
     return feed.load(totals, lambda: Table(spark, target, totals.schema, by_day), store_changed, "update")
@@ -82,17 +85,16 @@ def track_visits(
     """Keep each session's visits, which end after a pause longer than `pause`. A late round may join two."""
 
     def extend_visits(batch: DataFrame, table: Table, marks: Marks) -> None:
-        reach = batch.groupBy(*SESSION).agg((F.min("started_at") - F.lit(pause)).alias("reach"))
-        first_day = table.partitions and batch.agg((F.min("started_at") - F.lit(pause)).cast("date")).first()[0]
+        reach = F.col("started_at") - F.lit(pause)
         rebuild_keys(
             table,
-            reach,
+            batch.groupBy(*SESSION).agg(F.min(reach).alias("reach")),
             SESSION,
             lambda stored: merge_intervals(
                 stored.unionByName(batch), SESSION, "started_at", "ended_at", pause, ["rounds", "credits", "debits"]
             ),
             condition=F.col("ended_at") >= F.col("reach"),
-            partitions=[day for day in table.partitions if first_day and day >= str(first_day)],
+            partitions=table.partitions_since(batch.select(reach.alias("ended_at"))),
             marks=marks,
         )
 

@@ -57,6 +57,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(skew, "PROBED_BYTES", 0)
     monkeypatch.setattr(sizes, "BYTES_PER_CORE", 0)
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(tables, "SALTED_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

@@ -95,7 +95,8 @@ def _rounds(draw, random):
 def _calculations(draw, random):
     names = ["Product", "Channel", "Driver.Age", "driver age", "Post-Code", "Excess (%)", "Région", "a`b", "Order", ""]
     names += [None, 5, "cells", "inputs", "input_name", "month"]
-    texts = [None, "", " ", "b", "B", "é", "unknown", "not applicable", 300, "300", 12.5, True, ["a", 1], {"z": 1, "a": 2}]
+    texts = [None, "", " ", "b", "B", "é", "unknown", "not applicable", "300"]
+    texts += [300, 12.5, True, ["a", 1], {"z": 1, "a": 2}]
     times = ["2024-10-31T23:59:59.999", "2024-12-01", "2025-01-10T23:59:59.999", "2025-01-11", "2025-01-20T08:00"]
     saves = draw(
         70,
@@ -106,7 +107,8 @@ def _calculations(draw, random):
     for save in saves:
         save.setdefault("inputs", [(random.choice(names), random.choice(texts)) for _ in range(random.randrange(8))])
     sound = document("oid1", "2025-01-21", {"Product": "x"})
-    broken = [None, "", "[]", "42", "null", "{}", sound[:-1], sound + "}", sound + sound, f"[{sound}]", f"{sound},{sound}"]
+    broken = [None, "", "[]", "42", "null", "{}", sound[:-1], sound + "}"]
+    broken += [sound + sound, f"[{sound}]", f"{sound},{sound}"]
     broken += [sound.replace('"oid1"', "7"), sound.replace("created", "made"), sound.replace("00000}", "00000.5}")]
     broken += [sound.replace('"inputs": [', '"inputs": [1, null, [], '), sound.replace('"inputs"', '"inputs": 3, "x"')]
     cells = ["not applicable", "b", "300", ""]
@@ -130,6 +132,7 @@ def _activity(draw):
         game_id=[None, *range(14)],
         player_id=[None, -1, 0, 0, 0, *range(1, 12)],
         setup=[None, 1, 2],
+        currency_id=[None, 1, 1, 2],
         rounds_date_id=[None, 0, -20240901, 2024091, 20240230, 20241301, 202409011, 20240826, 20240901, 20250401],
         is_cash=[None, True, True, False],
         is_demo=[None, True, False],
@@ -141,12 +144,13 @@ def _activity(draw):
 
 
 def _leads(draw):
+    times = _around("2024-07-01", "2024-07-02", "2024-07-31", "2025-01-01", "2025-02-12", "2025-03-10")
     leads = draw(
         400,
         lead_id=[None, 0, 0, 0, *range(1, 25)],
         person_id=[None, 1, 1, *range(2, 9)],
         status=[None, "", "open", "OPEN ", *["OPEN", "CONTACTED", "QUALIFIED", "UNQUALIFIED"] * 3],
-        kafka_created=[None, *_around("2024-07-01", "2024-07-02", "2024-07-31", "2025-01-01", "2025-02-12", "2025-03-10")],
+        kafka_created=[None, *times],
         agent_id=[None, 0, 0, 1, 2, 3, 999],
     )
     persons = draw(

@@ -5,13 +5,8 @@ import pytest
 
 from loadwright.errors import ConstraintError
 from loadwright.plans.activity import export
-from loadwright.plans.activity.export import (
-    MonthlyOutputs,
-    control_totals,
-    export_activity,
-    export_history,
-    months_to_export,
-)
+from loadwright.plans.activity.export import export_activity, export_history, export_stale, months_to_export
+from loadwright.plans.activity.outputs import MonthlyOutputs, control_totals
 from loadwright.sources.datasets import DAILY_ACTIVITY
 from loadwright.sources.shards import FileShards
 from tests.support import frame, values
@@ -36,6 +31,13 @@ def test_the_previous_month_is_exported_for_five_more_days(day, months):
     assert months_to_export("auto", today=date(2025, 3, day)) == months
 
 
+def test_a_mode_can_be_given_as_one_letter():
+    dates = {"start": JANUARY, "end": JANUARY, "today": date(2025, 3, 9)}
+    assert [months_to_export(mode, **dates) for mode in "am"] == [[MARCH], [JANUARY]]
+    with pytest.raises(ValueError):
+        months_to_export("automatic", **dates)
+
+
 def test_a_month_is_one_folder_with_the_display_names(spark, target, daily_tables):
     outputs = MonthlyOutputs(target)
     export_activity(daily_tables({"20250202": [1, 1], "20250131": [2]}), outputs, mode="auto", today=date(2025, 2, 9))
@@ -62,6 +64,14 @@ def test_a_restart_skips_finished_months(spark, target, daily_tables):
     assert totals == [("202501", 1, 30, 1, 1), ("202503", 2, 29, 3, 1)]
 
 
+def test_only_stale_months_are_exported_again(spark, target, daily_tables):
+    outputs = MonthlyOutputs(target)
+    export_history(daily_tables({"20250105": [1], "20250205": [2]}), outputs, JANUARY, MARCH)
+    corrected = daily_tables({"20250105": [1], "20250205": [7], "20250301": [3]})
+    assert [export_stale(corrected, outputs, JANUARY, MARCH) for _ in range(2)] == [[FEBRUARY, MARCH], []]
+    assert values(outputs.read(spark), "player_id") == [1, 3, 7]
+
+
 def test_a_month_whose_count_is_off_is_not_published(spark, target, daily_tables, monkeypatch):
     compare = export._require_equal_counts
     monkeypatch.setattr(export, "_require_equal_counts", lambda source, stored: compare(source.union(source), stored))

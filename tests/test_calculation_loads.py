@@ -13,6 +13,7 @@ from loadwright.plans.calculations import pivot
 from loadwright.plans.calculations.documents import entries_of, read_documents, saves_of
 from loadwright.plans.calculations.merge import backfill_calculations, merge_calculations
 from loadwright.plans.calculations.parsing import parse
+from loadwright.plans.calculations.purge import purge_deleted
 from loadwright.plans.calculations.table import open_wide
 from tests.support import at, document, documents, values
 
@@ -146,3 +147,13 @@ def test_a_stopped_backfill_resumes_at_the_first_unmerged_month(spark, target, s
     assert backfill_calculations(history, target, *span) == []
     assert stored("last_modified_date", "x", "y") == [("a", at("2025-01-02"), "1", "2")]
     assert values(open_wide(spark, target).side_table("quarantine").read(), "json_string") == ["{oops"]
+
+
+def test_a_purge_spares_flawed_and_newer_calculations_and_refuses_too_many(spark, target, merge, stored):
+    settled = [document(oid, "2025-01-01", {"x": 1}) for oid in ("kept", "flawed", "gone")]
+    merge(*settled, document("newer", "2025-03-03", {"x": 1}))
+    export = documents(spark, [settled[0], settled[1].replace("created", "made")])
+    with pytest.raises(ConstraintError, match="at most 0"):
+        purge_deleted(export, target, TODAY, at_most=0)
+    assert [purge_deleted(export, target, TODAY) for _ in range(2)] == [1, 0]
+    assert stored() == ["flawed", "kept", "newer"]

@@ -1,4 +1,4 @@
-"""Each model must return the right rows on any data, and beat a simple baseline on held-out weeks of the large sample."""
+"""Each model must return the right rows on any data, and beat a simple baseline on held-out weeks."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -50,7 +50,8 @@ def test_the_outcomes_of_scored_leads_do_not_move_their_scores(spark):
             {"lead_id": n, "person_id": n % 2, "status": status, "kafka_created": at(day)}
             for n, status, day in [*earlier, (20, later_status, "2025-01-06"), (21, later_status, "2025-01-06")]
         ]
-        return dict(values(score_leads(frame(spark, "fact_leads", rows), persons, date(2025, 1, 1)), "lead_id", "score"))
+        scored = score_leads(frame(spark, "fact_leads", rows), persons, date(2025, 1, 1))
+        return dict(values(scored, "lead_id", "score"))
 
     found = scores("QUALIFIED")
     assert found[20] > 0.5 > found[21]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from loadwright.functions.amounts import minus, plus
 from loadwright.functions.times import from_epoch_millis, seconds_between, week_start
 from loadwright.operators.calendars import calendar, daily_levels, months_between
+from loadwright.operators.checksums import differing_groups
 from loadwright.operators.graphs import connected_components, roots
 from loadwright.operators.intervals import merge_intervals
-from loadwright.operators.joins import asof_join, lookup_join
+from loadwright.operators.joins import asof_join, lookup_join, narrowed_to
 from loadwright.operators.latest import latest, latest_with_ties
 from loadwright.operators.ordered import Ordering
 from loadwright.operators.quantiles import lower_median
@@ -128,6 +129,20 @@ def test_hot_keys_join_like_all_others(spark, as_if_large, how):
     assert bag(lookup_join(rows, lookup, ["key"], how).collect()) == bag(rows.join(lookup, "key", how).collect())
 
 
+def test_only_a_small_batch_narrows_many_rows(spark):
+    many = spark.range(2_000_000)
+    assert values(narrowed_to(many, spark.range(3), ["id"]), "id") == [0, 1, 2]
+    assert narrowed_to(many, many, ["id"]) is many
+
+
+def test_checksums_see_copies_and_moved_nulls_but_not_order(spark):
+    schema = "part string, a int, b int"
+    left = [("same", 1, 2), ("same", 3, None), ("moved", 1, None), ("copies", 1, 1), ("copies", 1, 1), ("copies", 2, 2)]
+    right = [("same", 3, None), ("same", 1, 2), ("moved", None, 1), ("copies", 1, 1), *[("copies", 2, 2)] * 2]
+    sides = small_table(spark, left, schema), small_table(spark, [*right, (None, 0, 0)], schema)
+    assert values(differing_groups(*sides, ["part"], ["a", "b"]), "part") == [None, "copies", "moved"]
+
+
 def test_latest_puts_nulls_lowest_and_ties_can_stay(spark):
     rows = small_table(spark, [(1, 5, "a"), (1, 5, "b"), (1, 5, None), (1, 4, "z")], "key int, time int, name string")
     assert values(latest(rows, ["key"], ["time", "name"]), "name") == ["b"]
@@ -164,7 +179,8 @@ def test_calendars(spark):
 
 
 def test_time_functions_ignore_the_session_time_zone(spark, foreign_time_zone):
-    rows = small_table(spark, [(at("2025-03-09T01:00"), at("2025-03-09T04:00:00.5"))], "a timestamp_ntz, b timestamp_ntz")
+    around_the_clock_change = at("2025-03-09T01:00"), at("2025-03-09T04:00:00.5")
+    rows = small_table(spark, [around_the_clock_change], "a timestamp_ntz, b timestamp_ntz")
     found = rows.select(
         seconds_between("a", "b"),
         seconds_between("b", "a"),

@@ -33,9 +33,10 @@ CASES = [
     if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
 ]
 
-# The reports that list calendar days, columns or rules whether or not there are rows.
+# The reports that list calendar days, columns, rules or a run whether or not there are rows.
 ROWS_WITHOUT_INPUT = {
     rounds.partition_catalog: 34,
+    calculations.merge_summary: 1,
     calculations.schema_drift: 4,
     activity.missing_days: 184,
     warehouse.constraint_report: 7,

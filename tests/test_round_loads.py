@@ -3,10 +3,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from loadwright.errors import ConstraintError
 from loadwright.plans.rounds.backfill import backfill_rounds
 from loadwright.plans.rounds.reload import delete_rounds, reload_rounds
+from loadwright.plans.rounds.repair import repair_drift
 from loadwright.plans.rounds.runs import catch_up, log_reload, open_run_log
 from loadwright.plans.rounds.table import BY_DAY, add_validity_flag, append_rounds, as_loaded, open_rounds
 from loadwright.plans.rounds.tenants import Tenant, pair_tenants
@@ -120,6 +122,16 @@ def test_catching_up_skips_logged_runs_and_misses_rows_behind_the_lookback(spark
     assert open_run_log(spark, target).read().count() == 4
 
 
+def test_a_repair_replaces_only_the_days_and_setups_that_drifted(source, target, stored):
+    sound = [played(1, "2025-03-01"), played(2, "2025-03-02", tenant="south", setup=2)]
+    old = source(*sound, played(3, "2025-03-02", win=Decimal(1)), played(4, "2025-03-03"))
+    append_rounds(as_loaded(old).withColumn("is_valid", F.lit(False)), target)
+    now = source(*sound, played(3, "2025-03-02", win=Decimal(2)))
+    repaired = [repair_drift(now, target, TENANTS, date(2025, 3, 1), TODAY) for _ in range(2)]
+    assert repaired == [[(date(2025, 3, 2), 1), (TODAY, 1)], []]
+    assert stored("round_no", "debit", "is_valid") == [(1, None, False), (2, None, False), (3, 2, True)]
+
+
 def test_deleting_again_changes_nothing(spark, source, target, stored):
     append_rounds(as_loaded(source(played(1, "2025-02-15T11:59"), played(2, "2025-02-16"))), target)
     span = at("2025-02-15T12:00"), at("2025-02-16")

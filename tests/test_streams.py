@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loadwright.plans.activity.export import MonthlyOutputs
+from loadwright.plans.activity.outputs import MonthlyOutputs
 from loadwright.plans.calculations.pivot import filled_cells
 from loadwright.plans.leads.metrics import kpi_matrix
 from loadwright.plans.rounds.tenants import Tenant

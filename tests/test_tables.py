@@ -137,6 +137,16 @@ def test_file_shards(spark, tmp_path, rows):
         shards.read(["../north"], SCHEMA)
 
 
+@pytest.mark.parametrize("template", ["{}/rows", "shard={}"])
+def test_labelled_shards_keep_their_names_as_text(spark, tmp_path, rows, template):
+    for n, name in enumerate(["007", "north", "unread"]):
+        rows(("a", n)).write.parquet(f"{tmp_path}/{template.format(name)}")
+    shards = open_shards(spark, f"{tmp_path}/{template}")
+    assert values(shards.read_labelled(["007", "north"], "n int", "shard"), "shard", "n") == [("007", 0), ("north", 1)]
+    with pytest.raises(AnalysisException):
+        shards.read_labelled(["north", "south"], "n int", "shard")
+
+
 def test_catalog_shards_have_the_declared_columns_and_types(spark, rows):
     rows(("a", 1)).createOrReplaceTempView("shard_north")
     shards = open_shards(spark, "table:shard_{}")

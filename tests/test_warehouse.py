@@ -54,6 +54,7 @@ def test_round_commands(spark, target, tmp_path, run):
     rounds = f"rounds {target} --sources {tmp_path}/{{}} --tenants north --setups 1 --start 2025-03-02"
     assert run(f"{rounds} --mode backfill --end 2025-03-02") == ["loaded 2025-03-02"]
     assert run(f"{rounds} --today 2025-03-03") == ["north: from 2025-03-02 00:00:00 deleted 1, inserted 1"]
+    assert run(f"{rounds} --mode repair --end 2025-03-03") == []
     assert spark.read.parquet(*run(f"folders {target}")).count() == 1
     assert len(run(f"folders {target} --superseded")) == 1
 
@@ -75,3 +76,8 @@ def test_lead_and_agent_commands_read_paths_and_catalog_tables(spark, awkward_di
     leads = f"leads {target}/leads --leads {awkward_dir}/fact_leads.parquet --persons table:persons"
     agents = f"agents {target}/agents --messages {awkward_dir}/raw_sales_agent.parquet --kind snapshot"
     assert run(leads) == run(agents) == ["stored version 1"]
+
+
+def test_query_command(spark, awkward_dir, target, run):
+    assert run(f"query {target} --name warehouse.constraint_report --extracts {awkward_dir}") == [f"wrote {target}"]
+    assert spark.read.parquet(target).count() == 7
