@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -23,6 +23,7 @@ from loadwright.plans.rounds.repair import repair_drift
 from loadwright.plans.rounds.tenants import pair_tenants, read_sources
 from loadwright.plans.warehouse.refresh import Sources, refresh_warehouse
 from loadwright.session import build_session
+from loadwright.sources.catalog import publish_view
 from loadwright.sources.datasets import read_source
 from loadwright.sources.shards import open_shards
 from loadwright.sources.tables import Table
@@ -116,6 +117,13 @@ def query(spark: SparkSession, args: Namespace) -> list[str]:
     return [f"wrote {args.target}"]
 
 
+def publish(spark: SparkSession, args: Namespace) -> list[str]:
+    """Point a view in the catalog at the current version of a table."""
+    table = Table(spark, args.target)
+    publish_view(table, args.view)
+    return [f"{args.view} shows version {table.version}"]
+
+
 def folders(spark: SparkSession, args: Namespace) -> list[str]:
     """List the Parquet folders that make up a table, or those that it no longer uses."""
     table = Table(spark, args.target)
@@ -172,8 +180,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--run-id", help="default: the date")
 
     options = command(query, extracts=extracts)
-    options.add_argument("--name", choices=ready_made_queries(), required=True, metavar="NAME", help="%(choices)s")
+    options.add_argument("--name", choices=ready_made_queries(), required=True, metavar="NAME", help="see below")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in ready_made_queries().items())
 
+    command(publish, view="the view's name, such as staging.rounds")
     command(folders).add_argument("--superseded", action="store_true")
     return parser
 

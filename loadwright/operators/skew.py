@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.names import quoted
 from loadwright.operators.sizes import input_bytes
 
 # A key is hot if it has this many rows and at least one in MAX_HOT_KEYS of all rows.
@@ -39,5 +40,5 @@ class HotKeys:
         return bool(self.hashes)
 
     def include(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is hot; never null. The columns must have the types of those probed."""
-        return F.xxhash64(*keys).isin(list(self.hashes))
+        """Whether a row's key is one of these, if there are any. The columns must have the types of those probed."""
+        return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(map(str, self.hashes))})")

@@ -1,5 +1,7 @@
 """The agent tables that are rebuilt whole: the staging table, the daily history and the current snapshot."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from loadwright.operators.constraints import repeated_keys, require_unique
 from loadwright.operators.latest import latest, latest_with_ties
 from loadwright.plans.agents.messages import POSITION, newest_per, quarantine_unreadable, readable
 from loadwright.sources.scratch import Scratch
+from loadwright.sources.small import MAX_DAYS, collect_small, small_table
 from loadwright.sources.tables import Table
 
 STAGING_GRAIN = ["id", "k_partition", "date_start"]
@@ -36,9 +39,13 @@ def build_staging(landed: DataFrame, target: str) -> Table:
 
 def _with_next_row_date(numbered: DataFrame) -> DataFrame:
     """A lead over the whole table without sorting it: only a day's last row is followed by another day."""
-    last_rows = latest(numbered, ["date_start"], [*POSITION, "row_no"]).selectExpr("date_start", "row_no AS last_row")
-    # The window and the broadcast see one short row per calendar day, whatever the number of messages.
-    days = last_rows.withColumn("next_day", F.lead("date_start").over(Window.orderBy("date_start")))
+    last_rows = latest(numbered, ["date_start"], [*POSITION, "row_no"]).select("date_start", "row_no")
+    in_order = [*sorted(collect_small(last_rows, MAX_DAYS, "days")), (None, None)]
+    days = small_table(
+        numbered.sparkSession,
+        [(day, last_row, next_day) for (day, last_row), (next_day, _) in pairwise(in_order)],
+        "date_start date, last_row bigint, next_day date",
+    )
     date_end = F.when(F.col("row_no") == F.col("last_row"), F.col("next_day")).otherwise(F.col("date_start"))
     return numbered.join(F.broadcast(days), "date_start").withColumn("date_end", date_end)
 

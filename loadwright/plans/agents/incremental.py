@@ -9,7 +9,7 @@ from loadwright.plans.agents.messages import readable
 from loadwright.sources.tables import Partitioning, Table
 
 # Open periods share the null partition, so a batch without late messages rewrites only that one.
-BY_END_MONTH = Partitioning("end_month", "date_format(date_end, 'yyyyMM')")
+BY_END_MONTH = Partitioning("end_month", "date_format(date_end, 'yyyyMM')", salts=16)
 
 
 def merge_messages(landed: DataFrame, target: str) -> Table:

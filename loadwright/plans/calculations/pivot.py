@@ -30,11 +30,10 @@ class Pivot:
 
     @classmethod
     def of(cls, saves: DataFrame) -> "Pivot":
-        names = saves.select(F.explode("inputs.name").alias("name")).distinct()
-        found = collect_small(names.select("name", column_name(F.col("name"))), MAX_INPUT_NAMES, "input names")
-        if clashes := {column for _, column in found} & set(FIXED_COLUMNS):
+        column_of = input_names(saves)
+        if clashes := set(column_of.values()) & set(FIXED_COLUMNS):
             raise ConstraintError(f"inputs would overwrite the fixed columns {sorted(clashes)}")
-        return cls(dict(sorted(found)))
+        return cls(column_of)
 
     @property
     def columns(self) -> list[str]:
@@ -80,6 +79,12 @@ def _cell(values: Sequence[str]) -> str:
     return f"if({text} <> '', {text}, '{NOT_APPLICABLE}')"
 
 
+def input_names(saves: DataFrame) -> dict[str, str]:
+    """The names that the saves use, in ascending order, each with its column."""
+    names = saves.select(F.explode("inputs.name").alias("name")).distinct()
+    return dict(sorted(collect_small(names.select("name", column_name(F.col("name"))), MAX_INPUT_NAMES, "input names")))
+
+
 def newest_saves(saves: DataFrame) -> DataFrame:
     """Each calculation's newest save, or all that tie for it.
 

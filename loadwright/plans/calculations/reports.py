@@ -1,15 +1,18 @@
 """Reports on the inputs of the calculations: their names, types, values and changes."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.literals import constant_map
 from loadwright.functions.names import column_name
 from loadwright.functions.times import month_start, time_block
 from loadwright.operators.ordered import Ordering
 from loadwright.operators.skew import HotKeys
 from loadwright.plans.calculations.documents import entries_of, saves_of, valued_entries
 from loadwright.plans.calculations.parsing import MODIFIED, OID
-from loadwright.plans.calculations.pivot import newest_saves
+from loadwright.plans.calculations.pivot import input_names, newest_saves
 from loadwright.sources.scratch import Scratch
 
 # 2**14 registers give a distinct-count sketch a standard error of 0.8%.
@@ -21,21 +24,21 @@ def name_collisions(saves: DataFrame) -> DataFrame:
 
     The spellings are found first, so that only their entries are shuffled.
     """
-    named = Scratch(saves.sparkSession).keep(saves.select(OID, MODIFIED, F.col("inputs.name").alias("names")))
-    entries = named.select(OID, MODIFIED, F.explode("names").alias("raw_name"))
-    columns = entries.select("raw_name").distinct().groupBy(column_name(F.col("raw_name")).alias("input_name"))
-    shared = columns.agg(F.sort_array(F.collect_list("raw_name")).alias("raw_names")).where("size(raw_names) > 1")
-    spellings = shared.select("input_name", F.posexplode("raw_names").alias("spelling", "raw_name"))
-
-    per_save = entries.join(spellings, "raw_name").groupBy("input_name", OID, MODIFIED)
-    per_column = per_save.agg((F.min("spelling") < F.max("spelling")).alias("collides")).groupBy("input_name")
-    counts = per_column.agg(F.count_distinct(OID).alias("oids"), F.count_if("collides").alias("colliding_saves"))
-    return shared.join(counts, "input_name").select(
-        "input_name",
-        F.size("raw_names").cast("bigint").alias("spellings"),
-        F.array_join("raw_names", "|").alias("raw_names"),
-        "oids",
-        "colliding_saves",
+    saves = Scratch(saves.sparkSession).keep(saves)
+    spellings = defaultdict(list)
+    for name, column in input_names(saves).items():
+        spellings[column].append(name)
+    shared = {column: names for column, names in spellings.items() if len(names) > 1}
+    raw_names = constant_map(shared, "string", "array<string>")[F.col("input_name")]
+    spelling = F.array_position(raw_names, F.col("raw_name"))
+
+    entries = entries_of(saves).where(F.col("raw_name").isin([name for names in shared.values() for name in names]))
+    per_save = entries.groupBy("input_name", OID, MODIFIED).agg((F.min(spelling) < F.max(spelling)).alias("collides"))
+    return per_save.groupBy("input_name").agg(
+        F.size(raw_names).cast("bigint").alias("spellings"),
+        F.array_join(raw_names, "|").alias("raw_names"),
+        F.count_distinct(OID).alias("oids"),
+        F.count_if("collides").alias("colliding_saves"),
     )
 
 

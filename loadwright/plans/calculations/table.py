@@ -12,7 +12,7 @@ from loadwright.sources.tables import Partitioning, Table
 
 FIXED_SCHEMA = f"{OID} string, {CREATED} timestamp_ntz, {MODIFIED} timestamp_ntz"
 # Calculations are edited soon after they are made, so a merge mostly rewrites the last months.
-BY_MODIFIED_MONTH = Partitioning("modified-month", f"year({MODIFIED}) * 100 + month({MODIFIED})")
+BY_MODIFIED_MONTH = Partitioning("modified-month", f"year({MODIFIED}) * 100 + month({MODIFIED})", salts=16)
 
 
 def open_wide(spark: SparkSession, path: str) -> Table:

@@ -25,9 +25,8 @@ KPI_COUNTS = f"""
 
 KPI_MATRIX = f"""
     SELECT kpi_name, kpi_value,
-           'kpiName, aggregationLevel, periodType, date, acquisitionId, sourceId, country, nationality, ageGroup, '
-               || 'gender, locale' AS aggregation_level,
-           period_type, period_date, {ATTRIBUTES}
+  'kpiName, aggregationLevel, periodType, date, acquisitionId, sourceId, country, nationality, ageGroup, gender, locale'
+           AS aggregation_level, period_type, period_date, {ATTRIBUTES}
     FROM ({KPI_COUNTS})"""
 
 KPI_LEVELS = f"""

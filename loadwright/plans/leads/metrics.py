@@ -26,8 +26,7 @@ LONGEST_PERIOD = timedelta(days=31)
 
 # The label by which dashboards select the level with all seven attributes.
 FULL_LEVEL = (
-    "kpiName, aggregationLevel, periodType, date, acquisitionId, sourceId, country, nationality, ageGroup, gender, "
-    "locale"
+    "kpiName, aggregationLevel, periodType, date, acquisitionId, sourceId, country, nationality, ageGroup, gender, locale"
 )
 
 BY_PERIOD = Partitioning("period", "concat_ws('_', period_type, period_date)")

@@ -47,7 +47,7 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_and_measure(
-        self, rows: DataFrame, partition_by: str | None = None, **measures: Column
+        self, rows: DataFrame, /, partition_by: str | None = None, **measures: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
         """As `keep`, with aggregates over all rows that are taken while they are written."""
         observation = Observation()

@@ -11,11 +11,9 @@ The manifest also holds the job's progress marks, so rows and progress can never
 has one writer at a time. Nothing is deleted here; `superseded_folders` lists what may go.
 """
 
-import json
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -23,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from loadwright.errors import ConcurrentWriteError
 from loadwright.functions.names import named, quoted
 from loadwright.operators.sizes import input_bytes
+from loadwright.sources import manifests
 from loadwright.sources.filesystem import FileSystem
 from loadwright.sources.small import as_schema, collect_small, small_table, union_all
 
@@ -34,10 +32,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_PARTITIONS = 100_000
 # A partition that has been appended to more often than this is worth rewriting into few files.
 MAX_APPENDS = 200
-# From this size of input on, a partition is written in SALTS parts at least, told apart by the leading columns.
-SALTED_BYTES = 8 * 2**20
-SALTS = 4
-SALT_COLUMNS = 8
+# From this size of input on, the rows of one partition are dealt out to several tasks.
+SALTED_BYTES = 4 * 2**20
 
 Check = Callable[[DataFrame], None]
 Marks = Mapping[str, Any] | None
@@ -45,10 +41,14 @@ Marks = Mapping[str, Any] | None
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Partition by the column `name`, or by the SQL expression `derived`, which readers do not see."""
+    """Partition by the column `name`, or by the SQL expression `derived`, which readers do not see.
+
+    A large write cuts each partition into at least `salts` parts; few large partitions need more.
+    """
 
     name: str
     derived: str | None = None
+    salts: int = field(default=4, compare=False)
 
     @property
     def value(self) -> Column:
@@ -56,6 +56,16 @@ class Partitioning:
         return F.coalesce(F.expr(self.derived or quoted(self.name)).cast("string"), F.lit(NULL_PARTITION))
 
 
+class Files(NamedTuple):
+    """A table as Parquet folders. `schema` includes the `folder_columns`; `columns` are SQL for the table's own."""
+
+    base_path: str
+    folders: list[str]
+    folder_columns: list[str]
+    schema: StructType
+    columns: list[str]
+
+
 class Table:
     """One version of a table. Reads see that version; a write moves this object to the next.
 
@@ -74,8 +84,7 @@ class Table:
         self.path = path.rstrip("/")
         self._data = f"{self.path}/data"
         self._files = FileSystem(spark, path)
-        self.version = self._latest_version()
-        stored = json.loads(self._files.read_text(self._manifest_path(self.version))) if self.exists else {}
+        self.version, stored = manifests.read_latest(self._files, self.path)
         self.schema = StructType.fromJson(stored["schema"]) if stored else schema and as_schema(schema)
         self.marks: dict[str, Any] = stored.get("marks", {})
         self._defaults: dict[str, str] = stored.get("defaults", {})
@@ -108,9 +117,7 @@ class Table:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the table, or of the given partitions."""
-        if self.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(self.folders(partitions), self.schema, self._defaults)
+        return self._scan(self.folders(partitions), self._known_schema(), self._defaults)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into."""
@@ -178,15 +185,28 @@ class Table:
         side = Table(self.spark, f"{self.path}/{name}", partitioning=Partitioning("table_version"))
         side.write(rows.withColumn("table_version", F.lit(version)), replacing=[version])
 
-    def _scan(self, folders: list[str], schema: StructType, defaults: Mapping[str, str]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], schema)
+    def as_files(self) -> Files:
+        """What another reader has to know to see the same rows."""
+        return self._describe(self.folders(), self._known_schema(), self._defaults)
+
+    def _known_schema(self) -> StructType:
+        if self.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self.schema
+
+    def _describe(self, folders: list[str], schema: StructType, defaults: Mapping[str, str]) -> Files:
         folder_columns = [WRITE_ID, self.partitioning.name] if self.partitioning else [WRITE_ID]
         hidden = [StructField(name, StringType()) for name in folder_columns if name not in schema.names]
-        reader = self.spark.read.schema(StructType([*schema.fields, *hidden]))
         columns = {name: quoted(name) for name in schema.names}
         columns |= {name: f"coalesce({columns[name]}, {value}) AS {columns[name]}" for name, value in defaults.items()}
-        return reader.option("basePath", self._data).parquet(*folders).selectExpr(*columns.values())
+        return Files(self._data, folders, folder_columns, StructType([*schema, *hidden]), list(columns.values()))
+
+    def _scan(self, folders: list[str], schema: StructType, defaults: Mapping[str, str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], schema)
+        files = self._describe(folders, schema, defaults)
+        reader = self.spark.read.schema(files.schema).option("basePath", files.base_path)
+        return reader.parquet(*folders).selectExpr(*files.columns)
 
     def _store(
         self, rows: DataFrame | None, clustered: DataFrame | None, schema: StructType, check: Check | None
@@ -222,7 +242,8 @@ class Table:
         partition = named(self.partitioning.name)
         if input_bytes(rows) < SALTED_BYTES:
             return rows.hint("rebalance", partition)
-        salt = F.pmod(F.hash(*map(named, rows.columns[:SALT_COLUMNS])), F.lit(SALTS))
+        # The task's number spreads copies of one row too. Unlike a random number, it is the same on a retry.
+        salt = F.pmod(F.hash(named(rows.columns[0])).bitwiseXOR(F.spark_partition_id()), F.lit(self.partitioning.salts))
         return rows.withColumn("write-salt", salt).hint("rebalance", partition, named("write-salt")).drop("write-salt")
 
     def _publish(self, schema: StructType, defaults: dict, folders: dict, marks: Marks) -> None:
@@ -234,23 +255,6 @@ class Table:
             "folders": folders,
             "marks": marks,
         }
-        try:
-            self._files.create_text(self._manifest_path(self.version + 1), json.dumps(manifest))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} changed since version {self.version}") from error
+        manifests.publish(self._files, self.path, self.version + 1, manifest)
         self.version += 1
         self.schema, self._defaults, self._folders, self.marks = schema, defaults, folders, marks
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/manifests/{version:08d}.json"
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so the last is found without listing them all."""
-
-        def missing(version: int) -> bool:
-            return not self._files.exists(self._manifest_path(version))
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=missing)

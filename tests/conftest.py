@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from loadwright.operators import sizes, skew
 from loadwright.session import build_session
-from loadwright.sources import tables
 from loadwright.sources.scratch import SHARED_FOLDER_SETTING
+from tests.conditions import routes_of_large_data
 from tests.extracts import awkward_rows, write_extracts
 
+pytest.register_assert_rewrite("tests.comparisons")
+
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
@@ -19,7 +20,9 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", TEST_SETTINGS)
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", TEST_SETTINGS | warehouse)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -52,20 +55,6 @@ def target(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small rows take the routes of large ones: keys count as hot early, and nothing is broadcast unasked."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(skew, "PROBED_BYTES", 0)
-    monkeypatch.setattr(sizes, "BYTES_PER_CORE", 0)
-    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(tables, "SALTED_BYTES", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-@pytest.fixture
-def foreign_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def as_if_large(spark):
+    with routes_of_large_data(spark):
+        yield

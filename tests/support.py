@@ -42,13 +42,6 @@ def run_sql(data_dir, sql):
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_sql(result, data_dir, sql):
-    columns, expected = run_sql(data_dir, sql)
-    assert result.columns == columns
-    found, expected = bag(result.collect()), bag(expected)
-    assert (found - expected, expected - found) == ({}, {})
-
-
 def plan_of(rows):
     """The physical plan as it was finally run."""
     rows.collect()

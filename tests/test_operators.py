@@ -23,6 +23,7 @@ from loadwright.operators.quantiles import lower_median
 from loadwright.operators.sequences import number_gaps
 from loadwright.operators.skew import HotKeys
 from loadwright.sources.small import small_table
+from tests.conditions import foreign_time_zone
 from tests.support import at, bag, values
 
 START = at("2025-03-01")
@@ -178,17 +179,18 @@ def test_calendars(spark):
     assert months_between(date(2024, 12, 31), date(2025, 1, 1)) == [date(2024, 12, 1), date(2025, 1, 1)]
 
 
-def test_time_functions_ignore_the_session_time_zone(spark, foreign_time_zone):
+def test_time_functions_ignore_the_session_time_zone(spark):
     around_the_clock_change = at("2025-03-09T01:00"), at("2025-03-09T04:00:00.5")
     rows = small_table(spark, [around_the_clock_change], "a timestamp_ntz, b timestamp_ntz")
-    found = rows.select(
-        seconds_between("a", "b"),
-        seconds_between("b", "a"),
-        week_start("a"),
-        from_epoch_millis(F.lit(1741487400001)),
-        from_epoch_millis(F.lit(2**62)),
-    )
-    assert tuple(found.first()) == (10800, -10801, date(2025, 3, 3), at("2025-03-09T02:30:00.001"), None)
+    with foreign_time_zone(spark):
+        found = rows.select(
+            seconds_between("a", "b"),
+            seconds_between("b", "a"),
+            week_start("a"),
+            from_epoch_millis(F.lit(1741487400001)),
+            from_epoch_millis(F.lit(2**62)),
+        )
+        assert tuple(found.first()) == (10800, -10801, date(2025, 3, 3), at("2025-03-09T02:30:00.001"), None)
 
 
 def test_amounts_keep_their_tenth_decimal(spark):

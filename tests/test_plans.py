@@ -19,6 +19,7 @@ from loadwright.plans.rounds.tenants import Tenant, read_sources
 from loadwright.plans.rounds.windows import ReloadWindows
 from loadwright.sources.datasets import SOURCE_ROUNDS, load
 from loadwright.sources.shards import FileShards
+from tests.conditions import session_settings
 from tests.support import at, frame, plan_of
 
 ROWS = 600_000
@@ -40,11 +41,8 @@ def skewed(spark):
 def unaided(spark):
     """Spark neither broadcasts nor replans by itself."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 def largest_task_share(rows, needed):

@@ -14,7 +14,7 @@ from loadwright.plans.rounds import expected_sql as rounds_sql
 from loadwright.plans.rounds import queries as rounds
 from loadwright.plans.warehouse import expected_sql as warehouse_sql
 from loadwright.plans.warehouse import queries as warehouse
-from tests.support import assert_matches_sql
+from tests.comparisons import QueriesAgainstSql
 
 PACKAGES = [
     (rounds, rounds_sql),
@@ -25,14 +25,6 @@ PACKAGES = [
     (warehouse, warehouse_sql),
 ]
 
-# A query's SQL is the constant with its name in capitals.
-CASES = [
-    pytest.param(query, getattr(statements, name.upper()), id=f"{queries.__name__.split('.')[-2]}.{name}")
-    for queries, statements in PACKAGES
-    for name, query in vars(queries).items()
-    if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
-]
-
 # The reports that list calendar days, columns, rules or a run whether or not there are rows.
 ROWS_WITHOUT_INPUT = {
     rounds.partition_catalog: 34,
@@ -42,17 +34,20 @@ ROWS_WITHOUT_INPUT = {
     warehouse.constraint_report: 7,
 }
 
-
-@pytest.mark.parametrize("query, sql", CASES)
-def test_on_the_sample(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
-
-
-@pytest.mark.parametrize("query, sql", CASES)
-def test_on_awkward_rows(spark, awkward_dir, as_if_large, foreign_time_zone, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+# A query's SQL is the constant with its name in capitals.
+CASES = [
+    pytest.param(
+        query,
+        getattr(statements, name.upper()),
+        ROWS_WITHOUT_INPUT.get(query, 0),
+        id=f"{queries.__name__.split('.')[-2]}.{name}",
+    )
+    for queries, statements in PACKAGES
+    for name, query in vars(queries).items()
+    if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper())
+]
 
 
-@pytest.mark.parametrize("query, sql", CASES)
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert len(query(spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(query, 0)
+@pytest.mark.parametrize("query, sql, rows_without_input", CASES)
+class TestQueries(QueriesAgainstSql):
+    pass

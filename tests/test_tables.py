@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from loadwright.errors import ConcurrentWriteError, ConstraintError, TooManyRowsError
 from loadwright.operators.constraints import require_unique
+from loadwright.sources.catalog import publish_view
 from loadwright.sources.scratch import Scratch, shared_folder
 from loadwright.sources.shards import DaySlices, open_shards
 from loadwright.sources.small import collect_small, small_table
@@ -81,6 +82,23 @@ def test_old_rows_read_the_default_of_a_new_column(spark, table):
     assert values(Table(spark, table.path).read(), "note (%)") == ["none", "none"]
 
 
+def test_a_view_shows_the_version_that_it_was_last_moved_to(spark, table, rows):
+    publish_view(table, "default.published")
+    table.write(rows((None, 3), ("it's a/b", 4)), replacing=["a"])
+    table.add_column("Note (%)", StringType(), "'none'")
+    table.write()
+    assert values(spark.table("published"), "part", "n") == [("a", 1), ("b", 2)]
+    publish_view(table, "default.published")
+    assert values(spark.table("published"), "part", "n", "Note (%)") == [
+        (None, 3, "none"),
+        ("b", 2, "none"),
+        ("it's a/b", 4, "none"),
+    ]
+    table.write(replacing=table.partitions)
+    publish_view(table, "default.published")
+    assert spark.table("published").isEmpty()
+
+
 def test_the_latest_of_many_versions_is_found(spark, table):
     for version in range(2, 12):
         table.write(marks={"step": version})

@@ -57,6 +57,8 @@ def test_round_commands(spark, target, tmp_path, run):
     assert run(f"{rounds} --mode repair --end 2025-03-03") == []
     assert spark.read.parquet(*run(f"folders {target}")).count() == 1
     assert len(run(f"folders {target} --superseded")) == 1
+    assert run(f"publish {target} --view rounds") == ["rounds shows version 2"]
+    assert values(spark.table("rounds"), "round_date", "is_valid") == [(date(2025, 3, 2), True)]
 
 
 def test_activity_command(spark, target, tmp_path, run):
@@ -76,6 +78,8 @@ def test_lead_and_agent_commands_read_paths_and_catalog_tables(spark, awkward_di
     leads = f"leads {target}/leads --leads {awkward_dir}/fact_leads.parquet --persons table:persons"
     agents = f"agents {target}/agents --messages {awkward_dir}/raw_sales_agent.parquet --kind snapshot"
     assert run(leads) == run(agents) == ["stored version 1"]
+    run(f"publish {target}/leads --view lead_metrics")
+    assert spark.table("lead_metrics").count() == Table(spark, f"{target}/leads").read().count() > 0
 
 
 def test_query_command(spark, awkward_dir, target, run):
