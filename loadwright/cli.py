@@ -175,7 +175,7 @@ def build_parser() -> ArgumentParser:
     command(agents, messages="the landed messages").add_argument("--kind", choices=AGENT_TABLES, default="staging")
 
     options = command(refresh, extracts=extracts)
-    options.add_argument("--start", type=date.fromisoformat, required=True, help="where an empty table begins")
+    options.add_argument("--start", type=date.fromisoformat, required=True, help="where an empty wide table begins")
     options.add_argument("--today", type=date.fromisoformat, help="default: today in UTC")
     options.add_argument("--run-id", help="default: the date")
 

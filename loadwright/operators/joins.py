@@ -32,7 +32,7 @@ def lookup_join(
 def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those `rows` whose key is in `batch`; where a small batch meets many rows, only those."""
     if fits_broadcast(batch) and not fits_broadcast(rows):
-        return rows.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+        return rows.join(F.broadcast(batch.select(*keys).distinct()), list(keys), "left_semi")
     return rows
 
 

@@ -96,7 +96,8 @@ def _daily_tables(days: Shards, months: Iterable[date]) -> DailyTables:
         names = [f"{yyyymm(month)}{day.day:02d}" for day in days_of_month(month)]
         present = [name for name in names if days.exists(name)]
         if present != names:
-            log.info("no daily table for %s", ", ".join(name for name in names if name not in present))
+            missing = ", ".join(name[-2:] for name in names if name not in present)
+            log.info("%s has no daily table for the days %s", yyyymm(month), missing)
         if present:
             found[month] = present
     return found

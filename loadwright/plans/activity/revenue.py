@@ -58,9 +58,11 @@ def missing_euros(activity: DataFrame) -> DataFrame:
     """
     is_missing = F.expr("bets IS NOT NULL AND bets_eur IS NULL")
     shows_rate = "FILTER (WHERE currency_id IS NOT NULL AND bets > 0 AND bets_eur > 0)"
+    euros, local = (f"sum({name}) {shows_rate}" for name in ("bets_eur", "bets"))
     days = _cash_play(activity).groupBy("currency_id", "month_start", "table_date")
     per_day = days.agg(
-        F.expr(f"floor(sum(bets_eur) {shows_rate} / sum(bets) {shows_rate}, 6) AS rate"),
+        # Cut to six decimals before dividing, since a quotient is rounded.
+        F.expr(f"({euros} - {euros} % ({local} * 0.000001)) / {local} AS rate"),
         F.count_if(is_missing).alias("missing_rows"),
         *(F.sum(F.when(is_missing, F.col(name))).alias(name) for name in AMOUNTS),
     )

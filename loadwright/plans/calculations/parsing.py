@@ -7,7 +7,8 @@ A document is one save of a calculation:
 
 It is well-formed if it is one complete object with that id and both times. Its entries are the
 elements of inputs whose name is a non-empty string. An entry's value is the content of a string,
-or else the JSON as it was written.
+or else the JSON as it was written. A time outside the years 1 to 9999 counts as missing. JSON does
+not define an object that repeats a key, and a document with one may be refused.
 
 `from_json` reads nearly all documents. But it takes the number 5 for the name '5', turns 1.50 into
 1.5 and gives up an array over one stray element. A document that may hold any such thing is read

@@ -16,6 +16,7 @@ from loadwright.plans.modes import Mode, check_range, utc_today
 from loadwright.plans.rounds.table import as_loaded, has_long_type, load_rules, open_rounds, quarantine
 from loadwright.plans.rounds.tenants import Tenant, pair_tenants, read_sources
 from loadwright.plans.rounds.windows import DAYS_BACK, ReloadWindows, end_of_day
+from loadwright.sources.scratch import Scratch
 from loadwright.sources.shards import Shards
 from loadwright.sources.tables import Table
 
@@ -80,14 +81,15 @@ def replace_windows(
     table: Table, source: DataFrame, windows: ReloadWindows, strict: bool = False
 ) -> list[TenantReload]:
     """Replace the table's rows in the windows by the source's. The rows that stay are copied without a shuffle."""
-    fresh = windows.extract(source)
-    report, changed_days = _tally(windows.inside(table.read(windows.days)), fresh, windows)
-    _record_findings(table, fresh, report, strict)
-    if changed_days:
-        kept = windows.outside(table.read(changed_days))
-        table.write(as_loaded(fresh.where(~has_long_type())), clustered=kept, replacing=changed_days)
-    else:
-        table.write()
+    with Scratch(table.spark) as scratch:
+        fresh = scratch.steady(windows.extract(source))
+        report, changed_days = _tally(windows.inside(table.read(windows.days)), fresh, windows)
+        _record_findings(table, fresh, report, strict)
+        if changed_days:
+            kept = windows.outside(table.read(changed_days))
+            table.write(as_loaded(fresh.where(~has_long_type())), clustered=kept, replacing=changed_days)
+        else:
+            table.write()
     return report
 
 

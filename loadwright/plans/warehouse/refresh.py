@@ -61,9 +61,9 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Run the loads that have not yet succeeded under `run_id`, by default the date, and return the run's log.
 
-    Each load has its table in the folder `warehouse`; `start` is where an empty one begins. The
-    loads do not depend on each other, so they share the cluster, and all are tried before the
-    failures are raised together.
+    Each load runs in auto mode on its table in the folder `warehouse`. `start` is where an empty
+    wide table begins; older rounds and months take a backfill. The loads do not depend on each
+    other, so they share the cluster, and all are tried before the failures are raised together.
     """
     spark = sources.spark
     run_id = run_id or today.isoformat()

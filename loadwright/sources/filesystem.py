@@ -43,11 +43,10 @@ class FileSystem:
             self._files.delete(draft, False)
             raise FileExistsError(path)
 
-    def own_folder(self, path: str) -> Callable[[], None]:
-        """Create a folder that is not there yet, to be removed when the application ends or the result is called."""
+    def temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """A new folder with a made-up name, and the call that removes it sooner than the application's end."""
+        path = f"{parent.rstrip('/')}/scratch-{uuid4().hex}"
         folder = self._path(path)
-        if self._files.exists(folder):
-            raise FileExistsError(path)
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
 
@@ -55,4 +54,4 @@ class FileSystem:
             self._files.cancelDeleteOnExit(folder)
             self._files.delete(folder, True)
 
-        return remove
+        return path, remove

@@ -37,8 +37,8 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
-        self._remove = FileSystem(spark, self._folder).own_folder(self._folder)
+        parent = shared_folder(spark)
+        self._folder, self._remove = FileSystem(spark, parent).temporary_folder(parent)
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Evaluate `rows` once and return them as a scan of Parquet files."""
@@ -46,6 +46,10 @@ class Scratch:
         rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def steady(self, rows: DataFrame) -> DataFrame:
+        """Rows that are the same each time they are read: from files as they are, from a live database kept."""
+        return rows if rows.inputFiles() else self.keep(rows)
+
     def keep_and_measure(
         self, rows: DataFrame, /, partition_by: str | None = None, **measures: Column
     ) -> tuple[DataFrame, dict[str, Any]]:

@@ -13,7 +13,7 @@ has one writer at a time. Nothing is deleted here; `superseded_folders` lists wh
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from typing import Any, Literal, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -50,6 +50,11 @@ class Partitioning:
     derived: str | None = None
     salts: int = field(default=4, compare=False)
 
+    @classmethod
+    def by_period(cls, time: str, period: Literal["day", "month"]) -> "Partitioning":
+        """One partition per day or per month of the column `time`, named by its first day."""
+        return cls(period, {"day": f"date({time})", "month": f"trunc(date({time}), 'month')"}[period])
+
     @property
     def value(self) -> Column:
         """A row's partition, as the text that `Table` methods take."""

@@ -10,16 +10,11 @@ from loadwright.sources.datasets import SCHEMAS
 from loadwright.sources.tables import Marks, Partitioning, Table
 from loadwright.streaming.feeds import Feed
 
-BY_MONTH = Partitioning("month", "trunc(date_start, 'month')")
-BY_DAY = Partitioning("date_start")
 
-
-def track_daily_records(
-    spark: SparkSession, feed: Feed, target: str, layout: Partitioning = BY_MONTH
-) -> StreamingQuery:
+def track_daily_records(spark: SparkSession, feed: Feed, target: str, partition_by: str = "month") -> StreamingQuery:
     """Keep the newest message per agent, partition and day. An older one that arrives later changes nothing.
 
-    A batch rewrites the partitions that it falls into, so a heavy feed should be laid out BY_DAY.
+    A batch rewrites the partitions that it falls into, so a heavy feed should `partition_by` day.
     """
 
     def keep_newest(batch: DataFrame, table: Table, marks: Marks) -> None:
@@ -27,4 +22,5 @@ def track_daily_records(
         fold_into(table, readable(batch), lambda messages: newest_per(messages, *STAGING_GRAIN), marks)
 
     landed = feed.rows(spark, SCHEMAS["raw_sales_agent"])
+    layout = Partitioning.by_period("date_start", partition_by)
     return feed.load(landed, lambda: Table(spark, target, partitioning=layout), keep_newest)

@@ -37,9 +37,12 @@ def track_metrics(feed: Feed, persons: DataFrame, target: str) -> StreamingQuery
 
 
 def track_first_contacts(
-    spark: SparkSession, feed: Feed, target: str, deadline: timedelta = timedelta(hours=24)
+    spark: SparkSession, feed: Feed, target: str, deadline: timedelta = timedelta(hours=24), partition_by: str = "month"
 ) -> StreamingQuery:
-    """Match each opening of a lead with its first contact within `deadline`, whichever arrives first."""
+    """Match each opening of a lead with its first contact within `deadline`, whichever arrives first.
+
+    A batch rewrites the partitions that hold its leads, so a heavy feed should `partition_by` day.
+    """
 
     def matched(events: DataFrame) -> DataFrame:
         openings, contacts = events.where("is_opening"), events.where("NOT is_opening")
@@ -62,12 +65,13 @@ def track_first_contacts(
 
     messages = timed(feed.rows(spark, SCHEMAS["fact_leads"])).where("status IN ('OPEN', 'CONTACTED')")
     events = messages.selectExpr("lead_id", "kafka_created AS made_at", "status = 'OPEN' AS is_opening")
-    return feed.load(events, lambda: _open_contact_events(spark, target), match_again)
+    layout = Partitioning.by_period("made_at", partition_by)
+    return feed.load(events, lambda: Table(spark, target, CONTACT_EVENTS, layout), match_again)
 
 
 def first_contacts(spark: SparkSession, target: str) -> DataFrame:
     """The openings stored by `track_first_contacts`, with their wait; one without a contact in time is overdue."""
-    openings = _open_contact_events(spark, target).read().where("is_opening")
+    openings = Table(spark, target, CONTACT_EVENTS).read().where("is_opening")
     return openings.select(
         "lead_id",
         F.col("made_at").alias("opened_at"),
@@ -75,7 +79,3 @@ def first_contacts(spark: SparkSession, target: str) -> DataFrame:
         seconds_between("made_at", "contacted_at").alias("wait_seconds"),
         F.col("contacted_at").isNull().alias("is_overdue"),
     )
-
-
-def _open_contact_events(spark: SparkSession, target: str) -> Table:
-    return Table(spark, target, CONTACT_EVENTS, Partitioning("month", "trunc(date(made_at), 'month')"))

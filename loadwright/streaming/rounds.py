@@ -71,12 +71,12 @@ def track_totals(spark: SparkSession, feed: Feed, target: str, width: str = "5 m
         with Scratch(spark) as scratch:
             fold_into(table, scratch.keep(changed), newest_totals, marks)
 
-    by_day = Partitioning("window_date", "date(window_start)")
+    by_day = Partitioning.by_period("window_start", "day")
     return feed.load(totals, lambda: Table(spark, target, totals.schema, by_day), store_changed, "update")
 
 
 def open_visits(spark: SparkSession, target: str) -> Table:
-    return Table(spark, target, VISITS, Partitioning("end_date", "date(ended_at)"))
+    return Table(spark, target, VISITS, Partitioning.by_period("ended_at", "day"))
 
 
 def track_visits(

@@ -102,6 +102,19 @@ def test_a_failed_reload_leaves_the_table_unchanged(spark, source, target, reloa
     assert stored() == [1]
 
 
+def test_a_source_that_is_not_files_is_read_only_once(spark, source, reload, stored):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rounds = source(played(1, "2025-03-02", round_type=LONG_TYPE), played(2, "2025-03-02", setup=2))
+    reload(rounds.coalesce(1).mapInArrow(counted, rounds.schema))
+    assert (stored(), rows_read.value) == ([2], 2)
+
+
 def test_a_reload_can_be_logged(spark, source, target, reload):
     report = reload(source(played(1, "2025-03-02")))
     log_reload(open_rounds(spark, target), at("2025-03-03T06:00"), report)

@@ -13,7 +13,7 @@ from loadwright.sources.datasets import DAILY_ACTIVITY, load
 from loadwright.sources.tables import Table
 from loadwright.streaming import feeds
 from loadwright.streaming.activity import collect_days
-from loadwright.streaming.agents import BY_DAY, track_daily_records
+from loadwright.streaming.agents import track_daily_records
 from loadwright.streaming.calculations import track_calculations
 from loadwright.streaming.feeds import Feed
 from loadwright.streaming.leads import first_contacts, track_first_contacts, track_metrics
@@ -133,7 +133,7 @@ def test_an_older_agent_message_does_not_replace_a_newer_one(spark, feed, target
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, feed, target):
-    stream = track_daily_records(spark, Feed(feed.path, interval="100 milliseconds"), target, BY_DAY)
+    stream = track_daily_records(spark, Feed(feed.path, interval="100 milliseconds"), target, partition_by="day")
     try:
         for day in ("2025-03-02", "2025-03-01"):
             message = {"id": 1, "k_partition": 0, "k_timestamp": f"{day} 12:00:00.000"}
@@ -141,7 +141,7 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, feed, target):
             stream.processAllAvailable()
     finally:
         stream.stop()
-    track_daily_records(spark, feed, target, BY_DAY).awaitTermination()
+    track_daily_records(spark, feed, target, partition_by="day").awaitTermination()
     assert Table(spark, target).partitions == ["2025-03-01", "2025-03-02"]
     assert any(progress.numInputRows for progress in stream.recentProgress)
 
