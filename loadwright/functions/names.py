@@ -15,13 +15,19 @@ def column_name(raw_name: Column) -> Column:
 
 
 def quoted(name: str) -> str:
-    """The name as an identifier, whatever characters or keywords it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    """The name as an identifier in SQL text, whatever characters or keywords it holds."""
+    # Spark expands ${...} in SQL text, once. A variable that expands to nothing keeps the name's own from that.
+    return _in_backticks(name).replace("${", "$${nothing}{")
 
 
 def named(name: str) -> Column:
-    return F.col(quoted(name))
+    """The column of exactly this name."""
+    return F.col(_in_backticks(name))
 
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def _in_backticks(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

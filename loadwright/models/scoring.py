@@ -5,7 +5,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.sources.scratch import new_folder
+from loadwright.functions.amounts import total
+from loadwright.sources.scratch import Scratch, new_folder
 
 
 def with_score(training: DataFrame, rows: DataFrame, label: str, penalty: float) -> DataFrame:
@@ -14,13 +15,20 @@ def with_score(training: DataFrame, rows: DataFrame, label: str, penalty: float)
     `penalty` holds the weights near zero and does not grow with the data, so it matters only
     where evidence is thin. Training rows of a single outcome, or none, give all rows one score.
     """
-    size, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, size):
-        return rows.withColumn("score", F.lit((positives + 1) / (size + 2)))
-    regression = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=50, tol=1e-5)
-    # A fresh model holds on to its training session, which Spark cannot always send to a task; a loaded one does not.
     folder = new_folder(rows.sparkSession, "model")
-    regression.fit(training.select("features", F.col(label).cast("double").alias("label"))).save(folder)
+    with Scratch(rows.sparkSession) as scratch:
+        # Equal examples become one weighted row, so an iteration's cost grows with their variety, not their number.
+        examples, counted = scratch.keep_and_measure(
+            training.groupBy("features", F.col(label).cast("int").alias("label")).count(),
+            size=total("count"),
+            positives=total(F.col("count") * F.col("label")),
+        )
+        size, positives = counted["size"], counted["positives"]
+        if positives in (0, size):
+            return rows.withColumn("score", F.lit((positives + 1) / (size + 2)))
+        regression = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=50, tol=1e-5)
+        regression.setWeightCol("count").fit(examples).save(folder)
+    # A fresh model holds on to its training session, which Spark cannot always send to a task; a loaded one does not.
     model = LogisticRegressionModel.load(folder)
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(rows).select(*rows.columns, F.round(chance, 6).alias("score"))

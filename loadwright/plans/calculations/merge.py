@@ -72,7 +72,7 @@ def merge_calculations(
     """
     table = open_wide(documents.sparkSession, target)
     if Mode(mode) is Mode.AUTO:
-        last_month = table.read(sorted(table.partitions, key=int)[-1:])
+        last_month = table.read(sorted(filter(str.isdigit, table.partitions), key=int)[-1:])
         window = auto_window(last_month, start, today or utc_today())
     else:
         check_range(start, end)

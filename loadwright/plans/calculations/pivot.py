@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import ConstraintError
 from loadwright.functions.literals import constant_array
-from loadwright.functions.names import column_name, quoted
+from loadwright.functions.names import column_name, named, quoted
 from loadwright.plans.calculations.documents import UNKNOWN
 from loadwright.plans.calculations.parsing import CREATED, FIXED_COLUMNS, MODIFIED, OID
 from loadwright.sources.small import collect_small
@@ -106,7 +106,7 @@ def long_rows(wide: DataFrame) -> DataFrame:
     columns = input_columns(wide.columns)
     if not columns:
         return wide.selectExpr(*FIXED_COLUMNS, "'' AS input_name", "'' AS input_value").where("false")
-    return wide.unpivot(FIXED_COLUMNS, [quoted(name) for name in columns], "input_name", "input_value")
+    return wide.unpivot(FIXED_COLUMNS, [named(name) for name in columns], "input_name", "input_value")
 
 
 def filled_cells(wide: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from loadwright.plans.rounds.tenants import Tenant, is_listed
 from loadwright.plans.rounds.windows import end_of_day
 
 FINISHED_DAYS = "backfilled_days"
+TENANT_NAMES = "backfilled_tenants"
 
 
 def backfill_rounds(
@@ -36,6 +37,9 @@ def backfill_rounds(
     table = open_rounds(source.sparkSession, target)
     if table.partitions and FINISHED_DAYS not in table.marks:
         raise ValueError(f"{target} holds rounds that no backfill loaded; reload a range instead")
+    names = sorted(tenant.name for tenant in tenants)
+    if table.marks.get(TENANT_NAMES, names) != names:
+        raise ValueError(f"the backfill of {target} was begun for other tenants; reload a range instead")
     finished = set(table.marks.get(FINISHED_DAYS, []))
     pending = [day for day in days_between(start, end) if str(day) not in finished]
     source = source.where(is_listed(tenants))
@@ -52,6 +56,6 @@ def backfill_rounds(
         quarantine(table, source.where(in_step if finished else in_step | created_at.isNull()), load_rules())
         finished |= set(map(str, days))
         rows = as_loaded(source.where(in_step & ~breaks_any(load_rules())))
-        table.write(rows, replacing=days, marks={FINISHED_DAYS: sorted(finished)})
+        table.write(rows, replacing=days, marks={FINISHED_DAYS: sorted(finished), TENANT_NAMES: names})
         loaded += days
     return loaded

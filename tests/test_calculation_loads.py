@@ -41,6 +41,14 @@ def test_the_first_load_reads_text_files_and_orders_the_columns(spark, target, s
     assert values(table.side_table("quarantine").read(), "json_string", "flaw") == [("{oops", "not_json_object")]
 
 
+def test_any_input_name_can_be_a_column(spark, target, merge):
+    names = ["${x}", "*", "`", "it's", "a\\", "a\nb", "a,b=c", "/*", "0", "_metadata", "lined_up", "name", "value", "🚗"]
+    for day in ("2025-01-01", "2025-02-01"):
+        merge(document("a", day, {name: name + day for name in names}))
+    cells = values(pivot.long_rows(open_wide(spark, target).read()), "input_name", "input_value")
+    assert cells == sorted((name, name + "2025-02-01") for name in names)
+
+
 def test_a_merge_sets_the_batch_columns_and_leaves_the_others(spark, target, merge, stored):
     merge(document("a", "2025-01-05", {"old": "1", "both": "1"}), document("b", "2024-11-05", {"old": "2"}))
     november = open_wide(spark, target).folders(["202411"])

@@ -183,6 +183,12 @@ def test_a_backfill_does_not_overwrite_a_live_table(source, target):
         backfill_rounds(source(), target, TENANTS, date(2025, 3, 1), TODAY)
 
 
+def test_a_backfill_is_not_resumed_for_other_tenants(source, target):
+    backfill_rounds(source(), target, TENANTS[:1], TODAY, TODAY)
+    with pytest.raises(ValueError, match="other tenants"):
+        backfill_rounds(source(), target, TENANTS, TODAY, TODAY)
+
+
 def test_an_upsert_keeps_the_last_committed_version_and_can_be_repeated(source, target, stored):
     old = [played(1, "2025-03-02", id=b"a")] * 2 + [played(2, "2025-03-02")] * 2 + [played(3, "2025-03-01", id=b"a")]
     append_rounds(as_loaded(source(*old)), target)
