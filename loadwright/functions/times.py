@@ -66,10 +66,17 @@ def month_key(time: Column | str) -> Column:
     return F.date_format(day_of(time), "yyyyMM")
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    return F.call_function("div", as_column(end) - as_column(start), F.lit(MICROSECOND))
+
+
+def epoch_micros(time: Column | str) -> Column:
+    return micros_between(timestamp(EPOCH), time)
+
+
 def spans_between(start: Column | str, end: Column | str, span: timedelta) -> Column:
     """How many whole spans lie from `start` to `end`, rounded down also when negative."""
-    micros = F.call_function("div", as_column(end) - as_column(start), F.lit(MICROSECOND))
-    width = F.lit(span // MICROSECOND)
+    micros, width = micros_between(start, end), F.lit(span // MICROSECOND)
     return F.call_function("div", micros - F.pmod(micros, width), width)
 
 
@@ -77,6 +84,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return spans_between(start, end, timedelta(seconds=1))
 
 
-def time_block(time: Column | str, span: timedelta = timedelta(minutes=10)) -> Column:
+def time_block(time: Column | str, span: timedelta) -> Column:
     """The number of the fixed-width stretch of time that `time` lies in."""
     return spans_between(timestamp(EPOCH), time, span)

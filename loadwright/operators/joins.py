@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import MICROSECOND, time_block
+from loadwright.functions.times import epoch_micros
 from loadwright.operators.ordered import Ordering
 from loadwright.operators.sizes import fits_broadcast
 from loadwright.operators.skew import HotKeys
@@ -43,22 +43,20 @@ def asof_join(
     time: str,
     name: str,
     forward: bool = False,
-    hot: HotKeys | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct `name`: the key's last row of `states` at or before each row's time, or null.
 
     With `forward` it is the first at or after. Both sides are laid on one timeline per key, so no
     pairs are formed. Keys and times must not be null, and each side must be unique in them.
-    `hot` is for callers that know the hot keys of the two sides together.
+    Where the two sides are costly, `origin` has the keys and times that they stem from, to probe instead.
     """
-    direction = -1 if forward else 1
-    tick = time_block(time, MICROSECOND) * direction
+    tick = -epoch_micros(time) if forward else epoch_micros(time)
     state = F.struct(*(column for column in states.columns if column not in keys))
     timeline = rows.withColumns({"_tick": tick, "_is_row": F.lit(True)}).unionByName(
         states.select(*keys, time, tick.alias("_tick"), F.lit(False).alias("_is_row"), state.alias("_state")),
         allowMissingColumns=True,
     )
-    hot = HotKeys.of(timeline, keys) if hot is None else hot
-    in_time = Ordering(keys, ["_tick", "_is_row"], time_block(time) * direction, hot)
+    in_time = Ordering.of(timeline if origin is None else origin.withColumn("_tick", tick), keys, ["_tick", "_is_row"])
     walked = in_time.with_earlier(timeline, maxima={"_nearest": F.when(~F.col("_is_row"), F.struct("_tick", "_state"))})
     return walked.where("_is_row").select(*rows.columns, F.col("_nearest._state").alias(name))

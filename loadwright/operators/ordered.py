@@ -7,12 +7,15 @@ block. All other keys are a single block, and without hot keys the plan is just
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from loadwright.functions.names import as_column
+from loadwright.functions.times import epoch_micros
 from loadwright.operators.skew import HotKeys
 
 Values = Mapping[str, Column | str]
@@ -26,14 +29,20 @@ ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 class Ordering:
     """Each key's rows by `order`, which must be unique per key. Keys must not be null.
 
-    `block` cuts up the `hot` keys. It is any never-null expression that does not fall as the
-    order rises, such as the hour of a timestamp. The rows of hot keys are evaluated twice.
+    The `hot` keys are cut into blocks at the values `cuts` of the first column of `order`, which is
+    a number or a time and never null. Their rows are evaluated twice.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
-    hot: HotKeys
+    hot: HotKeys = HotKeys()
+    cuts: Sequence[float] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
+        """The ordering that suits `rows`, and so any rows whose keys and first `order` column come from them."""
+        hot = HotKeys.of(rows, keys)
+        return cls(keys, order, hot, hot.cut_points(rows, keys, _as_number(rows, order[0])) if hot else ())
 
     def with_previous(self, rows: DataFrame, values: Values) -> DataFrame:
         """Add each of `values` as it is in the key's previous row."""
@@ -77,7 +86,11 @@ class Ordering:
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """The rows with their block, which is null for a key that is not hot."""
-        return rows.withColumn(BLOCK, F.when(self.hot.include(self.keys), self.block)) if self.hot else rows
+        if not self.hot:
+            return rows
+        placed = rows.withColumn("_place", F.when(self.hot.include(self.keys), _as_number(rows, self.order[0])))
+        blocks = Bucketizer(splits=sorted({-inf, 0.0, inf, *self.cuts}), inputCol="_place", outputCol=BLOCK)
+        return blocks.transform(placed).select(*rows.columns, F.col(BLOCK).cast("int").alias(BLOCK))
 
     @property
     def inside_block(self) -> WindowSpec:
@@ -110,5 +123,9 @@ class Ordering:
         return local.select(*rows.columns, *(found[name].alias(name) for name in values))
 
 
+def _as_number(rows: DataFrame, name: str) -> Column:
+    return (epoch_micros(name) if dict(rows.dtypes)[name] == "timestamp_ntz" else F.col(name)).cast("double")
+
+
 def _packed(values: Values) -> Column:
     return F.struct(*(as_column(value).alias(name) for name, value in values.items()))

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.ordered import Ordering
-from loadwright.operators.skew import HotKeys
 
 
 def number_gaps(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
@@ -26,7 +25,7 @@ def number_gaps(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     run_starts = _set_numbers(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
     run_ends = _set_numbers(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
     runs = words.select(*keys, F.inline(F.arrays_zip(run_starts, run_ends)).alias("run_start", "run_end"))
-    ascending = Ordering(keys, ["run_start"], F.shiftright("run_start", 20), HotKeys.of(rows, keys))
+    ascending = Ordering.of(rows.withColumn("run_start", value), keys, ["run_start"])
     paired = ascending.with_previous(runs, {"previous_end": "run_end"})
     gaps = paired.selectExpr(*keys, "previous_end + 1 AS gap_start", "run_start - 1 AS gap_end")
     return gaps.where("gap_start <= gap_end")

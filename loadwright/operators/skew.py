@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task."""
+"""Finding the keys that are too large for one task, and where to cut them up."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.names import quoted
 from loadwright.operators.sizes import input_bytes
+from loadwright.sources.small import collect_small
 
 # A key is hot if it has this many rows and at least one in MAX_HOT_KEYS of all rows.
 HOT_KEY_ROWS = 20_000
@@ -16,13 +17,20 @@ MAX_HOT_KEYS = 5_000
 PROBE_HITS = 20
 # An input below this size is not probed: one task gets through all of it sooner.
 PROBED_BYTES = 2**20
+# Hot keys are cut into blocks of about this many rows, or larger ones if that would make too many.
+BLOCK_ROWS = 2_000
+MAX_BLOCKS = 20_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of at most MAX_HOT_KEYS keys. They only choose a key's route; no result depends on them."""
+    """The hashes of at most MAX_HOT_KEYS keys, and about how many rows they have together.
+
+    These only choose a key's route; no result depends on them.
+    """
 
     hashes: Sequence[int] = ()
+    row_count: float = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -34,7 +42,8 @@ class HotKeys:
         frequent = probe.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * share)
         hits = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         all_hits = hits.pop(None, 0)
-        return cls([key for key, count in hits.items() if count * MAX_HOT_KEYS >= all_hits])
+        hot = {key: count for key, count in hits.items() if count * MAX_HOT_KEYS >= all_hits}
+        return cls(list(hot), sum(hot.values()) / share)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -42,3 +51,9 @@ class HotKeys:
     def include(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is one of these, if there are any. The columns must have the types of those probed."""
         return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(map(str, self.hashes))})")
+
+    def cut_points(self, rows: DataFrame, keys: Sequence[str], place: Column) -> list[float]:
+        """Values of `place` that part the hot keys' rows into small blocks, also where they crowd together."""
+        share = min(1 / BLOCK_ROWS, MAX_BLOCKS / self.row_count)
+        probe = rows.where(self.include(keys)).select(place.alias("place")).sample(fraction=share, seed=1).dropna()
+        return sorted(row.place for row in collect_small(probe.distinct(), 2 * MAX_BLOCKS, "cut points"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.latest import latest
 from loadwright.operators.ordered import Ordering
-from loadwright.operators.skew import HotKeys
 from loadwright.plans.agents.history import STAGING_GRAIN
 from loadwright.plans.agents.messages import message_time, readable
 
@@ -32,17 +31,16 @@ def repeated_days(landed: DataFrame) -> DataFrame:
     )
 
 
-def offset_audit(landed: DataFrame, block_bits: int = 14) -> DataFrame:
+def offset_audit(landed: DataFrame) -> DataFrame:
     """Per topic partition: redeliveries, holes in the offsets, unreadable times and times that go backwards.
 
-    A large partition is walked in blocks of 2**block_bits offsets, so no task sees all of it.
+    A large partition is walked in blocks of offsets, so no task sees all of it.
     """
     offset = F.col("kafka_offset")
     messages = landed.groupBy(*TOPIC_PARTITION, offset).agg(
         F.count("*").alias("deliveries"), F.max(message_time()).alias("time")
     )
-    hot = HotKeys.of(landed, TOPIC_PARTITION)
-    by_offset = Ordering(TOPIC_PARTITION, ["kafka_offset"], F.shiftright(offset, block_bits), hot)
+    by_offset = Ordering.of(landed, TOPIC_PARTITION, ["kafka_offset"])
     walked = by_offset.with_earlier(messages, maxima={"previous_offset": offset, "latest_time": "time"})
     return walked.groupBy(*TOPIC_PARTITION).agg(
         F.count("*").alias("messages"),

@@ -5,10 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import time_block
 from loadwright.operators.calendars import daily_levels
 from loadwright.operators.ordered import Ordering
-from loadwright.operators.skew import HotKeys
 from loadwright.plans.agents.history import daily_history
 from loadwright.plans.agents.messages import RECENCY, newest_per, readable
 from loadwright.sources.scratch import Scratch
@@ -21,7 +19,7 @@ def change_history(landed: DataFrame) -> DataFrame:
     """One row per stretch of an agent's messages in which no field changed, naming the fields that began it."""
     messages = newest_per(readable(landed), "id", "k_timestamp")
     tracked = sorted(set(messages.columns) - set(UNTRACKED))
-    in_time = Ordering(["id"], ["k_timestamp"], time_block("k_timestamp"), HotKeys.of(landed, ["id"]))
+    in_time = Ordering.of(readable(landed), ["id"], ["k_timestamp"])
 
     paired = in_time.with_previous(messages, {"before": F.struct(*tracked)})
     differing = ", ".join(f"if({name} <=> before.{name}, NULL, '{name}')" for name in tracked)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConstraintError
+from loadwright.errors import ConstraintError, TooManyRowsError
 from loadwright.functions.literals import constant_array
 from loadwright.functions.names import column_name, named, quoted
 from loadwright.plans.calculations.documents import UNKNOWN
@@ -35,6 +35,13 @@ class Pivot:
             raise ConstraintError(f"inputs would overwrite the fixed columns {sorted(clashes)}")
         return cls(column_of)
 
+    def with_names(self, column_of: Mapping[str, str]) -> "Pivot":
+        """This pivot with further names, such as those of earlier batches."""
+        united = {**column_of, **self.column_of}
+        if len(united) > MAX_INPUT_NAMES:
+            raise TooManyRowsError(f"more than {MAX_INPUT_NAMES:,} input names")
+        return Pivot(united)
+
     @property
     def columns(self) -> list[str]:
         return sorted(set(self.column_of.values()))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.literals import constant_map
 from loadwright.functions.names import column_name
-from loadwright.functions.times import month_start, time_block
+from loadwright.functions.times import month_start
 from loadwright.operators.ordered import Ordering
-from loadwright.operators.skew import HotKeys
 from loadwright.plans.calculations.documents import entries_of, saves_of, valued_entries
 from loadwright.plans.calculations.parsing import MODIFIED, OID
 from loadwright.plans.calculations.pivot import input_names, newest_saves
@@ -62,7 +61,7 @@ def input_changes(saves: DataFrame) -> DataFrame:
     """One row each time an input's value differs from the one it had in the last save that carried it."""
     saves = Scratch(saves.sparkSession).keep(saves)
     entries, keys = valued_entries(saves).withColumnRenamed(MODIFIED, "changed_at"), [OID, "raw_name"]
-    in_time = Ordering(keys, ["changed_at"], time_block("changed_at"), HotKeys.of(entries, keys))
+    in_time = Ordering.of(entries, keys, ["changed_at"])
     values = entries.groupBy(*keys, "changed_at").agg(F.min("value").alias("new_value"))
     paired = in_time.with_previous(values, {"previous_saved_at": "changed_at", "old_value": "new_value"})
     changes = paired.where("old_value <> new_value")

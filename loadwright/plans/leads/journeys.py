@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.amounts import ratio
-from loadwright.functions.times import month_start, seconds_between, time_block
+from loadwright.functions.times import month_start, seconds_between
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.ordered import Ordering
 from loadwright.operators.quantiles import lower_median
-from loadwright.operators.skew import HotKeys
 from loadwright.plans.leads.metrics import STATUSES
 from loadwright.sources.scratch import Scratch
 
@@ -77,8 +76,7 @@ def _count_by_channel(per_lead: DataFrame, persons: DataFrame, conditions: dict[
 def status_transitions(leads: DataFrame) -> DataFrame:
     """Per pair of consecutive statuses: how often it occurs, in how many leads, and the exact median wait."""
     steps = timed(leads).where(F.col("status").isNotNull()).select("lead_id", "kafka_created", "status")
-    hot = HotKeys.of(steps, ["lead_id"])
-    in_time = Ordering(["lead_id"], ["kafka_created", "status"], time_block("kafka_created"), hot)
+    in_time = Ordering.of(steps, ["lead_id"], ["kafka_created", "status"])
     paired = in_time.with_previous(steps.distinct(), {"from_status": "status", "since": "kafka_created"})
     moves = Scratch(leads.sparkSession).keep(
         paired.where(F.col("since").isNotNull()).select(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loadwright.functions.amounts import ratio, total
 from loadwright.functions.times import month_start
 from loadwright.operators.joins import asof_join
-from loadwright.operators.skew import HotKeys
 from loadwright.plans.agents.messages import newest_per, readable
 from loadwright.plans.leads.metrics import paired_counts
 
@@ -78,8 +77,8 @@ def agent_attribution(leads: DataFrame, agent_messages: DataFrame) -> DataFrame:
         "id AS agent_id", "k_timestamp AS kafka_created", "area", "status"
     )
     can_match = F.col("agent_id").isNotNull() & F.col("kafka_created").isNotNull()
-    hot = HotKeys.of(leads.select("agent_id").union(agent_messages.select("id")), ["agent_id"])
-    matched = asof_join(instants.where(can_match), states, ["agent_id"], "kafka_created", "agent", hot=hot)
+    origin = leads.select("agent_id", "kafka_created").union(readable(agent_messages).select("id", "k_timestamp"))
+    matched = asof_join(instants.where(can_match), states, ["agent_id"], "kafka_created", "agent", origin=origin)
     groups = matched.unionByName(instants.where(~can_match), allowMissingColumns=True).groupBy(
         month_start("kafka_created").alias("month_start"),
         F.col("agent").isNotNull().alias("agent_found"),

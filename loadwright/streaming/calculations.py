@@ -34,7 +34,7 @@ def _upsert_saves(documents: DataFrame, table: Table, marks: Marks) -> None:
     with Scratch(table.spark) as scratch:
         intake = take_in(documents, scratch)
         intake.quarantine(table)
-        pivot = Pivot(table.marks.get(KNOWN_NAMES, {}) | Pivot.of(intake.saves).column_of)
+        pivot = Pivot.of(intake.saves).with_names(table.marks.get(KNOWN_NAMES, {}))
         add_input_columns(table, pivot.columns)
 
         def rebuild(stored: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def routes_of_large_data(spark):
     """Make small rows take the routes of large ones: keys count as hot early, and nothing is small enough to share."""
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         patch.setattr(skew, "HOT_KEY_ROWS", 5)
+        patch.setattr(skew, "BLOCK_ROWS", 4)
         patch.setattr(skew, "PROBED_BYTES", 0)
         patch.setattr(sizes, "BYTES_PER_CORE", 0)
         patch.setattr(sizes, "BROADCAST_BYTES", 0)

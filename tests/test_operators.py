@@ -43,11 +43,11 @@ def as_frame(spark, points):
     return small_table(spark, rows, "key int, position int, value int")
 
 
-@pytest.fixture(params=[([], 0), ([0, 1, 5], 0), ([0, 1, 5], 4), ([0, 1, 5], 12)], ids=str)
+@pytest.fixture(params=[([], 1), ([0, 1, 5], 1), ([0, 1, 5], 16), ([0, 1, 5], 4096)], ids=str)
 def ordering(spark, request):
-    hot, block_bits = request.param
+    hot, block_width = request.param
     hashes = small_table(spark, [[key] for key in hot], "key int").select(F.xxhash64("key").alias("hash"))
-    return Ordering(["key"], ["position"], F.shiftright("position", block_bits), HotKeys(values(hashes, "hash")))
+    return Ordering(["key"], ["position"], HotKeys(values(hashes, "hash")), range(-150, 150, block_width))
 
 
 def test_neighbours_do_not_depend_on_hot_keys_or_block_size(spark, ordering):

@@ -6,11 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import time_block
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.latest import latest
 from loadwright.operators.ordered import Ordering
-from loadwright.operators.skew import HotKeys
 from loadwright.plans.calculations.documents import saves_of
 from loadwright.plans.calculations.merge import MergeWindow
 from loadwright.plans.leads.metrics import kpi_matrix
@@ -32,9 +30,10 @@ WINDOWS = ReloadWindows(
 
 @pytest.fixture
 def skewed(spark):
-    """A row per second, of which a third has the key 0."""
+    """A row per second of time and per microsecond of burst. A third of them has the key 0."""
     time = "TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 1 SECOND AS time"
-    return spark.range(ROWS, numPartitions=8).selectExpr("if(id % 3 = 0, 0L, id) AS key", time)
+    burst = "TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 1 MICROSECOND AS burst"
+    return spark.range(ROWS, numPartitions=8).selectExpr("if(id % 3 = 0, 0L, id) AS key", time, burst)
 
 
 @pytest.fixture
@@ -56,13 +55,15 @@ def test_no_task_of_a_join_gets_the_whole_hot_key(spark, skewed, unaided):
     assert largest_task_share(lookup_join(skewed, lookup, ["key"]), "value") < 1 / 6
 
 
-def test_no_task_of_a_window_gets_the_whole_hot_key(skewed, unaided):
-    def share(hot):
-        in_time = Ordering(["key"], ["time"], time_block("time"), hot)
-        return largest_task_share(in_time.with_previous(skewed, {"before": "time"}), "before")
+@pytest.mark.parametrize("time", ["time", "if(key = 0, burst, time)"], ids=["spread out", "within a second"])
+def test_no_task_of_a_window_gets_the_whole_hot_key(skewed, unaided, time):
+    rows = skewed.selectExpr("key", f"{time} AS time")
 
-    assert share(HotKeys()) > 1 / 3
-    assert share(HotKeys.of(skewed, ["key"])) < 1 / 6
+    def share(in_time):
+        return largest_task_share(in_time.with_previous(rows, {"before": "time"}), "before")
+
+    assert share(Ordering(["key"], ["time"])) > 1 / 3
+    assert share(Ordering.of(rows, ["key"], ["time"])) < 1 / 6
 
 
 def test_the_newest_rows_are_picked_before_the_shuffle(skewed):

@@ -6,11 +6,13 @@ import pytest
 from loadwright.cli import main
 from loadwright.errors import ConstraintError
 from loadwright.plans.warehouse.constraints import check_constraints
+from loadwright.plans.warehouse.expected_sql import ROWS_AFTER_REFRESH
+from loadwright.plans.warehouse.queries import refresh_all
 from loadwright.plans.warehouse.refresh import Sources, refresh_warehouse
 from loadwright.sources.datasets import DAILY_ACTIVITY, SOURCE_ROUNDS, load
 from loadwright.sources.tables import Table
 from tests.extracts import WIDE
-from tests.support import at, document, frame, values
+from tests.support import at, document, frame, run_sql, values
 
 
 @pytest.fixture
@@ -22,6 +24,11 @@ def run(spark, capsys):
     return run
 
 
+def test_a_refresh_logs_what_each_load_would_store_by_itself(spark, awkward_dir):
+    logged = values(refresh_all(spark, awkward_dir), "target", "rows_stored")
+    assert logged == sorted(run_sql(awkward_dir, ROWS_AFTER_REFRESH)[1])
+
+
 def test_a_second_refresh_runs_only_the_load_that_failed(spark, awkward_dir, target, tmp_path, run):
     extracts = shutil.copytree(awkward_dir, tmp_path / "extracts", ignore=shutil.ignore_patterns("dim_persons*"))
     with pytest.raises(ExceptionGroup) as failure:
