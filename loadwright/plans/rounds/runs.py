@@ -6,10 +6,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.times import timestamp
+from loadwright.functions.times import on_days, timestamp
 from loadwright.plans.rounds.reload import TenantReload, next_windows, replace_windows
 from loadwright.plans.rounds.table import open_rounds
 from loadwright.plans.rounds.tenants import Tenant, listed_setup
+from loadwright.plans.rounds.windows import DAYS_BACK
+from loadwright.sources.scratch import Scratch
 from loadwright.sources.small import small_table
 from loadwright.sources.tables import Table
 
@@ -35,10 +37,15 @@ def catch_up(
     spark = source.sparkSession
     last_run = open_run_log(spark, target).marks.get(LAST_RUN)
     pending = sorted(time for time in run_times if not last_run or time > datetime.fromisoformat(last_run))
-    own_rounds = source.where(F.col("setup") == listed_setup(tenants))
-    for run_at in pending:
-        table, seen = open_rounds(spark, target), own_rounds.where(F.col("committed_at") <= timestamp(run_at))
-        log_reload(table, run_at, replace_windows(table, seen, next_windows(table, tenants, start, run_at.date())))
+    if not pending:
+        return []
+    in_reach = on_days("created_at", pending[0].date() - DAYS_BACK, pending[-1].date())
+    with Scratch(spark) as scratch:
+        # The source is read once for all runs.
+        own_rounds = scratch.keep(source.where(in_reach & (F.col("setup") == listed_setup(tenants))))
+        for run_at in pending:
+            table, seen = open_rounds(spark, target), own_rounds.where(F.col("committed_at") <= timestamp(run_at))
+            log_reload(table, run_at, replace_windows(table, seen, next_windows(table, tenants, start, run_at.date())))
     return pending
 
 
