@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +56,12 @@ def fit_trees(examples: DataFrame, features: Sequence[str], settings: Boosting =
     """
     examples = examples.select("label", *(F.col(name).cast("double") for name in features)).persist()
     try:
-        shares = [step / settings.bins for step in range(1, settings.bins)]
+        shares = [step / (settings.bins - 1) for step in range(settings.bins)]
         quantiles = (F.percentile_approx(name, shares) for name in features)
         count, positives, *cuts = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), *quantiles).first()
         trees = [Node(math.log((positives + 0.5) / (count - positives + 0.5)))]
         if 0 < positives < count:
-            cuts = {name: sorted(set(points)) for name, points in zip(features, cuts)}
+            cuts = {name: _midpoints(points) for name, points in zip(features, cuts)}
             for _ in range(settings.trees):
                 trees.append(_grow(examples.withColumn("p", BoostedTrees(trees).probability()), cuts, settings))
         return BoostedTrees(trees)
@@ -68,6 +69,10 @@ def fit_trees(examples: DataFrame, features: Sequence[str], settings: Boosting =
         examples.unpersist()
 
 
+def _midpoints(points: list[float]) -> list[float]:
+    return [(low + high) / 2 for low, high in pairwise(sorted(set(points)))]
+
+
 def _grow(examples: DataFrame, cuts: dict[str, list[float]], settings: Boosting) -> Node:
     root, names = Node(0.0), list(cuts)
     bins = (f"size(filter(array({', '.join(f'{cut!r}D' for cut in cuts[name])}), cut -> cut < {name}))" for name in names)

@@ -146,3 +146,9 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     found = for_python(docs).withColumn("spans", personal_data(whole_text()))
     return found.withColumns({"spans": F.col("spans.spans"), "masked": F.coalesce("spans.masked", "text")})
+
+
+def mask_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, and the text as `find_personal_data` masks it."""
+    found = find_personal_data(docs.select(F.struct("*").alias("doc"), "text"), min_score)
+    return found.select(F.col("doc").withField("text", F.col("masked")).alias("doc")).select("doc.*")

@@ -79,6 +79,9 @@ class PieceModel:
         """The text of each list of ids. Control ids give nothing, and each byte of a broken character U+FFFD."""
         ids, offsets = flat_values(id_lists)
         data, byte_offsets = flat_bytes(self._surfaces.take(ids))
+        # No character continues behind a control id.
+        data, behind_control = np.append(data, np.uint8(0)), byte_offsets[:-1][np.diff(byte_offsets) == 0]
+        data[behind_control[data[behind_control] & 0xC0 == 0x80]] = 0xFF
         begins, ends = byte_offsets[offsets[:-1]], byte_offsets[offsets[1:]]
         first_visible = np.searchsorted(byte_offsets, begins[begins < ends], "right") - 1
         begins[begins < ends] += self._opens_word[ids[first_visible]]

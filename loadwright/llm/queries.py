@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.filters.contamination import find_leaks, split_items
 from loadwright.llm.filters.personal_data import find_personal_data
+from loadwright.llm.filters.toxicity import TOXIC_SCORE, score_toxicity, train_toxicity
 from loadwright.llm.filters.urls import apply_rules, judge_urls, train_url_model
 from loadwright.llm.frames import text_bytes
 from loadwright.llm.pieces import decode_ids, encode_texts, read_model
@@ -107,6 +108,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a held-out third."""
+    docs, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = score_toxicity(docs, train_toxicity(docs, load(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def seen_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: what is left without the runs of 50 words that an earlier document has."""
     cleaned = remove_seen_words(_texts(spark, data_dir), min_words=50)
