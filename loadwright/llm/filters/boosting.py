@@ -9,6 +9,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.sources.scratch import Scratch
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -54,19 +56,20 @@ def fit_trees(examples: DataFrame, features: Sequence[str], settings: Boosting =
     Only histograms leave the cluster: at most leaves x features x bins rows. Without examples of both
     labels the result is a constant.
     """
-    examples = examples.select("label", *(F.col(name).cast("double") for name in features)).persist()
-    try:
-        shares = [step / (settings.bins - 1) for step in range(settings.bins)]
-        quantiles = (F.percentile_approx(name, shares) for name in features)
-        count, positives, *cuts = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), *quantiles).first()
-        trees = [Node(math.log((positives + 0.5) / (count - positives + 0.5)))]
-        if 0 < positives < count:
-            cuts = {name: _midpoints(points) for name, points in zip(features, cuts)}
-            for _ in range(settings.trees):
-                trees.append(_grow(examples.withColumn("p", BoostedTrees(trees).probability()), cuts, settings))
+    examples = examples.select("label", *(F.col(name).cast("double") for name in features))
+    shares = [step / (settings.bins - 1) for step in range(settings.bins)]
+    quantiles = (F.percentile_approx(name, shares) for name in features)
+    count, positives, *points = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), *quantiles).first()
+    trees = [Node(math.log((positives + 0.5) / (count - positives + 0.5)))]
+    if positives in (0, count):
         return BoostedTrees(trees)
-    finally:
-        examples.unpersist()
+    cuts = dict(zip(features, map(_midpoints, points)))
+    bins = (" + ".join(["0", *(f"int({name} > {cut!r}D)" for cut in cuts[name])]) for name in features)
+    with Scratch(examples.sparkSession) as scratch:
+        examples = scratch.keep(examples.selectExpr("*", f"array({', '.join(bins)}) AS bins"))
+        for _ in range(settings.trees):
+            trees.append(_grow(examples.withColumn("p", BoostedTrees(trees).probability()), cuts, settings))
+    return BoostedTrees(trees)
 
 
 def _midpoints(points: list[float]) -> list[float]:
@@ -75,8 +78,7 @@ def _midpoints(points: list[float]) -> list[float]:
 
 def _grow(examples: DataFrame, cuts: dict[str, list[float]], settings: Boosting) -> Node:
     root, names = Node(0.0), list(cuts)
-    bins = (f"size(filter(array({', '.join(f'{cut!r}D' for cut in cuts[name])}), cut -> cut < {name}))" for name in names)
-    binned = examples.selectExpr("*", f"posexplode(array({', '.join(bins)})) AS (feature, bin)")
+    binned = examples.selectExpr("*", "posexplode(bins) AS (feature, bin)")
     for _ in range(settings.depth):
         leaves = root.leaves()
         cells = binned.withColumn("leaf", F.expr(root.sql(iter(range(len(leaves)))))).groupBy("leaf", "feature", "bin")
@@ -90,7 +92,8 @@ def _grow(examples: DataFrame, cuts: dict[str, list[float]], settings: Boosting)
             for gain, last_bin, values in _splits(histogram, settings):
                 if gain > best_gain[leaf]:
                     best_gain[leaf] = gain
-                    leaves[leaf].test, leaves[leaf].children = f"{name} <= {cuts[name][last_bin]!r}D", [*map(Node, values)]
+                    leaves[leaf].test = f"{name} <= {cuts[name][last_bin]!r}D"
+                    leaves[leaf].children = [Node(value) for value in values]
     return root
 
 

@@ -50,7 +50,8 @@ def split_items(items: DataFrame, question_share: float = 0.5) -> DataFrame:
     words = F.split(F.regexp_replace(whole_text(), r"^\s+", ""), r"\s+")
     asked = F.ceil(F.size(words) * question_share).cast("int")
     question, answer = F.slice(words, 1, asked), F.slice(words, asked + 1, F.size(words))
-    return items.select("item_id", F.array_join(question, " ").alias("question"), F.array_join(answer, " ").alias("answer"))
+    parts = {"question": F.array_join(question, " "), "answer": F.array_join(answer, " ")}
+    return items.withColumns(parts).select("item_id", *parts)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_words: int = 10**6) -> DataFrame:
@@ -84,7 +85,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), i
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The documents, with all their columns, in which `find_leaks` finds nothing."""
-    return find_leaks(docs.select(F.struct("*").alias("doc"), "text"), items, rule).where("size(leaks) = 0").select("doc.*")
+    found = find_leaks(docs.select(F.struct("*").alias("doc"), "text"), items, rule)
+    return found.where("size(leaks) = 0").select("doc.*")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -101,7 +103,7 @@ def _item_words(items: DataFrame) -> DataFrame:
 
     parts = [word_hashes(whole_text(part)).alias(part) for part in ("question", "answer")]
     hashed = items.select(F.col("item_id").cast("bigint"), F.monotonically_increasing_id().alias("number"), *parts)
-    hashed = hashed.select("item_id", "number", F.concat("question", "answer").alias("words"), F.size("question").alias("asked"))
+    hashed = hashed.selectExpr("item_id", "number", "concat(question, answer) AS words", "size(question) AS asked")
     return hashed.where("size(words) > 0")
 
 

@@ -93,19 +93,21 @@ CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard payment
 PHONE_WORDS = "call cell fax mobile phone tel telefon teléfono telephone téléphone"
 ADDRESS_WORDS = "address client host ip ipv server"
 MAILBOX = "[A-Za-z0-9._%+-]"
+IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+ASSIGNED_SECRET = r"""(?i:password|secret|token|api[_-]?key) ?[=:] ?["']?([\w+/-]{8,}+)"""
 
 RECOGNIZERS = (
     Recognizer("email", rf"{MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++", 0.85, "contact email mail", run=MAILBOX),
     Recognizer("ip", r"[0-9]++(?:\.[0-9]++){3}", 0.7, ADDRESS_WORDS, _is_ipv4, run="[0-9]"),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, CARD_WORDS, _is_card(16, 19)),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, PHONE_WORDS, lambda text: 8 <= len(digits_of(text)) <= 15),
-    Recognizer("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", 0.85, "bank iban", passes_mod97),
+    Recognizer("iban", IBAN, 0.85, "account bank iban", passes_mod97),
     Recognizer("short_card", r"[0-9](?:[ -]?[0-9])++", 0.35, CARD_WORDS, _is_card(13, 15)),
     Recognizer("local_phone", r"(?<![\w+(-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b", 0.35, PHONE_WORDS),
     Recognizer("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", 0.35, "security social ssn", _is_social_security_number),
     Recognizer("ipv6", r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])", 0.6, ADDRESS_WORDS, _is_ipv6),
     Recognizer("access_key", r"\bAKIA[A-Z0-9]{16}\b", 0.85, "access key"),
-    Recognizer("secret", r"""(?i:password|secret|token|api[_-]?key) ?[=:] ?["']?([\w+/-]{8,}+)""", 0.65, confirm=digits_of),
+    Recognizer("secret", ASSIGNED_SECRET, 0.65, confirm=lambda text: bool(digits_of(text))),
 )
 
 

@@ -21,7 +21,7 @@ from loadwright.llm.frames import Steps, for_python, hashed_sample, whole_text
 TOXIC_SCORE = 0.7
 GRAM_SIZES = (3, 4, 5, 6)
 HASH_BITS = 22
-BYTES_AT_ONCE = 2**16
+CHARACTERS_AT_ONCE = 2**15
 # ASCII letters and digits stand for themselves, and all other ASCII characters for a space.
 SPACE = ord(" ")
 ASCII_FOLDING = np.array([code if chr(code).isalnum() else SPACE for code in range(128)], np.uint32)
@@ -36,14 +36,18 @@ def count_grams(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.
 
     With `numbers`, n-grams are replaced by their entry there, and left out where that is negative.
     """
-    codes, offsets = flat_code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " "))
-    codes = np.where(codes < len(ASCII_FOLDING), ASCII_FOLDING.take(codes, mode="clip"), codes).astype(np.uint64)
-    rows, spaces, keys = owners_of(np.diff(offsets)), np.cumsum(codes == SPACE), []
-    for size in GRAM_SIZES:
-        grams = (gram_hashes(codes, size) >> np.uint64(64 - HASH_BITS)).view(np.int64)
-        grams = grams if numbers is None else numbers[grams]
-        wanted = np.flatnonzero((grams >= 0) & (spaces[: len(grams)] == spaces[size - 2 : -1]))
-        keys.append(rows[wanted] << HASH_BITS | grams[wanted])
+    spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
+    (characters, offsets), keys = flat_code_points(spaced), [np.zeros(0, np.int64)]
+    for begin in range(0, len(characters), CHARACTERS_AT_ONCE):
+        codes = characters[begin : begin + CHARACTERS_AT_ONCE + max(GRAM_SIZES)]
+        codes = np.where(codes < len(ASCII_FOLDING), ASCII_FOLDING.take(codes, mode="clip"), codes).astype(np.uint64)
+        rows, spaces = owners_of(np.diff(offsets.clip(begin, begin + len(codes)))), np.cumsum(codes == SPACE)
+        for size in GRAM_SIZES:
+            grams = (gram_hashes(codes, size) >> np.uint64(64 - HASH_BITS)).view(np.int64)
+            grams = grams if numbers is None else numbers[grams]
+            is_wanted = (grams >= 0) & (spaces[: len(grams)] == spaces[size - 2 : -1])
+            wanted = np.flatnonzero(is_wanted[:CHARACTERS_AT_ONCE])
+            keys.append(rows[wanted] << HASH_BITS | grams[wanted])
     keys = np.sort(np.concatenate(keys))
     firsts = run_starts(keys)
     return *np.divmod(keys[firsts], 2**HASH_BITS), np.diff(firsts, append=len(keys))
@@ -71,7 +75,7 @@ class Features:
             entries = entries.cast(pa.struct({"column": pa.int32(), "value": pa.float32()}))
             return list_array(entries, offsets + np.arange(len(offsets)))
 
-        return map_portions(vectors_of, texts, BYTES_AT_ONCE)
+        return map_portions(vectors_of, texts)
 
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> SparseMatrix:
         columns, values = (field.to_numpy() for field in pc.list_flatten(vectors).flatten())
@@ -116,7 +120,7 @@ def _telling_features(examples: DataFrame, limit: int, steps: Steps) -> Features
     def texts_per_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 * 2**HASH_BITS, np.int32)
         for batch in batches:
-            for part in text_portions(batch["text"], BYTES_AT_ONCE):
+            for part in text_portions(batch["text"]):
                 rows, grams, _ = count_grams(batch["text"][part])
                 np.add.at(totals, 2 * grams + batch["toxic"][part].to_numpy()[rows], np.int32(1))
         grams = np.flatnonzero(totals[::2] | totals[1::2])
@@ -143,7 +147,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(model.features.matrix(model.features.vectors(texts)).times(model.weights)), pa.float64())
+        margins = model.features.matrix(model.features.vectors(texts)).times(model.weights)
+        return pa.array(sigmoid(margins), pa.float64())
 
     return for_python(docs).withColumn("score", score(whole_text()))
 

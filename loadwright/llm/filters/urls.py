@@ -108,7 +108,8 @@ def train_url_model(labelled: DataFrame, max_examples: int = 100_000, settings:
     scratch = Scratch(labelled.sparkSession)
     examples = labelled.where(F.col("verdict").isin("allow", "block") & F.col("url").isNotNull())
     examples = examples.select("url", (F.col("verdict") == "block").cast("int").alias("label")).distinct()
-    examples, size = scratch.keep_and_measure(examples.withColumns(host_and_path()), rows=F.count("*"), rate=F.avg("label"))
+    examples = examples.withColumns(host_and_path())
+    examples, size = scratch.keep_and_measure(examples, rows=F.count("*"), rate=F.avg("label"))
     suffixes = SuffixStatistics.of(examples, size["rate"] or 0.0, scratch)
     sample = hashed_sample(examples, "url", size["rows"], max_examples)
     return UrlModel(suffixes, fit_trees(suffixes.features(sample), FEATURES, settings))

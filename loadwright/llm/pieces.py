@@ -33,6 +33,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # A word takes as many rounds as it has merges, so one with more symbols than this is merged through a heap.
 LONG_WORD = 256
+# Bytes of text. The more there are, the more of their words repeat.
+ENCODED_AT_ONCE = 2**20
 # A model that normalises text, or has no pieces for bytes, encodes this differently from the merge rounds.
 PROBE = "  Ｆine ﬁles,\tcafé  \U0010fffd\n"
 
@@ -40,9 +42,11 @@ PROBE = "  Ｆine ﬁles,\tcafé  \U0010fffd\n"
 class PieceModel:
     """A byte-pair vocabulary with byte fallback, whose pieces have spaces only at their start."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], specials: dict[int, str], end_id: int):
+    def __init__(
+        self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], specials: dict[int, str], end_id: int
+    ):
         """`pieces` gives each text's id and score; `specials` what the control and unknown ids decode to."""
-        self.end_id, self._size = end_id, len(pieces) + len(byte_ids) + len(specials)
+        self._end_id, self._size = end_id, len(pieces) + len(byte_ids) + len(specials)
         self._byte_ids = np.array(byte_ids)
         characters = {ord(text): number for text, (number, _) in pieces.items() if len(text) == 1}
         self._characters, self._character_ids = pd.Index(list(characters)), np.array([*characters.values(), self._size])
@@ -63,7 +67,7 @@ class PieceModel:
         surfaces |= {number: text.encode() for number, text in specials.items()}
         self._surfaces = pa.array([surfaces[number] for number in range(self._size)], pa.large_binary())
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, add_end: bool = False) -> pa.Array:
         """The ids of each text. Every distinct word is merged once."""
         prefixed = pc.binary_join_element_wise(" ", pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.string()), "")
         data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), "", prefixed))
@@ -73,7 +77,10 @@ class PieceModel:
         word_offsets = np.flatnonzero(is_start)
         words = binary_array(data, word_offsets).dictionary_encode()
         ids, id_offsets = flat_values(self._encode_words(words.dictionary.view(pa.large_string())).take(words.indices))
-        return list_array(ids, id_offsets[np.searchsorted(word_offsets, offsets)])
+        offsets = id_offsets[np.searchsorted(word_offsets, offsets)]
+        if add_end:
+            ids, offsets = np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        return list_array(ids, offsets)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Control ids give nothing, and each byte of a broken character U+FFFD."""
@@ -132,7 +139,8 @@ class PieceModel:
         following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols)))
 
         def offer(left: int, right: int) -> list[tuple]:
-            if left < 0 or right >= len(symbols) or (pair := self._pair(symbols[left], symbols[right])) not in self._pairs:
+            pair = self._pair(symbols[left], symbols[right]) if 0 <= left and right < len(symbols) else -1
+            if pair not in self._pairs:
                 return []
             merge = self._pairs.get_loc(pair)
             return [(int(self._ranks[merge]), left, right, following[right], self._merged[merge])]
@@ -158,7 +166,7 @@ def read_model(path: str | None = None) -> PieceModel:
     """The model in a .model file, by default DEFAULT_MODEL in the folder that TOKENIZER_DIR names."""
     file = sentencepiece.SentencePieceProcessor(model_file=path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_MODEL}")
     numbers = range(file.get_piece_size())
-    specials = {number: file.decode([number]) for number in numbers if file.is_control(number) or file.is_unknown(number)}
+    specials = {n: file.decode([n]) for n in numbers if file.is_control(n) or file.is_unknown(n)}
     pieces = {
         file.id_to_piece(number).replace(SPACE_MARK, " "): (number, file.get_score(number))
         for number in numbers
@@ -180,10 +188,9 @@ def encode_texts(docs: DataFrame, model: PieceModel, add_end: bool = True) -> Da
 
     @F.arrow_udf("array<int>")
     def piece_ids(texts: pa.Array) -> pa.Array:
-        return map_portions(model.encode, texts, 4 * PORTION_BYTES)
+        return map_portions(lambda part: model.encode(part, add_end), texts, ENCODED_AT_ONCE)
 
-    ids = piece_ids(whole_text())
-    return for_python(docs).withColumn("ids", F.concat(ids, F.array(F.lit(model.end_id))) if add_end else ids)
+    return for_python(docs).withColumn("ids", piece_ids(whole_text()))
 
 
 def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -195,3 +202,18 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
         return pa.concat_arrays([pa.array([], pa.string()), *(model.decode(id_lists[part]) for part in parts)])
 
     return rows.withColumn("decoded", piece_text(F.coalesce("ids", F.array().cast("array<int>"))))
+
+
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`decode_ids` after `encode_texts`, in one trip to Python."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = model.encode(texts, add_end=True)
+        return pa.StructArray.from_arrays([ids, model.decode(ids)], ["ids", "decoded"])
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        return map_portions(both, texts, ENCODED_AT_ONCE)
+
+    rows = for_python(docs).withColumn("ids", round_trip(whole_text()))
+    return rows.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})

@@ -8,7 +8,7 @@ from loadwright.llm.filters.personal_data import find_personal_data
 from loadwright.llm.filters.toxicity import TOXIC_SCORE, score_toxicity, train_toxicity
 from loadwright.llm.filters.urls import apply_rules, judge_urls, train_url_model
 from loadwright.llm.frames import text_bytes
-from loadwright.llm.pieces import decode_ids, encode_texts, read_model
+from loadwright.llm.pieces import encode_and_decode, read_model
 from loadwright.llm.repeats.substrings import remove_seen_words
 from loadwright.llm.repeats.suffixes import remove_repeated_bytes
 from loadwright.llm.sharding import write_shuffled_shards
@@ -61,7 +61,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how many, and the evidence for each."""
     found = find_leaks(_texts(spark, data_dir), split_items(load(spark, data_dir, "benchmark")))
-    return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_leaks", "to_json(leaks) AS leaks")
+    counted = found.selectExpr("doc_id", "size(leaks) AS n_leaks", "to_json(leaks) AS leaks")
+    return counted.selectExpr("doc_id", "n_leaks > 0 AS contaminated", "n_leaks", "leaks")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
-    model = read_model()
-    return decode_ids(encode_texts(_texts(spark, data_dir), model), model).select(
+    return encode_and_decode(_texts(spark, data_dir), read_model()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

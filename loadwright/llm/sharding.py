@@ -48,10 +48,11 @@ def write_shuffled_shards(
     scattered = rows.select(bucket, draw, "doc").repartition(math.ceil(buckets / BUCKETS_PER_TASK), "bucket")
     # Spark's shuffle() is Fisher-Yates. A task draws from one seeded stream, so its buckets and their rows are
     # put in a fixed order first: a task that is run again then repeats its permutations.
-    gathered = scattered.sortWithinPartitions("bucket", "draw").groupBy("bucket").agg(F.collect_list("doc").alias("docs"))
+    in_order = scattered.sortWithinPartitions("bucket", "draw")
+    gathered = in_order.groupBy("bucket").agg(F.collect_list("doc").alias("docs"))
     permuted = gathered.sortWithinPartitions("bucket").select("bucket", F.shuffle("docs", seed).alias("docs"))
     placed = permuted.join(F.broadcast(offsets), "bucket").select("offset", F.posexplode("docs").alias("place", "doc"))
-    placed = placed.selectExpr("doc", "offset + place AS position", f"int((offset + place) * {shards} div {total}) AS shard")
+    placed = placed.selectExpr("doc", "offset + place AS position", f"int(position * {shards} div {total}) AS shard")
     result = placed.selectExpr("doc.*", f"position - (shard * {total}L + {shards - 1}) div {shards} AS slot", "shard")
     result.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
     return docs.sparkSession.read.schema(result.schema).parquet(path)

@@ -32,14 +32,14 @@ def pair_products(left: np.ndarray, these: np.ndarray, right: np.ndarray, those:
 
 
 class ColumnBlocks:
-    """Vectors with their ids, and their rotated directions stored block by block."""
+    """Vectors with their ids, and their rotated directions stored block by block with squared lengths."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, block_width: int):
         self.ids, self.vectors = ids, vectors
         units, self.lengths = directions(vectors)
         rotated = (units @ rotation).astype(np.float32)
-        self.blocks = [rotated[:, begin : begin + block_width].copy() for begin in range(0, len(rotation), block_width)]
-        self.squares = [(block * block).sum(axis=1) for block in self.blocks]
+        blocks = np.hsplit(rotated, range(block_width, len(rotation), block_width))
+        self.blocks = [(block.copy(), (block * block).sum(axis=1)) for block in blocks]
 
 
 class Scan:
@@ -69,7 +69,7 @@ class Scan:
         cosines = (self.scores[queries, -1] / asked.lengths[queries])[:, None] / offered.lengths[rows]
         radii = (2 + TOLERANCE - 2 * cosines.clip(-1e9, 2)).astype(np.float32).ravel()
         distances, alive, seen = np.zeros_like(radii), np.ones(len(radii), bool), 0
-        for left, left_squares, right, right_squares in zip(asked.blocks, asked.squares, offered.blocks, offered.squares):
+        for (left, left_squares), (right, right_squares) in zip(asked.blocks, offered.blocks):
             seen += left.shape[1]
             if np.count_nonzero(alive) > DENSE_SHARE * len(alive):
                 pairs = slice(None)

@@ -42,7 +42,8 @@ class InvertedLists:
         runs = run_starts(self._entries - np.arange(len(members)))
         firsts, ends = members[runs].tolist(), (members[runs] + np.diff(runs, append=len(members))).tolist()
         bounds = np.searchsorted(lists[runs], np.arange(len(examples) + 1)).tolist()
-        self._runs = [(firsts[a:b], ends[a:b], weight) for (a, b), weight in zip(pairwise(bounds), self._weights.tolist())]
+        weights = self._weights.tolist()
+        self._runs = [(firsts[a:b], ends[a:b], weight) for (a, b), weight in zip(pairwise(bounds), weights)]
 
     def search(self, query: int, required: np.ndarray) -> np.ndarray:
         """Those of the first len(required) sets that share at least their `required` elements with set `query`."""
@@ -91,4 +92,5 @@ class InvertedLists:
     def _probe(self, lists: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """The weight of those lists on which binary search finds each candidate."""
         wanted = lists[:, None] * self._stride + candidates
-        return self._weights[lists] @ (self._entries.take(np.searchsorted(self._entries, wanted), mode="clip") == wanted)
+        is_listed = self._entries.take(np.searchsorted(self._entries, wanted), mode="clip") == wanted
+        return self._weights[lists] @ is_listed

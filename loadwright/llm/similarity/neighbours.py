@@ -169,7 +169,8 @@ def _scan_segments(
     @F.arrow_udf("array<bigint>")
     def probed_segments(embeddings: pa.Array) -> pa.Array:
         parts = _row_chunks(_matrix(embeddings, len(rotation)))
-        return pa.array([lists.segments_for(row) for part in parts for row in lists.probed_by(part)], pa.list_(pa.int64()))
+        segments = [lists.segments_for(probed) for part in parts for probed in lists.probed_by(part)]
+        return pa.array(segments, pa.list_(pa.int64()))
 
     def as_blocks(rows: pa.Table) -> ColumnBlocks:
         vectors = _matrix(rows["embedding"], len(rotation))
@@ -187,9 +188,11 @@ def _scan_segments(
         columns = asked.ids[np.nonzero(found)[0]], candidates.ids[scan.rows[found]], scan.scores[found]
         return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
-    segments = index.withColumn("segment", lists.segment_of_row()).selectExpr("*", f"explode(sequence(1L, {blocks})) AS block")
+    segments = index.withColumn("segment", lists.segment_of_row())
+    segments = segments.selectExpr("*", f"explode(sequence(1L, {blocks})) AS block")
     routed = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) + 1)
     routed = routed.withColumn("segment", F.explode(probed_segments("embedding")))
     tasks = 2 * blocks * math.ceil(lists.sizes.sum() / lists.segment_rows)
-    left, right = (rows.repartition(tasks, "segment", "block").groupBy("segment", "block") for rows in (segments, routed))
+    task = ["segment", "block"]
+    left, right = (rows.repartition(tasks, *task).groupBy(*task) for rows in (segments, routed))
     return left.cogroup(right).applyInArrow(scan_segment, "query_id bigint, vec_id bigint, score double")

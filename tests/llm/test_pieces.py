@@ -13,7 +13,9 @@ from loadwright.llm import queries
 from loadwright.llm.pieces import DEFAULT_MODEL, decode_ids, encode_texts, read_model
 from tests.llm.corpora import corpus, stored_texts, words
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "\0", "a", "aa", "the", "ing", "-", "=", ");", "<s>", "<0x41>", "�"]
+FRAGMENTS = [*" ▁\n\r\t\0a-=�", "  ", " " * 17, "aa", "the", "ing", ");", "<s>", "<0x41>"]
+# Unknown and control ids, bytes that make whole and broken characters, and pieces with and without spaces.
+IDS = [0, 1, 2, 35, 100, 133, 153, 172, 198, 229, 243, 259, 264, 28705, 28708]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
 
 
@@ -50,7 +52,7 @@ def test_very_long_words(model, package):
 
 
 @settings(deadline=None, max_examples=500)
-@given(ids=st.lists(st.sampled_from([0, 1, 2, 35, 100, 133, 153, 172, 198, 229, 243, 259, 264, 28705, 28708]), max_size=8))
+@given(ids=st.lists(st.sampled_from(IDS), max_size=8))
 def test_any_ids_decode_as_in_the_package(model, package, ids):
     assert model.decode(pa.array([ids, [], ids], pa.list_(pa.int32()))).to_pylist()[::2] == [package.decode(ids)] * 2
 

@@ -25,7 +25,8 @@ def write_tables(spark, folder, texts):
     labels = [(number, int(number in TOXIC)) for number in texts if number < 135]
     docs.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
-    small_table(spark, [(1, ITEM), (2, None)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = small_table(spark, [(1, ITEM), (2, None)], "item_id bigint, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

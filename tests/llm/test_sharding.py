@@ -32,7 +32,7 @@ def test_the_order_is_random_and_follows_the_seed_alone(spark, tmp_path):
 
 
 def test_odd_and_repeated_rows_all_come_back(spark, target):
-    rows = [(1, None), (None, None), (2, ""), (3, "é" * 200_000), *[(4, "again")] * 600, *((n, "x") for n in range(900))]
+    rows = [(1, None), (None, None), (2, ""), (3, "é" * 200_000), *[(4, "again")] * 600, *enumerate("x" * 900)]
     docs = corpus(spark, rows, ["shard", "slot", "bucket", "doc", "position"]).selectExpr("*", "map(1, 2) AS unordered")
     written = in_order(write_shuffled_shards(docs, target, 5, bucket_bytes=20_000), 5)
     assert Counter((row.doc_id, row.text) for row in written) == Counter(rows)

@@ -71,7 +71,8 @@ def test_the_lexical_features(spark, model):
 
 def test_odd_rows_and_clashing_columns(spark, model):
     urls = [None, "", "://", *["http://example.com/de/"] * 2, "http://example.com/fr/", f"a://{'é1' * 50_000}"]
-    pages = small_table(spark, [(url, 1, 2, 3, 4) for url in urls], "url string, verdict int, bucket int, entropy int, page int")
+    schema = "url string, verdict int, bucket int, entropy int, page int"
+    pages = small_table(spark, [(url, 1, 2, 3, 4) for url in urls], schema)
     judged = judge_urls(pages, URL_RULES, model).collect()
     assert [row.url for row in judged] == urls
     assert all(row.verdict in ("allow", "block") and (row.bucket, row.entropy, row.page) == (2, 3, 4) for row in judged)
