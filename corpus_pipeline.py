@@ -12,7 +12,7 @@ from loadwright.llm.filters.contamination import drop_contaminated, split_items
 from loadwright.llm.filters.personal_data import mask_personal_data
 from loadwright.llm.filters.toxicity import drop_toxic, train_toxicity
 from loadwright.llm.frames import Steps
-from loadwright.llm.pieces import decode_ids, encode_texts, read_model
+from loadwright.llm.pieces import encode_and_decode, read_model
 from loadwright.llm.similarity.jaccard import keep_one_per_group
 from loadwright.sources.datasets import load
 
@@ -39,8 +39,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document: its SentencePiece ids, their number, and whether they decode to the very text."""
-    model = read_model()
-    rows = decode_ids(encode_texts(docs.select("doc_id", "text"), model), model)
+    rows = encode_and_decode(docs.select("doc_id", "text"), read_model())
     return rows.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = coalesce(text, '') AS lossless")
 
 
