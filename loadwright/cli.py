@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,10 @@ from loadwright.plans.rounds.backfill import backfill_rounds
 from loadwright.plans.rounds.reload import reload_rounds
 from loadwright.plans.rounds.repair import repair_drift
 from loadwright.plans.rounds.tenants import pair_tenants, read_sources
+from loadwright.plans.warehouse.published import STANDARD_VIEWS
 from loadwright.plans.warehouse.refresh import Sources, refresh_warehouse
 from loadwright.session import build_session
-from loadwright.sources.catalog import publish_view
+from loadwright.sources import maintenance
 from loadwright.sources.datasets import read_source
 from loadwright.sources.shards import open_shards
 from loadwright.sources.tables import Table
@@ -89,7 +90,7 @@ def calculations(spark: SparkSession, args: Namespace) -> list[str]:
     if args.mode == BACKFILL:
         months = backfill_calculations(documents, args.target, args.start, args.end)
         return [f"merged {month:%Y-%m}" for month in months]
-    return [merge_calculations(documents, args.target, **_window(args)).status]
+    return [merge_calculations(documents, args.target, run_no=args.run_no, **_window(args)).status]
 
 
 def leads(spark: SparkSession, args: Namespace) -> list[str]:
@@ -106,8 +107,8 @@ def agents(spark: SparkSession, args: Namespace) -> list[str]:
 
 def refresh(spark: SparkSession, args: Namespace) -> list[str]:
     """Run all five loads on a folder of extracts; run it again to resume after a failure."""
-    sources = Sources.in_folder(spark, args.extracts)
-    run_log = refresh_warehouse(sources, args.target, args.start, args.today or utc_today(), args.run_id)
+    sources, views = Sources.in_folder(spark, args.extracts), STANDARD_VIEWS if args.publish else None
+    run_log = refresh_warehouse(sources, args.target, args.start, args.today or utc_today(), args.run_id, views)
     return [f"{entry.target} {entry.status}: {entry.detail}" for entry in run_log.sort("attempt", "target").collect()]
 
 
@@ -118,20 +119,26 @@ def query(spark: SparkSession, args: Namespace) -> list[str]:
 
 
 def publish(spark: SparkSession, args: Namespace) -> list[str]:
-    """Point a view in the catalog at the current version of a table."""
-    table = Table(spark, args.target)
-    publish_view(table, args.view)
+    """Show a table in the catalog as a view, which every later load moves along."""
+    table = _stored_table(spark, args.target)
+    table.publish_as(args.view).write()
     return [f"{args.view} shows version {table.version}"]
 
 
 def folders(spark: SparkSession, args: Namespace) -> list[str]:
     """List the Parquet folders that make up a table, or those that it no longer uses."""
-    table = Table(spark, args.target)
-    if not table.exists:
-        raise FileNotFoundError(f"no table at {args.target}")
+    table = _stored_table(spark, args.target)
     return table.superseded_folders() if args.superseded else table.folders()
 
 
+def maintain(spark: SparkSession, args: Namespace) -> list[str]:
+    """Drop a table's old days, merge its small files, and list the folders whose grace period is over."""
+    table = _stored_table(spark, args.target)
+    report = maintenance.maintain(table, args.keep_from, timedelta(hours=args.grace_hours))
+    outcomes = {"dropped": report.dropped, "merged": report.merged, "expired": report.left}
+    return [f"{outcome} {name}" for outcome, names in outcomes.items() for name in names]
+
+
 def ready_made_queries() -> dict[str, Query]:
     """The public functions of the QUERY_MODULES, under names such as 'rounds.reconciliation'."""
     return {
@@ -170,6 +177,7 @@ def build_parser() -> ArgumentParser:
     options = command(calculations, documents="the source with the column json_string")
     _add_window(options, [BACKFILL], start_required=True)
     options.add_argument("--text", action="store_true", help="the source is text files with a document per line")
+    options.add_argument("--run-no", type=int, help="record the written rows in the change feed under this number")
 
     command(leads, leads="the lead messages", persons="the persons")
     command(agents, messages="the landed messages").add_argument("--kind", choices=AGENT_TABLES, default="staging")
@@ -178,6 +186,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--start", type=date.fromisoformat, required=True, help="where an empty wide table begins")
     options.add_argument("--today", type=date.fromisoformat, help="default: today in UTC")
     options.add_argument("--run-id", help="default: the date")
+    options.add_argument("--publish", action="store_true", help="show the targets in the catalog, by their usual names")
 
     options = command(query, extracts=extracts)
     options.add_argument("--name", choices=ready_made_queries(), required=True, metavar="NAME", help="see below")
@@ -186,6 +195,9 @@ def build_parser() -> ArgumentParser:
 
     command(publish, view="the view's name, such as staging.rounds")
     command(folders).add_argument("--superseded", action="store_true")
+    options = command(maintain)
+    options.add_argument("--keep-from", type=date.fromisoformat, help="the first day to keep; default: all")
+    options.add_argument("--grace-hours", type=float, default=168, help="how long readers may use a replaced version")
     return parser
 
 
@@ -197,6 +209,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(line)
 
 
+def _stored_table(spark: SparkSession, path: str) -> Table:
+    table = Table(spark, path)
+    if not table.exists:
+        raise FileNotFoundError(f"no table at {path}")
+    return table
+
+
 def _add_window(options: ArgumentParser, more_modes: Sequence[str], start_required: bool) -> None:
     modes = [*map(str, Mode), *more_modes]
     described = "; ".join(f"{mode} {MODE_HELP[mode]}" for mode in modes)

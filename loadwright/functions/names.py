@@ -16,8 +16,12 @@ def column_name(raw_name: Column) -> Column:
 
 def quoted(name: str) -> str:
     """The name as an identifier in SQL text, whatever characters or keywords it holds."""
-    # Spark expands ${...} in SQL text, once. A variable that expands to nothing keeps the name's own from that.
-    return _in_backticks(name).replace("${", "$${nothing}{")
+    return _unexpanded(_in_backticks(name))
+
+
+def sql_text(value: str) -> str:
+    """The value as a string literal in SQL text."""
+    return _unexpanded("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'")
 
 
 def named(name: str) -> Column:
@@ -31,3 +35,8 @@ def as_column(column: Column | str) -> Column:
 
 def _in_backticks(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+def _unexpanded(sql: str) -> str:
+    # Spark expands ${...} in SQL text, once. A variable that expands to nothing keeps the text's own from that.
+    return sql.replace("${", "$${nothing}{")

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from datetime import date
@@ -57,13 +57,19 @@ class Outcome(NamedTuple):
 
 
 def refresh_warehouse(
-    sources: Sources, warehouse: str, start: date, today: date, run_id: str | None = None
+    sources: Sources,
+    warehouse: str,
+    start: date,
+    today: date,
+    run_id: str | None = None,
+    views: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the loads that have not yet succeeded under `run_id`, by default the date, and return the run's log.
 
     Each load runs in auto mode on its table in the folder `warehouse`. `start` is where an empty
     wide table begins; older rounds and months take a backfill. The loads do not depend on each
     other, so they share the cluster, and all are tried before the failures are raised together.
+    `views`, such as STANDARD_VIEWS, names targets in the catalog; a name then follows every later load.
     """
     spark = sources.spark
     run_id = run_id or today.isoformat()
@@ -75,7 +81,12 @@ def refresh_warehouse(
     def run(name: str) -> Outcome:
         target = f"{warehouse}/{name}"
         try:
-            return Outcome("succeeded", loads[name](target), _row_count(Table(spark, target)))
+            detail, table = loads[name](target), Table(spark, target)
+            if not table.exists:
+                return Outcome("succeeded", detail, 0)
+            if views and name in views and not table.is_published_as(views[name]):
+                table.publish_as(views[name]).write()
+            return Outcome("succeeded", detail, table.read().count())
         except Exception as error:
             error.add_note(f"while loading {name}")
             failures.append(error)
@@ -121,7 +132,3 @@ def _loads(sources: Sources, start: date, today: date) -> dict[str, Callable[[st
         return f"rebuilt as version {build_staging(sources.table('raw_sales_agent'), target).version}"
 
     return {load.__name__: load for load in (rounds, activity_months, calculation_inputs, lead_metrics, agent_staging)}
-
-
-def _row_count(table: Table) -> int:
-    return table.read().count() if table.exists else 0

@@ -1,41 +1,52 @@
 """Showing a stored table in the catalog, for dashboards and anyone else who reads it with SQL."""
 
+from collections.abc import Mapping, Sequence
 from hashlib import sha256
+from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from loadwright.functions.names import quoted
-from loadwright.sources.tables import NULL_PARTITION, Table
+from loadwright.functions.names import quoted, sql_text
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def publish_view(table: Table, name: str) -> None:
-    """Create the view `name` over the table's current version, or move it there in one step.
 
-    The view picks the current folders out of an external table over all of them, which is created
-    beside it, once for each schema that the table has had. The table's path must be absolute.
+class Files(NamedTuple):
+    """A table's Parquet files. `schema` includes the `folder_columns`; `columns` has SQL for the table's own."""
+
+    base_path: str
+    folder_columns: list[str]
+    schema: StructType
+    columns: Mapping[str, str]
+
+
+def move_view(spark: SparkSession, name: str, files: Files, folders: Sequence[str]) -> None:
+    """Create the view `name` over the `folders`, or move it there in one step. Their paths must be absolute.
+
+    The view picks them out of an external table over all folders, which is created in the same
+    database, once for each schema that the table has had.
     """
-    files = table.as_files()
+    *database, _ = name.split(".")
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
     columns = StructType([StructField(field.name, field.dataType) for field in files.schema]).toDDL()
-    external = f"{name}_files_{sha256(f'{files.base_path} {columns}'.encode()).hexdigest()[:8]}"
-    table.spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {_identifier(external)} ({columns}) USING parquet
-            PARTITIONED BY ({", ".join(map(quoted, files.folder_columns))}) LOCATION {_text(files.base_path)}"""
+    external = _identifier([*database, f"files_{sha256(f'{files.base_path} {columns}'.encode()).hexdigest()[:16]}"])
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {external} ({columns}) USING parquet
+            PARTITIONED BY ({", ".join(map(quoted, files.folder_columns))}) LOCATION {sql_text(files.base_path)}"""
     )
-    table.spark.catalog.recoverPartitions(_identifier(external))
+    spark.catalog.recoverPartitions(external)
 
-    steps = (f"{_text(f'/{c}=')} || coalesce(string({quoted(c)}), '{NULL_PARTITION}')" for c in files.folder_columns)
-    current = (_text(unquote(folder.removeprefix(files.base_path))) for folder in files.folders)
-    table.spark.sql(
-        f"""CREATE OR REPLACE VIEW {_identifier(name)} AS
-            SELECT {", ".join(files.columns)} FROM {_identifier(external)}
+    steps = (f"{sql_text(f'/{c}=')} || coalesce(string({quoted(c)}), '{NULL_PARTITION}')" for c in files.folder_columns)
+    current = (sql_text(unquote(folder.removeprefix(files.base_path))) for folder in folders)
+    spark.sql(
+        f"""CREATE OR REPLACE VIEW {_identifier(name.split("."))} AS
+            SELECT {", ".join(files.columns.values())} FROM {external}
             WHERE {" || ".join(steps)} IN ({", ".join(current) or "NULL"})"""
     )
 
 
-def _identifier(name: str) -> str:
-    return ".".join(map(quoted, name.split(".")))
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _identifier(parts: Sequence[str]) -> str:
+    return ".".join(map(quoted, parts))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.sources.shards import CATALOG_PREFIX, conformed
+from loadwright.sources.shards import CATALOG_PREFIX, conformed, read_catalog_table
 
 # The day on which the extracts were taken; the ready-made queries treat it as today.
 EXTRACT_DAY = date(2025, 3, 3)
@@ -27,6 +27,10 @@ DAILY_ACTIVITY = """
     credits_eur decimal(18,2), debits_eur decimal(18,2), bets_eur decimal(18,2), wins_eur decimal(18,2),
     ggr_eur decimal(18,2), setup bigint, source_system string"""
 
+PERSONS = """
+    person_id bigint, acquisition_id bigint, source_id string, country string, nationality string,
+    age_group string, gender string, locale string"""
+
 # The wide table has no entry: its columns grow with the data, so its files say what they are.
 SCHEMAS = {
     "tenants": "tenant string, setup bigint",
@@ -35,9 +39,8 @@ SCHEMAS = {
     "calculations": "json_string string",
     "fact_overview": f"{DAILY_ACTIVITY}, table_date date",
     "fact_leads": "lead_id bigint, person_id bigint, status string, kafka_created timestamp_ntz, agent_id bigint",
-    "dim_persons": """
-        person_id bigint, acquisition_id bigint, source_id string, country string, nationality string,
-        age_group string, gender string, locale string""",
+    "dim_persons": PERSONS,
+    "dim_persons_next": PERSONS,
     "raw_sales_agent": """
         id bigint, post_code string, area string, source_system string, status string, street string,
         s_name string, dis_id bigint, external_id string, human_code string, city string, country string,
@@ -51,7 +54,7 @@ def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
     """The source `table` from a Parquet path, or from the catalog if `location` starts with 'table:'."""
     schema = SCHEMAS.get(table)
     if location.startswith(CATALOG_PREFIX):
-        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+        rows = read_catalog_table(spark, location.removeprefix(CATALOG_PREFIX))
         return conformed(rows, schema) if schema else rows
     return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 

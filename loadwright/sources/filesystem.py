@@ -1,10 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named and filled. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class FileSystem:
     """The file system that holds `location`, with the session's credentials and settings."""
@@ -23,6 +26,15 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(path)))
 
+    def children_descending(self, path: str) -> Iterator[str]:
+        """As `children`, from the last name back. Only the names asked for leave the JVM."""
+        statuses = self._files.globStatus(self._path(f"{path}/*")) or []
+        return (statuses[place].getPath().getName() for place in reversed(range(len(statuses))))
+
+    def file_sizes(self, folder: str, suffix: str) -> list[int]:
+        statuses = self._files.listStatus(self._path(folder))
+        return [status.getLen() for status in statuses if status.getPath().getName().endswith(suffix)]
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:
@@ -43,6 +55,21 @@ class FileSystem:
             self._files.delete(draft, False)
             raise FileExistsError(path)
 
+    def own_folder(self, prefix: str) -> str:
+        """An unused path that starts with `prefix`, for this process to fill and perhaps to free again."""
+        _OWN_FOLDERS.add(path := prefix + uuid4().hex)
+        return path
+
+    def is_own(self, path: str) -> bool:
+        """Whether `path` is a folder from `own_folder`, or a partition's folder right inside one."""
+        parent, _, name = path.rpartition("/")
+        return path in _OWN_FOLDERS or (parent in _OWN_FOLDERS and "=" in name)
+
+    def remove_own(self, path: str) -> None:
+        if not self.is_own(path):
+            raise PermissionError(f"{path} was not written by this run")
+        self._files.delete(self._path(path), True)
+
     def temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
         """A new folder with a made-up name, and the call that removes it sooner than the application's end."""
         path = f"{parent.rstrip('/')}/scratch-{uuid4().hex}"

@@ -1,7 +1,7 @@
-"""The numbered JSON files that say what a stored table consists of. The highest number counts."""
+"""The numbered JSON files that say what a stored table consists of. The highest number counts; older ones may go."""
 
 import json
-from bisect import bisect_left
+from collections.abc import Iterator
 
 from loadwright.errors import ConcurrentWriteError
 from loadwright.sources.filesystem import FileSystem
@@ -9,23 +9,30 @@ from loadwright.sources.filesystem import FileSystem
 
 def read_latest(files: FileSystem, table_path: str) -> tuple[int, dict]:
     """The table's version and its manifest; 0 and nothing if there is no table."""
+    version = _latest_version(files, table_path)
+    return version, next(read_back_from(files, table_path, version), {})
 
-    def missing(version: int) -> bool:
-        return not files.exists(_location(table_path, version))
 
-    # Versions have no gaps, so the last is found without listing them all.
-    beyond = 1
-    while not missing(beyond):
-        beyond *= 2
-    version = bisect_left(range(1, beyond), True, key=missing)
-    return version, json.loads(files.read_text(_location(table_path, version))) if version else {}
+def read_back_from(files: FileSystem, table_path: str, version: int) -> Iterator[dict]:
+    """The manifests of `version` and those before it, newest first, up to the first that is gone."""
+    while files.exists(_location(table_path, version)):
+        yield json.loads(files.read_text(_location(table_path, version)))
+        version -= 1
 
 
 def publish(files: FileSystem, table_path: str, version: int, manifest: dict) -> None:
+    outdated = ConcurrentWriteError(f"{table_path} changed since version {version - 1}")
+    if _latest_version(files, table_path) >= version:
+        raise outdated
     try:
         files.create_text(_location(table_path, version), json.dumps(manifest))
     except FileExistsError as error:
-        raise ConcurrentWriteError(f"{table_path} changed since version {version - 1}") from error
+        raise outdated from error
+
+
+def _latest_version(files: FileSystem, table_path: str) -> int:
+    names = files.children_descending(f"{table_path}/manifests")
+    return next((int(number) for name in names if (number := name.removesuffix(".json")).isdigit()), 0)
 
 
 def _location(table_path: str, version: int) -> str:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +65,11 @@ class CatalogShards(Shards):
         self._template = template
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(_locate(self._template, name))
+        return self.spark.catalog.tableExists(_locate(self._template, name).partition("?")[0])
 
     def read(self, names: Sequence[str], schema: str) -> DataFrame:
-        return union_all(conformed(self.spark.table(_locate(self._template, name)), schema) for name in names)
+        tables = (read_catalog_table(self.spark, _locate(self._template, name)) for name in names)
+        return union_all(conformed(rows, schema) for rows in tables)
 
 
 class DaySlices(Shards):
@@ -98,6 +100,16 @@ def open_shards(spark: SparkSession, template: str) -> Shards:
     return FileShards(spark, template)
 
 
+def read_catalog_table(spark: SparkSession, location: str) -> DataFrame:
+    """A table by its name, which reader options may follow as in a URL.
+
+    A database table is read by one task unless they split it, as in
+    'dwh.north.round?partitionColumn=created_at&lowerBound=2025-01-01&upperBound=2026-01-01&numPartitions=64'.
+    """
+    name, _, options = location.partition("?")
+    return spark.read.options(**dict(parse_qsl(options))).table(name)
+
+
 def conformed(rows: DataFrame, schema: str) -> DataFrame:
     """Just the declared columns, in the declared types."""
     return rows.selectExpr(*(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in as_schema(schema)))

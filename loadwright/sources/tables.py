@@ -7,15 +7,17 @@ and then publishes one small JSON manifest that lists the folders which are curr
     <table>/data/write-id=<id>/<partition column>=<value>/*.parquet
     <table>/manifests/<version>.json
 
-The manifest also holds the job's progress marks, so rows and progress can never disagree. A table
-has one writer at a time. Nothing is deleted here; `superseded_folders` lists what may go.
+The manifest also holds the job's progress marks, so rows and progress can never disagree, and the
+names under which the table is published. A table has one writer at a time. Nothing is deleted here;
+`superseded_folders` lists what may go.
 """
 
+import time
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from typing import Any, Literal, NamedTuple
+from datetime import timedelta
+from typing import Any, Literal
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +26,11 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from loadwright.functions.names import named, quoted
 from loadwright.operators.sizes import input_bytes
 from loadwright.sources import manifests
+from loadwright.sources.catalog import NULL_PARTITION, Files, move_view
 from loadwright.sources.filesystem import FileSystem
 from loadwright.sources.small import as_schema, collect_small, small_table, union_all
 
 WRITE_ID = "write-id"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_PARTITIONS = 100_000
 # A partition that has been appended to more often than this is worth rewriting into few files.
 MAX_APPENDS = 200
@@ -55,22 +57,17 @@ class Partitioning:
         """One partition per day or per month of the column `time`, named by its first day."""
         return cls(period, {"day": f"date({time})", "month": f"trunc(date({time}), 'month')"}[period])
 
+    @classmethod
+    def by_hash(cls, key: str, buckets: int) -> "Partitioning":
+        """A row's partition follows from its `key` alone, so a batch finds its rows without a search."""
+        return cls("key-bucket", f"pmod(xxhash64({key}), {buckets})")
+
     @property
     def value(self) -> Column:
         """A row's partition, as the text that `Table` methods take."""
         return F.coalesce(F.expr(self.derived or quoted(self.name)).cast("string"), F.lit(NULL_PARTITION))
 
 
-class Files(NamedTuple):
-    """A table as Parquet folders. `schema` includes the `folder_columns`; `columns` are SQL for the table's own."""
-
-    base_path: str
-    folders: list[str]
-    folder_columns: list[str]
-    schema: StructType
-    columns: list[str]
-
-
 class Table:
     """One version of a table. Reads see that version; a write moves this object to the next.
 
@@ -94,6 +91,7 @@ class Table:
         self.marks: dict[str, Any] = stored.get("marks", {})
         self._defaults: dict[str, str] = stored.get("defaults", {})
         self._folders: dict[str, list[str]] = stored.get("folders", {})
+        self._view_names: list[str] = stored.get("views", [])
         stored_by = Partitioning(*stored["partitioning"]) if stored.get("partitioning") else None
         if stored and partitioning and partitioning != stored_by:
             raise ValueError(f"{path} has the layout {stored_by}, not {partitioning}")
@@ -113,12 +111,21 @@ class Table:
         wanted = self.partitions if partitions is None else sorted(set(map(str, partitions)))
         return [f"{self._data}/{folder}" for name in wanted for folder in self._folders.get(name, [])]
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that this version does not use: those of older versions and of failed runs."""
-        found = [f"{self._data}/{name}" for name in self._files.children(self._data)]
+    def superseded_folders(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """The folders of failed runs, and of older versions that have not been current for the last `grace`."""
+        found = {f"{self._data}/{name}" for name in self._files.children(self._data) if name.startswith(WRITE_ID)}
         if self.partitioning:
-            found = [f"{write}/{name}" for write in found for name in self._files.children(write) if "=" in name]
-        return sorted(set(found) - set(self.folders()))
+            found = {f"{write}/{name}" for write in found for name in self._files.children(write) if "=" in name}
+        newest, _ = manifests.read_latest(self._files, self.path)
+        for manifest in manifests.read_back_from(self._files, self.path, newest):
+            found -= {f"{self._data}/{folder}" for folders in manifest["folders"].values() for folder in folders}
+            if manifest.get("published_at", 0) <= time.time() - grace.total_seconds():
+                break
+        return sorted(found)
+
+    def read_all_versions(self) -> DataFrame:
+        """Every row that is still stored, in use or not: what a deletion has yet to free."""
+        return self._scan([*self.folders(), *self.superseded_folders()], self._known_schema(), self._defaults)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows of the table, or of the given partitions."""
@@ -181,37 +188,57 @@ class Table:
         """A table of findings about this one, such as its quarantine."""
         return Table(self.spark, f"{self.path}/{name}")
 
-    def set_aside(self, name: str, rows: DataFrame) -> None:
+    def set_aside(self, name: str, rows: DataFrame, seen_before: bool = False) -> None:
         """Add findings to a side table, labelled with the version that this table is about to get.
 
-        A run that fails before its own write and is repeated replaces its findings.
+        A run that fails before its own write and is repeated replaces its findings. Of rows that
+        earlier runs may have `seen_before`, only those that are not stored yet are added.
         """
         version = self.version + 1
         side = Table(self.spark, f"{self.path}/{name}", partitioning=Partitioning("table_version"))
-        side.write(rows.withColumn("table_version", F.lit(version)), replacing=[version])
+        if not seen_before or not side.partitions:
+            side.write(rows.withColumn("table_version", F.lit(version)), replacing=[version])
+        elif not (new := rows.exceptAll(side.read().drop("table_version"))).isEmpty():
+            side.write(new.withColumn("table_version", F.lit(version)))
+
+    def publish_as(self, name: str | None) -> "Table":
+        """Have the next write, and every later one, move the catalog view `name` to its version.
 
-    def as_files(self) -> Files:
-        """What another reader has to know to see the same rows."""
-        return self._describe(self.folders(), self._known_schema(), self._defaults)
+        A name with {} stands for one view per partition, without the partition column. None adds no name.
+        """
+        if name and not self.is_published_as(name):
+            self._view_names = [*self._view_names, name]
+        return self
+
+    def is_published_as(self, name: str) -> bool:
+        return name in self._view_names
+
+    def views(self) -> dict[str, str | None]:
+        """The names that show this table, each with its partition, or None for all."""
+        return {
+            name.replace("{}", partition or ""): partition
+            for name in self._view_names
+            for partition in (self.partitions if "{}" in name else [None])
+        }
 
     def _known_schema(self) -> StructType:
         if self.schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         return self.schema
 
-    def _describe(self, folders: list[str], schema: StructType, defaults: Mapping[str, str]) -> Files:
+    def _describe(self, schema: StructType, defaults: Mapping[str, str]) -> Files:
         folder_columns = [WRITE_ID, self.partitioning.name] if self.partitioning else [WRITE_ID]
         hidden = [StructField(name, StringType()) for name in folder_columns if name not in schema.names]
         columns = {name: quoted(name) for name in schema.names}
         columns |= {name: f"coalesce({columns[name]}, {value}) AS {columns[name]}" for name, value in defaults.items()}
-        return Files(self._data, folders, folder_columns, StructType([*schema, *hidden]), list(columns.values()))
+        return Files(self._data, folder_columns, StructType([*schema, *hidden]), columns)
 
     def _scan(self, folders: list[str], schema: StructType, defaults: Mapping[str, str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema)
-        files = self._describe(folders, schema, defaults)
+        files = self._describe(schema, defaults)
         reader = self.spark.read.schema(files.schema).option("basePath", files.base_path)
-        return reader.parquet(*folders).selectExpr(*files.columns)
+        return reader.parquet(*folders).selectExpr(*files.columns.values())
 
     def _store(
         self, rows: DataFrame | None, clustered: DataFrame | None, schema: StructType, check: Check | None
@@ -222,7 +249,7 @@ class Table:
             parts.append(self._gathered(self._laid_out(rows, schema)))
         if not parts:
             return {}
-        folder = f"{WRITE_ID}={uuid4().hex}"
+        folder = self._files.own_folder(f"{self._data}/{WRITE_ID}=").rpartition("/")[2]
         if self.partitioning:
             union_all(parts).write.partitionBy(self.partitioning.name).parquet(f"{self._data}/{folder}")
             written = (child for child in self._files.children(f"{self._data}/{folder}") if "=" in child)
@@ -259,7 +286,19 @@ class Table:
             "partitioning": self.partitioning and [self.partitioning.name, self.partitioning.derived],
             "folders": folders,
             "marks": marks,
+            "views": self._view_names,
+            "published_at": time.time(),
         }
         manifests.publish(self._files, self.path, self.version + 1, manifest)
-        self.version += 1
+        self.version, earlier_views = self.version + 1, self.views()
         self.schema, self._defaults, self._folders, self.marks = schema, defaults, folders, marks
+        self._move_views(earlier_views | self.views())
+
+    def _move_views(self, views: Mapping[str, str | None]) -> None:
+        files = self._describe(self.schema, self._defaults)
+        for name, partition in views.items():
+            if partition is None:
+                move_view(self.spark, name, files, self.folders())
+            else:
+                columns = {column: sql for column, sql in files.columns.items() if column != self.partitioning.name}
+                move_view(self.spark, name, files._replace(columns=columns), self.folders([partition]))

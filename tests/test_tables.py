@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType
 
 from loadwright.errors import ConcurrentWriteError, ConstraintError, TooManyRowsError
 from loadwright.operators.constraints import require_unique
-from loadwright.sources.catalog import publish_view
+from loadwright.sources import filesystem
+from loadwright.sources.maintenance import maintain
 from loadwright.sources.scratch import Scratch, shared_folder
 from loadwright.sources.shards import DaySlices, open_shards
 from loadwright.sources.small import collect_small, small_table
@@ -82,21 +83,62 @@ def test_old_rows_read_the_default_of_a_new_column(spark, table):
     assert values(Table(spark, table.path).read(), "note (%)") == ["none", "none"]
 
 
-def test_a_view_shows_the_version_that_it_was_last_moved_to(spark, table, rows):
-    publish_view(table, "default.published")
-    table.write(rows((None, 3), ("it's a/b", 4)), replacing=["a"])
-    table.add_column("Note (%)", StringType(), "'none'")
-    table.write()
-    assert values(spark.table("published"), "part", "n") == [("a", 1), ("b", 2)]
-    publish_view(table, "default.published")
-    assert values(spark.table("published"), "part", "n", "Note (%)") == [
+def test_a_view_follows_every_write_that_succeeds(spark, table, rows):
+    table.publish_as("shown.published").write()
+    assert values(spark.table("shown.published"), "part", "n") == [("a", 1), ("b", 2)]
+    later = Table(spark, table.path)
+    later.write(rows((None, 3), ("it's a/b", 4)), replacing=["a"])
+    with pytest.raises(ConstraintError):
+        later.write(rows(("a", 7), ("a", 7)), check=lambda stored: require_unique(stored, ["n"]))
+    assert values(spark.table("shown.published"), "n") == [2, 3, 4]
+    later.add_column("Note (%)", StringType(), "'none'")
+    later.write()
+    assert values(spark.table("shown.published"), "part", "n", "Note (%)") == [
         (None, 3, "none"),
         ("b", 2, "none"),
         ("it's a/b", 4, "none"),
     ]
-    table.write(replacing=table.partitions)
-    publish_view(table, "default.published")
-    assert spark.table("published").isEmpty()
+    later.write(replacing=later.partitions)
+    assert spark.table("shown.published").isEmpty()
+
+
+def test_a_table_works_without_its_oldest_manifests(spark, table, rows):
+    outdated = Table(spark, table.path)
+    for n in (3, 4):
+        table.write(rows(("a", n)))
+    for version in (1, 2):
+        Path(f"{table.path}/manifests/{version:08d}.json").unlink()
+    Table(spark, table.path).write(rows(("a", 5)))
+    with pytest.raises(ConcurrentWriteError):
+        outdated.write(rows(("a", 6)))
+    assert values(Table(spark, table.path).read(), "n") == [1, 2, 3, 4, 5]
+
+
+@pytest.fixture
+def days(spark, target, rows):
+    table = Table(spark, target, SCHEMA, Partitioning("part"))
+    table.write(rows(("2025-03-01", 1), ("2025-03-02", 2), ("2025-03-03", 3), (None, 0)))
+    table.write(rows(("2025-03-02", 4)))
+    return table
+
+
+def test_maintenance_frees_replaced_rows_only_after_the_grace_period(spark, days, rows):
+    untouched, earlier_reader = days.folders(["2025-03-03"]), days.read()
+    assert maintain(days, date(2025, 3, 2), timedelta(hours=1)) == (["2025-03-01"], ["2025-03-02"], 0, 0, [])
+    assert (earlier_reader.count(), days.read_all_versions().count()) == (5, 7)
+    report = maintain(days, date(2025, 3, 2), timedelta(0))
+    assert report[:3] == ([], [], 3) and report.bytes_freed > 0
+    Table(spark, days.path).write(rows(("2025-03-02", 5)))
+    assert values(Table(spark, days.path).read_all_versions(), "n") == [0, 2, 3, 4, 5]
+    assert days.folders(["2025-03-03"]) == untouched
+
+
+def test_maintenance_only_lists_what_another_run_wrote(spark, days, monkeypatch):
+    monkeypatch.setattr(filesystem, "_OWN_FOLDERS", set())
+    report = maintain(days, date(2025, 3, 2), timedelta(0))
+    assert (report.files_freed, len(report.left)) == (0, 3) and all(Path(folder).is_dir() for folder in report.left)
+    with pytest.raises(PermissionError):
+        filesystem.FileSystem(spark, days.path).remove_own(days.path)
 
 
 def test_the_latest_of_many_versions_is_found(spark, table):
@@ -167,7 +209,7 @@ def test_labelled_shards_keep_their_names_as_text(spark, tmp_path, rows, templat
 
 def test_catalog_shards_have_the_declared_columns_and_types(spark, rows):
     rows(("a", 1)).createOrReplaceTempView("shard_north")
-    shards = open_shards(spark, "table:shard_{}")
+    shards = open_shards(spark, "table:shard_{}?numPartitions=4")
     assert shards.exists("north") and not shards.exists("south")
     assert shards.read(["north"], "n bigint").dtypes == [("n", "bigint")]
 

@@ -36,7 +36,8 @@ def test_a_second_refresh_runs_only_the_load_that_failed(spark, awkward_dir, tar
     assert [error.__notes__ for error in failure.value.exceptions] == [["while loading lead_metrics"]]
 
     shutil.copy(f"{awkward_dir}/dim_persons.parquet", extracts)
-    printed = run(f"refresh {target} --extracts {extracts} --start 2024-11-01 --today 2025-03-03")
+    printed = run(f"refresh {target} --extracts {extracts} --start 2024-11-01 --today 2025-03-03 --publish")
+    assert spark.table("lead_metric.leads").count() == Table(spark, f"{target}/lead_metrics").read().count() > 0
     assert printed[-1] == "lead_metrics succeeded: rebuilt as version 1"
     assert values(Table(spark, f"{target}/refresh_log").read(), "attempt", "target", "status") == [
         (1, "activity_months", "succeeded"),
@@ -64,8 +65,10 @@ def test_round_commands(spark, target, tmp_path, run):
     assert run(f"{rounds} --mode repair --end 2025-03-03") == []
     assert spark.read.parquet(*run(f"folders {target}")).count() == 1
     assert len(run(f"folders {target} --superseded")) == 1
-    assert run(f"publish {target} --view rounds") == ["rounds shows version 2"]
+    assert run(f"publish {target} --view rounds") == ["rounds shows version 3"]
     assert values(spark.table("rounds"), "round_date", "is_valid") == [(date(2025, 3, 2), True)]
+    assert run(f"maintain {target} --keep-from 2025-03-03") == ["dropped 2025-03-02"]
+    assert spark.table("rounds").isEmpty()
 
 
 def test_activity_command(spark, target, tmp_path, run):
