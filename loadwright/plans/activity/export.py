@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConstraintError
-from loadwright.operators.calendars import days_of_month, months_between
+from loadwright.operators.calendars import days_of_month, months_between, next_month
 from loadwright.operators.checksums import differing_groups
-from loadwright.plans.activity.outputs import FINISHED_MONTHS, MonthlyOutputs, yyyymm
+from loadwright.plans.activity.outputs import DAYS_LOADED, MonthlyOutputs, yyyymm
 from loadwright.plans.modes import Mode, check_range, utc_today
+from loadwright.plans.progress import Progress
 from loadwright.sources.datasets import DAILY_ACTIVITY
 from loadwright.sources.shards import Shards
 from loadwright.sources.small import union_all
-from loadwright.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,10 @@ def export_activity(
     Days without a table are skipped. A month without any keeps its old output, as do all months
     that are not exported. The rows are copied without a shuffle.
     """
-    return _export(days, outputs, outputs.open(days.spark), months_to_export(mode, start, end, today))
+    today = today or utc_today()
+    months = months_to_export(mode, start, end, today)
+    reach = today if Mode(mode) is Mode.AUTO else min(end, today)
+    return _export(days, outputs, Progress(outputs.open(days.spark), next_month, reach), months)
 
 
 def export_history(
@@ -64,14 +67,14 @@ def export_history(
 ) -> list[date]:
     """Export the months from `start` to `end` that are not finished yet, and return those exported.
 
-    A step publishes its months together with the note that they are finished, so a run can stop
-    or die anywhere. Whatever an unfinished month holds is replaced.
+    A step publishes its months together with the note how far they are exported, so a run can stop
+    or die anywhere. Whatever an unfinished month holds is replaced, and a month that was still
+    open is exported again by a run that reaches further.
     """
-    table = outputs.open(days.spark)
-    finished = table.marks.get(FINISHED_MONTHS, {})
-    pending = [month for month in months_to_export(Mode.RANGE, start, end) if yyyymm(month) not in finished]
-    steps = islice(batched(pending, months_per_step), max_steps)
-    return [month for step in steps for month in _export(days, outputs, table, step)]
+    months = months_to_export(Mode.RANGE, start, end)
+    progress = Progress(outputs.open(days.spark), next_month, min(end, utc_today()))
+    steps = islice(batched(progress.pending(months), months_per_step), max_steps)
+    return [month for step in steps for month in _export(days, outputs, progress, step)]
 
 
 def export_stale(days: Shards, outputs: MonthlyOutputs, start: date, end: date) -> list[date]:
@@ -86,7 +89,8 @@ def export_stale(days: Shards, outputs: MonthlyOutputs, start: date, end: date)
     stored = table.read(map(outputs.name, sources))
     differing = differing_groups(_as_stored(days, outputs, sources), stored, ["output"], stored.columns)
     stale = {row.output for row in differing.collect()}
-    return _export(days, outputs, table, [month for month in sources if outputs.name(month) in stale])
+    progress = Progress(table, next_month, min(end, utc_today()))
+    return _export(days, outputs, progress, [month for month in sources if outputs.name(month) in stale])
 
 
 def _daily_tables(days: Shards, months: Iterable[date]) -> DailyTables:
@@ -109,17 +113,17 @@ def _as_stored(days: Shards, outputs: MonthlyOutputs, sources: DailyTables) -> D
     )
 
 
-def _export(days: Shards, outputs: MonthlyOutputs, table: Table, months: Iterable[date]) -> list[date]:
+def _export(days: Shards, outputs: MonthlyOutputs, progress: Progress, months: Iterable[date]) -> list[date]:
     sources = _daily_tables(days, months)
     if not sources:
         return []
-    rows = _as_stored(days, outputs, sources)
-    finished = table.marks.get(FINISHED_MONTHS, {}) | {yyyymm(month): len(names) for month, names in sources.items()}
+    table, rows = progress.table, _as_stored(days, outputs, sources)
+    days_loaded = table.marks.get(DAYS_LOADED, {}) | {yyyymm(month): len(names) for month, names in sources.items()}
     table.write(
         clustered=rows,
         replacing=map(outputs.name, sources),
         check=lambda stored: _require_equal_counts(rows, stored),
-        marks={FINISHED_MONTHS: finished},
+        marks={**progress.marks(sources), DAYS_LOADED: days_loaded},
     )
     return list(sources)
 

@@ -39,8 +39,8 @@ DISPLAY_NAMES = {
     "source_system": "Source",
 }
 
-# The mark that says, per finished month, how many daily tables it was made from.
-FINISHED_MONTHS = "finished_months"
+# The mark that says, per exported month, how many daily tables it was made from.
+DAYS_LOADED = "days_loaded"
 
 
 def yyyymm(month: date) -> str:
@@ -49,18 +49,23 @@ def yyyymm(month: date) -> str:
 
 @dataclass(frozen=True)
 class MonthlyOutputs:
-    """Where the months are stored. A month's output is named <schema>_<table>_<yyyyMM>."""
+    """Where the months are stored. A month's output is named <schema>_<table>_<yyyyMM>.
+
+    `views`, such as 'reports.{}', publishes each month in the catalog, with its name in place of the braces.
+    """
 
     path: str
     schema: str = "common"
     table: str = "fact_overview"
+    views: str | None = None
 
     def name(self, month: date) -> str:
         return self._prefix + yyyymm(month)
 
     def open(self, spark: SparkSession) -> Table:
         fields = [StructField(DISPLAY_NAMES.get(f.name, f.name), f.dataType) for f in as_schema(DAILY_ACTIVITY)]
-        return Table(spark, self.path, StructType(fields).add("output", StringType()), Partitioning("output"))
+        schema = StructType(fields).add("output", StringType())
+        return Table(spark, self.path, schema, Partitioning("output")).publish_as(self.views)
 
     def as_stored(self, daily_rows: DataFrame, month_key: Column) -> DataFrame:
         """Rows of daily tables under their display names, with the output that they go to."""
@@ -79,11 +84,11 @@ class MonthlyOutputs:
 
 
 def control_totals(spark: SparkSession, outputs: MonthlyOutputs) -> DataFrame:
-    """Per finished month, the days that it has and lacks, and the rows, players and euros that are stored."""
-    finished = outputs.open(spark).marks.get(FINISHED_MONTHS, {})
+    """Per exported month, the days that it has and lacks, and the rows, players and euros that are stored."""
+    exported = outputs.open(spark).marks.get(DAYS_LOADED, {})
     coverage = small_table(
         spark,
-        [(key, days, len(days_of_month(date.fromisoformat(f"{key}01"))) - days) for key, days in finished.items()],
+        [(key, days, len(days_of_month(date.fromisoformat(f"{key}01"))) - days) for key, days in exported.items()],
         "file_month string, days_loaded int, days_missing int",
     )
     months = outputs.read(spark).groupBy("file_month")

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import day_of, on_days, timestamp
-from loadwright.operators.calendars import days_between
+from loadwright.operators.calendars import DAY, days_between
 from loadwright.operators.constraints import breaks_any
-from loadwright.plans.modes import check_range
+from loadwright.plans.modes import check_range, utc_today
+from loadwright.plans.progress import Progress
 from loadwright.plans.rounds.table import as_loaded, load_rules, open_rounds, quarantine
 from loadwright.plans.rounds.tenants import Tenant, is_listed
 from loadwright.plans.rounds.windows import end_of_day
 
-FINISHED_DAYS = "backfilled_days"
 TENANT_NAMES = "backfilled_tenants"
 
 
@@ -30,18 +30,19 @@ def backfill_rounds(
 ) -> list[date]:
     """Load the days from `start` to `end` that are not finished yet, and return those loaded.
 
-    A step stores its days together with the note that they are finished, so a run can stop or
-    die anywhere. `max_steps` ends a run early, to fit a maintenance window.
+    A step stores its days together with the note how far they are loaded, so a run can stop or
+    die anywhere. The day `end`, and any that is not over yet, is loaded again by a run that reaches
+    further. `max_steps` ends a run early, to fit a maintenance window.
     """
     check_range(start, end)
     table = open_rounds(source.sparkSession, target)
-    if table.partitions and FINISHED_DAYS not in table.marks:
+    progress = Progress(table, lambda day: day + DAY, min(end, utc_today()))
+    if table.partitions and not progress.covered:
         raise ValueError(f"{target} holds rounds that no backfill loaded; reload a range instead")
     names = sorted(tenant.name for tenant in tenants)
     if table.marks.get(TENANT_NAMES, names) != names:
         raise ValueError(f"the backfill of {target} was begun for other tenants; reload a range instead")
-    finished = set(table.marks.get(FINISHED_DAYS, []))
-    pending = [day for day in days_between(start, end) if str(day) not in finished]
+    pending = progress.pending(days_between(start, end))
     source = source.where(is_listed(tenants))
     created_at = F.col("created_at")
 
@@ -53,9 +54,9 @@ def backfill_rounds(
             & day_of(created_at).isin(list(days))
         )
         # Rows without a time belong to no day; the very first step sets them aside.
-        quarantine(table, source.where(in_step if finished else in_step | created_at.isNull()), load_rules())
-        finished |= set(map(str, days))
+        checked = source.where(in_step if progress.covered else in_step | created_at.isNull())
+        quarantine(table, checked, load_rules(), seen_before=any(str(day) in progress.covered for day in days))
         rows = as_loaded(source.where(in_step & ~breaks_any(load_rules())))
-        table.write(rows, replacing=days, marks={FINISHED_DAYS: sorted(finished), TENANT_NAMES: names})
+        table.write(rows, replacing=days, marks={**progress.marks(days), TENANT_NAMES: names})
         loaded += days
     return loaded

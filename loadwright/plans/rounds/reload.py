@@ -135,6 +135,6 @@ def _record_findings(table: Table, fresh: DataFrame, report: Sequence[TenantRelo
         if strict:
             raise ConstraintError(message)
         log.warning(message)
-        table.set_aside("foreign_setup", fresh.where(_is_foreign()))
+        table.set_aside("foreign_setup", fresh.where(_is_foreign()), seen_before=True)
     if any(r.quarantined for r in report):
-        quarantine(table, fresh, load_rules())
+        quarantine(table, fresh, load_rules(), seen_before=True)

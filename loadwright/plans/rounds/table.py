@@ -75,9 +75,9 @@ def load_rules() -> dict[str, Column]:
     return {"null_created_at": F.col("created_at").isNull(), "long_type": has_long_type()}
 
 
-def quarantine(table: Table, source: DataFrame, rules: Mapping[str, Column]) -> None:
-    """Keep the source rows that break a rule in the side table 'quarantine'."""
-    table.set_aside("quarantine", offenders(source.select("tenant", *SOURCE_COLUMNS.values()), rules))
+def quarantine(table: Table, source: DataFrame, rules: Mapping[str, Column], seen_before: bool = False) -> None:
+    """Keep the source rows that break a rule in the side table 'quarantine'; if `seen_before`, those not there yet."""
+    table.set_aside("quarantine", offenders(source.select("tenant", *SOURCE_COLUMNS.values()), rules), seen_before)
 
 
 def with_hex_ids(rows: DataFrame) -> DataFrame:

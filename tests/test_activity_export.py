@@ -64,6 +64,26 @@ def test_a_restart_skips_finished_months(spark, target, daily_tables):
     assert totals == [("202501", 1, 30, 1, 1), ("202503", 2, 29, 3, 1)]
 
 
+@pytest.mark.parametrize("first_run", ["history", "auto"])
+def test_a_month_that_was_still_open_is_exported_again(spark, target, daily_tables, first_run):
+    outputs, early, midway = MonthlyOutputs(target), {"20250105": [1]}, date(2025, 1, 20)
+    if first_run == "history":
+        export_history(daily_tables(early), outputs, JANUARY, midway)
+    else:
+        export_activity(daily_tables(early), outputs, mode="auto", today=midway)
+    days = daily_tables(early | {"20250125": [2], "20250205": [3]})
+    assert [export_history(days, outputs, JANUARY, date(2025, 2, 28)) for _ in range(2)] == [[JANUARY, FEBRUARY], []]
+    assert values(outputs.read(spark), "player_id") == [1, 2, 3]
+
+
+def test_each_month_is_published_under_its_own_name(spark, target, daily_tables):
+    outputs = MonthlyOutputs(target, views="months.{}")
+    export_history(daily_tables({"20250105": [1], "20250205": [2]}), outputs, JANUARY, FEBRUARY)
+    export_history(daily_tables({"20250205": [2], "20250206": [3]}), MonthlyOutputs(target), JANUARY, MARCH)
+    january, february = (spark.table(f"months.common_fact_overview_20250{month}") for month in (1, 2))
+    assert (values(january, "player_id"), values(february, "player_id"), len(february.columns)) == ([1], [2, 3], 28)
+
+
 def test_only_stale_months_are_exported_again(spark, target, daily_tables):
     outputs = MonthlyOutputs(target)
     export_history(daily_tables({"20250105": [1], "20250205": [2]}), outputs, JANUARY, MARCH)
