@@ -1,40 +1,51 @@
-"""Cutting pieces out of valid JSON text without respelling them.
-
-Spark's JSON readers turn 1.50 into 1.5, rewrite escapes or sort keys. These expressions return
-what was written. They give null for text that nests deeper than MAX_DEPTH.
-"""
+"""Reading JSON without respelling it. Spark's readers turn 1.50 into 1.5, rewrite escapes or sort keys."""
 
+import json
 import re
+import sys
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
-MAX_DEPTH = 16
+# The tasks carry this code with them, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# All quantifiers are possessive, so matching takes linear time and no stack.
 STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def _bracketed(depth: int) -> str:
-    inner = f"|{_bracketed(depth - 1)}" if depth else ""
-    return rf'[\[{{](?:{STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
-
-
-VALUE = rf'(?:{STRING}|{_bracketed(MAX_DEPTH)}|[^",\[\]{{}}]++)'
-
-
-def compact(text: Column) -> Column:
-    """The text without spaces between tokens, as `member` and `elements` need it."""
-    return F.regexp_replace(text, rf"({STRING})|\s++", "$1")
-
-
-def member(object_text: Column, key: str) -> Column:
-    """The text of an object's member."""
-    label = f'"{re.escape(key)}":'
-    found = F.regexp_extract(object_text, rf"^\{{(?:(?!{label}){STRING}:{VALUE},)*+{label}({VALUE})", 1)
-    return F.nullif(found, F.lit(""))
-
-
-def elements(array_text: Column) -> Column:
-    """The texts of an array's elements."""
-    return F.regexp_extract_all(array_text, F.lit(rf"\G[\[,]({VALUE})"), 1)
+# Skips to the next bracket outside a string. An open string stops it too, and so do NaN and Infinity.
+NEXT_BRACKET = re.compile(rf'(?:{STRING}|[^"\[\]{{}}NI]++)*+(.|\Z)', re.DOTALL)
+SPACING = re.compile(rf"({STRING})|[ \t\n\r]++")
+
+
+class Written(str):
+    """A number, array or object as it was written, without spaces between tokens."""
+
+
+def read_json(text: str, depth: int) -> object:
+    """The value of a JSON text, with numbers and all that nests deeper than `depth` as `Written`.
+
+    Where an object repeats a key, the last one counts. Raises ValueError unless the text is one whole
+    value. Each deeper array or object is checked alone and then stands as NaN, so any depth is read.
+    """
+    unclosed, written, level, done = [[]], [], 0, 0
+    for match in NEXT_BRACKET.finditer(text):
+        if match[1] in ("[", "{"):
+            level += 1
+            if level > depth:
+                unclosed[-1].append(text[done : match.start(1)])
+                unclosed.append([])
+                done = match.start(1)
+            if level == depth + 1:
+                start = done
+        elif match[1] in ("]", "}"):
+            if level > depth:
+                json.loads("".join([*unclosed.pop(), text[done : match.end()]]), parse_int=str)
+                unclosed[-1].append(" NaN ")
+                done = match.end()
+            if level == depth + 1:
+                written.append(Written(SPACING.sub(r"\1", text[start:done])))
+            level -= 1
+        elif match[1]:
+            raise ValueError(f"no JSON at character {match.start(1)}")
+    if level:
+        raise ValueError("the brackets do not match")
+    outline, deeper = "".join([*unclosed[0], text[done:]]), iter(written)
+    return json.loads(outline, parse_int=Written, parse_float=Written, parse_constant=lambda _: next(deeper))

@@ -12,8 +12,8 @@ MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 PERIODS = ("day", "week", "month", "quarter", "year")
 
-# The epoch milliseconds of 0001-01-01 and of the last instant of 9999-12-31.
-MILLIS_RANGE = ((datetime.min - EPOCH) // MILLISECOND, (datetime.max - EPOCH) // MILLISECOND)
+# A timestamp reaches this many milliseconds, about 292,000 years, to either side of the epoch.
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def midnight(day: date) -> datetime:
@@ -26,8 +26,9 @@ def timestamp(value: datetime) -> Column:
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """The UTC time of an epoch-millisecond count; null outside the years 1 to 9999."""
-    return F.when(millis.between(*MILLIS_RANGE), timestamp(EPOCH) + F.lit(MILLISECOND) * millis)
+    """The UTC time of an epoch-millisecond count, or the nearest one that a timestamp can hold."""
+    held = F.when(millis > MAX_MILLIS, MAX_MILLIS).when(millis < -MAX_MILLIS, -MAX_MILLIS).otherwise(millis)
+    return timestamp(EPOCH) + F.lit(MILLISECOND) * held
 
 
 def day_of(time: Column | str) -> Column:

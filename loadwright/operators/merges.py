@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.names import named, quoted
+from loadwright.functions.names import named
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.sizes import fits_broadcast
 from loadwright.operators.skew import HotKeys
@@ -70,24 +70,12 @@ def rebuild_keys(
         table.write(left_alone.unionByName(rebuilt), replacing=touched, marks=marks)
 
 
-def upsert(
-    table: Table, rows: DataFrame, key: Sequence[str], updating: Sequence[str], update_if: Column, marks: Marks = None
-) -> None:
-    """SQL's MERGE for `rows`, which are unique by `key` and are evaluated several times.
-
-    Every stored row with their key for which `update_if` holds takes the columns `updating`.
-    Rows whose key is not stored are inserted.
-    """
-    updates = rows.selectExpr(*key, f"struct({', '.join(map(quoted, updating))}) AS `new-values`")
-    values = {name: quoted(name) for name in table.schema.names}
-    values |= {name: f"if(`is-updated`, `new-values`.{quoted(name)}, {quoted(name)})" for name in updating}
-
-    def merged(matched: DataFrame) -> DataFrame:
-        decided = lookup_join(matched, updates, key).withColumn("is-updated", update_if)
-        updated = decided.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
-        return updated.unionByName(without_keys_of(matched, rows, key))
-
-    rebuild_keys(table, rows.select(*key), key, merged, marks=marks)
+def partitions_holding(table: Table, rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """The partitions that hold a key of `rows`, which are unique by it. Only key columns are read."""
+    keys, stored = rows.select(*key), table.read()
+    if fits_broadcast(keys):
+        return table.partitions_of(stored.join(F.broadcast(keys), list(key), "left_semi"))
+    return table.partitions_of(lookup_join(stored, keys, key, "left_semi"))
 
 
 def without_keys_of(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

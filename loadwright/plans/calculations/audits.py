@@ -1,18 +1,23 @@
 """How the wide table compares with the documents: by column, by calculation and by cell. Nothing is changed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.literals import constant_array
-from loadwright.functions.names import quoted
+from loadwright.functions.names import named, quoted
 from loadwright.operators.joins import lookup_join
-from loadwright.operators.merges import without_keys_of
+from loadwright.plans.calculations.changes import beside_stored, compare
 from loadwright.plans.calculations.documents import entries_of
 from loadwright.plans.calculations.merge import MergeWindow
 from loadwright.plans.calculations.parsing import CREATED, FIXED_COLUMNS, MODIFIED, OID
-from loadwright.plans.calculations.pivot import NOT_APPLICABLE, Pivot, input_columns
+from loadwright.plans.calculations.pivot import (
+    CELLS,
+    NOT_APPLICABLE,
+    RAW_INPUTS,
+    batch_columns,
+    input_columns,
+    newest_rows,
+)
 from loadwright.sources.scratch import Scratch
 
 
@@ -20,19 +25,9 @@ def preview_merge(saves: DataFrame, wide: DataFrame, window: MergeWindow) -> Dat
     """What a merge would do to each stored row of the batch's calculations, and to those that have none."""
     scratch = Scratch(saves.sparkSession)
     saves = scratch.keep(saves.where(window.covers()))
-    pivot = Pivot.of(saves)
-    batch = scratch.keep(pivot.wide_rows(pivot.line_up_newest(saves)))
-    action = (
-        F.when(window.is_past(F.col("old")[MODIFIED]), "held")
-        .when(F.col("old") != F.col("new"), "update")
-        .otherwise("unchanged")
-    )
-    changed_cells = F.size(F.array_remove(F.zip_with("old.cells", "new.cells", lambda old, new: old != new), False))
-    matched = _side_by_side(wide, batch, pivot.columns).select(
-        OID, action.alias("merge_action"), changed_cells.alias("changed_cells")
-    )
-    inserted = without_keys_of(wide, batch, [OID]).select(OID, F.lit("insert").alias("merge_action"))
-    return matched.unionByName(inserted, allowMissingColumns=True)
+    batch = scratch.keep(newest_rows(saves).drop(RAW_INPUTS))
+    changed_cells = "if(merge_action = 'insert', NULL, size(changed_columns)) AS changed_cells"
+    return compare(wide, batch, batch_columns(saves), window.end_time()).selectExpr(OID, "merge_action", changed_cells)
 
 
 def wrong_cells(saves: DataFrame, wide: DataFrame) -> DataFrame:
@@ -44,29 +39,15 @@ def wrong_cells(saves: DataFrame, wide: DataFrame) -> DataFrame:
     scratch = Scratch(saves.sparkSession)
     stored_saves = wide.select(*FIXED_COLUMNS).distinct()
     claimed = scratch.keep(lookup_join(scratch.keep(saves), stored_saves, FIXED_COLUMNS, "left_semi"))
-    pivot = Pivot.of(claimed)
-    columns = sorted(set(pivot.columns) & set(input_columns(wide.columns)))
-    pairs = _side_by_side(wide, pivot.wide_rows(pivot.line_up_newest(claimed)), columns)
-    zipped = F.arrays_zip(constant_array(columns, "string"), "stored", "sent")
-    cells = (
-        pairs.where(f"old.{CREATED} = new.{CREATED} AND old.{MODIFIED} = new.{MODIFIED} AND old.cells <> new.cells")
-        .selectExpr(OID, f"old.{MODIFIED}", "old.cells AS stored", "new.cells AS sent")
-        .select(OID, MODIFIED, F.inline(zipped).alias("input_name", "stored_value", "source_value"))
-    )
+    columns = input_columns(wide.columns)
+    pairs = beside_stored(wide, newest_rows(claimed), columns)
+    same_save = pairs.where(f"old.{CREATED} = {CREATED} AND old.{MODIFIED} = {MODIFIED}")
+    stored_cells = F.inline(F.arrays_zip(constant_array(columns, "string"), "old.cells"))
+    cells = same_save.select(OID, MODIFIED, named(CELLS), stored_cells.alias("input_name", "stored_value"))
+    cells = cells.withColumn("source_value", named(CELLS)[F.col("input_name")]).drop(CELLS)
     return cells.where(f"source_value NOT IN (stored_value, '{NOT_APPLICABLE}')")
 
 
-def _side_by_side(wide: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each stored row as the struct old, beside its calculation's batch row as new: two times and the cells."""
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        values = ", ".join(quoted(column) if column in rows.columns else f"'{NOT_APPLICABLE}'" for column in columns)
-        cells = f"CAST(array({values}) AS array<string>) AS cells"
-        return rows.selectExpr(OID, f"struct({CREATED}, {MODIFIED}, {cells}) AS {name}")
-
-    return lookup_join(packed(wide, "old"), packed(batch, "new"), [OID])
-
-
 def schema_drift(saves: DataFrame, wide: DataFrame, window: MergeWindow) -> DataFrame:
     """Each input of the window's batch or of the wide table: new, kept, or only in the target."""
     batch = entries_of(saves.where(window.covers())).groupBy("input_name")

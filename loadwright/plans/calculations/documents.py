@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.names import column_name
 from loadwright.functions.times import month_start
+from loadwright.operators.projections import computed_once
 from loadwright.plans.calculations.parsing import FIXED_COLUMNS, MODIFIED, parse
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.tables import Table
@@ -25,11 +26,11 @@ class Intake(NamedTuple):
     flawed: DataFrame
     flawed_count: int
 
-    def quarantine(self, table: Table) -> None:
-        """Keep the text and flaw of the flawed documents in the side table 'quarantine'."""
+    def quarantine(self, table: Table, seen_before: bool = True) -> None:
+        """Keep the flawed documents in the side table 'quarantine'; if `seen_before`, those not there yet."""
         if self.flawed_count:
-            log.warning("%d documents are not well-formed; see %s/quarantine", self.flawed_count, table.path)
-            table.set_aside("quarantine", self.flawed)
+            log.warning("%d documents are not usable; see %s/quarantine", self.flawed_count, table.path)
+            table.set_aside("quarantine", self.flawed, seen_before)
 
 
 def read_documents(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
@@ -37,14 +38,15 @@ def read_documents(spark: SparkSession, path: str, separator: str | None = None)
     return spark.read.text(path, lineSep=separator).toDF("json_string")
 
 
-def saves_of(documents: DataFrame) -> DataFrame:
+def saves_of(documents: DataFrame, with_types: bool = False) -> DataFrame:
     """The well-formed documents that have entries: id, times and inputs."""
-    return parse(documents).where("flaw IS NULL AND size(inputs) > 0").select(*FIXED_COLUMNS, "inputs")
+    saves = parse(documents, with_types).where("flaw IS NULL AND has_entries").select(*FIXED_COLUMNS, "inputs")
+    return computed_once(saves, inputs=F.col("inputs"))
 
 
 def entries_of(saves: DataFrame) -> DataFrame:
     """One row per entry: its save's id and times, raw_name, value, and input_name, the column that it belongs in."""
-    entries = saves.selectExpr(*FIXED_COLUMNS, "inline(inputs) AS (raw_name, value)")
+    entries = saves.select(*FIXED_COLUMNS, F.inline("inputs")).withColumnRenamed("name", "raw_name")
     return entries.withColumn("input_name", column_name(F.col("raw_name")))
 
 
@@ -53,14 +55,23 @@ def valued_entries(saves: DataFrame) -> DataFrame:
     return entries_of(saves).selectExpr(*FIXED_COLUMNS, "raw_name", f"coalesce(value, '{UNKNOWN}') AS value")
 
 
-def take_in(documents: DataFrame, scratch: Scratch, wanted: Column | None = None, by_month: bool = False) -> Intake:
+def take_in(
+    documents: DataFrame,
+    scratch: Scratch,
+    wanted: Column | None = None,
+    by_month: bool = False,
+    refusal: Column | None = None,
+) -> Intake:
     """Parse the documents once, into `scratch`, for a job that reads them several times.
 
-    Only the `wanted` saves are kept. With `by_month`, a filter on month reads no other month's files.
+    Every document is checked, but only the inputs of the `wanted` saves are read and kept. With `by_month`, a
+    filter on month reads no other month's files. `refusal` is a further flaw of a well-formed save, or null.
     """
-    is_save = F.expr("size(inputs) > 0") & (True if wanted is None else wanted)
+    is_save = F.col("has_entries") & (True if wanted is None else wanted)
     is_flawed = F.col("flaw").isNotNull()
-    parsed = parse(documents).where(is_flawed | is_save)
+    parsed = parse(documents).where(is_flawed | is_save).drop("has_entries")
+    if refusal is not None:
+        parsed = computed_once(parsed, inputs=F.col("inputs")).withColumn("flaw", F.coalesce("flaw", refusal))
     parsed = parsed.withColumns(
         {"json_string": F.when(is_flawed, F.col("json_string")), "month": F.when(~is_flawed, month_start(MODIFIED))}
     )

@@ -54,10 +54,10 @@ STORED_CELLS = f"""(
     ON COLUMNS(* EXCLUDE ({FIXED}, row_no)) INTO NAME input_name VALUE input_value)"""
 
 
-def _compared(start: str, end: str) -> str:
+def _compared(start: str, end: str, stored: str = STORED_CELLS) -> str:
     """Every cell of the merged table, with what the target and the batch have there."""
     return f"""(
-    WITH old AS MATERIALIZED {STORED_CELLS}, new AS MATERIALIZED {newest_cells(batch_between(start, end))},
+    WITH old AS MATERIALIZED {stored}, new AS MATERIALIZED {newest_cells(batch_between(start, end))},
     grid AS (
         SELECT *, unnest((SELECT list(input_name) FROM (SELECT input_name FROM old UNION SELECT input_name FROM new)))
                   AS input_name
@@ -71,14 +71,38 @@ def _compared(start: str, end: str) -> str:
     LEFT JOIN new ON new.calculation_oid = g.calculation_oid AND new.input_name = g.input_name)"""
 
 
+MERGED_CELL = """
+    calculation_oid, coalesce(CASE WHEN NOT is_held THEN new_created END, created_date) AS created_date,
+    coalesce(CASE WHEN NOT is_held THEN new_modified END, last_modified_date) AS last_modified_date,
+    input_name, coalesce(CASE WHEN NOT is_held THEN new_value END, old_value) AS input_value"""
+
+
 def _merged(start: str, end: str) -> str:
-    return f"""
-    SELECT calculation_oid, coalesce(CASE WHEN NOT is_held THEN new_created END, created_date) AS created_date,
-           coalesce(CASE WHEN NOT is_held THEN new_modified END, last_modified_date) AS last_modified_date,
-           input_name, coalesce(CASE WHEN NOT is_held THEN new_value END, old_value) AS input_value
-    FROM {_compared(start, end)}"""
+    return f"SELECT {MERGED_CELL} FROM {_compared(start, end)}"
 
 
+def _feed_run(number: int, start: str, end: str) -> str:
+    """One merge: the table's cells after it, and the rows that it wrote."""
+    return f"""
+    compared{number} AS MATERIALIZED {_compared(f"DATE '{start}'", f"DATE '{end}'", f"(FROM cells{number - 1})")},
+    cells{number} AS MATERIALIZED (
+        SELECT {MERGED_CELL}, dense_rank() OVER (ORDER BY calculation_oid, c.row_no) AS row_no FROM compared{number} c),
+    feed{number} AS (
+        SELECT {number} AS run_no, calculation_oid, if(row_no IS NULL, 'insert', 'update') AS merge_action,
+               new_created AS created_date, new_modified AS last_modified_date,
+               coalesce(string_agg(input_name, ',' ORDER BY input_name) FILTER (old_value <> new_value), '')
+                   AS changed_columns
+        FROM compared{number} c WHERE new_modified IS NOT NULL AND NOT is_held
+        GROUP BY calculation_oid, row_no, new_created, new_modified
+        HAVING row_no IS NULL OR changed_columns <> ''
+            OR bool_or(c.created_date <> new_created OR c.last_modified_date <> new_modified))"""
+
+
+CHANGE_FEED = f"""
+    WITH cells0 AS MATERIALIZED {STORED_CELLS}, {_feed_run(1, "2024-11-01", "2025-02-01")},
+    {_feed_run(2, "2025-01-20", "2025-03-04")}, {_feed_run(3, "2025-01-20", "2025-03-04")}
+    FROM feed1 UNION ALL FROM feed2 UNION ALL FROM feed3"""
+
 MERGE_RECENT = _merged(RESUME_DAY, "DATE '2025-03-04'")
 
 MERGE_RANGE = _merged("DATE '2024-12-01'", "DATE '2025-01-11'")

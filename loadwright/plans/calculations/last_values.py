@@ -9,7 +9,7 @@ from loadwright.functions.names import column_name, quoted
 from loadwright.operators.latest import latest
 from loadwright.plans.calculations.documents import take_in, valued_entries
 from loadwright.plans.calculations.parsing import CREATED, FIXED_COLUMNS, MODIFIED, OID
-from loadwright.plans.calculations.pivot import NOT_APPLICABLE, Pivot, input_columns
+from loadwright.plans.calculations.pivot import NOT_APPLICABLE, batch_columns, cells_of, input_columns, sparse_rows
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.tables import Table
 
@@ -36,10 +36,8 @@ def build_wide(documents: DataFrame, target: str) -> Table:
     with Scratch(documents.sparkSession) as scratch:
         intake = take_in(documents, scratch)
         intake.quarantine(table)
-        pivot = Pivot.of(intake.saves)
-        # A list holds each of the pivot's names once at most.
-        inputs = F.expr("collect_list(struct(raw_name AS name, value)) AS inputs")
-        table.overwrite(pivot.wide_rows(pivot.line_up(last_entries(intake.saves).groupBy(*FIXED_COLUMNS).agg(inputs))))
+        cells = cells_of(batch_columns(intake.saves))
+        table.overwrite(sparse_rows(last_entries(intake.saves)).selectExpr(*FIXED_COLUMNS, *cells))
     return table
 
 

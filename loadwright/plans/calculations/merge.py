@@ -2,28 +2,29 @@
 
 import logging
 from datetime import date
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.names import named, quoted
 from loadwright.functions.times import midnight, timestamp
 from loadwright.operators.calendars import DAY, months_between, next_month
 from loadwright.operators.constraints import enforce
-from loadwright.operators.merges import upsert
+from loadwright.operators.joins import lookup_join
+from loadwright.operators.merges import partitions_holding, rebuild_keys
+from loadwright.plans.calculations import pivot
+from loadwright.plans.calculations.changes import compare, stage_feed
 from loadwright.plans.calculations.documents import take_in
-from loadwright.plans.calculations.parsing import CREATED, MODIFIED, OID
-from loadwright.plans.calculations.pivot import Pivot, input_columns
+from loadwright.plans.calculations.parsing import FIXED_COLUMNS, MODIFIED, OID
 from loadwright.plans.calculations.table import add_input_columns, open_wide, wide_constraints
 from loadwright.plans.modes import Mode, check_range, utc_today
+from loadwright.plans.progress import Progress
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.tables import Marks, Table
 
 log = logging.getLogger(__name__)
 
-MERGED_MONTHS = "merged_months"
-
 
 class MergeWindow(NamedTuple):
     """The saves modified from the day `start` until the day `end`, which is left out."""
@@ -32,11 +33,10 @@ class MergeWindow(NamedTuple):
     end: date
 
     def covers(self) -> Column:
-        return (F.col(MODIFIED) >= timestamp(midnight(self.start))) & ~self.is_past(F.col(MODIFIED))
+        return (F.col(MODIFIED) >= timestamp(midnight(self.start))) & (F.col(MODIFIED) < self.end_time())
 
-    def is_past(self, time: Column) -> Column:
-        """Whether `time` lies beyond the window."""
-        return time >= timestamp(midnight(self.end))
+    def end_time(self) -> Column:
+        return timestamp(midnight(self.end))
 
 
 class MergeReport(NamedTuple):
@@ -62,13 +62,16 @@ def merge_calculations(
     start: date,
     end: date | None = None,
     today: date | None = None,
+    run_no: int | None = None,
 ) -> MergeReport:
     """Merge each calculation's newest save within a window into the wide table at `target`.
 
     In auto mode the window resumes on the day of the last merged save; in range mode it is the
     days `start` to `end`. New inputs become new columns. A stored row takes the save's times and
     all columns of the batch, unless it was modified after the window; columns that no save of
-    the batch has keep their values. Rows and new columns are published in one step.
+    the batch has keep their values. Only months in which a row really changes are rewritten, and rows
+    and new columns are published in one step. With a `run_no`, the same step records each written row
+    in the change feed.
     """
     table = open_wide(documents.sparkSession, target)
     if Mode(mode) is Mode.AUTO:
@@ -80,7 +83,8 @@ def merge_calculations(
     with Scratch(table.spark) as scratch:
         intake = take_in(documents, scratch, window.covers())
         intake.quarantine(table)
-        report = MergeReport(window, _merge_saves(table, intake.saves, window, scratch), intake.flawed_count)
+        new_columns = _merge_saves(table, intake.saves, window, scratch, run_no=run_no)
+    report = MergeReport(window, new_columns, intake.flawed_count)
     log.info(report.status)
     return report
 
@@ -90,41 +94,70 @@ def backfill_calculations(
 ) -> list[date]:
     """Merge the months from `start` to `end` that are not merged yet, in order, and return them.
 
-    A month is published together with the note that it is merged, so a run can stop or die
-    anywhere. `max_months` ends a run early, to fit a maintenance window.
+    A month is published together with the note how far it is merged, so a run can stop or die
+    anywhere, and a month that was still open is merged again by a run that reaches further.
+    `max_months` ends a run early, to fit a maintenance window.
     """
     check_range(start, end)
     table = open_wide(documents.sparkSession, target)
-    merged = table.marks.get(MERGED_MONTHS, [])
-    months = list(islice((month for month in months_between(start, end) if str(month) not in merged), max_months))
+    progress = Progress(table, next_month, min(end, utc_today()))
+    months = progress.pending(months_between(start, end))[:max_months]
     if not months:
         return []
     with Scratch(table.spark) as scratch:
         intake = take_in(documents, scratch, MergeWindow(months[0], next_month(months[-1])).covers(), by_month=True)
-        if not merged:
-            # Flawed documents belong to no month; a restart must not set them aside again.
-            intake.quarantine(table)
+        intake.quarantine(table)
         for month in months:
-            merged = [*merged, str(month)]
             saves, window = intake.saves.where(F.col("month") == month), MergeWindow(month, next_month(month))
-            _merge_saves(table, saves, window, scratch, {MERGED_MONTHS: merged})
+            _merge_saves(table, saves, window, scratch, progress.marks([month]))
     return months
 
 
 def _merge_saves(
-    table: Table, saves: DataFrame, window: MergeWindow, scratch: Scratch, marks: Marks = None
+    table: Table,
+    saves: DataFrame,
+    window: MergeWindow,
+    scratch: Scratch,
+    marks: Marks = None,
+    run_no: int | None = None,
 ) -> list[str]:
     """Merge the saves, and return the columns that this added."""
-    pivot = Pivot.of(saves)
-    if not pivot.columns:
+    columns, batch = pivot.batch_columns(saves), pivot.newest_rows(saves).drop(pivot.RAW_INPUTS)
+    if not columns:
         if marks:
             table.write(marks=marks)
         return []
-    new_columns = add_input_columns(table, pivot.columns)
-    batch = pivot.wide_rows(pivot.line_up_newest(saves), input_columns(table.schema.names))
-    if table.partitions:
-        updating, update_if = [CREATED, MODIFIED, *pivot.columns], ~window.is_past(F.col(MODIFIED))
-        upsert(table, scratch.keep(batch), [OID], updating, update_if, marks)
-    else:
-        table.write(batch, check=lambda stored: enforce(wide_constraints(stored)), marks=marks)
+    if not table.partitions and run_no is None:
+        new_columns = add_input_columns(table, columns)
+        rows = batch.selectExpr(*FIXED_COLUMNS, *pivot.cells_of(pivot.input_columns(table.schema.names)))
+        # Input columns cannot be null, so only the fixed ones are read back.
+        table.write(rows, check=lambda stored: enforce(wide_constraints(stored.select(*FIXED_COLUMNS))), marks=marks)
+        return new_columns
+
+    batch = scratch.keep(batch)
+    compared = compare(table.read(partitions_holding(table, batch, [OID])), batch, columns, window.end_time())
+    changes, size = scratch.keep_and_measure(compared.where("merge_action IN ('insert', 'update')"), rows=F.count("*"))
+    new_columns = add_input_columns(table, columns)
+    if size["rows"]:
+        feed_marks = {} if run_no is None else stage_feed(table, changes, run_no)
+        _write_changes(table, batch, changes, columns, {**(marks or {}), **feed_marks})
+    elif marks or new_columns:
+        table.write(marks=marks)
     return new_columns
+
+
+def _write_changes(table: Table, batch: DataFrame, changes: DataFrame, columns: list[str], marks: Marks) -> None:
+    updates = changes.where("merge_action = 'update'")
+    inserts = changes.where("merge_action = 'insert'").select(*map(named, batch.columns))
+    others = sorted(set(pivot.input_columns(table.schema.names)) - set(columns))
+
+    def merged(outdated: DataFrame) -> DataFrame:
+        updated = lookup_join(outdated.selectExpr(OID, *map(quoted, others)), batch, [OID])
+        kept = (f"coalesce({quoted(name)}, '{pivot.NOT_APPLICABLE}') AS {quoted(name)}" for name in others)
+        rows = updated.unionByName(inserts, allowMissingColumns=True)
+        return rows.selectExpr(*FIXED_COLUMNS, *kept, *pivot.cells_of(columns))
+
+    months = table.partitions_of(updates.select(F.col("old_modified").alias(MODIFIED)))
+    scope = updates.groupBy(OID).agg(F.max("old_modified").alias("last-outdated"))
+    is_outdated = F.col(MODIFIED) <= named("last-outdated")
+    rebuild_keys(table, scope, [OID], merged, condition=is_outdated, partitions=months, marks=marks)

@@ -7,132 +7,77 @@ A document is one save of a calculation:
 
 It is well-formed if it is one complete object with that id and both times. Its entries are the
 elements of inputs whose name is a non-empty string. An entry's value is the content of a string,
-or else the JSON as it was written. A time outside the years 1 to 9999 counts as missing. JSON does
-not define an object that repeats a key, and a document with one may be refused.
+or else the JSON as it was written. Where an object repeats a key, the last one counts.
 
-`from_json` reads nearly all documents. But it takes the number 5 for the name '5', turns 1.50 into
-1.5 and gives up an array over one stray element. A document that may hold any such thing is read
-again as a variant, which knows the type of every value and takes three times as long.
+Most documents are plain: they follow, from first character to last, a grammar so narrow that
+`from_json` reads them as written, and they never leave the JVM. The exact reader takes all others.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions import json_text
 from loadwright.functions.times import from_epoch_millis
+from loadwright.operators.projections import computed_once
 from loadwright.operators.sizes import spread
+from loadwright.plans.calculations.exact_reader import read_exactly
 
 OID, CREATED, MODIFIED = "calculation_oid", "created_date", "last_modified_date"
 FIXED_COLUMNS = [OID, CREATED, MODIFIED]
 
-# Both readers stop after the first value, so each reads the document inside a frame: only finding
-# this mark behind it shows that nothing else follows.
-END_MARK = "end of document"
-
-FRAME_SCHEMA = """
-    documents array<struct<
-        _id: struct<`$oid`: string>,
-        created_date: struct<`$date`: bigint>,
-        last_modified_date: struct<`$date`: bigint>,
-        inputs: array<struct<name: string, value: string>>>>,
-    mark string,
-    unreadable string"""
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-
-# Numbers that a double prints as they were written: not -0, 1e3, 1.50, 0.0001 or 12345678.9.
-PLAIN_NUMBER = r"(?!-0(?!\.)|-?0\.000)-?(?:\d{1,7}+\.(?:\d{1,8}+(?<!0)|0)|\d++)(?![.\deE])"
-# Arrays and objects without nesting, escapes or characters that Spark would write as escapes.
-PLAIN_COLLECTION = rf'[\[{{](?:"[ !#-\[\]-퟿]*+"|[\s,:]|true|false|null|{PLAIN_NUMBER})*+[\]}}]'
-# Text that `from_json` may not read faithfully.
-NEEDS_CARE = [
-    r'"\$oid"\s*+:\s*+[^"]',
-    r'"name"\s*+:\s*+[^"]',
-    rf'"value"\s*+:\s*+(?!["tfn]|{PLAIN_NUMBER}|{PLAIN_COLLECTION})',
-]
-
-
-def parse(documents: DataFrame) -> DataFrame:
-    """Each document with its id, times, inputs and flaw, which is null if it is well-formed.
-
-    inputs holds the entries, each with name and value. No document can make this fail.
+# The grammar of plain documents, in which ~ stands for any spacing. Its loops are possessive and need no stack.
+CHARACTERS = r'[^"\\\x00-\x1f]'
+STRING = rf'"(?:{CHARACTERS}++|\\["\\/bfnrt]|\\u(?![dD])\p{{XDigit}}{{4}})*+"'
+# Numbers that a double or a long prints as they were written: not -0, 1e3, 1.50, 0.0001 or 12345678.9.
+NUMBER = r"(?!-0(?!\.)|-?0\.000|-?0\d)-?(?:\d{1,7}+\.(?:\d{1,8}+(?<!0)|0)|\d{1,18}+)"
+# Inside an array or object, Spark would write some escapes and characters in another way.
+INNER_STRING = r'"[\x20\x21\x23-\x5b\x5d-\x{d7ff}]*+"'
+INNER_VALUE = rf"(?:{INNER_STRING}|{NUMBER}|true|false|null)"
+INNER_MEMBER = rf"{INNER_STRING}~:~{INNER_VALUE}"
+FLAT = rf"\[~(?:{INNER_VALUE}~(?:,~{INNER_VALUE}~)*+)?\]|\{{~(?:{INNER_MEMBER}~(?:,~{INNER_MEMBER}~)*+)?\}}"
+VALUE = rf"(?:{STRING}|{NUMBER}|true|false|null|{FLAT})"
+ENTRY = rf'\{{~"name"~:~(?!""){STRING}~,~"value"~:~{VALUE}~\}}'
+TIME = r'\{~"\$date"~:~([1-9]\d{0,14})~\}'
+HEAD = rf'\A~\{{~"_id"~:~\{{~"\$oid"~:~"({CHARACTERS}*+)"~\}}~,~"created_date"~:~{TIME}~,~"last_modified_date"~:~{TIME}'
+OTHER_MEMBER = rf'(?!"(?:_id|created_date|last_modified_date|inputs)"){INNER_STRING}~:~{VALUE}'
+DOCUMENT = rf'{HEAD}~,~"inputs"~:~\[~{ENTRY}~(?:,~{ENTRY}~)*+\]~(?:,~{OTHER_MEMBER}~)*+\}}~\z'
+SPACING = r"[ \t\n\r]*+"
+# No key or string of a shorter document reaches a limit of Spark's JSON reader.
+PLAIN_BYTES = 50_000
+
+NAMES_AND_VALUES = """if(
+    is_plain,
+    from_json(json_string, 'inputs array<struct<name: string, value: string>>').inputs,
+    transform(exact.inputs, entry -> named_struct('name', entry.name, 'value', entry.value)))"""
+
+
+def parse(documents: DataFrame, with_types: bool = False) -> DataFrame:
+    """Each document with its id, times, flaw (null if it is well-formed), has_entries and inputs.
+
+    inputs holds the entries, each with name and value. Those of a plain document are only read if it passes
+    the filters on the other columns. `with_types` adds each value's JSON type, which only the exact reader knows.
+    No document can make this fail.
     """
-    frame = F.concat(F.lit('{"documents":['), "json_string", F.lit(f'],"mark":"{END_MARK}"}}'))
-    variant = F.expr(f"""if(is_plain, NULL, try_parse_json(concat('[', json_string, ',"{END_MARK}"]')))""")
-    fields = F.when(F.col("is_plain"), _plain_fields()).otherwise(_variant_fields())
-    read = (
-        spread(documents)
-        .select("json_string", F.from_json(frame, FRAME_SCHEMA, STRICT_JSON).alias("frame"))
-        .withColumn("document", F.get("frame.documents", 0))
-        .withColumn("is_plain", _is_plain())
-        .withColumn("variant", variant)
-        # A generator's output is computed once; plain columns would be parsed again in every filter.
-        .select("json_string", F.inline(F.array(fields)))
-        .withColumns({time: from_epoch_millis(F.col(time)) for time in (CREATED, MODIFIED)})
+    text = F.col("json_string")
+    is_plain = F.lit(False) if with_types else (F.octet_length(text) < PLAIN_BYTES) & text.rlike(_spaced(DOCUMENT))
+    routed = computed_once(spread(documents).select(text), is_plain=is_plain)
+    read = routed.withColumn("exact", read_exactly(F.when(~F.col("is_plain"), text)))
+
+    def head(group: int, field: str, sql_type: str) -> Column:
+        plain = F.regexp_extract(text, _spaced(HEAD), group).cast(sql_type)
+        return F.when(F.col("is_plain"), plain).otherwise(F.col(f"exact.{field}"))
+
+    read = computed_once(
+        read,
+        oid=head(1, "oid", "string"),
+        created=head(2, "created", "bigint"),
+        modified=head(3, "modified", "bigint"),
+        flaw=F.expr("if(json_string IS NULL, 'null_document', exact.flaw)"),
+        has_entries=F.expr("coalesce(is_plain OR size(exact.inputs) > 0, false)"),
     )
-    flaw = f"""CASE
-        WHEN json_string IS NULL THEN 'null_document'
-        WHEN NOT is_object THEN 'not_json_object'
-        WHEN {OID} IS NULL THEN 'no_oid'
-        WHEN {CREATED} IS NULL THEN 'no_created'
-        WHEN {MODIFIED} IS NULL THEN 'no_modified' END AS flaw"""
-    return read.selectExpr("json_string", *FIXED_COLUMNS, "inputs", flaw)
-
-
-def _is_plain() -> Column:
-    """Whether `from_json` has read the document in full and faithfully, and every input in it is an entry."""
-    is_plain = F.expr(
-        f"""frame.unreadable IS NULL AND frame.mark <=> '{END_MARK}' AND size(frame.documents) <=> 1
-            AND array_contains(document.inputs.name, '') <=> false"""
-    )
-    for pattern in NEEDS_CARE:
-        is_plain &= ~F.col("json_string").rlike(pattern)
-    return is_plain
-
-
-def _plain_fields() -> Column:
-    return F.expr(
-        f"""struct(
-            true AS is_object,
-            document._id.`$oid` AS {OID},
-            document.created_date.`$date` AS {CREATED},
-            document.last_modified_date.`$date` AS {MODIFIED},
-            document.inputs AS inputs)"""
-    )
-
-
-def _variant_fields() -> Column:
-    is_object = F.col("json_string").rlike(r"^\s*\{") & _typed_field("$[1]", "string").eqNullSafe(END_MARK)
-    return F.struct(
-        is_object.alias("is_object"),
-        _typed_field('$[0]._id["$oid"]', "string").alias(OID),
-        _typed_field('$[0].created_date["$date"]', "bigint").alias(CREATED),
-        _typed_field('$[0].last_modified_date["$date"]', "bigint").alias(MODIFIED),
-        _variant_entries().alias("inputs"),
-    )
-
-
-def _typed_field(path: str, sql_type: str) -> Column:
-    """The field if it has that very type; a cast alone would also take 5 for '5'."""
-    value = f"try_variant_get(variant, '{path}')"
-    return F.expr(f"if(schema_of_variant({value}) = '{sql_type.upper()}', try_cast({value} AS {sql_type}), NULL)")
-
-
-def _variant_entries() -> Column:
-    """A variant respells numbers and sorts keys, so values other than strings are cut from the text."""
-    elements = F.try_variant_get("variant", "$[0].inputs", "array<struct<name: variant, value: variant>>")
-    texts = json_text.elements(json_text.member(json_text.compact(F.col("json_string")), "inputs"))
-    written_values = F.transform(texts, lambda text: json_text.member(text, "value"))
+    times = [from_epoch_millis(F.col("created")).alias(CREATED), from_epoch_millis(F.col("modified")).alias(MODIFIED)]
+    inputs = F.expr("exact.inputs" if with_types else NAMES_AND_VALUES).alias("inputs")
+    return read.select(text, F.col("oid").alias(OID), *times, "flaw", "has_entries", inputs)
 
-    def entry(element: Column, written: Column) -> Column:
-        name, value = element["name"], element["value"]
-        return F.struct(
-            F.when(F.schema_of_variant(name) == "STRING", name.cast("string")).alias("name"),
-            F.when(written.rlike(r"^[-\d\[{]"), written).otherwise(value.cast("string")).alias("value"),
-        )
 
-    entries = F.zip_with(elements, F.coalesce(written_values, F.array()), entry)
-    return F.coalesce(F.filter(entries, lambda found: found["name"] != ""), F.array())
+def _spaced(grammar: str) -> str:
+    return grammar.replace("~", SPACING)

@@ -1,106 +1,86 @@
-"""From saves to wide rows and back: which save wins, and how its values become cells."""
+"""From saves to wide rows and back: which save wins, and how its values become cells.
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+Until it is written a row stays sparse, with a map of just its own cells, so its cost does not follow the table's width.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConstraintError, TooManyRowsError
-from loadwright.functions.literals import constant_array
-from loadwright.functions.names import column_name, named, quoted
-from loadwright.plans.calculations.documents import UNKNOWN
+from loadwright.errors import ConstraintError
+from loadwright.functions.names import column_name, named, quoted, sql_text
+from loadwright.operators.latest import latest
+from loadwright.operators.skew import HotKeys
+from loadwright.plans.calculations.documents import valued_entries
 from loadwright.plans.calculations.parsing import CREATED, FIXED_COLUMNS, MODIFIED, OID
 from loadwright.sources.small import collect_small
 
 # What stands in a cell whose input is empty or was not sent.
 NOT_APPLICABLE = "not applicable"
+# A sparse row's map from column to text, and the entries that it was made from.
+CELLS, RAW_INPUTS = "input-cells", "raw-inputs"
 
 MAX_INPUT_NAMES = 10_000
 
 
-@dataclass(frozen=True)
-class Pivot:
-    """The input names found in some saves, each with the column that it falls into.
+def batch_columns(saves: DataFrame) -> list[str]:
+    """The columns that the saves' inputs fall into, in ascending order."""
+    names = saves.select(F.explode("inputs.name").alias("name")).distinct()
+    found = collect_small(names.select(column_name(F.col("name"))).distinct(), MAX_INPUT_NAMES, "input columns")
+    columns = sorted(column for (column,) in found)
+    if clashes := set(columns) & set(FIXED_COLUMNS):
+        raise ConstraintError(f"inputs would overwrite the fixed columns {sorted(clashes)}")
+    return columns
 
-    On its way to a wide row a save has its values lined up: an array with one place per name.
-    """
 
-    column_of: Mapping[str, str]
-
-    @classmethod
-    def of(cls, saves: DataFrame) -> "Pivot":
-        column_of = input_names(saves)
-        if clashes := set(column_of.values()) & set(FIXED_COLUMNS):
-            raise ConstraintError(f"inputs would overwrite the fixed columns {sorted(clashes)}")
-        return cls(column_of)
-
-    def with_names(self, column_of: Mapping[str, str]) -> "Pivot":
-        """This pivot with further names, such as those of earlier batches."""
-        united = {**column_of, **self.column_of}
-        if len(united) > MAX_INPUT_NAMES:
-            raise TooManyRowsError(f"more than {MAX_INPUT_NAMES:,} input names")
-        return Pivot(united)
-
-    @property
-    def columns(self) -> list[str]:
-        return sorted(set(self.column_of.values()))
-
-    def line_up(self, saves: DataFrame) -> DataFrame:
-        """Each save with its values lined up. Where it repeats a name, the smallest value wins."""
-        ordered = f"sort_array(transform(inputs, i -> struct(i.name, coalesce(i.value, '{UNKNOWN}') AS value)))"
-        # As a generator's output, the two arrays are made once per save and not once per name.
-        arrays = "inline(array(struct(inputs.name, inputs.value))) AS (name, value)"
-        apart = saves.withColumn("inputs", F.expr(ordered)).selectExpr(*FIXED_COLUMNS, arrays)
-        values = F.transform(self._names(), lambda name: F.get("value", F.array_position("name", name).cast("int") - 1))
-        return apart.select(*FIXED_COLUMNS, values.alias("lined_up"))
-
-    def line_up_newest(self, saves: DataFrame) -> DataFrame:
-        """Each calculation with the values of its newest save. Among saves that tie, the smallest value wins."""
-        smallest = ", ".join(f"min(lined_up[{place}])" for place in range(len(self.column_of)))
-        ties = self.line_up(newest_saves(saves)).groupBy(*FIXED_COLUMNS)
-        return ties.agg(F.expr(f"CAST(array({smallest}) AS array<string>) AS lined_up"))
-
-    def wide_rows(self, lined_up: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Replace the lined-up values by the given input columns, or by those of the names.
-
-        Spellings that share a column have their distinct values run together, in ascending order.
-        """
-        values = {column: [] for column in (self.columns if columns is None else columns)}
-        for place, column in enumerate(self.column_of.values()):
-            values[column].append(f"lined_up[{place}]")
-        others = [quoted(name) for name in lined_up.columns if name != "lined_up"]
-        return lined_up.selectExpr(*others, *(f"{_cell(own)} AS {quoted(column)}" for column, own in values.items()))
-
-    def as_inputs(self) -> Column:
-        """Lined-up values as the inputs of a save again."""
-        pairs = F.arrays_zip(self._names(), "lined_up").cast("array<struct<name: string, value: string>>")
-        return F.filter(pairs, lambda pair: pair["value"].isNotNull())
-
-    def _names(self) -> Column:
-        return constant_array(self.column_of, "string")
-
-
-def _cell(values: Sequence[str]) -> str:
-    text = values[0] if len(values) == 1 else f"array_join(sort_array(array_distinct(array({', '.join(values)}))), '')"
-    return f"if({text} <> '', {text}, '{NOT_APPLICABLE}')"
-
-
-def input_names(saves: DataFrame) -> dict[str, str]:
-    """The names that the saves use, in ascending order, each with its column."""
-    names = saves.select(F.explode("inputs.name").alias("name")).distinct()
-    return dict(sorted(collect_small(names.select("name", column_name(F.col("name"))), MAX_INPUT_NAMES, "input names")))
+def refusal() -> Column:
+    """Why `batch_columns` would raise over this one save, or null."""
+    clashes = F.exists("inputs.name", lambda name: column_name(name).isin(FIXED_COLUMNS))
+    too_many = F.size(F.array_distinct("inputs.name")) > MAX_INPUT_NAMES
+    return F.when(clashes, "reserved_input_name").when(too_many, "too_many_inputs")
 
 
 def newest_saves(saves: DataFrame) -> DataFrame:
     """Each calculation's newest save, or all that tie for it.
 
-    Copies and older saves both drop out before they are shuffled, so a calculation that is saved
-    very often sends only a few rows from each task.
+    A task drops the saves for which it holds a newer one before the shuffle. Those of a
+    calculation with very many saves are not shuffled at all, since all of them might tie.
+    """
+    saves, hot = saves.select(*FIXED_COLUMNS, "inputs"), HotKeys.of(saves, [OID])
+    place = F.rank().over(Window.partitionBy(OID).orderBy(F.desc(MODIFIED), F.desc(CREATED)))
+    usual = saves.where(~hot.include([OID])) if hot else saves
+    ranked = usual.withColumn("place", place).where("place = 1").drop("place")
+    if not hot:
+        return ranked
+    busy = saves.where(hot.include([OID]))
+    newest_times = latest(busy.select(*FIXED_COLUMNS), [OID], [MODIFIED, CREATED])
+    return ranked.unionByName(busy.join(F.broadcast(newest_times), FIXED_COLUMNS, "left_semi"))
+
+
+def newest_rows(saves: DataFrame) -> DataFrame:
+    """The sparse row of each calculation's newest save. Where saves tie or a name repeats, the smallest value wins."""
+    entries = valued_entries(newest_saves(saves)).groupBy(*FIXED_COLUMNS, "raw_name")
+    return sparse_rows(entries.agg(F.min("value").alias("value")))
+
+
+def sparse_rows(entries: DataFrame) -> DataFrame:
+    """Per id and times, the CELLS and RAW_INPUTS of entries that have each raw name once.
+
+    Spellings that share a column have their distinct values run together, in ascending order.
     """
-    newest_first = Window.partitionBy(OID).orderBy(F.desc(MODIFIED), F.desc(CREATED))
-    distinct = saves.select(*FIXED_COLUMNS, "inputs").distinct()
-    return distinct.withColumn("place", F.rank().over(newest_first)).where("place = 1").drop("place")
+    per_column = entries.groupBy(*FIXED_COLUMNS, column_name(F.col("raw_name")).alias("input_name"))
+    spellings = per_column.agg(F.expr("collect_list(struct(raw_name AS name, value)) AS inputs"))
+    text = "nullif(array_join(sort_array(array_distinct(inputs.value)), ''), '')"
+    return spellings.groupBy(*FIXED_COLUMNS).agg(
+        F.expr(f"map_from_entries(collect_list(struct(input_name, {text})))").alias(CELLS),
+        F.flatten(F.collect_list("inputs")).alias(RAW_INPUTS),
+    )
+
+
+def cells_of(columns: Sequence[str]) -> list[str]:
+    """SQL for these columns of a sparse row."""
+    return [f"coalesce({quoted(CELLS)}[{sql_text(name)}], '{NOT_APPLICABLE}') AS {quoted(name)}" for name in columns]
 
 
 def input_columns(columns: Sequence[str]) -> list[str]:

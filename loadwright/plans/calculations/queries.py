@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.calendars import DAY
 from loadwright.plans.calculations import audits, merge, pivot, reports
+from loadwright.plans.calculations.changes import read_feed
 from loadwright.plans.calculations.documents import saves_of
 from loadwright.plans.calculations.last_values import build_long, build_wide, split_report
 from loadwright.plans.calculations.parsing import FIXED_COLUMNS
@@ -23,6 +24,7 @@ from loadwright.sources.scratch import new_folder
 
 FIRST_DAY = date(2024, 11, 1)
 REPAIR_DAYS = (date(2024, 12, 1), date(2025, 1, 10))
+FEED_RUNS = [(FIRST_DAY, date(2025, 1, 31)), (date(2025, 1, 20), EXTRACT_DAY), (date(2025, 1, 20), EXTRACT_DAY)]
 SHOWN_INPUTS = ["product", "channel", "sum_insured", "driver_age", "post__code", "telematics_score"]
 
 
@@ -71,6 +73,14 @@ def merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that merging the days of each of the FEED_RUNS really wrote, with the columns that changed."""
+    documents, target = _documents(spark, data_dir), _working_copy(spark, data_dir)
+    for run_no, (start, end) in enumerate(FEED_RUNS, 1):
+        merge.merge_calculations(documents, target, mode=Mode.RANGE, start=start, end=end, run_no=run_no)
+    return read_feed(open_wide(spark, target)).drop("batch_no")
+
+
 def purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and times in the wide table after the calculations that the source has deleted were removed."""
     target = _working_copy(spark, data_dir)

@@ -1,17 +1,15 @@
 """Reports on the inputs of the calculations: their names, types, values and changes."""
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.literals import constant_map
 from loadwright.functions.names import column_name
 from loadwright.functions.times import month_start
+from loadwright.operators.joins import narrowed_to
 from loadwright.operators.ordered import Ordering
 from loadwright.plans.calculations.documents import entries_of, saves_of, valued_entries
 from loadwright.plans.calculations.parsing import MODIFIED, OID
-from loadwright.plans.calculations.pivot import input_names, newest_saves
+from loadwright.plans.calculations.pivot import newest_saves
 from loadwright.sources.scratch import Scratch
 
 # 2**14 registers give a distinct-count sketch a standard error of 0.8%.
@@ -21,29 +19,23 @@ SKETCH_BITS = 14
 def name_collisions(saves: DataFrame) -> DataFrame:
     """The columns that several spellings fall into, and the saves in which two of those meet.
 
-    The spellings are found first, so that only their entries are shuffled.
+    The spellings are found first, so that as a rule only their entries are shuffled.
     """
-    saves = Scratch(saves.sparkSession).keep(saves)
-    spellings = defaultdict(list)
-    for name, column in input_names(saves).items():
-        spellings[column].append(name)
-    shared = {column: names for column, names in spellings.items() if len(names) > 1}
-    raw_names = constant_map(shared, "string", "array<string>")[F.col("input_name")]
-    spelling = F.array_position(raw_names, F.col("raw_name"))
-
-    entries = entries_of(saves).where(F.col("raw_name").isin([name for names in shared.values() for name in names]))
-    per_save = entries.groupBy("input_name", OID, MODIFIED).agg((F.min(spelling) < F.max(spelling)).alias("collides"))
-    return per_save.groupBy("input_name").agg(
-        F.size(raw_names).cast("bigint").alias("spellings"),
-        F.array_join(raw_names, "|").alias("raw_names"),
-        F.count_distinct(OID).alias("oids"),
-        F.count_if("collides").alias("colliding_saves"),
-    )
+    scratch = Scratch(saves.sparkSession)
+    entries = entries_of(scratch.keep(saves))
+    names = entries.select("input_name", "raw_name").distinct().groupBy("input_name")
+    raw_names = F.array_join(F.sort_array(F.collect_list("raw_name")), "|")
+    shared = names.agg(F.count("*").alias("spellings"), raw_names.alias("raw_names"))
+    shared = scratch.keep(shared.where("spellings > 1"))
+    per_save = narrowed_to(entries, shared, ["input_name"]).groupBy("input_name", OID, MODIFIED)
+    per_column = per_save.agg((F.min("raw_name") < F.max("raw_name")).alias("collides")).groupBy("input_name")
+    uses = per_column.agg(F.count_distinct(OID).alias("oids"), F.count_if("collides").alias("colliding_saves"))
+    return shared.join(uses, "input_name")
 
 
 def input_sets(saves: DataFrame) -> DataFrame:
     """The calculations per set of columns that their newest save fills."""
-    newest = newest_saves(saves.withColumn("inputs", F.col("inputs.name")))
+    newest = newest_saves(Scratch(saves.sparkSession).keep(saves.withColumn("inputs", F.col("inputs.name"))))
     current = newest.select(OID, MODIFIED, F.explode("inputs").alias("raw_name")).groupBy(OID, MODIFIED)
     columns = F.sort_array(F.collect_set(column_name(F.col("raw_name"))))
     return (
@@ -70,24 +62,20 @@ def input_changes(saves: DataFrame) -> DataFrame:
 
 def input_profile(documents: DataFrame) -> DataFrame:
     """Per column, its entries by JSON type and its longest string, to see which columns could be typed."""
-    # String values keep their opening quote, so that a value's first character tells its type.
-    marked = F.regexp_replace("json_string", r'"value"\s*+:\s*+"', r'$0\\"')
-    value = F.col("value")
-    first = F.substring(value, 1, 1)
     counts = {
-        "null_values": value.isNull(),
-        "empty_strings": value == '"',
-        "other_strings": (first == '"') & (value != '"'),
-        "numbers": (first == "-") | first.between("0", "9"),
-        "booleans": first.isin("t", "f"),
-        "nested": first.isin("[", "{"),
+        "null_values": "type = 'null'",
+        "empty_strings": "type = 'string' AND value = ''",
+        "other_strings": "type = 'string' AND value <> ''",
+        "numbers": "type = 'number'",
+        "booleans": "type = 'boolean'",
+        "nested": "type = 'nested'",
     }
-    columns = entries_of(saves_of(documents.select(marked.alias("json_string")))).groupBy("input_name")
+    columns = entries_of(saves_of(documents, with_types=True)).groupBy("input_name")
     return columns.agg(
         F.count("*").alias("entries"),
         F.count_distinct(OID).alias("oids"),
-        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-        F.max(F.when(first == '"', F.length(value) - 1)).alias("max_string_length"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+        F.expr("max(if(type = 'string', length(value), NULL)) AS max_string_length"),
     )
 
 

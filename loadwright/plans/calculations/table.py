@@ -1,13 +1,14 @@
 """The wide table: one row per calculation, with a text column for every input ever seen."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from loadwright.errors import TooManyRowsError
 from loadwright.operators.constraints import any_null, constraint_report
 from loadwright.plans.calculations.parsing import CREATED, MODIFIED, OID
-from loadwright.plans.calculations.pivot import NOT_APPLICABLE
+from loadwright.plans.calculations.pivot import MAX_INPUT_NAMES, NOT_APPLICABLE, input_columns
 from loadwright.sources.tables import Partitioning, Table
 
 FIXED_SCHEMA = f"{OID} string, {CREATED} timestamp_ntz, {MODIFIED} timestamp_ntz"
@@ -27,8 +28,10 @@ def adopt_wide(rows: DataFrame, path: str) -> Table:
     return table
 
 
-def add_input_columns(table: Table, columns: Iterable[str]) -> list[str]:
+def add_input_columns(table: Table, columns: Sequence[str]) -> list[str]:
     """Give the table those of the columns that it lacks, and return them."""
+    if len({*input_columns(table.schema.names), *columns}) > MAX_INPUT_NAMES:
+        raise TooManyRowsError(f"{table.path} would have more than {MAX_INPUT_NAMES:,} input columns")
     return [name for name in columns if table.add_column(name, StringType(), f"'{NOT_APPLICABLE}'")]
 
 

@@ -16,7 +16,7 @@ def validate_documents(documents: DataFrame, output: str) -> DataFrame:
     `output`/verdict=quarantine with their text and outcome; `output` must be new. Distinct texts
     are counted by their SHA-256, so the texts themselves are not shuffled.
     """
-    outcome = F.coalesce("flaw", F.when(F.size("inputs") > 0, OK).otherwise("no_entries"))
+    outcome = F.coalesce("flaw", F.when(F.col("has_entries"), OK).otherwise("no_entries"))
     is_usable = F.col("outcome") == OK
     judged = parse(documents).withColumn("outcome", outcome)
     judged = judged.select(

@@ -5,42 +5,45 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions.names import quoted
 from loadwright.operators.merges import rebuild_keys
+from loadwright.plans.calculations import pivot
 from loadwright.plans.calculations.documents import take_in
 from loadwright.plans.calculations.parsing import FIXED_COLUMNS, OID
-from loadwright.plans.calculations.pivot import Pivot, input_columns
-from loadwright.plans.calculations.table import BY_MODIFIED_MONTH, FIXED_SCHEMA, add_input_columns
+from loadwright.plans.calculations.table import FIXED_SCHEMA, add_input_columns
 from loadwright.sources.scratch import Scratch
-from loadwright.sources.tables import Marks, Table
+from loadwright.sources.tables import Marks, Partitioning, Table
 from loadwright.streaming.feeds import Feed
 
 # Each row keeps the entries that it was made from: a save of the same millisecond may still arrive.
-RAW_INPUTS = "raw-inputs"
-# The mark that holds every input name so far, with its column.
-KNOWN_NAMES = "input_names"
+RAW_INPUTS = quoted(pivot.RAW_INPUTS)
 
 
-def open_streamed_wide(spark: SparkSession, target: str) -> Table:
-    schema = f"{FIXED_SCHEMA}, {quoted(RAW_INPUTS)} array<struct<name: string, value: string>>"
-    return Table(spark, target, schema, BY_MODIFIED_MONTH)
+def open_streamed_wide(spark: SparkSession, target: str, layout: Partitioning | None = None) -> Table:
+    return Table(spark, target, f"{FIXED_SCHEMA}, {RAW_INPUTS} array<struct<name: string, value: string>>", layout)
 
 
-def track_calculations(spark: SparkSession, feed: Feed, target: str, separator: str | None = None) -> StreamingQuery:
-    """Keep one wide row per calculation, made from its newest save alone. Older saves are ignored."""
-    documents = feed.lines(spark, separator).toDF("json_string")
-    return feed.load(documents, lambda: open_streamed_wide(spark, target), _upsert_saves)
+def track_calculations(
+    spark: SparkSession, feed: Feed, target: str, separator: str | None = None, buckets: int = 32
+) -> StreamingQuery:
+    """Keep one wide row per calculation, made from its newest save alone. Older saves are ignored.
+
+    A batch reads and rewrites only the `buckets` of its ids, so choose as many as keep one small. A save that
+    cannot become a row, as with an input named like a fixed column, is quarantined and the stream goes on.
+    """
+    documents, layout = feed.lines(spark, separator).toDF("json_string"), Partitioning.by_hash(OID, buckets)
+    return feed.load(documents, lambda: open_streamed_wide(spark, target, layout), _upsert_saves)
 
 
 def _upsert_saves(documents: DataFrame, table: Table, marks: Marks) -> None:
     with Scratch(table.spark) as scratch:
-        intake = take_in(documents, scratch)
-        intake.quarantine(table)
-        pivot = Pivot.of(intake.saves).with_names(table.marks.get(KNOWN_NAMES, {}))
-        add_input_columns(table, pivot.columns)
+        intake = take_in(documents, scratch, refusal=pivot.refusal())
+        intake.quarantine(table, seen_before=False)
+        add_input_columns(table, pivot.batch_columns(intake.saves))
 
         def rebuild(stored: DataFrame) -> DataFrame:
-            earlier = stored.selectExpr(*FIXED_COLUMNS, f"{quoted(RAW_INPUTS)} AS inputs")
-            newest = pivot.line_up_newest(earlier.unionByName(intake.saves.drop("month")))
-            return pivot.wide_rows(newest.withColumn(RAW_INPUTS, pivot.as_inputs()), input_columns(stored.columns))
+            earlier = stored.selectExpr(*FIXED_COLUMNS, f"{RAW_INPUTS} AS inputs")
+            newest = pivot.newest_rows(earlier.unionByName(intake.saves.drop("month")))
+            return newest.selectExpr(*FIXED_COLUMNS, RAW_INPUTS, *pivot.cells_of(pivot.input_columns(stored.columns)))
 
         scope = intake.saves.select(OID).distinct()
-        rebuild_keys(table, scope, [OID], rebuild, marks={**marks, KNOWN_NAMES: pivot.column_of})
+        buckets = table.partitions_of(scope) if table.partitions else []
+        rebuild_keys(table, scope, [OID], rebuild, partitions=buckets, marks=marks)

@@ -5,7 +5,9 @@ from datetime import date
 import pytest
 
 from loadwright.errors import ConstraintError, TooManyRowsError
+from loadwright.plans.calculations import merge as merging
 from loadwright.plans.calculations import pivot
+from loadwright.plans.calculations.changes import read_feed
 from loadwright.plans.calculations.documents import read_documents
 from loadwright.plans.calculations.merge import backfill_calculations, merge_calculations
 from loadwright.plans.calculations.purge import purge_deleted
@@ -42,7 +44,7 @@ def test_the_first_load_reads_text_files_and_orders_the_columns(spark, target, s
 
 
 def test_any_input_name_can_be_a_column(spark, target, merge):
-    names = ["${x}", "*", "`", "it's", "a\\", "a\nb", "a,b=c", "/*", "0", "_metadata", "lined_up", "name", "value", "🚗"]
+    names = ["${x}", "*", "`", "it's", "a\\", "a\nb", "a,b=c", "/*", "0", "_metadata", "old", "name", "value", "🚗"]
     for day in ("2025-01-01", "2025-02-01"):
         merge(document("a", day, {name: name + day for name in names}))
     cells = values(pivot.long_rows(open_wide(spark, target).read()), "input_name", "input_value")
@@ -92,6 +94,41 @@ def test_a_stopped_backfill_resumes_at_the_first_unmerged_month(spark, target, s
     assert values(open_wide(spark, target).side_table("quarantine").read(), "json_string") == ["{oops"]
 
 
+def test_a_backfill_that_reaches_further_merges_the_open_month_again(spark, target, stored):
+    early, late = document("a", "2025-01-05", {"x": "1"}), document("a", "2025-01-25", {"x": "2"})
+    january, february = date(2025, 1, 1), date(2025, 2, 1)
+    backfill_calculations(documents(spark, [early, "{oops"]), target, january, date(2025, 1, 10))
+    export = documents(spark, [early, late, "{oops"])
+    assert [backfill_calculations(export, target, january, february) for _ in range(2)] == [[january, february], []]
+    assert stored("x") == [("a", "2")]
+    assert open_wide(spark, target).side_table("quarantine").read().count() == 1
+
+
+def test_a_repeated_merge_writes_nothing_and_a_changed_row_only_its_month(spark, target, merge):
+    export = [document("a", "2024-12-05", {"x": 1}), document("b", "2025-01-05", {"x": 1}), "{oops", "{oops", None]
+    everything = {"mode": "range", "end": TODAY}
+    merge(*export, **everything)
+    before = open_wide(spark, target)
+    assert merge(*export, **everything).quarantined == 3
+    assert (open_wide(spark, target).version, before.superseded_folders()) == (1, [])
+    merge(*export, document("b", "2025-01-06", {"x": 2}), "{oops", **everything)
+    assert open_wide(spark, target).superseded_folders() == before.folders(["202501"])
+    assert values(before.side_table("quarantine").read(), "json_string") == [None, *["{oops"] * 3]
+
+
+def test_the_feed_shows_only_what_reached_the_table(spark, target, merge, monkeypatch):
+    def feed(after_batch=0):
+        return values(read_feed(open_wide(spark, target), after_batch), "run_no", "merge_action", "changed_columns")
+
+    merge(document("a", "2025-01-01", {"x": 1, "y": ""}), run_no=1)
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(merging, "rebuild_keys", lambda *_, **__: 1 / 0)
+        merge(document("a", "2025-01-02", {"x": 2}), run_no=2)
+    assert feed() == [(1, "insert", "x")]
+    merge(document("a", "2025-01-03", {"x": 1, "y": 3, "z": 4}), run_no=3)
+    assert feed(after_batch=1) == [(3, "update", "y,z")]
+
+
 def test_a_purge_spares_flawed_and_newer_calculations_and_refuses_too_many(spark, target, merge, stored):
     settled = [document(oid, "2025-01-01", {"x": 1}) for oid in ("kept", "flawed", "gone")]
     merge(*settled, document("newer", "2025-03-03", {"x": 1}))

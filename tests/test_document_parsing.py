@@ -1,18 +1,19 @@
 """All documents here are made up for the tests, the broken ones included."""
 
 import json
+import re
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadwright.functions.times import MILLIS_RANGE
 from loadwright.plans.calculations.documents import entries_of, saves_of
 from loadwright.plans.calculations.parsing import parse
+from loadwright.plans.calculations.reports import input_profile, name_collisions
 from tests.support import document, documents, values
 
 SOUND = document("a", "2025-01-01", {"x": "placeholder"})
-EARLIEST, LATEST = MILLIS_RANGE
 
 
 def value_texts(spark, literals):
@@ -28,7 +29,11 @@ def test_each_document_gets_its_first_flaw(spark):
         **dict.fromkeys(["{}", '{"_id": "a"}', SOUND.replace('"a"', "5")], "no_oid"),
         SOUND.replace("1730419200000", '"1730419200000"'): "no_created",
         SOUND.replace("1735689600000", "1735689600000.0"): "no_modified",
-        SOUND.replace("1735689600000", "9" * 18): "no_modified",
+        **dict.fromkeys(SOUND.replace("1735689600000", far) for far in ("253402300800000", "9" * 18, "-" + "9" * 5000)),
+        SOUND + '],"mark":"end of document"} junk': "not_json_object",
+        **{SOUND.replace('"placeholder"', value): "not_json_object" for value in ("NaN", "[-Infinity]", "01", "[1,]")},
+        **dict.fromkeys(SOUND.replace('"placeholder"}]', f'{number}}}], "x": 1, "x": 2') for number in ("1.5", "1.50")),
+        SOUND[:-1] + ', "_id": 5}': "no_oid",
         f"\n {SOUND}\t": None,
     }
     assert dict(values(parse(documents(spark, flaws)), "json_string", "flaw")) == flaws
@@ -41,6 +46,21 @@ def test_values_are_kept_as_written(spark):
     assert value_texts(spark, [*as_written, *changed]) == [*as_written, *changed.values()]
 
 
+def test_no_depth_and_no_spelling_of_a_key_changes_a_value(spark):
+    deep = "[" * 30_000 + '{"z":1.50,"a":2}' + "]" * 30_000
+    inputs = f'[{{"name":"deep","value":{deep}}},{{"name":"near","value":1,"\\u0076alue":1.50}}]'
+    export = documents(spark, [SOUND[:-1] + f',"other":{deep},"inputs":{inputs}}}'])
+    assert values(entries_of(saves_of(export)), "raw_name", "value") == [("deep", deep), ("near", "1.50")]
+    profile = values(input_profile(export), "input_name", "entries", "numbers", "nested")
+    assert profile == [("deep", 1, 0, 1), ("near", 1, 1, 0)]
+
+
+def test_collisions_are_found_among_more_names_than_a_table_may_have(spark):
+    inputs = {f"name {number}": number for number in range(10_001)} | {"Name.7": 0}
+    found = name_collisions(saves_of(documents(spark, [document("a", "2025-01-01", inputs)])))
+    assert found.collect() == [("name_7", 2, "Name.7|name 7", 1, 1)]
+
+
 def test_numbers_of_any_length_are_kept_as_written(spark):
     random = Random(0)
 
@@ -79,10 +99,27 @@ class Number(str):
     """A JSON number as it was written."""
 
 
+def decode_with_texts(text):
+    """The text's value, and for the id of each array and object in it, its text without spacing."""
+    written, decoder = {}, json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=int)
+
+    def recording(parse_container):
+        def parse_and_record(text_and_place, *options):
+            value, end = parse_container(text_and_place, *options)
+            written[id(value)] = "".join(re.findall(r'"(?:\\.|[^"])*"|\S', text[text_and_place[1] - 1 : end]))
+            return value, end
+
+        return parse_and_record
+
+    decoder.parse_array, decoder.parse_object = recording(decoder.parse_array), recording(decoder.parse_object)
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    return decoder.decode(text), written
+
+
 def read_in_python(text):
-    """A document's flaw, or else its id and entries. Arrays and objects are given by their first character."""
+    """A document's flaw, or else its id and entries."""
     try:
-        found = json.loads(text, parse_int=Number, parse_float=Number)
+        found, written = decode_with_texts(text)
     except ValueError:
         return "not_json_object"
 
@@ -94,41 +131,32 @@ def read_in_python(text):
         return "no_oid" if isinstance(found, dict) else "not_json_object"
     for key, flaw in {"created_date": "no_created", "last_modified_date": "no_modified"}.items():
         time = member(found.get(key), "$date")
-        if not (isinstance(time, Number) and time.lstrip("-").isdigit() and EARLIEST <= int(time) <= LATEST):
+        if not (isinstance(time, Number) and time.lstrip("-").isdigit()):
             return flaw
     entries = []
     for element in inputs if isinstance(inputs, list) else []:
         name, value = member(element, "name"), member(element, "value")
         if type(name) is str and name:
-            entries.append((name, {bool: str(value).lower(), list: "[", dict: "{"}.get(type(value), value)))
-    return oid, abridged(entries)
-
-
-def repeats_a_key(text):
-    objects = []
-    try:
-        json.loads(text, object_pairs_hook=objects.append)
-    except ValueError:
-        return False
-    return any(len(dict(pairs)) < len(pairs) for pairs in objects)
-
-
-def abridged(entries):
-    return [(name, value[0] if value and value[0] in "[{" else value) for name, value in entries]
+            as_text = {bool: str(value).lower(), list: written.get(id(value)), dict: written.get(id(value))}
+            entries.append((name, as_text.get(type(value), value)))
+    return oid, entries
 
 
-def test_damaged_documents_read_as_they_do_in_python(spark):
+@pytest.mark.parametrize("exact_reader_only", [False, True])
+def test_damaged_documents_read_as_they_do_in_python(spark, exact_reader_only):
     random = Random(0)
     sound = document("a", "2025-01-01", {"n": 10.5, "s": 'q"', "b": True, "l": ["x", 1], "o": {"k": 0}, "z": None})
+    sound = sound[:-1] + ', "other": {"k": 0}, "k": 1}'
+    insertions = [*'{}[]",:\\ \t\n0-.eé🚗\x7f\'', "", "", "null", "{}", '"name":', '"value":', "\\u0061", "\\/"]
+    insertions += [f'"{key}": 1.0,' for key in ("k", "name", "value", "inputs", "$date", "$oid")]
 
     def damaged(text):
         start = random.randrange(len(text) + 1)
-        added = random.choice([*'{}[]",:\\ \t\n0-.e\'', "", "", "null", "{}", '"name":', '"value":'])
-        return text[:start] + added + text[start + random.choice([0, 0, 1, 1, 3, random.randrange(60)]) :]
+        dropped = random.choice([0, 0, 1, 1, 3, random.randrange(60)])
+        return text[:start] + random.choice(insertions) + text[start + dropped :]
 
-    texts = {damaged(sound) for _ in range(6000)} | {damaged(damaged(sound)) for _ in range(6000)}
-    parsed = parse(documents(spark, texts)).collect()
-    found = {row.json_string: row.flaw or (row.calculation_oid, abridged(row.inputs)) for row in parsed}
-    expected = {text: read_in_python(text) for text in texts if not repeats_a_key(text)}
+    texts = {damaged(sound) for _ in range(12_000)} | {damaged(damaged(sound)) for _ in range(6000)}
+    parsed = parse(documents(spark, texts), with_types=exact_reader_only).drop("created_date", "last_modified_date")
+    found = {r.json_string: r.flaw or (r.calculation_oid, [entry[:2] for entry in r.inputs]) for r in parsed.collect()}
     assert len(found) == len(texts)
-    assert {text: (found[text], reading) for text, reading in expected.items() if found[text] != reading} == {}
+    assert {text: (found[text], reading) for text in texts if found[text] != (reading := read_in_python(text))} == {}

@@ -188,9 +188,11 @@ def test_time_functions_ignore_the_session_time_zone(spark):
             seconds_between("b", "a"),
             week_start("a"),
             from_epoch_millis(F.lit(1741487400001)),
-            from_epoch_millis(F.lit(2**62)),
+            F.array(*(F.year(from_epoch_millis(F.lit(far))) for far in (253402300800000, 2**62, -(2**62)))),
         )
-        assert tuple(found.first()) == (10800, -10801, date(2025, 3, 3), at("2025-03-09T02:30:00.001"), None)
+        *near, far_years = found.first()
+        assert near == [10800, -10801, date(2025, 3, 3), at("2025-03-09T02:30:00.001")]
+        assert far_years == [10_000, 294_247, -290_308]
 
 
 def test_amounts_keep_their_tenth_decimal(spark):
