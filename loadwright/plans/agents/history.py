@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.constraints import repeated_keys, require_unique
-from loadwright.operators.latest import latest, latest_with_ties
-from loadwright.plans.agents.messages import POSITION, newest_per, quarantine_unreadable, readable
+from loadwright.operators.latest import latest_with_ties
+from loadwright.plans.agents.messages import POSITION, RECENCY, newest_per, quarantine_unreadable, readable
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.small import MAX_DAYS, collect_small, small_table
 from loadwright.sources.tables import Table
@@ -16,38 +16,45 @@ STAGING_GRAIN = ["id", "k_partition", "date_start"]
 DECLARED_KEY = ["id", "date_start", "date_end"]
 
 
-def build_staging(landed: DataFrame, target: str) -> Table:
+def build_staging(landed: DataFrame, target: str, view: str | None = None) -> Table:
     """Replace the staging table: the last records per agent, partition and day, ties and redeliveries included.
 
     date_end is the date_start of the next row over all agents, by day and message position. For
     an agent's own periods, see `build_daily_history`. Repeats of the DECLARED_KEY do not fail the
-    build; they are listed in the side table 'repeated_keys'.
+    build; they are listed in the side table 'repeated_keys'. `view` shows the table in the catalog.
     """
-    table = Table(landed.sparkSession, target)
+    table = Table(landed.sparkSession, target).publish_as(view)
 
     def report_repeats(stored: DataFrame) -> None:
         table.set_aside("repeated_keys", repeated_keys(stored, DECLARED_KEY))
 
-    quarantine_unreadable(table, landed)
     with Scratch(landed.sparkSession) as scratch:
-        kept = latest_with_ties(readable(landed), STAGING_GRAIN, "k_timestamp")
-        # Stored row numbers tell the deliveries of one message apart, and survive a task's retry.
-        numbered = scratch.keep(kept.withColumn("row_no", F.monotonically_increasing_id()))
-        table.overwrite(_with_next_row_date(numbered).select(*kept.columns, "date_end"), check=report_repeats)
+        landed = scratch.steady(landed)
+        quarantine_unreadable(table, landed)
+        table.overwrite(staging_rows(readable(landed)), check=report_repeats)
     return table
 
 
-def _with_next_row_date(numbered: DataFrame) -> DataFrame:
-    """A lead over the whole table without sorting it: only a day's last row is followed by another day."""
-    last_rows = latest(numbered, ["date_start"], [*POSITION, "row_no"]).select("date_start", "row_no")
-    in_order = [*sorted(collect_small(last_rows, MAX_DAYS, "days")), (None, None)]
-    days = small_table(
-        numbered.sparkSession,
-        [(day, last_row, next_day) for (day, last_row), (next_day, _) in pairwise(in_order)],
-        "date_start date, last_row bigint, next_day date",
+def staging_rows(messages: DataFrame) -> DataFrame:
+    """A lead over the whole table without sorting it: only a day's last row is followed by another day.
+
+    That row is found on the narrow columns. Of its deliveries, which are all alike, one gets the next day.
+    """
+    newest = messages.groupBy(*STAGING_GRAIN).agg(F.max(F.struct(*RECENCY)).alias("newest"))
+    per_day = newest.select("date_start", "newest.*").groupBy("date_start").agg(F.max(F.struct(*POSITION)))
+    in_order = [*sorted(collect_small(per_day, MAX_DAYS, "days")), (None, None)]
+    ends = small_table(
+        messages.sparkSession,
+        [(day, *position, next_day) for (day, position), (next_day, _) in pairwise(in_order)],
+        "date_start date, kafka_offset bigint, k_partition bigint, kafka_topic string, date_end date",
     )
-    date_end = F.when(F.col("row_no") == F.col("last_row"), F.col("next_day")).otherwise(F.col("date_start"))
-    return numbered.join(F.broadcast(days), "date_start").withColumn("date_end", date_end)
+    key = ["date_start", *POSITION]
+    at_last_offsets = F.col("kafka_offset").isin([position.kafka_offset for _, position in in_order[:-1]])
+    deliveries = messages.where(at_last_offsets).join(F.broadcast(ends), key)
+    others = latest_with_ties(messages, STAGING_GRAIN, "k_timestamp").join(F.broadcast(ends), key, "left_anti")
+    same_day = others.unionByName(deliveries.exceptAll(deliveries.distinct()).drop("date_end"))
+    rows = same_day.withColumn("date_end", F.col("date_start")).unionByName(deliveries.distinct())
+    return rows.select(*messages.columns, "date_end")
 
 
 def daily_history(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.merges import rebuild_keys
 from loadwright.plans.agents.history import daily_history
-from loadwright.plans.agents.messages import readable
+from loadwright.plans.agents.messages import quarantine_unreadable, readable
 from loadwright.sources.tables import Partitioning, Table
 
 # Open periods share the null partition, so a batch without late messages rewrites only that one.
@@ -17,10 +17,12 @@ def merge_messages(landed: DataFrame, target: str) -> Table:
 
     Only an agent's periods that end after its earliest day in the batch can change. They are
     taken out and rebuilt together with the batch, which replaces a day's record, splits a period
-    or closes the open one as needed. Merging a batch again changes nothing.
+    or closes the open one as needed. Rows with an unreadable time are quarantined. Merging a batch
+    again changes nothing.
     """
     messages = readable(landed).withColumn("date_end", F.lit(None).cast("date"))
     table = Table(landed.sparkSession, target, messages.schema, BY_END_MONTH)
+    quarantine_unreadable(table, landed)
     rebuild_keys(
         table,
         messages.groupBy("id").agg(F.min("date_start").alias("earliest_day")),

@@ -33,6 +33,6 @@ def newest_per(messages: DataFrame, *keys: str) -> DataFrame:
     return latest(messages, keys, RECENCY)
 
 
-def quarantine_unreadable(table: Table, landed: DataFrame) -> None:
-    """Keep the rows whose time cannot be read in the side table 'quarantine'."""
-    table.set_aside("quarantine", landed.where(message_time().isNull()))
+def quarantine_unreadable(table: Table, landed: DataFrame, seen_before: bool = True) -> None:
+    """Keep the rows whose time cannot be read in the side table 'quarantine'; if `seen_before`, those not there yet."""
+    table.set_aside("quarantine", landed.where(message_time().isNull()), seen_before)

@@ -1,5 +1,5 @@
 """Streaming versions of the loads. None drops late rows, and each resumes where it stopped.
 
-Without a watermark, state inside Spark can never be dropped. So wherever state grows with the
-rows, the target table is the state: each batch is merged into the partitions that it concerns.
+Without a watermark, state inside Spark can never be dropped. So the target table is the state:
+each batch is merged into the partitions that it concerns.
 """

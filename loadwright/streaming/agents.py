@@ -11,14 +11,14 @@ from loadwright.sources.tables import Marks, Partitioning, Table
 from loadwright.streaming.feeds import Feed
 
 
-def track_daily_records(spark: SparkSession, feed: Feed, target: str, partition_by: str = "month") -> StreamingQuery:
+def track_daily_records(spark: SparkSession, feed: Feed, target: str, partition_by: str = "day") -> StreamingQuery:
     """Keep the newest message per agent, partition and day. An older one that arrives later changes nothing.
 
-    A batch rewrites the partitions that it falls into, so a heavy feed should `partition_by` day.
+    A batch rewrites the days that it falls into. A light feed may `partition_by` month, for fewer files.
     """
 
     def keep_newest(batch: DataFrame, table: Table, marks: Marks) -> None:
-        quarantine_unreadable(table, batch)
+        quarantine_unreadable(table, batch, seen_before=False)
         fold_into(table, readable(batch), lambda messages: newest_per(messages, *STAGING_GRAIN), marks)
 
     landed = feed.rows(spark, SCHEMAS["raw_sales_agent"])

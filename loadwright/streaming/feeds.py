@@ -34,11 +34,7 @@ class Feed:
         return self._reader(spark).text(self.path, lineSep=separator)
 
     def load(
-        self,
-        stream: DataFrame,
-        open_table: Callable[[], Table],
-        apply: Callable[[DataFrame, Table, Marks], None],
-        output_mode: str = "append",
+        self, stream: DataFrame, open_table: Callable[[], Table], apply: Callable[[DataFrame, Table, Marks], None]
     ) -> StreamingQuery:
         """Start calling `apply` for each batch, which must pass the marks on to its one write.
 
@@ -55,11 +51,8 @@ class Feed:
             if batch_id > last_id:
                 apply(batch, table, {LAST_BATCH: (query_id, batch_id)})
                 table.compact(MAX_APPENDS)
-            else:
-                # Spark's own state only moves on if the batch is evaluated.
-                batch.write.format("noop").mode("append").save()
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+        writer = stream.writeStream.foreachBatch(apply_once)
         paced = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         return paced.option("checkpointLocation", f"{open_table().path}/checkpoint").start()
 

@@ -37,11 +37,11 @@ def track_metrics(feed: Feed, persons: DataFrame, target: str) -> StreamingQuery
 
 
 def track_first_contacts(
-    spark: SparkSession, feed: Feed, target: str, deadline: timedelta = timedelta(hours=24), partition_by: str = "month"
+    spark: SparkSession, feed: Feed, target: str, deadline: timedelta = timedelta(hours=24), partition_by: str = "day"
 ) -> StreamingQuery:
     """Match each opening of a lead with its first contact within `deadline`, whichever arrives first.
 
-    A batch rewrites the partitions that hold its leads, so a heavy feed should `partition_by` day.
+    A batch rewrites the days that hold events of its leads within reach. A light feed may `partition_by` month.
     """
 
     def matched(events: DataFrame) -> DataFrame:

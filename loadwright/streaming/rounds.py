@@ -2,27 +2,29 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.functions.amounts import AMOUNT, total
+from loadwright.functions.times import timestamp
 from loadwright.operators.constraints import breaks_any
 from loadwright.operators.intervals import merge_intervals
-from loadwright.operators.latest import latest
 from loadwright.operators.merges import fold_into, rebuild_keys
 from loadwright.plans.rounds.sessions import SESSION
 from loadwright.plans.rounds.table import as_loaded, load_rules, open_rounds, quarantine
 from loadwright.plans.rounds.tenants import Tenant, is_listed
 from loadwright.sources.datasets import SCHEMAS
-from loadwright.sources.scratch import Scratch
 from loadwright.sources.small import MAX_DAYS, collect_small
 from loadwright.sources.tables import Marks, Partitioning, Table
 from loadwright.streaming.feeds import Feed
 
 # Up to this many rounds, a batch's times are broadcast to pick out the stored rounds that can equal them.
 MAX_BROADCAST_ROUNDS = 2_000_000
+# A scan gets at most this many time spans; with more days than that, neighbouring days share one.
+PUSHED_SPANS = 32
 
 VISITS = f"""
     tenant string, session_id binary, started_at timestamp_ntz, ended_at timestamp_ntz, rounds bigint,
@@ -35,10 +37,7 @@ def ingest_rounds(spark: SparkSession, feed: Feed, target: str, tenants: Sequenc
     def append_unseen(batch: DataFrame, table: Table, marks: Marks) -> None:
         quarantine(table, batch, load_rules())
         arrived = as_loaded(batch.where(~breaks_any(load_rules())))
-        sizes = dict(collect_small(arrived.groupBy("round_date").count(), MAX_DAYS, "days"))
-        stored = table.read(sizes)
-        if sum(sizes.values()) <= MAX_BROADCAST_ROUNDS:
-            stored = stored.join(F.broadcast(arrived.select("created_at")), "created_at", "left_semi")
+        stored = stored_at_times_of(table, arrived)
         both = arrived.withColumn("seen", F.lit(False)).unionByName(stored.withColumn("seen", F.lit(True)))
         table.write(both.groupBy(*arrived.columns).agg(F.max("seen").alias("seen")).where("NOT seen"), marks=marks)
 
@@ -46,33 +45,45 @@ def ingest_rounds(spark: SparkSession, feed: Feed, target: str, tenants: Sequenc
     return feed.load(rounds, lambda: open_rounds(spark, target), append_unseen)
 
 
+def stored_at_times_of(table: Table, arrived: DataFrame) -> DataFrame:
+    """At least the stored rounds that can equal an `arrived` one. The scan skips what lies outside each day's span."""
+    spans = arrived.groupBy("round_date").agg(F.count("*").alias("rounds"), F.min("created_at"), F.max("created_at"))
+    days = sorted(collect_small(spans, MAX_DAYS, "days"))
+    in_spans = F.lit(False)
+    for run in batched(days, len(days) // PUSHED_SPANS + 1):
+        in_spans |= F.col("created_at").between(timestamp(run[0][2]), timestamp(run[-1][3]))
+    stored = table.read(day.round_date for day in days).where(in_spans)
+    if sum(day.rounds for day in days) <= MAX_BROADCAST_ROUNDS:
+        return stored.join(F.broadcast(arrived.select("created_at")), "created_at", "left_semi")
+    return stored
+
+
 def track_totals(spark: SparkSession, feed: Feed, target: str, width: str = "5 minutes") -> StreamingQuery:
     """Keep rounds, bets and wins per tenant and time window, corrected whenever a late round arrives.
 
-    The running totals are Spark's own state: one small row per tenant and window, whatever the traffic.
+    Each batch is totalled by itself and added to the days that it falls into, so the table is the only state.
     """
-    rounds = feed.rows(spark, SCHEMAS["tenant_rounds"]).groupBy("tenant", F.window("created_at", width))
-    measures = {
-        "rounds": F.count("*"),
-        "bonus_rounds": F.count_if("bonus"),
-        "credits": total("total_bet"),
-        "debits": total("win"),
-        "max_win": F.max("win"),
-    }
-    totals = rounds.agg(*(measure.alias(name) for name, measure in measures.items())).selectExpr(
-        "tenant", "window.start AS window_start", "window.end AS window_end", *measures
-    )
 
-    def newest_totals(rows: DataFrame) -> DataFrame:
-        # A window's count only grows, so the greater one is the newer total.
-        return latest(rows, ["tenant", "window_start"], ["rounds"])
+    def added_up(rows: DataFrame) -> DataFrame:
+        sums = (total(name).alias(name) for name in ("rounds", "bonus_rounds", "credits", "debits"))
+        return rows.groupBy("tenant", "window_start", "window_end").agg(*sums, F.max("max_win").alias("max_win"))
 
-    def store_changed(changed: DataFrame, table: Table, marks: Marks) -> None:
-        with Scratch(spark) as scratch:
-            fold_into(table, scratch.keep(changed), newest_totals, marks)
+    def add_totals(batch: DataFrame, table: Table, marks: Marks) -> None:
+        fold_into(table, batch, added_up, marks)
 
+    rounds = feed.rows(spark, SCHEMAS["tenant_rounds"]).withColumn("window", F.window("created_at", width))
+    one_round_totals = rounds.selectExpr(
+        "tenant",
+        "window.start AS window_start",
+        "window.end AS window_end",
+        "1L AS rounds",
+        "bigint(bonus) AS bonus_rounds",
+        "total_bet AS credits",
+        "win AS debits",
+        "win AS max_win",
+    )
     by_day = Partitioning.by_period("window_start", "day")
-    return feed.load(totals, lambda: Table(spark, target, totals.schema, by_day), store_changed, "update")
+    return feed.load(one_round_totals, lambda: Table(spark, target, one_round_totals.schema, by_day), add_totals)
 
 
 def open_visits(spark: SparkSession, target: str) -> Table:

@@ -46,6 +46,12 @@ def test_a_late_message_splits_a_period_and_leaves_older_ones_alone(spark, targe
     assert after.folders(["202501"]) == before.folders(["202501"]) != []
 
 
+def test_a_merge_quarantines_unreadable_rows_once(spark, target):
+    for _ in range(2):
+        table = merge_messages(landed(spark, (1, noon(1, 1), 1), (1, "yesterday", 2)), target)
+    assert values(table.side_table("quarantine").read(), "k_timestamp") == ["yesterday"]
+
+
 def test_merging_in_any_order_and_twice_equals_a_rebuild(spark, awkward_dir, as_if_large, target):
     rows = load(spark, awkward_dir, "raw_sales_agent")
     for batch in (2, 0, 1, 0):

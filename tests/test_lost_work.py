@@ -26,7 +26,7 @@ def test_a_salted_write_stores_each_row_once(spark, awkward_dir, as_if_large, ta
     assert bag(append_rounds(dying_once(rounds), target).read().collect()) == bag(rounds.collect())
 
 
-def test_row_numbers_still_tell_deliveries_apart(spark, awkward_dir, target):
+def test_one_delivery_of_a_days_last_message_still_ends_the_day(spark, awkward_dir, target):
     landed = load(spark, awkward_dir, "raw_sales_agent")
     repeated, undisturbed = build_staging(dying_once(landed), f"{target}/a"), build_staging(landed, f"{target}/b")
     assert bag(repeated.read().collect()) == bag(undisturbed.read().collect())

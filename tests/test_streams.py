@@ -1,6 +1,7 @@
 """Each stream is stopped after every arrival and started again."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,6 +70,7 @@ def test_a_crash_after_the_write_does_not_double_the_totals(spark, feed, target,
         (at("2025-03-01T10:00"), 2, 3),
         (at("2025-03-03T10:05"), 1, None),
     ]
+    assert not Path(f"{target}/checkpoint/state").exists()
 
 
 def test_a_table_is_not_fed_from_a_second_checkpoint(spark, feed, target, deliver):
@@ -133,7 +135,7 @@ def test_an_older_agent_message_does_not_replace_a_newer_one(spark, feed, target
 
 
 def test_a_running_stream_takes_up_files_as_they_arrive(spark, feed, target):
-    stream = track_daily_records(spark, Feed(feed.path, interval="100 milliseconds"), target, partition_by="day")
+    stream = track_daily_records(spark, Feed(feed.path, interval="100 milliseconds"), target)
     try:
         for day in ("2025-03-02", "2025-03-01"):
             message = {"id": 1, "k_partition": 0, "k_timestamp": f"{day} 12:00:00.000"}
@@ -141,7 +143,7 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, feed, target):
             stream.processAllAvailable()
     finally:
         stream.stop()
-    track_daily_records(spark, feed, target, partition_by="day").awaitTermination()
+    track_daily_records(spark, feed, target).awaitTermination()
     assert Table(spark, target).partitions == ["2025-03-01", "2025-03-02"]
     assert any(progress.numInputRows for progress in stream.recentProgress)
 
@@ -164,6 +166,38 @@ def test_calculations_follow_their_newest_save_over_all_batches(spark, feed, tar
     assert Table(spark, target).side_table("quarantine").read().count() == 1
 
 
+def test_a_save_that_cannot_become_a_row_is_quarantined_and_the_stream_goes_on(spark, feed, target, tmp_path):
+    refused = [{"Created Date": "x"}, {f"name {number}": 0 for number in range(10_001)}]
+    texts = [document(str(oid), "2025-02-01", inputs) for oid, inputs in enumerate([*refused, {"x": 1}])]
+    (tmp_path / "landing" / "saves.json").write_text("\n".join(texts))
+    track_calculations(spark, feed, target).awaitTermination()
+    table = Table(spark, target)
+    assert values(table.read(), "calculation_oid", "x") == [("2", "1")]
+    assert values(table.side_table("quarantine").read(), "flaw") == ["reserved_input_name", "too_many_inputs"]
+
+
+def test_one_save_rewrites_one_bucket(spark, feed, target, tmp_path):
+    for day, oids in {"2025-02-01": range(40), "2025-02-02": [7]}.items():
+        texts = [document(str(oid), day, {"x": day}) for oid in oids]
+        (tmp_path / "landing" / f"{day}.json").write_text("\n".join(texts))
+        track_calculations(spark, feed, target, buckets=4).awaitTermination()
+    table = Table(spark, target)
+    assert (len(table.folders()), len(table.superseded_folders()), table.read().count()) == (4, 1, 40)
+
+
+@pytest.mark.parametrize(
+    "source, track", [("raw_sales_agent", track_daily_records), ("fact_leads", track_first_contacts)]
+)
+def test_one_message_rewrites_one_day(spark, feed, target, deliver, source, track):
+    def message(day):
+        time = f"2025-03-{day} 12:00:00.000"
+        lead = {"lead_id": day, "status": "OPEN", "kafka_created": at(time)}
+        return lead if source == "fact_leads" else {"id": day, "k_partition": 0, "k_timestamp": time}
+
+    deliver(source, lambda: track(spark, feed, target), [message(day) for day in (10, 11, 12)], [message(11)])
+    assert [folder.rpartition("/")[2] for folder in Table(spark, target).superseded_folders()] == ["day=2025-03-11"]
+
+
 def test_daily_tables_join_their_month_in_any_order(spark, feed, target):
     outputs = MonthlyOutputs(target)
     for player, day in enumerate(["20250302", "20250228", "20250301"]):
