@@ -57,6 +57,18 @@ KPI_INCREMENTAL = f"""
         FROM {COUNTED_MESSAGES})
     GROUP BY ALL"""
 
+KPI_PERSON_CHANGE = f"""
+    WITH changed AS (
+        SELECT person_id FROM (
+            (FROM dim_persons EXCEPT ALL FROM dim_persons_next)
+            UNION (FROM dim_persons_next EXCEPT ALL FROM dim_persons)))
+    SELECT kpi_name, count(lead_id)::VARCHAR AS kpi_value, period_type, period_date, {ATTRIBUTES}, refreshed
+    FROM (
+        SELECT *, bool_or(coalesce(person_id IN (FROM changed), false)) OVER (PARTITION BY period_type, period_date)
+                  AS refreshed
+        FROM {COUNTED_MESSAGES.replace("dim_persons", "dim_persons_next")})
+    GROUP BY ALL"""
+
 CURRENT_STATUS = f"""
     WITH current AS (
         SELECT status, person_id,

@@ -30,6 +30,8 @@ FULL_LEVEL = (
 )
 
 BY_PERIOD = Partitioning("period", "concat_ws('_', period_type, period_date)")
+# The mark that lists the partitions which the last refresh recounted.
+REFRESHED = "refreshed_periods"
 
 
 def paired_counts(
@@ -85,9 +87,9 @@ def kpi_levels(leads: DataFrame, persons: DataFrame, levels: Sequence[Sequence[s
     return counts.select("aggregation_level", "kpi_name", *PERIOD, *attributes, "kpi_value")
 
 
-def build_metrics(leads: DataFrame, persons: DataFrame, target: str) -> Table:
-    """Replace the metrics table at `target` whole."""
-    table = Table(leads.sparkSession, target)
+def build_metrics(leads: DataFrame, persons: DataFrame, target: str, view: str | None = None) -> Table:
+    """Replace the metrics table at `target` whole, and show it in the catalog as `view` from now on."""
+    table = Table(leads.sparkSession, target).publish_as(view)
     table.overwrite(kpi_matrix(leads, persons))
     return table
 
@@ -98,23 +100,47 @@ def open_by_period(spark: SparkSession, target: str) -> Table:
 
 
 def build_by_period(leads: DataFrame, persons: DataFrame, target: str) -> Table:
-    """The first build of a table that `refresh_periods` keeps current. Its rows have refreshed false."""
+    """The first build of a table that `refresh_periods` and `refresh_persons` keep current."""
     table = open_by_period(leads.sparkSession, target)
-    table.overwrite(kpi_matrix(leads, persons).withColumn("refreshed", F.lit(False)))
+    table.overwrite(kpi_matrix(leads, persons), marks={REFRESHED: []})
     return table
 
 
 def refresh_periods(leads: DataFrame, persons: DataFrame, arrived: DataFrame, target: str) -> Table:
-    """Recount the weeks and months that the `arrived` messages fall into, and flag them as refreshed.
+    """Recount the weeks and months that the `arrived` messages fall into.
 
     `leads` holds all messages, the new ones included. Recounting instead of adding makes a
     repeated refresh harmless.
     """
+    return _recount(leads, persons, arrived.select(*_period_starts(PERIODS)), target)
+
+
+def refresh_persons(leads: DataFrame, before: DataFrame, after: DataFrame, target: str) -> Table:
+    """Recount, with the persons `after`, the weeks and months in which one who differs from `before` has messages."""
+    active = leads.select("person_id", *_period_starts(PERIODS)).distinct()
+    return _recount(leads, after, active.join(changed_persons(before, after), "person_id", "left_semi"), target)
+
+
+def changed_persons(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ids whose rows differ between two snapshots, in their values or in how often they repeat."""
+    both = before.withColumn("copies", F.lit(-1)).unionByName(after.withColumn("copies", F.lit(1)))
+    balances = both.groupBy("person_id", *ATTRIBUTES).agg(F.sum("copies").alias("copies"))
+    return balances.where("copies <> 0 AND person_id IS NOT NULL").select("person_id").distinct()
+
+
+def read_with_refreshed(table: Table) -> DataFrame:
+    """The metrics with `refreshed`: whether the last refresh recounted the row's period."""
+    return table.read().withColumn("refreshed", BY_PERIOD.value.isin(table.marks.get(REFRESHED, [])))
+
+
+def _recount(leads: DataFrame, persons: DataFrame, period_starts: DataFrame, target: str) -> Table:
     table = open_by_period(leads.sparkSession, target)
-    touched = table.partitions_of(_per_period(arrived.select(*_period_starts(PERIODS))))
+    touched = table.partitions_of(_per_period(period_starts))
     if touched:
         recounted = kpi_matrix(leads.where(_can_fall_into(touched)), persons).where(BY_PERIOD.value.isin(touched))
-        table.write(recounted.withColumn("refreshed", F.lit(True)), replacing=touched)
+        table.write(recounted, replacing=touched, marks={REFRESHED: touched})
+    elif table.marks.get(REFRESHED):
+        table.write(marks={REFRESHED: []})
     return table
 
 

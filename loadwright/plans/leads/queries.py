@@ -42,7 +42,16 @@ def kpi_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     leads, persons = _leads_and_persons(spark, data_dir)
     is_new = F.coalesce(F.col("kafka_created") >= timestamp(midnight(FIRST_BUILD_DAY)), F.lit(False))
     target = metrics.build_by_period(leads.where(~is_new), persons, new_folder(spark, "lead-metrics")).path
-    return metrics.refresh_periods(leads, persons, leads.where(is_new), target).read().drop("aggregation_level")
+    table = metrics.refresh_periods(leads, persons, leads.where(is_new), target)
+    return metrics.read_with_refreshed(table).drop("aggregation_level")
+
+
+def kpi_person_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics as built with one snapshot of the persons and then refreshed to the next."""
+    leads, persons = _leads_and_persons(spark, data_dir)
+    target = metrics.build_by_period(leads, persons, new_folder(spark, "lead-metrics")).path
+    table = metrics.refresh_persons(leads, persons, load(spark, data_dir, "dim_persons_next"), target)
+    return metrics.read_with_refreshed(table).drop("aggregation_level")
 
 
 def current_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,7 +159,8 @@ def _leads(draw):
         acquisition_id=[None, 1],
         **dict.fromkeys(["source_id", "country", "gender"], [None, "", "a", "Z", "é"]),
     )
-    return {"fact_leads": leads, "dim_persons": persons}
+    moved = [person | {"country": "moved"} if person["person_id"] == 2 else person for person in persons]
+    return {"fact_leads": leads, "dim_persons": persons, "dim_persons_next": [*moved[1:], {"person_id": 8}]}
 
 
 def _agents(draw):

@@ -2,7 +2,15 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from loadwright.plans.leads.metrics import ATTRIBUTES, build_by_period, build_metrics, kpi_matrix, refresh_periods
+from loadwright.plans.leads.metrics import (
+    ATTRIBUTES,
+    build_by_period,
+    build_metrics,
+    kpi_matrix,
+    read_with_refreshed,
+    refresh_periods,
+    refresh_persons,
+)
 from loadwright.sources.datasets import load
 from loadwright.sources.small import union_all
 from tests.support import at, bag, frame, values
@@ -62,6 +70,33 @@ def test_a_refresh_rewrites_only_touched_periods_and_can_be_repeated(spark, targ
     rebuilt = bag(kpi_matrix(old.union(new), persons).collect())
     for _ in range(2):
         table = refresh_periods(old.union(new), persons, new, target)
-        assert bag(table.read().drop("refreshed").collect()) == rebuilt
+        assert bag(table.read().collect()) == rebuilt
     assert len(folders) == 3 and table.folders(untouched) == folders
-    assert table.partitions_of(table.read().where("NOT refreshed")) == untouched
+    assert table.partitions_of(read_with_refreshed(table).where("NOT refreshed")) == untouched
+
+
+def refreshed_periods(table):
+    return table.partitions_of(read_with_refreshed(table).where("refreshed"))
+
+
+def test_only_the_periods_of_the_last_refresh_count_as_refreshed(spark, target):
+    persons = frame(spark, "dim_persons", [])
+    july, april = messages(spark, (1, None, "2024-07-01")), messages(spark, (2, None, "2024-04-01"))
+    build_by_period(messages(spark), persons, target)
+    refresh_periods(july, persons, july, target)
+    second = refresh_periods(july.union(april), persons, april, target)
+    assert refreshed_periods(second) == ["year-month_2024-04-01", "year-week_2024-04-01"]
+    assert refreshed_periods(refresh_periods(july.union(april), persons, messages(spark), target)) == []
+
+
+def test_a_changed_person_has_only_the_periods_of_their_messages_recounted(spark, target):
+    sent = {1: "2024-01-01", 2: "2024-04-01", 3: None, None: "2024-07-01"}
+    rows = [{"lead_id": 1, "person_id": person, "kafka_created": time and at(time)} for person, time in sent.items()]
+    leads, same = frame(spark, "fact_leads", rows), [{"person_id": 1}, {"person_id": 3}]
+    before = frame(spark, "dim_persons", [*same, {"person_id": 2, "country": "a"}])
+    after = frame(spark, "dim_persons", [*same, {"person_id": 2, "country": "A"}, {"person_id": 3}, {"country": "b"}])
+    build_by_period(leads, before, target)
+    table = refresh_persons(leads, before, after, target)
+    assert bag(table.read().collect()) == bag(kpi_matrix(leads, after).collect())
+    assert refreshed_periods(table) == ["year-month", "year-month_2024-04-01", "year-week", "year-week_2024-04-01"]
+    assert len(table.superseded_folders()) == 4
