@@ -10,7 +10,8 @@ from loadwright.functions.names import quoted
 from loadwright.operators.sizes import input_bytes
 from loadwright.sources.small import collect_small
 
-# A key is hot if it has this many rows and at least one in MAX_HOT_KEYS of all rows.
+# A key is hot if it has more rows than a task should take, or HOT_KEY_ROWS and one in MAX_HOT_KEYS of all rows.
+TASK_ROWS = 2_000_000
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 5_000
 # How often a key with HOT_KEY_ROWS rows is expected to show in the probe.
@@ -41,8 +42,8 @@ class HotKeys:
         probe = rows.select(*keys).sample(fraction=share, seed=0).select(F.xxhash64(*keys).alias("key"))
         frequent = probe.rollup("key").count().where(F.col("count") >= HOT_KEY_ROWS * share)
         hits = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        all_hits = hits.pop(None, 0)
-        hot = {key: count for key, count in hits.items() if count * MAX_HOT_KEYS >= all_hits}
+        least_hits = min(TASK_ROWS * share, hits.pop(None, 0) / MAX_HOT_KEYS)
+        hot = {key: count for key, count in hits.items() if count >= least_hits}
         return cls(list(hot), sum(hot.values()) / share)
 
     def __bool__(self) -> bool:

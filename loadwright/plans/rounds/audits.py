@@ -13,6 +13,8 @@ from loadwright.operators.joins import lookup_join
 from loadwright.operators.sequences import number_gaps
 from loadwright.plans.rounds.table import KEY, SOURCE_COLUMNS, as_loaded
 from loadwright.sources.scratch import Scratch
+from loadwright.sources.small import union_all
+from loadwright.sources.tables import Table
 
 
 def duplicate_ids(loaded: DataFrame) -> DataFrame:
@@ -110,3 +112,18 @@ def validity_totals(loaded: DataFrame) -> DataFrame:
     return loaded.groupBy("round_date", "is_valid").agg(
         F.count("*").alias("row_count"), total("total_credit").alias("total_credit")
     )
+
+
+def storage_audit(loaded: DataFrame, table: Table) -> DataFrame:
+    """Per day: the rows that were `loaded`, what the table holds now, and its rows on disk, in use or not."""
+    copies = {"loaded": loaded, "current": table.read(), "disk": table.read_all_versions()}
+    columns = ["round_date", "is_valid", "total_credit"]
+    rows = union_all(copy.select(*columns, F.lit(name).alias("copy")) for name, copy in copies.items())
+    is_current = F.col("copy") == "current"
+    return rows.groupBy("round_date").agg(
+        F.count_if(F.col("copy") == "loaded").alias("rows_loaded"),
+        F.count_if(is_current).alias("row_count"),
+        F.count_if(is_current & ~F.col("is_valid")).alias("invalid_rows"),
+        total(F.when(is_current, F.col("total_credit"))).alias("total_credit"),
+        F.count_if(F.col("copy") == "disk").alias("rows_on_disk"),
+    )

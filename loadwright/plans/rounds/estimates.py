@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import day_of
+from loadwright.operators.sizes import fits_broadcast
+from loadwright.sources.scratch import Scratch
 
 STAKE_MEASURES = ["total_bet", "win"]
 
@@ -25,8 +27,10 @@ def stake_quantiles(
         F.inline(F.arrays_zip(F.lit(list(levels)), "at")).alias("percent_level", "rounded"),
     )
     # The sketch works in doubles; a second pass finds the exact amount behind each of its answers.
-    distinct_amounts = amounts.groupBy("tenant", "measure_name", "rounded").agg(F.min("amount").alias("estimate"))
-    return per_level.join(distinct_amounts, ["tenant", "measure_name", "rounded"]).select(
+    per_level, key = Scratch(source.sparkSession).keep(per_level), ["tenant", "measure_name", "rounded"]
+    if fits_broadcast(per_level):
+        amounts = amounts.join(F.broadcast(per_level), key, "left_semi")
+    return per_level.join(amounts.groupBy(*key).agg(F.min("amount").alias("estimate")), key).select(
         "tenant", "measure_name", "percent_level", "value_count", "estimate"
     )
 

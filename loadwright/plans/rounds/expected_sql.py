@@ -39,27 +39,27 @@ def _run(number: int, run_at: str) -> str:
     """One reload: its windows, the target after it, and its log."""
     return f"""
     windows{number} AS MATERIALIZED (
-        SELECT tenant, greatest(max(created_at) - INTERVAL 5 MINUTE, ({run_at}::DATE - 2)::TIMESTAMP) AS opens,
+        SELECT setup, greatest(max(created_at) - INTERVAL 5 MINUTE, ({run_at}::DATE - 2)::TIMESTAMP) AS opens,
                {run_at}::DATE + TIME '23:59:59.999' AS closes
-        FROM tenants LEFT JOIN target{number - 1} USING (tenant) GROUP BY tenant),
+        FROM tenants LEFT JOIN target{number - 1} USING (setup) GROUP BY setup),
     moves{number} AS MATERIALIZED (
-        SELECT tenant, created_at, CASE WHEN created_at BETWEEN opens AND closes THEN 'deleted' ELSE 'kept' END AS fate
-        FROM target{number - 1} JOIN windows{number} USING (tenant)
+        SELECT setup, created_at, created_at BETWEEN opens AND closes AS is_deleted, NULL::VARCHAR AS inserted_by
+        FROM target{number - 1} JOIN windows{number} USING (setup)
         UNION ALL
-        SELECT tenant, created_at, 'inserted' FROM own JOIN windows{number} USING (tenant)
+        SELECT setup, created_at, false, tenant FROM own JOIN windows{number} USING (setup)
         WHERE committed_at <= {run_at} AND created_at BETWEEN opens AND closes),
-    target{number} AS MATERIALIZED (SELECT tenant, created_at FROM moves{number} WHERE fate <> 'deleted'),
+    target{number} AS MATERIALIZED (SELECT setup, created_at FROM moves{number} WHERE NOT is_deleted),
     log{number} AS (
-        SELECT {run_at} AS run_at, tenant, opens AS window_start, count(*) FILTER (fate = 'deleted') AS rows_deleted,
-               count(*) FILTER (fate = 'inserted') AS rows_inserted, count(*) FILTER (fate <> 'deleted') AS rows_after
-        FROM windows{number} LEFT JOIN moves{number} USING (tenant) GROUP BY tenant, opens)"""
+        SELECT {run_at} AS run_at, tenant, opens AS window_start, count(*) FILTER (is_deleted) AS rows_deleted,
+               count(*) FILTER (inserted_by = tenant) AS rows_inserted, count(*) FILTER (NOT is_deleted) AS rows_after
+        FROM tenants JOIN windows{number} USING (setup) LEFT JOIN moves{number} USING (setup) GROUP BY tenant, opens)"""
 
 
 RUN_TIMES = [f"TIMESTAMP '2025-03-0{day} {hour}:00:00'" for day in (1, 2, 3) for hour in ("06", "18")]
 
 SCHEDULED_RELOADS = f"""
     WITH own AS (SELECT * FROM tenant_rounds SEMI JOIN tenants USING (tenant, setup) WHERE {TYPE_FITS}),
-    target0 AS (SELECT tenant, created_at FROM own WHERE false),
+    target0 AS (SELECT setup, created_at FROM own WHERE false),
     {",".join(_run(number, run_at) for number, run_at in enumerate(RUN_TIMES, 1))}
     {" UNION ALL ".join(f"SELECT * FROM log{number}" for number in range(1, 7))}"""
 
@@ -88,11 +88,13 @@ DRIFT_REPAIR = f"""
         FROM (SELECT {AS_LOADED} FROM tenant_rounds WHERE tenant IN (SELECT tenant FROM tenants) AND {TYPE_FITS})
         WHERE {IS_CHECKED}),
     loaded AS (SELECT * EXCLUDE (is_valid) FROM staged_rounds WHERE {IS_CHECKED}),
-    drifted AS ((FROM expected EXCEPT ALL FROM loaded) UNION ALL (FROM loaded EXCEPT ALL FROM expected))
+    drifted AS ((FROM expected EXCEPT ALL FROM loaded) UNION ALL (FROM loaded EXCEPT ALL FROM expected)),
+    sound AS (FROM expected SEMI JOIN drifted USING (round_date, setup)),
+    marked AS (SELECT * EXCLUDE (is_valid) FROM staged_rounds WHERE NOT is_valid)
     SELECT {WITH_HEX_IDS} FROM (
         SELECT * FROM staged_rounds ANTI JOIN drifted USING (round_date, setup)
-        UNION ALL
-        SELECT *, true FROM expected SEMI JOIN drifted USING (round_date, setup))"""
+        UNION ALL SELECT *, false FROM (FROM sound INTERSECT ALL FROM marked)
+        UNION ALL SELECT *, true FROM (FROM sound EXCEPT ALL FROM marked))"""
 
 RANGE_DELETE = """
     SELECT round_date, setup, count(*) AS rows_before, count(*) FILTER (stays) AS rows_after,

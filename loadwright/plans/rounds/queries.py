@@ -12,7 +12,7 @@ from loadwright.plans.modes import Mode
 from loadwright.plans.rounds import audits, estimates, previews, reload, runs, sessions, windows
 from loadwright.plans.rounds.repair import repair_drift
 from loadwright.plans.rounds.table import append_rounds, open_rounds, with_hex_ids
-from loadwright.plans.rounds.tenants import Tenant, listed_tenants
+from loadwright.plans.rounds.tenants import Tenant, comma_lists, listed_tenants
 from loadwright.plans.rounds.upsert import upsert_rounds
 from loadwright.plans.rounds.validation import validate_sources
 from loadwright.sources.datasets import EXTRACT_DAY, load
@@ -47,8 +47,9 @@ def _working_copy(spark: SparkSession, data_dir: str) -> str:
 
 def _reloaded(spark: SparkSession, data_dir: str, mode: Mode, start: date, end: date | None = None) -> DataFrame:
     source, target = _source(spark, data_dir), _working_copy(spark, data_dir)
-    tenants = _tenants(spark, data_dir)
-    reload.reload_rounds(source, target, tenants=tenants, mode=mode, start=start, end=end, today=EXTRACT_DAY)
+    names, setups = comma_lists(_tenants(spark, data_dir))
+    window = {"mode": mode, "start": start, "end": end, "today": EXTRACT_DAY}
+    reload.reload_rounds(source, target, tenants=names, setups=setups, **window)
     return _stored(spark, target)
 
 

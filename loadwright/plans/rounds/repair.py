@@ -24,7 +24,8 @@ def repair_drift(
     """Replace each listed setup's days from `start` to `end` that differ from the sources, and return them.
 
     This picks up rounds that arrived behind the look-back or were corrected later. Unlike a range
-    reload, it leaves what is in order as it is, validity flags included.
+    reload, it leaves what is in order as it is: also in a drifted day, a row that equals its source
+    row keeps its invalid mark.
     """
     check_range(start, end)
     table = open_rounds(source.sparkSession, target)
@@ -39,5 +40,9 @@ def repair_drift(
         slices = F.broadcast(small_table(table.spark, drifted, "round_date date, setup bigint"))
         days = {day for day, _ in drifted}
         kept = table.read(days).join(slices, SLICE, "left_anti")
-        table.write(expected.join(slices, SLICE, "left_semi"), clustered=kept, replacing=days)
+        sound = expected.join(slices, SLICE, "left_semi").drop("is_valid")
+        marked = table.read(days).where("NOT is_valid").select(*sound.columns)
+        still_invalid = sound.intersectAll(marked).withColumn("is_valid", F.lit(False))
+        valid = sound.exceptAll(marked).withColumn("is_valid", F.lit(True))
+        table.write(valid.unionByName(still_invalid), clustered=kept, replacing=days)
     return drifted

@@ -19,6 +19,7 @@ LOG_SCHEMA = """
     run_at timestamp_ntz, tenant string, window_start timestamp_ntz,
     rows_deleted bigint, rows_inserted bigint, rows_after bigint"""
 LAST_RUN = "last_run"
+COUNTED_FOLDERS = "counted_folders"
 
 
 def open_run_log(spark: SparkSession, target: str) -> Table:
@@ -51,8 +52,20 @@ def catch_up(
 
 def log_reload(table: Table, run_at: datetime, report: Sequence[TenantReload]) -> None:
     """Append a reload's counts, and each tenant's size after it, to the run log."""
-    sizes = dict(table.read().where(F.col("setup").isin([r.setup for r in report])).groupBy("setup").count().collect())
+    listed = day_sizes(table).where(F.col("setup").isin([r.setup for r in report]))
+    sizes = dict(listed.groupBy("setup").sum("count").collect())
     entries = [(run_at, r.tenant, r.window_start, r.deleted, r.inserted, sizes.get(r.setup, 0)) for r in report]
     run_log = open_run_log(table.spark, table.path)
     run_log.write(small_table(table.spark, entries, LOG_SCHEMA).coalesce(1), marks={LAST_RUN: run_at.isoformat()})
     run_log.compact()
+
+
+def day_sizes(table: Table) -> DataFrame:
+    """The table's `count` of rows per day and setup. They are kept in a side table, so only changed days are read."""
+    sizes = Table(table.spark, f"{table.path}/sizes", "round_date date, setup bigint, count bigint")
+    counted, current = sizes.marks.get(COUNTED_FOLDERS, {}), {day: table.folders([day]) for day in table.partitions}
+    if changed := [day for day in counted | current if counted.get(day) != current.get(day)]:
+        unchanged = sizes.read().where(~F.col("round_date").cast("string").isin(changed))
+        recounted = table.read(changed).groupBy("round_date", "setup").count()
+        sizes.overwrite(unchanged.unionByName(recounted).hint("rebalance"), marks={COUNTED_FOLDERS: current})
+    return sizes.read()

@@ -1,5 +1,6 @@
 """The tenants of a load and their sources."""
 
+import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from loadwright.sources.small import collect_small, small_table
 
 # The tenants travel to the tasks inside the plans, and this is what bounds them.
 MAX_TENANTS = 1_000
+LIST_ITEM = re.compile(r'((?:"[^"]*"|[^,])*),')
 
 
 class Tenant(NamedTuple):
@@ -22,7 +24,7 @@ class Tenant(NamedTuple):
 
 
 def pair_tenants(name_list: str, setup_list: str) -> list[Tenant]:
-    """Pair two comma lists by position, after trimming their items."""
+    """Pair two comma lists by position, after trimming their items. Double quotes protect commas and spaces."""
     names, setups = _items(name_list), _items(setup_list)
     if len(names) != len(setups):
         raise ValueError(f"{len(names)} tenants do not pair with {len(setups)} setups")
@@ -33,11 +35,17 @@ def pair_tenants(name_list: str, setup_list: str) -> list[Tenant]:
     return [Tenant(name, int(setup)) for name, setup in zip(names, setups)]
 
 
+def comma_lists(tenants: Sequence[Tenant]) -> tuple[str, str]:
+    """The lists that `pair_tenants` reads back as these tenants, for the parameters of a scheduled job."""
+    names = ('"' + tenant.name.replace('"', '""') + '"' for tenant in tenants)
+    return ", ".join(names), ", ".join(str(tenant.setup) for tenant in tenants)
+
+
 def _items(comma_list: str) -> list[str]:
-    items = [item.strip() for item in comma_list.split(",")]
+    items = [item.strip() for item in LIST_ITEM.findall(f"{comma_list},")] if comma_list else []
     if "" in items:
         raise ValueError(f"{comma_list!r} has an empty item")
-    return items
+    return [item[1:-1].replace('""', '"') if item[0] == item[-1] == '"' else item for item in items]
 
 
 def listed_tenants(tenants: DataFrame) -> list[Tenant]:

@@ -6,17 +6,25 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from loadwright.operators import skew
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.latest import latest
 from loadwright.operators.ordered import Ordering
+from loadwright.plans.agents.history import build_staging, staging_rows
+from loadwright.plans.agents.messages import readable
 from loadwright.plans.calculations.documents import saves_of
 from loadwright.plans.calculations.merge import MergeWindow
+from loadwright.plans.calculations.pivot import newest_rows
 from loadwright.plans.leads.metrics import kpi_matrix
 from loadwright.plans.rounds.audits import reconcile
+from loadwright.plans.rounds.estimates import stake_quantiles
+from loadwright.plans.rounds.table import append_rounds, as_loaded
 from loadwright.plans.rounds.tenants import Tenant, read_sources
 from loadwright.plans.rounds.windows import ReloadWindows
 from loadwright.sources.datasets import SOURCE_ROUNDS, load
+from loadwright.sources.scratch import Scratch
 from loadwright.sources.shards import FileShards
+from loadwright.streaming.rounds import stored_at_times_of
 from tests.conditions import session_settings
 from tests.support import at, frame, plan_of
 
@@ -77,10 +85,46 @@ def test_the_metrics_scan_each_input_once_and_skip_unused_columns(spark, awkward
     assert "agent_id" not in plan
 
 
-def test_a_filtered_document_is_parsed_once_and_without_python(spark, awkward_dir):
+def test_inputs_are_parsed_once_and_only_inside_the_window(spark, awkward_dir):
     window = MergeWindow(date(2025, 1, 1), date(2025, 2, 1))
     plan = plan_of(saves_of(load(spark, awkward_dir, "calculations")).where(window.covers()))
-    assert (plan.count("from_json"), plan.count("parseJson"), plan.count("Python")) == (1, 1, 0)
+    assert (plan.count("from_json"), plan.count("ArrowEvalPython"), plan.count("RLIKE")) == (1, 1, 1)
+    assert plan.index("from_json") < plan.index("2025-01-01")
+
+
+def test_older_saves_are_dropped_before_the_only_shuffle(spark, awkward_dir):
+    plan = plan_of(newest_rows(Scratch(spark).keep(saves_of(load(spark, awkward_dir, "calculations")))))
+    assert plan.count("Exchange") == 1 and "WindowGroupLimit" in plan.partition("Exchange")[2]
+
+
+def test_only_the_amounts_behind_a_quantile_are_shuffled(spark, awkward_dir, unaided):
+    plan = plan_of(stake_quantiles(load(spark, awkward_dir, "tenant_rounds")))
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan.partition("partial_min")[2])
+
+
+def test_ingest_reads_only_the_times_of_each_day_that_arrived(spark, target, capsys):
+    def rounds(*times):
+        return as_loaded(frame(spark, "tenant_rounds", [{"created_at": at(f"2025-03-{time}")} for time in times]))
+
+    table = append_rounds(rounds("01T08:00", "02T08:00"), target)
+    stored_at_times_of(table, rounds("01T10:00", "01T11:00", "02T12:00")).explain("formatted")
+    [pushed] = re.findall("PushedFilters.*", capsys.readouterr().out)
+    assert all(f"(created_at,2025-03-{time})" in pushed for time in ("01T10:00", "01T11:00", "02T12:00"))
+
+
+def test_the_agent_staging_writes_its_wide_rows_once(spark, awkward_dir, target, monkeypatch):
+    monkeypatch.delattr(Scratch, "keep")
+    landed = load(spark, awkward_dir, "raw_sales_agent")
+    assert build_staging(landed, target).read().count()
+    assert "SinglePartition" not in plan_of(staging_rows(readable(landed)))
+
+
+def test_a_key_too_large_for_a_task_is_hot_however_small_its_share(spark, monkeypatch):
+    rows = spark.range(10 * ROWS).selectExpr("if(id % 100 = 0, 0L, id) AS key")
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
+    assert not skew.HotKeys.of(rows, ["key"])
+    monkeypatch.setattr(skew, "TASK_ROWS", 30_000)
+    assert len(skew.HotKeys.of(rows, ["key"]).hashes) == 1
 
 
 def test_reconciling_takes_one_shuffle_and_no_join(spark, awkward_dir):

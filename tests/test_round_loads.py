@@ -9,9 +9,9 @@ from loadwright.errors import ConstraintError
 from loadwright.plans.rounds.backfill import backfill_rounds
 from loadwright.plans.rounds.reload import delete_rounds, reload_rounds
 from loadwright.plans.rounds.repair import repair_drift
-from loadwright.plans.rounds.runs import catch_up, log_reload, open_run_log
+from loadwright.plans.rounds.runs import catch_up, day_sizes, log_reload, open_run_log
 from loadwright.plans.rounds.table import BY_DAY, add_validity_flag, append_rounds, as_loaded, open_rounds
-from loadwright.plans.rounds.tenants import Tenant, pair_tenants
+from loadwright.plans.rounds.tenants import Tenant, comma_lists, pair_tenants
 from loadwright.plans.rounds.upsert import upsert_rounds
 from loadwright.plans.rounds.validation import validate_sources
 from loadwright.sources.datasets import LOADED_ROUNDS
@@ -48,6 +48,11 @@ def test_comma_lists_are_trimmed_and_paired():
     assert pair_tenants(" north ,south", "1, 2 ") == TENANTS
 
 
+@pytest.mark.parametrize("tenants", [[], TENANTS, [Tenant(' a, "b" ', -1), Tenant("", 2)]])
+def test_any_tenants_can_be_written_as_comma_lists(tenants):
+    assert pair_tenants(*comma_lists(tenants)) == tenants
+
+
 @pytest.mark.parametrize("names, setups", [("a,b", "1"), ("a", "1,2"), ("a,,b", "1,2,3"), ("a,a", "1,2"), ("a", "x")])
 def test_lists_that_do_not_pair_are_rejected(names, setups):
     with pytest.raises(ValueError):
@@ -145,6 +150,31 @@ def test_a_repair_replaces_only_the_days_and_setups_that_drifted(source, target,
     assert stored("round_no", "debit", "is_valid") == [(1, None, False), (2, None, False), (3, 2, True)]
 
 
+def test_a_repair_keeps_the_marks_of_sound_rows_in_a_drifted_day(source, target, stored):
+    sound, stale = played(1, "2025-03-02"), played(2, "2025-03-02", win=Decimal(1))
+    append_rounds(as_loaded(source(sound, stale)).withColumn("is_valid", F.lit(False)), target)
+    repair_drift(source(sound, sound, stale | {"win": Decimal(2)}), target, TENANTS, date(2025, 3, 1), TODAY)
+    assert stored("round_no", "debit", "is_valid") == [(1, None, False), (1, None, True), (2, 2, True)]
+
+
+def test_tenants_that_share_a_setup_share_its_window_and_size(spark, source, target):
+    early = {"committed_at": at("2025-03-03")}
+    rounds = source(played(1, "2025-03-02T10:00", **early), played(2, "2025-03-02T12:00", tenant="south", **early))
+    sharing, runs = [Tenant("north", 1), Tenant("south", 1)], [at("2025-03-03T06:00"), at("2025-03-03T18:00")]
+    catch_up(rounds, target, sharing, date(2025, 2, 1), runs)
+    second = open_run_log(spark, target).read().where("hour(run_at) = 18").drop("run_at")
+    resumed_at = at("2025-03-02T11:55")
+    assert sorted(second.collect()) == [("north", resumed_at, 1, 0, 2), ("south", resumed_at, 1, 1, 2)]
+
+
+def test_sizes_are_counted_only_in_the_days_that_changed(source, target, monkeypatch):
+    day_sizes(append_rounds(as_loaded(source(played(1, "2025-02-01"), played(2, "2025-03-02"))), target))
+    table, days_read = append_rounds(as_loaded(source(played(3, "2025-03-02"))), target), []
+    monkeypatch.setattr(table, "read", lambda days: days_read.extend(days) or Table.read(table, days))
+    assert values(day_sizes(table), "count") == [1, 2]
+    assert days_read == ["2025-03-02"]
+
+
 def test_deleting_again_changes_nothing(spark, source, target, stored):
     append_rounds(as_loaded(source(played(1, "2025-02-15T11:59"), played(2, "2025-02-16"))), target)
     span = at("2025-02-15T12:00"), at("2025-02-16")
@@ -177,6 +207,16 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_days(spark, source, targ
     assert values(open_rounds(spark, target).side_table("quarantine").read(), "round_no") == [3, 4]
 
 
+def test_a_backfill_that_reaches_further_completes_the_last_day(spark, source, target, stored):
+    rounds = source(played(1, "2025-03-02T23:59:59.9995"), played(2, "2025-03-02", round_type=LONG_TYPE))
+    first, second = date(2025, 3, 1), date(2025, 3, 2)
+    backfill_rounds(rounds, target, TENANTS, first, second)
+    assert stored() == []
+    assert [backfill_rounds(rounds, target, TENANTS, first, TODAY) for _ in range(2)] == [[second, TODAY], []]
+    assert stored() == [1]
+    assert values(open_rounds(spark, target).side_table("quarantine").read(), "round_no") == [2]
+
+
 def test_a_backfill_does_not_overwrite_a_live_table(source, target):
     append_rounds(as_loaded(source(played(1, "2025-03-02"))), target)
     with pytest.raises(ValueError, match="reload a range"):
