@@ -41,11 +41,11 @@ class QueriesAgainstSql:
 
 
 def run_selected(request, spark, data_dir):
-    """For each query whose test uses the requested fixture, a finished future of its columns and rows."""
+    """For each query whose test uses the requested fixture, a finished future of its typed columns and rows."""
 
     def run(query):
         result = query(spark, data_dir)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     tests = [t for t in request.session.items if t.cls is request.cls and request.fixturename in t.fixturenames]
     with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:

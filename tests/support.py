@@ -13,6 +13,15 @@ from loadwright.sources.small import as_schema, small_table
 
 at = datetime.fromisoformat
 
+# DuckDB's types that Spark names otherwise. DuckDB sums integers in 128 bits.
+SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+    "blob": "binary",
+}
+
 
 def frame(spark, schema, records):
     """Rows given as dicts, under a source table's name or a schema. Columns left out are null."""
@@ -33,13 +42,14 @@ def values(rows, *columns):
 
 
 def run_sql(data_dir, sql):
-    """The column names and rows that DuckDB finds in a folder of extracts."""
+    """The columns, each with its type as Spark names it, and the rows that DuckDB finds in a folder of extracts."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in sql:
                 database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = database.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = (str(kind).lower() for kind in result.types)
+        return [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)], result.fetchall()
 
 
 def plan_of(rows):
