@@ -22,30 +22,35 @@ class Files(NamedTuple):
     columns: Mapping[str, str]
 
 
-def move_view(spark: SparkSession, name: str, files: Files, folders: Sequence[str]) -> None:
-    """Create the view `name` over the `folders`, or move it there in one step. Their paths must be absolute.
+def move_views(spark: SparkSession, files: Files, views: Mapping[str, Sequence[str]]) -> None:
+    """Create each view over its folders, or move it there in one step. The paths must be absolute.
 
-    The view picks them out of an external table over all folders, which is created in the same
-    database, once for each schema that the table has had.
+    A view picks its folders out of an external table over all of them, which is created in the
+    same database, once for each schema that the table has had.
     """
-    *database, _ = name.split(".")
+    databases = {name: tuple(name.split(".")[:-1]) for name in views}
+    externals = {database: _external_table(spark, files, database) for database in set(databases.values())}
+    steps = [f"{sql_text(f'/{c}=')} || coalesce(string({quoted(c)}), '{NULL_PARTITION}')" for c in files.folder_columns]
+    for name, folders in views.items():
+        current = (sql_text(unquote(folder.removeprefix(files.base_path))) for folder in folders)
+        spark.sql(
+            f"""CREATE OR REPLACE VIEW {_identifier(name.split("."))} AS
+                SELECT {", ".join(files.columns.values())} FROM {externals[databases[name]]}
+                WHERE {" || ".join(steps)} IN ({", ".join(current) or "NULL"})"""
+        )
+
+
+def _external_table(spark: SparkSession, files: Files, database: Sequence[str]) -> str:
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
     columns = StructType([StructField(field.name, field.dataType) for field in files.schema]).toDDL()
-    external = _identifier([*database, f"files_{sha256(f'{files.base_path} {columns}'.encode()).hexdigest()[:16]}"])
+    name = _identifier([*database, f"files_{sha256(f'{files.base_path} {columns}'.encode()).hexdigest()[:16]}"])
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {external} ({columns}) USING parquet
+        f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet
             PARTITIONED BY ({", ".join(map(quoted, files.folder_columns))}) LOCATION {sql_text(files.base_path)}"""
     )
-    spark.catalog.recoverPartitions(external)
-
-    steps = (f"{sql_text(f'/{c}=')} || coalesce(string({quoted(c)}), '{NULL_PARTITION}')" for c in files.folder_columns)
-    current = (sql_text(unquote(folder.removeprefix(files.base_path))) for folder in folders)
-    spark.sql(
-        f"""CREATE OR REPLACE VIEW {_identifier(name.split("."))} AS
-            SELECT {", ".join(files.columns.values())} FROM {external}
-            WHERE {" || ".join(steps)} IN ({", ".join(current) or "NULL"})"""
-    )
+    spark.catalog.recoverPartitions(name)
+    return name
 
 
 def _identifier(parts: Sequence[str]) -> str:

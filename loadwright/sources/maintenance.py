@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.names import named
 from loadwright.sources.filesystem import FileSystem
-from loadwright.sources.tables import Table
+from loadwright.sources.tables import NULL_PARTITION, Table
 
 SMALL_FILE_BYTES = 8 * 2**20
 
@@ -26,28 +26,35 @@ def maintain(table: Table, keep_from: date | None, grace: timedelta) -> Maintena
     """Drop the partitions dated before `keep_from`, merge small files, and free what was replaced `grace` ago.
 
     Partitions with at most one small file are not touched. Dropping and merging are published in one step before
-    anything is freed, so a stopped run loses no row and can be run again. Only folders that this very process
-    wrote are ever removed.
+    anything is freed, so a stopped run loses no row and can be run again.
     """
     files = FileSystem(table.spark, table.path)
 
-    def data_sizes(folders: list[str]) -> list[int]:
-        return [size for folder in folders for size in files.file_sizes(folder, ".parquet")]
-
     def is_scattered(partition: str) -> bool:
-        return sum(size < SMALL_FILE_BYTES for size in data_sizes(table.folders([partition]))) > 1
+        return sum(size < SMALL_FILE_BYTES for size in _data_sizes(files, table.folders([partition]))) > 1
 
-    dated = [name for name in table.partitions if keep_from and name[:1].isdigit()]
+    dated = [name for name in table.partitions if keep_from and name != NULL_PARTITION]
     dropped = [name for name in dated if date.fromisoformat(name) < keep_from]
     merged = [name for name in table.partitions if name not in dropped and is_scattered(name)]
     if dropped or merged:
         partition = table.partitioning.value if table.partitioning else F.lit("")
         rows = table.read(merged).withColumn("own-partition", partition)
         table.write(clustered=rows.hint("rebalance", named("own-partition")), replacing=[*dropped, *merged])
+    return MaintenanceReport(dropped, merged, *free_replaced(table, grace))
+
+
+def free_replaced(table: Table, grace: timedelta) -> tuple[int, int, list[str]]:
+    """Remove the folders that no version of the last `grace` uses, but only those that this very process wrote.
 
-    expired = table.superseded_folders(grace)
+    Returns the files and bytes freed, and the other such folders.
+    """
+    files, expired = FileSystem(table.spark, table.path), table.superseded_folders(grace)
     own = [folder for folder in expired if files.is_own(folder)]
-    sizes = data_sizes(own)
+    sizes = _data_sizes(files, own)
     for folder in own:
         files.remove_own(folder)
-    return MaintenanceReport(dropped, merged, len(sizes), sum(sizes), sorted(set(expired) - set(own)))
+    return len(sizes), sum(sizes), sorted(set(expired) - set(own))
+
+
+def _data_sizes(files: FileSystem, folders: list[str]) -> list[int]:
+    return [size for folder in folders for size in files.file_sizes(folder, ".parquet")]

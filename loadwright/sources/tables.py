@@ -26,7 +26,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from loadwright.functions.names import named, quoted
 from loadwright.operators.sizes import input_bytes
 from loadwright.sources import manifests
-from loadwright.sources.catalog import NULL_PARTITION, Files, move_view
+from loadwright.sources.catalog import NULL_PARTITION, Files, move_views
 from loadwright.sources.filesystem import FileSystem
 from loadwright.sources.small import as_schema, collect_small, small_table, union_all
 
@@ -213,13 +213,10 @@ class Table:
     def is_published_as(self, name: str) -> bool:
         return name in self._view_names
 
-    def views(self) -> dict[str, str | None]:
-        """The names that show this table, each with its partition, or None for all."""
-        return {
-            name.replace("{}", partition or ""): partition
-            for name in self._view_names
-            for partition in (self.partitions if "{}" in name else [None])
-        }
+    def views(self) -> list[str]:
+        """The names that show this table or one of its partitions."""
+        names = self._view_names
+        return [name.replace("{}", part) for name in names for part in (self.partitions if "{}" in name else [""])]
 
     def _known_schema(self) -> StructType:
         if self.schema is None:
@@ -290,15 +287,15 @@ class Table:
             "published_at": time.time(),
         }
         manifests.publish(self._files, self.path, self.version + 1, manifest)
-        self.version, earlier_views = self.version + 1, self.views()
+        self.version, partitions = self.version + 1, {*self._folders, *folders}
         self.schema, self._defaults, self._folders, self.marks = schema, defaults, folders, marks
-        self._move_views(earlier_views | self.views())
-
-    def _move_views(self, views: Mapping[str, str | None]) -> None:
-        files = self._describe(self.schema, self._defaults)
-        for name, partition in views.items():
-            if partition is None:
-                move_view(self.spark, name, files, self.folders())
-            else:
-                columns = {column: sql for column, sql in files.columns.items() if column != self.partitioning.name}
-                move_view(self.spark, name, files._replace(columns=columns), self.folders([partition]))
+        for name in self._view_names:
+            self._move_views(name, partitions)
+
+    def _move_views(self, name: str, partitions: Iterable[str]) -> None:
+        files, views = self._describe(self.schema, self._defaults), {name: self.folders()}
+        if "{}" in name:
+            columns = {column: sql for column, sql in files.columns.items() if column != self.partitioning.name}
+            files = files._replace(columns=columns)
+            views = {name.replace("{}", partition): self.folders([partition]) for partition in partitions}
+        move_views(self.spark, files, views)

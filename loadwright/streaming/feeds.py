@@ -2,15 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from loadwright.errors import ConcurrentWriteError
+from loadwright.sources.maintenance import free_replaced
 from loadwright.sources.tables import MAX_APPENDS, Marks, Table
 
 LAST_BATCH = "last_batch"
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
+BATCHES_BETWEEN_FREEING = 20
 
 
 @dataclass(frozen=True)
@@ -18,12 +21,14 @@ class Feed:
     """A folder in which files arrive, and the pace at which they are taken up.
 
     With an `interval` such as '1 minute' a load runs until it is stopped. Without, it works off
-    what has arrived and ends.
+    what has arrived and ends. With a `grace` period, the load now and then frees the folders
+    that it wrote itself and replaced at least that long ago.
     """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
+    grace: timedelta | None = None
 
     def rows(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving Parquet files."""
@@ -51,6 +56,8 @@ class Feed:
             if batch_id > last_id:
                 apply(batch, table, {LAST_BATCH: (query_id, batch_id)})
                 table.compact(MAX_APPENDS)
+                if self.grace is not None and batch_id % BATCHES_BETWEEN_FREEING == 0:
+                    free_replaced(table, self.grace)
 
         writer = stream.writeStream.foreachBatch(apply_once)
         paced = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)

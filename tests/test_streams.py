@@ -1,5 +1,6 @@
 """Each stream is stopped after every arrival and started again."""
 
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -73,6 +74,13 @@ def test_a_crash_after_the_write_does_not_double_the_totals(spark, feed, target,
     assert not Path(f"{target}/checkpoint/state").exists()
 
 
+def test_a_stream_with_a_grace_period_frees_what_it_replaced(spark, feed, target, deliver, monkeypatch):
+    monkeypatch.setattr(feeds, "BATCHES_BETWEEN_FREEING", 1)
+    freeing = Feed(feed.path, grace=timedelta(0))
+    deliver("tenant_rounds", lambda: track_totals(spark, freeing, target), [played("01T10:00")], [played("01T10:01")])
+    assert values(Table(spark, target).read_all_versions(), "rounds") == [2]
+
+
 def test_a_table_is_not_fed_from_a_second_checkpoint(spark, feed, target, deliver):
     outputs = MonthlyOutputs(target)
     outputs.open(spark).write(marks={feeds.LAST_BATCH: ("another query", 0)})
