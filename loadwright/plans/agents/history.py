@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.constraints import repeated_keys, require_unique
 from loadwright.operators.latest import latest_with_ties
-from loadwright.plans.agents.messages import POSITION, RECENCY, newest_per, quarantine_unreadable, readable
+from loadwright.plans.agents.messages import (
+    POSITION,
+    RECENCY,
+    message_time,
+    newest_per,
+    quarantine_unreadable,
+    readable,
+)
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.small import MAX_DAYS, collect_small, small_table
 from loadwright.sources.tables import Table
@@ -30,31 +37,34 @@ def build_staging(landed: DataFrame, target: str, view: str | None = None) -> Ta
 
     with Scratch(landed.sparkSession) as scratch:
         landed = scratch.steady(landed)
-        quarantine_unreadable(table, landed)
-        table.overwrite(staging_rows(readable(landed)), check=report_repeats)
+        ends = _day_ends(readable(landed))
+        # One pass sets apart the few rows that are read again: the unreadable ones, and those that may end a day.
+        few = scratch.keep(landed.where(message_time().isNull() | F.col("kafka_offset").isin([end[1] for end in ends])))
+        quarantine_unreadable(table, few)
+        kept = latest_with_ties(readable(landed), STAGING_GRAIN, "k_timestamp")
+        table.overwrite(_with_next_row_date(kept, readable(few), ends), check=report_repeats)
     return table
 
 
-def staging_rows(messages: DataFrame) -> DataFrame:
-    """A lead over the whole table without sorting it: only a day's last row is followed by another day.
-
-    That row is found on the narrow columns. Of its deliveries, which are all alike, one gets the next day.
-    """
+def _day_ends(messages: DataFrame) -> list[tuple]:
+    """Per day, from the narrow columns alone: the POSITION of its last kept message, and the next day."""
     newest = messages.groupBy(*STAGING_GRAIN).agg(F.max(F.struct(*RECENCY)).alias("newest"))
     per_day = newest.select("date_start", "newest.*").groupBy("date_start").agg(F.max(F.struct(*POSITION)))
     in_order = [*sorted(collect_small(per_day, MAX_DAYS, "days")), (None, None)]
-    ends = small_table(
-        messages.sparkSession,
-        [(day, *position, next_day) for (day, position), (next_day, _) in pairwise(in_order)],
-        "date_start date, kafka_offset bigint, k_partition bigint, kafka_topic string, date_end date",
-    )
-    key = ["date_start", *POSITION]
-    at_last_offsets = F.col("kafka_offset").isin([position.kafka_offset for _, position in in_order[:-1]])
-    deliveries = messages.where(at_last_offsets).join(F.broadcast(ends), key)
-    others = latest_with_ties(messages, STAGING_GRAIN, "k_timestamp").join(F.broadcast(ends), key, "left_anti")
-    same_day = others.unionByName(deliveries.exceptAll(deliveries.distinct()).drop("date_end"))
-    rows = same_day.withColumn("date_end", F.col("date_start")).unionByName(deliveries.distinct())
-    return rows.select(*messages.columns, "date_end")
+    return [(day, *position, next_day) for (day, position), (next_day, _) in pairwise(in_order)]
+
+
+def _with_next_row_date(kept: DataFrame, candidates: DataFrame, day_ends: list[tuple]) -> DataFrame:
+    """A lead over the whole table without sorting it: only a day's last row is followed by another day.
+
+    Its deliveries are among the `candidates`. They are all alike, and one of them gets the next day.
+    """
+    schema = "date_start date, kafka_offset bigint, k_partition bigint, kafka_topic string, date_end date"
+    ends, key = F.broadcast(small_table(kept.sparkSession, day_ends, schema)), ["date_start", *POSITION]
+    deliveries = candidates.join(ends, key)
+    repeats = deliveries.exceptAll(deliveries.distinct()).drop("date_end")
+    within_day = kept.join(ends, key, "left_anti").unionByName(repeats).withColumn("date_end", F.col("date_start"))
+    return within_day.unionByName(deliveries.distinct()).select(*kept.columns, "date_end")
 
 
 def daily_history(messages: DataFrame) -> DataFrame:

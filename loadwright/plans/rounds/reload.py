@@ -84,7 +84,7 @@ def replace_windows(
     with Scratch(table.spark) as scratch:
         fresh = scratch.steady(windows.extract(source))
         report, changed_days = _tally(windows.inside(table.read(windows.days)), fresh, windows)
-        _record_findings(table, fresh, report, strict)
+        _record_findings(table, fresh, report, strict, scratch)
         if changed_days:
             kept = windows.outside(table.read(changed_days))
             table.write(as_loaded(fresh.where(~has_long_type())), clustered=kept, replacing=changed_days)
@@ -128,13 +128,19 @@ def _tally(leaving: DataFrame, fresh: DataFrame, windows: ReloadWindows) -> tupl
     return [outcome(tenant, start) for tenant, start in windows.starts.items()], days
 
 
-def _record_findings(table: Table, fresh: DataFrame, report: Sequence[TenantReload], strict: bool) -> None:
+def _record_findings(
+    table: Table, fresh: DataFrame, report: Sequence[TenantReload], strict: bool, scratch: Scratch
+) -> None:
     foreign = {r.tenant: r.foreign_setup for r in report if r.foreign_setup}
+    any_quarantined = any(r.quarantined for r in report)
+    message = f"rows claim a setup that is not their tenant's: {foreign}"
+    if foreign and strict:
+        raise ConstraintError(message)
+    if foreign and any_quarantined:
+        # One pass over the source serves both side tables.
+        fresh = scratch.keep(fresh.where(_is_foreign() | has_long_type()))
     if foreign:
-        message = f"rows claim a setup that is not their tenant's: {foreign}"
-        if strict:
-            raise ConstraintError(message)
         log.warning(message)
         table.set_aside("foreign_setup", fresh.where(_is_foreign()), seen_before=True)
-    if any(r.quarantined for r in report):
+    if any_quarantined:
         quarantine(table, fresh, load_rules(), seen_before=True)

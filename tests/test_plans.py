@@ -10,8 +10,7 @@ from loadwright.operators import skew
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.latest import latest
 from loadwright.operators.ordered import Ordering
-from loadwright.plans.agents.history import build_staging, staging_rows
-from loadwright.plans.agents.messages import readable
+from loadwright.plans.agents.history import build_staging
 from loadwright.plans.calculations.documents import saves_of
 from loadwright.plans.calculations.merge import MergeWindow
 from loadwright.plans.calculations.pivot import newest_rows
@@ -112,11 +111,11 @@ def test_ingest_reads_only_the_times_of_each_day_that_arrived(spark, target, cap
     assert all(f"(created_at,2025-03-{time})" in pushed for time in ("01T10:00", "01T11:00", "02T12:00"))
 
 
-def test_the_agent_staging_writes_its_wide_rows_once(spark, awkward_dir, target, monkeypatch):
-    monkeypatch.delattr(Scratch, "keep")
-    landed = load(spark, awkward_dir, "raw_sales_agent")
-    assert build_staging(landed, target).read().count()
-    assert "SinglePartition" not in plan_of(staging_rows(readable(landed)))
+def test_the_agent_staging_writes_only_few_rows_twice(spark, large_dir, target, monkeypatch):
+    keep, rows_kept = Scratch.keep, []
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: rows_kept.append(rows.count()) or keep(scratch, rows))
+    stored = build_staging(load(spark, large_dir, "raw_sales_agent"), target).read()
+    assert sum(rows_kept) < stored.count() / 10
 
 
 def test_a_key_too_large_for_a_task_is_hot_however_small_its_share(spark, monkeypatch):
