@@ -16,12 +16,12 @@ from loadwright.llm.arrays import owners_of
 from loadwright.llm.batches import flat_values
 from loadwright.llm.frames import Steps, row_key
 from loadwright.llm.similarity.divide_skip import InvertedLists
-from loadwright.llm.similarity.shingles import linkable_sets
+from loadwright.llm.similarity.shingles import screened_sets
 from loadwright.operators.graphs import connected_components
 from loadwright.operators.joins import lookup_join
 
 # In sizing blocks, a set counts as one more for each time it has this many shingles.
-SHINGLES_PER_SET = 2_000
+SHINGLES_PER_SET = 1_000
 
 
 def jaccard_join(
@@ -42,11 +42,13 @@ def jaccard_join(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold lies in (0, 1], and a shingle has at least one word")
     share, steps = Fraction(threshold).limit_denominator(10**6), Steps(docs.sparkSession)
-    rows = linkable_sets(docs, shingle_words, share, steps)
-    linkable = rows.where("digest IS NOT NULL")
-    one_per_set = F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    classes = steps.keep(linkable.groupBy("digest").agg(*one_per_set))
-    sets = steps.keep(linkable.select("node", "n_shingles", "shingles").join(classes.select("node", "copies"), "node"))
+    rows = screened_sets(docs, shingle_words, share, steps)
+    with_words = rows.where("digest IS NOT NULL")
+    classes = with_words.groupBy("digest", "n_shingles").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("shingles", True).alias("shingles")
+    )
+    classes = steps.keep(classes.withColumn("node", F.monotonically_increasing_id()))
+    sets = classes.where("shingles IS NOT NULL").select("node", "copies", "n_shingles", "shingles")
     members = steps.keep(_cell_members(sets, share))
 
     def search(tiles: DataFrame) -> DataFrame:
@@ -56,8 +58,8 @@ def jaccard_join(
         found = search(_all_tiles(_blocks(members, block_sets)))
     else:
         found = _connect(members, block_sets, search)
-    groups = steps.keep(_groups(classes, found))
-    linked = lookup_join(linkable.select("doc_id", "row_key", "n_shingles", "digest"), groups, ["digest"])
+    groups = steps.keep(_groups(classes.drop("shingles"), found, steps))
+    linked = lookup_join(with_words.select("doc_id", "row_key", "n_shingles", "digest"), groups, ["digest"])
     alone = rows.where("digest IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
     columns = ["doc_id", "row_key", "n_shingles", "component_id", *["n_links"] * count_links]
     return linked.select(columns).unionByName(alone.select(columns))
@@ -124,11 +126,13 @@ def _connect(members: DataFrame, block_sets: int, search) -> DataFrame:
     proportion to its size. Then only the members outside a cell's largest group are compared with the rest.
     """
     blocks = _blocks(members, block_sets)
-    found = search(blocks.withColumn("partners", F.expr("sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))")))
+    neighbours = F.expr("sequence(greatest(block - 1, 0), least(block + 1, blocks - 1))")
+    found = search(blocks.withColumn("partners", neighbours))
     unfinished = blocks.where("blocks > 2").select(members.columns)
     if unfinished.isEmpty():
         return found
-    labelled = unfinished.join(_components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = unfinished.join(_components(found), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     sizes = labelled.groupBy("cell", "component").count()
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     rest = _blocks(lookup_join(labelled, largest, ["cell"]), block_sets, settled="component = largest")
@@ -178,10 +182,12 @@ def _components(found: DataFrame) -> DataFrame:
     return connected_components(found.selectExpr("node AS left", "root AS right"))
 
 
-def _groups(classes: DataFrame, found: DataFrame) -> DataFrame:
+def _groups(classes: DataFrame, found: DataFrame, steps: Steps) -> DataFrame:
     """Per digest: the smallest doc_id of its group, and the links of each of its documents."""
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    labelled = classes.join(_components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first_ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(labelled.join(links, "node", "left"), first_ids, ["component"])
-    return named.selectExpr("digest", "component_id", "coalesce(links, 0) + copies - 1 AS n_links")
+    linked = steps.keep(classes.join(links, "node").join(_components(found), "node"))
+    first_ids = steps.keep(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = lookup_join(linked, first_ids, ["component"]).select("node", "component_id", "links")
+    return classes.join(named, "node", "left").selectExpr(
+        "digest", "coalesce(component_id, first_id) AS component_id", "coalesce(links, 0) + copies - 1 AS n_links"
+    )

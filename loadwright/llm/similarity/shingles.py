@@ -15,9 +15,11 @@ from loadwright.llm.arrays import gram_hashes, sorted_distinct
 from loadwright.llm.batches import text_portions
 from loadwright.llm.frames import Steps, for_python, row_key
 from loadwright.llm.words import Words
+from loadwright.operators.joins import lookup_join
 
 # How many times more shingles are looked at than a document may have to itself and still be linked.
 SCREEN_MARGIN = 1.5
+TEXT_KEY = ["text_hash", "text_size"]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -31,45 +33,52 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield gram_hashes(words.hashes[begin:end], end - begin).view(np.int64)
 
 
-def linkable_sets(docs: DataFrame, size: int, threshold: Fraction, steps: Steps) -> DataFrame:
-    """Per row: doc_id, row_key, a unique `node`, n_shingles and, if it may have a link, `shingles` and their `digest`.
+def screened_sets(docs: DataFrame, size: int, threshold: Fraction, steps: Steps) -> DataFrame:
+    """Per row: doc_id, row_key, n_shingles, its set's `digest` and, if it may link to another text, the `shingles`.
 
-    A document has no link if more than 1 - threshold of its shingles occur nowhere else. That can be proven
-    from a part of the hash range, so most documents never enter the inverted index. No link is lost by it.
+    A text cannot if more than 1 - threshold of its shingles occur in no other. That can be proven from a
+    part of the hash range, so most texts never enter the inverted index, and no link is lost by it.
+    A row without an id or without words has no digest.
     """
-    texts = for_python(docs.select(F.col("doc_id").cast("bigint"), row_key().alias("row_key"), "text").fillna(""))
+    text = F.coalesce("text", F.lit(""))
+    keys = dict(zip(TEXT_KEY, [F.xxhash64(text), F.octet_length(text)]))
+    texts = for_python(docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))).withColumns(keys)
     private = steps.keep(_private_counts(texts, size, min(1.0, SCREEN_MARGIN * (1 - threshold))))
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(shingle_sets(batch["text"], size))
         sizes = np.array([len(shingles) for shingles in sets])
+        takes_part = (sizes > 0) & np.asarray(batch["doc_id"].is_valid())
         shareable = sizes - batch["private"].to_numpy()
-        linkable = (shareable * threshold.denominator >= sizes * threshold.numerator) & (sizes > 0)
-        linkable &= np.asarray(batch["doc_id"].is_valid())
-        sets = [shingles if wanted else None for shingles, wanted in zip(sets, linkable)]
-        digests = [None if shingles is None else xxhash.xxh3_128_digest(shingles) for shingles in sets]
-        found = {"digest": pa.array(digests, pa.binary()), "shingles": pa.array(sets, pa.list_(pa.int64()))}
-        return pa.record_batch({"doc_id": batch["doc_id"], "row_key": batch["row_key"], "n_shingles": sizes, **found})
+        linkable = takes_part & (shareable * threshold.denominator >= sizes * threshold.numerator)
+        found = {
+            "n_shingles": sizes,
+            "digest": pa.array(list(map(xxhash.xxh3_128_digest, sets)), pa.binary(), mask=~takes_part),
+            "shingles": pa.array(sets, pa.list_(pa.int64()), mask=~linkable),
+        }
+        return pa.record_batch({"doc_id": batch["doc_id"], "row_key": batch["row_key"], **found})
 
     def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (describe(batch[part]) for batch in batches for part in text_portions(batch["text"]))
 
-    screened = texts.join(private.hint("shuffle_hash"), ["doc_id", "row_key"], "left").fillna({"private": 0})
+    screened = lookup_join(texts, private.hint("shuffle_hash"), TEXT_KEY, "left")
+    screened = screened.select("doc_id", row_key().alias("row_key"), "text", F.zeroifnull("private").alias("private"))
     schema = "doc_id bigint, row_key bigint, n_shingles bigint, digest binary, shingles array<bigint>"
-    return steps.keep(screened.mapInArrow(describe_sets, schema).withColumn("node", F.monotonically_increasing_id()))
+    return steps.keep(screened.mapInArrow(describe_sets, schema))
 
 
 def _private_counts(texts: DataFrame, size: int, share: float) -> DataFrame:
-    """How many shingles in the lowest `share` of the hash range each row has to itself."""
+    """How many shingles in the lowest `share` of the hash range each text and its copies have to themselves."""
     highest = min(int((2 * share - 1) * 2**63), 2**63 - 1)
 
-    @F.arrow_udf("array<bigint>")
-    def low_shingles(values: pa.Array) -> pa.Array:
-        sets = (shingles for part in text_portions(values) for shingles in shingle_sets(values[part], size))
-        return pa.array([shingles[shingles <= highest] for shingles in sets], pa.list_(pa.int64()))
-
-    postings = texts.select("doc_id", "row_key", F.explode(low_shingles("text")).alias("shingle"))
-    holders = postings.groupBy("shingle").agg(
-        F.count("*").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key")
-    )
-    return holders.where("uses = 1").groupBy("doc_id", "row_key").agg(F.count("*").alias("private"))
+    def low_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_portions(batch["text"]):
+                sets = [shingles[shingles <= highest] for shingles in shingle_sets(batch["text"][part], size)]
+                yield batch[part].select(TEXT_KEY).append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+    schema = "text_hash bigint, text_size int, shingles array<bigint>"
+    low = texts.select(*TEXT_KEY, "text").mapInArrow(low_shingles, schema)
+    holders = low.select(*TEXT_KEY, F.explode("shingles").alias("shingle")).groupBy("shingle")
+    owners = holders.agg(*(F.min(name).alias(name) for name in TEXT_KEY), F.max("text_hash").alias("last_hash"))
+    return owners.where("text_hash = last_hash").groupBy(*TEXT_KEY).agg(F.count("*").alias("private"))
