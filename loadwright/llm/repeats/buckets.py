@@ -2,7 +2,8 @@
 
 Buckets are ranges between sampled splitters, so an anchor that a third of the corpus shares simply fills many of
 them. A bucket settles what it can and hands on the few windows that may have a partner beyond its boundaries.
-These are cut again with longer anchors, which breaks up the large groups, and compared in the next pass.
+Those meet by anchor in a last pass. Only while some anchor has more of them than a bucket holds are they first cut
+again with longer anchors, which breaks up the large groups.
 """
 
 import math
@@ -20,6 +21,9 @@ from loadwright.llm.frames import Steps, for_python, row_key, text_bytes
 from loadwright.llm.repeats.passages import PIECE, PIECE_FIELDS, Windows, cut_passages, lone_anchors
 from loadwright.sources.small import union_all
 
+# The anchor's share of a window, pass by pass. After the last, an anchor has about one piece per bucket left.
+ANCHOR_SHARES = (1 / 3, 3 / 4, 1)
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -50,36 +54,39 @@ def remove_repeats(
     steps, cores = Steps(docs.sparkSession), docs.sparkSession.sparkContext.defaultParallelism
     texts = docs.select(F.col("doc_id").cast("bigint"), row_key().alias("row_key"), text_bytes().alias("data"))
     pieces = for_python(texts).withColumn("starts", F.array(F.lit(0).cast("bigint")))
-    passes = [Windows(length, math.ceil(length * share), of_words) for share in (1 / 3, 3 / 4, 1, 1)]
+    passes = [Windows(length, math.ceil(length * share), of_words) for share in ANCHOR_SHARES]
     pieces = pieces.join(steps.keep(lone_anchors(pieces, passes[0])).hint("shuffle_hash"), "row_key", "left")
-    spans = []
-    for number, windows in enumerate(passes, 1):
+    findings = []
+
+    def run_pass(pieces: DataFrame, windows: Windows, has_boundaries: bool) -> DataFrame:
+        """Record what the buckets find, and return the pieces that they leave unsettled."""
         passages, size = steps.keep_and_measure(cut_passages(pieces, windows), rows=F.count("*"))
-        count = max(1, math.ceil(size["rows"] / bucket_rows))
-        # After a pass with whole windows as anchors, a group has about one row per bucket left and needs no cutting.
-        has_boundaries = number == 1 or (count > 1 and number < len(passes))
+        count = max(cores, math.ceil(size["rows"] / bucket_rows))
         if has_boundaries:
-            buckets = passages.repartitionByRange(max(count, cores), *order)
+            buckets = passages.repartitionByRange(count, *order)
         else:
             buckets = passages.repartition(count, "fingerprint")
-        compared = _compare_buckets(buckets, compare, windows, has_boundaries)
-        found, size = steps.keep_and_measure(compared, unsettled=F.count("data"))
-        spans.append(found.where("data IS NULL"))
-        if not size["unsettled"]:
+        findings.append(steps.keep(_compare_buckets(buckets, compare, windows, has_boundaries)))
+        return findings[-1].where("data IS NOT NULL").withColumn("lone", F.lit(None).cast("array<bigint>"))
+
+    for windows in passes:
+        pieces = run_pass(pieces, windows, has_boundaries=True)
+        if pieces.groupBy("fingerprint").count().where(F.col("count") > bucket_rows).isEmpty():
             break
-        pieces = found.where("data IS NOT NULL").withColumn("lone", F.lit(None).cast("array<bigint>"))
-    return _cut_out(docs, union_all(spans), of_words)
+    run_pass(pieces, windows, has_boundaries=False)
+    return _cut_out(docs, union_all(findings).where("data IS NULL"), of_words)
 
 
 def _compare_buckets(buckets: DataFrame, compare: Comparison, windows: Windows, has_boundaries: bool) -> DataFrame:
     """Pieces with `data` are unsettled; those with a number of `tokens` instead are to be removed."""
-    schema = pa.schema(PIECE_FIELDS | {"tokens": pa.int64()})
+    schema = pa.schema(PIECE_FIELDS | {"tokens": pa.int64(), "fingerprint": pa.int64()})
 
     def pieces(passages: pa.RecordBatch, rows, shifts, data, tokens) -> pa.RecordBatch:
-        chosen = passages.select(["doc_id", "row_key", "starts"]).take(np.asarray(rows, np.int64))
-        starts, offsets = flat_values(chosen["starts"])
+        chosen = passages.select(["doc_id", "row_key", "starts", "fingerprint"]).take(np.asarray(rows, np.int64))
+        doc_ids, keys, starts, fingerprints = chosen.columns
+        starts, offsets = flat_values(starts)
         starts = list_array(starts + np.asarray(shifts, np.int64)[owners_of(np.diff(offsets))], offsets)
-        return pa.record_batch([chosen["doc_id"], chosen["row_key"], starts, data, tokens], schema=schema)
+        return pa.record_batch([doc_ids, keys, starts, data, tokens, fingerprints], schema=schema)
 
     def compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
@@ -91,7 +98,7 @@ def _compare_buckets(buckets: DataFrame, compare: Comparison, windows: Windows,
             rows, shifts, data = zip(*found.unsettled)
             yield pieces(passages, rows, shifts, pa.array(data, pa.binary()), pa.nulls(len(rows), pa.int64()))
 
-    return buckets.mapInArrow(compare_bucket, f"{PIECE}, tokens bigint")
+    return buckets.mapInArrow(compare_bucket, f"{PIECE}, tokens bigint, fingerprint bigint")
 
 
 def _cut_out(docs: DataFrame, spans: DataFrame, of_words: bool) -> DataFrame:
@@ -117,7 +124,8 @@ def _cut_out(docs: DataFrame, spans: DataFrame, of_words: bool) -> DataFrame:
     spans = spans.select(owner, F.explode("starts").alias("start"), "tokens").repartition("owner")
     span = F.struct("start", (F.col("start") + F.col("tokens")).alias("end"))
     spans = spans.groupBy("owner").agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    rows = docs.drop("n_tokens", "removed", "kept").select(F.struct("*").alias("doc"), "doc_id", row_key().alias("row_key"))
+    docs = docs.drop(*result_type.names)
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", row_key().alias("row_key"))
     rows = rows.select("doc", owner).join(spans.hint("shuffle_hash"), "owner", "left")
     data = F.coalesce("doc.text", F.lit("")).cast("binary")
     return rows.select("doc", cut_spans(data, "spans").alias("result")).select("doc.*", "result.*")

@@ -55,25 +55,25 @@ def awkward_rows():
     texts = [f"{prose(n, n % 17)} {passage} {prose(-n, n % 13)}" for n in range(1, 70)]
     texts += [original] * 20 + [edited(original, n, n % 5) for n in range(30)]
     texts += [" ".join(draw.choices("ab", k=60)) for _ in range(40)] + [prose(n, 50) for n in range(100, 130)]
-    texts += [None, "", " \t\n", "la " * 3000, "la\n" * 40, "\0" * 90, "\0" * 35 + "é", f"{prose(7, 30)} ! {prose(7, 30)}"]
+    texts += [None, "", " \t\n", "la " * 3000, "la\n" * 40, "\0" * 90, "\0" * 35 + "é", " ! ".join([prose(7, 30)] * 2)]
     texts += [f"{prose('long', 30_000)} {passage}", "x" * 70 + f" {passage} {passage}"]
     draw.shuffle(texts)
     repeated = prose("repeated", 30)
     return [*enumerate(texts, -5), (900, repeated), (900, repeated), (900, original), (None, passage), (None, None)]
 
 
-@pytest.mark.parametrize("bucket_rows", [40, 10**6])
+@pytest.mark.parametrize("bucket_rows", [25, 10**6])
 def test_repeated_bytes_equal_brute_force_whatever_the_buckets(spark, bucket_rows):
     rows = awkward_rows()
-    cleaned = remove_repeated_bytes(corpus(spark, rows, CLASHING), 32, bucket_rows * 3)
+    cleaned = remove_repeated_bytes(corpus(spark, rows, CLASHING), 32, bucket_rows)
     assert outcome(cleaned, "n_bytes") == Counter(bytes_by_brute_force(rows, 32))
     assert sorted(cleaned.columns) == sorted(["doc_id", "text", *CLASHING])
 
 
-@pytest.mark.parametrize("bucket_rows", [40, 10**6])
+@pytest.mark.parametrize("bucket_rows", [25, 10**6])
 def test_seen_words_equal_brute_force_whatever_the_shards(spark, bucket_rows):
     rows = awkward_rows()
-    cleaned = remove_seen_words(corpus(spark, rows, CLASHING), 12, bucket_rows * 3)
+    cleaned = remove_seen_words(corpus(spark, rows, CLASHING), 12, bucket_rows)
     assert outcome(cleaned, "n_words") == Counter(words_by_brute_force(rows, 12))
     assert sorted(cleaned.columns) == sorted(["doc_id", "text", *CLASHING])
 
@@ -128,7 +128,7 @@ def test_matching_statistics_are_the_longest_earlier_matches(passages):
     texts, owners = zip(*passages)
     tokens, offsets = np.unique(list("".join(texts)), return_inverse=True)[1], offsets_of(list(map(len, texts)))
     expected = [
-        max(n for n in range(len(text) - at + 1) if not n or any(text[at : at + n] in t for t, o in passages if o < owner))
+        sum(any(text[at:end] in t for t, o in passages if o < owner) for end in range(at + 1, len(text) + 1))
         for text, owner in passages
         for at in range(len(text))
     ]
