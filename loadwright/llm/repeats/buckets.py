@@ -23,6 +23,8 @@ from loadwright.sources.small import union_all
 
 # The anchor's share of a window, pass by pass. After the last, an anchor has about one piece per bucket left.
 ANCHOR_SHARES = (1 / 3, 3 / 4, 1)
+# With more buckets than this, a task gets its range in order and takes it one bucket at a time.
+MAX_TASKS = 50_000
 
 
 @dataclass(frozen=True)
@@ -60,13 +62,17 @@ def remove_repeats(
 
     def run_pass(pieces: DataFrame, windows: Windows, has_boundaries: bool) -> DataFrame:
         """Record what the buckets find, and return the pieces that they leave unsettled."""
-        passages, size = steps.keep_and_measure(cut_passages(pieces, windows), rows=F.count("*"))
-        count = max(cores, math.ceil(size["rows"] / bucket_rows))
-        if has_boundaries:
-            buckets = passages.repartitionByRange(count, *order)
-        else:
-            buckets = passages.repartition(count, "fingerprint")
-        findings.append(steps.keep(_compare_buckets(buckets, compare, windows, has_boundaries)))
+        with Steps(docs.sparkSession) as interim:
+            passages, size = interim.keep_and_measure(cut_passages(pieces, windows), rows=F.count("*"))
+            count, rows_at_once = max(cores, math.ceil(size["rows"] / bucket_rows)), None
+            if not has_boundaries:
+                tasks = passages.repartition(min(count, MAX_TASKS), "fingerprint")
+            elif count <= MAX_TASKS:
+                tasks = passages.repartitionByRange(count, *order)
+            else:
+                tasks = passages.repartitionByRange(MAX_TASKS, *order).sortWithinPartitions(*order)
+                rows_at_once = bucket_rows
+            findings.append(steps.keep(_compare_buckets(tasks, rows_at_once, compare, windows, has_boundaries)))
         return findings[-1].where("data IS NOT NULL").withColumn("lone", F.lit(None).cast("array<bigint>"))
 
     for windows in passes:
@@ -77,7 +83,22 @@ def remove_repeats(
     return _cut_out(docs, union_all(findings).where("data IS NULL"), of_words)
 
 
-def _compare_buckets(buckets: DataFrame, compare: Comparison, windows: Windows, has_boundaries: bool) -> DataFrame:
+def _buckets(batches: Iterator[pa.RecordBatch], rows: int | None) -> Iterator[pa.RecordBatch]:
+    """A task's passages, `rows` at a time or all at once."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while rows and sum(map(len, held)) > rows:
+            joined = pa.concat_batches(held)
+            yield joined[:rows]
+            held = [joined[rows:]]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _compare_buckets(
+    tasks: DataFrame, rows_at_once: int | None, compare: Comparison, windows: Windows, has_boundaries: bool
+) -> DataFrame:
     """Pieces with `data` are unsettled; those with a number of `tokens` instead are to be removed."""
     schema = pa.schema(PIECE_FIELDS | {"tokens": pa.int64(), "fingerprint": pa.int64()})
 
@@ -88,17 +109,15 @@ def _compare_buckets(buckets: DataFrame, compare: Comparison, windows: Windows,
         starts = list_array(starts + np.asarray(shifts, np.int64)[owners_of(np.diff(offsets))], offsets)
         return pa.record_batch([doc_ids, keys, starts, data, tokens, fingerprints], schema=schema)
 
-    def compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        passages = pa.concat_batches(batches)
-        found = compare(passages, windows, has_boundaries)
-        yield pieces(passages, found.row, found.begin, pa.nulls(len(found.row), pa.binary()), found.end - found.begin)
-        if found.unsettled:
-            rows, shifts, data = zip(*found.unsettled)
-            yield pieces(passages, rows, shifts, pa.array(data, pa.binary()), pa.nulls(len(rows), pa.int64()))
-
-    return buckets.mapInArrow(compare_bucket, f"{PIECE}, tokens bigint, fingerprint bigint")
+    def compare_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _buckets(batches, rows_at_once):
+            found = compare(bucket, windows, has_boundaries)
+            yield pieces(bucket, found.row, found.begin, pa.nulls(len(found.row), pa.binary()), found.end - found.begin)
+            if found.unsettled:
+                rows, shifts, data = zip(*found.unsettled)
+                yield pieces(bucket, rows, shifts, pa.array(data, pa.binary()), pa.nulls(len(rows), pa.int64()))
+
+    return tasks.mapInArrow(compare_task, f"{PIECE}, tokens bigint, fingerprint bigint")
 
 
 def _cut_out(docs: DataFrame, spans: DataFrame, of_words: bool) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from loadwright.llm import queries
 from loadwright.llm.arrays import offsets_of
+from loadwright.llm.repeats import buckets
 from loadwright.llm.repeats.fm_index import FmIndex, WaveletTree
 from loadwright.llm.repeats.substrings import remove_seen_words
 from loadwright.llm.repeats.suffixes import multikey_quicksort, remove_repeated_bytes
@@ -62,7 +63,12 @@ def awkward_rows():
     return [*enumerate(texts, -5), (900, repeated), (900, repeated), (900, original), (None, passage), (None, None)]
 
 
-@pytest.mark.parametrize("bucket_rows", [25, 10**6])
+@pytest.fixture(params=[20, 10**6], ids=["many buckets to a task", "one bucket to a task"])
+def bucket_rows(request, spark, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_TASKS", spark.sparkContext.defaultParallelism)
+    return request.param
+
+
 def test_repeated_bytes_equal_brute_force_whatever_the_buckets(spark, bucket_rows):
     rows = awkward_rows()
     cleaned = remove_repeated_bytes(corpus(spark, rows, CLASHING), 32, bucket_rows)
@@ -70,7 +76,6 @@ def test_repeated_bytes_equal_brute_force_whatever_the_buckets(spark, bucket_row
     assert sorted(cleaned.columns) == sorted(["doc_id", "text", *CLASHING])
 
 
-@pytest.mark.parametrize("bucket_rows", [25, 10**6])
 def test_seen_words_equal_brute_force_whatever_the_shards(spark, bucket_rows):
     rows = awkward_rows()
     cleaned = remove_seen_words(corpus(spark, rows, CLASHING), 12, bucket_rows)
