@@ -11,6 +11,7 @@ from loadwright.operators.joins import lookup_join
 from loadwright.operators.latest import latest
 from loadwright.operators.ordered import Ordering
 from loadwright.plans.agents.history import build_staging
+from loadwright.plans.agents.messages import readable
 from loadwright.plans.calculations.documents import saves_of
 from loadwright.plans.calculations.merge import MergeWindow
 from loadwright.plans.calculations.pivot import newest_rows
@@ -111,11 +112,12 @@ def test_ingest_reads_only_the_times_of_each_day_that_arrived(spark, target, cap
     assert all(f"(created_at,2025-03-{time})" in pushed for time in ("01T10:00", "01T11:00", "02T12:00"))
 
 
-def test_the_agent_staging_writes_only_few_rows_twice(spark, large_dir, target, monkeypatch):
-    keep, rows_kept = Scratch.keep, []
-    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: rows_kept.append(rows.count()) or keep(scratch, rows))
-    stored = build_staging(load(spark, large_dir, "raw_sales_agent"), target).read()
-    assert sum(rows_kept) < stored.count() / 10
+def test_the_agent_staging_writes_only_one_offset_a_day_twice(spark, sample_dir, target, monkeypatch):
+    keep, kept = Scratch.keep, []
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: kept.append(rows) or keep(scratch, rows))
+    days = build_staging(load(spark, sample_dir, "raw_sales_agent"), target).read().select("date_start").distinct()
+    [written_twice] = kept
+    assert readable(written_twice).select("kafka_offset").distinct().count() <= days.count()
 
 
 def test_a_key_too_large_for_a_task_is_hot_however_small_its_share(spark, monkeypatch):
