@@ -129,9 +129,8 @@ def _merge_saves(
         return []
     if not table.partitions and run_no is None:
         new_columns = add_input_columns(table, columns)
-        rows = batch.selectExpr(*FIXED_COLUMNS, *pivot.cells_of(pivot.input_columns(table.schema.names)))
-        # Input columns cannot be null, so only the fixed ones are read back.
-        table.write(rows, check=lambda stored: enforce(wide_constraints(stored.select(*FIXED_COLUMNS))), marks=marks)
+        rows = table.gather(batch).selectExpr(*FIXED_COLUMNS, *pivot.cells_of(pivot.input_columns(table.schema.names)))
+        table.write(clustered=rows, check=_require_sound_keys, marks=marks)
         return new_columns
 
     batch = scratch.keep(batch)
@@ -146,6 +145,11 @@ def _merge_saves(
     return new_columns
 
 
+def _require_sound_keys(stored: DataFrame) -> None:
+    """Input columns cannot be null, so only the fixed ones are read back."""
+    enforce(wide_constraints(stored.select(*FIXED_COLUMNS)))
+
+
 def _write_changes(table: Table, batch: DataFrame, changes: DataFrame, columns: list[str], marks: Marks) -> None:
     updates = changes.where("merge_action = 'update'")
     inserts = changes.where("merge_action = 'insert'").select(*map(named, batch.columns))

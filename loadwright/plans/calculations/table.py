@@ -32,7 +32,8 @@ def add_input_columns(table: Table, columns: Sequence[str]) -> list[str]:
     """Give the table those of the columns that it lacks, and return them."""
     if len({*input_columns(table.schema.names), *columns}) > MAX_INPUT_NAMES:
         raise TooManyRowsError(f"{table.path} would have more than {MAX_INPUT_NAMES:,} input columns")
-    return [name for name in columns if table.add_column(name, StringType(), f"'{NOT_APPLICABLE}'")]
+    default = f"'{NOT_APPLICABLE}'" if table.partitions else None
+    return [name for name in columns if table.add_column(name, StringType(), default)]
 
 
 def wide_constraints(wide: DataFrame) -> DataFrame:

@@ -141,15 +141,17 @@ class Table:
         first = self.partitions and min(self.partitions_of(rows), default=None)
         return [name for name in self.partitions if first and name >= first]
 
-    def add_column(self, name: str, data_type: DataType, default: str) -> bool:
+    def add_column(self, name: str, data_type: DataType, default: str | None) -> bool:
         """Add a never-null column unless it is there, and say whether it was added.
 
-        No file is rewritten: older rows read `default`, an SQL literal. The next write stores the change.
+        No file is rewritten: older rows read `default`, an SQL literal, which a table without
+        rows can do without. The next write stores the change.
         """
         if name in self.schema.names:
             return False
         self.schema = StructType([*self.schema.fields, StructField(name, data_type, nullable=False)])
-        self._defaults = {**self._defaults, name: default}
+        if default:
+            self._defaults = {**self._defaults, name: default}
         return True
 
     def write(
@@ -174,6 +176,12 @@ class Table:
             folders[name] = [*folders.get(name, []), folder]
         self._publish(schema, self._defaults, folders, marks)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows to their partitions while they are still narrow, to write them as `clustered` once widened."""
+        if self.partitioning and self.partitioning.derived:
+            rows = rows.withColumn(self.partitioning.name, F.expr(self.partitioning.derived))
+        return self._gathered(rows)
+
     def overwrite(self, rows: DataFrame, *, check: Check | None = None, marks: Marks = None) -> None:
         """Replace rows and schema whole."""
         stored = self._store(rows, None, rows.schema, check)
