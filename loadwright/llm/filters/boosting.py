@@ -1,16 +1,24 @@
-"""Gradient-boosted trees with a logistic loss, grown from histograms that Spark aggregates and applied as SQL."""
+"""Gradient-boosted trees with a logistic loss, grown from histograms that Spark aggregates and applied in SQL.
+
+The trees enter a plan as one constant, not as code, so all the aggregations of a training share one compiled plan.
+"""
 
 import math
+import sys
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.literals import constant_array
 from loadwright.sources.scratch import Scratch
 
+TREE = "struct<features: array<int>, cuts: array<double>, values: array<double>>"
+NO_CUT = sys.float_info.max
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -24,30 +32,32 @@ class Boosting:
 
 
 @dataclass
-class Node:
-    """A leaf, until it has a test and the two children for rows that pass and fail it."""
+class Tree:
+    """A complete binary tree. From node n, a row goes to 2n + 2 if its feature is above the cut, else to 2n + 1."""
 
-    value: float
-    test: str = ""
-    children: list["Node"] = field(default_factory=list)
+    features: list[int]
+    cuts: list[float]
+    values: list[float]
 
-    def leaves(self) -> list["Node"]:
-        return [leaf for child in self.children for leaf in child.leaves()] or [self]
-
-    def sql(self, labels=None) -> str:
-        """The value of a row's leaf, or the next of `labels` for each leaf in turn."""
-        if self.children:
-            return f"IF({self.test}, {self.children[0].sql(labels)}, {self.children[1].sql(labels)})"
-        return str(next(labels)) if labels else f"{self.value!r}D"
+    @classmethod
+    def constant(cls, depth: int, value: float = 0.0) -> "Tree":
+        nodes = 2 ** (depth + 1) - 1
+        return cls([0] * nodes, [NO_CUT] * nodes, [value] * nodes)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    trees: Sequence[Node]
+    features: Sequence[str]
+    depth: int
+    trees: list[Tree]
+
+    def probability(self, vector: str) -> Column:
+        """The probability of label 1, from the column that holds a row's `feature_vector`."""
+        leaf_values = F.transform(_constant(self.trees), lambda tree: tree["values"][_node(tree, vector, self.depth)])
+        return 1 / (1 + F.exp(-F.aggregate(leaf_values, F.lit(0.0), lambda total, value: total + value)))
 
-    def probability(self) -> Column:
-        """The probability of label 1, from the feature columns that the trees were grown on."""
-        return F.expr(f"1 / (1 + exp(-({' + '.join(tree.sql() for tree in self.trees)})))")
+    def feature_vector(self) -> Column:
+        return F.array(*(F.col(name).cast("double") for name in self.features))
 
 
 def fit_trees(examples: DataFrame, features: Sequence[str], settings: Boosting = Boosting()) -> BoostedTrees:
@@ -56,48 +66,61 @@ def fit_trees(examples: DataFrame, features: Sequence[str], settings: Boosting =
     Only histograms leave the cluster: at most leaves x features x bins rows. Without examples of both
     labels the result is a constant.
     """
-    examples = examples.select("label", *(F.col(name).cast("double") for name in features))
-    shares = [step / (settings.bins - 1) for step in range(settings.bins)]
-    quantiles = (F.percentile_approx(name, shares) for name in features)
-    count, positives, *points = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), *quantiles).first()
-    trees = [Node(math.log((positives + 0.5) / (count - positives + 0.5)))]
-    if positives in (0, count):
-        return BoostedTrees(trees)
-    cuts = dict(zip(features, map(_midpoints, points)))
-    bins = (" + ".join(["0", *(f"int({name} > {cut!r}D)" for cut in cuts[name])]) for name in features)
+    model = BoostedTrees(features, settings.depth, [])
     with Scratch(examples.sparkSession) as scratch:
-        examples = scratch.keep(examples.selectExpr("*", f"array({', '.join(bins)}) AS bins"))
+        examples = scratch.keep(examples.select("label", model.feature_vector().alias("vector")))
+        shares = [step / (settings.bins - 1) for step in range(settings.bins)]
+        quantiles = (F.percentile_approx(F.col("vector")[place], shares) for place in range(len(features)))
+        count, positives, *points = examples.agg(F.count("*"), F.count_if(F.col("label") == 1), *quantiles).first()
+        model.trees.append(Tree.constant(settings.depth, math.log((positives + 0.5) / (count - positives + 0.5))))
+        if positives in (0, count):
+            return model
+        cuts = [[(low + high) / 2 for low, high in pairwise(sorted(set(values)))] for values in points]
+        bins = F.zip_with("vector", constant_array(cuts, "array<double>"), _bin)
+        examples = scratch.keep(examples.withColumn("bins", bins))
         for _ in range(settings.trees):
-            trees.append(_grow(examples.withColumn("p", BoostedTrees(trees).probability()), cuts, settings))
-    return BoostedTrees(trees)
-
-
-def _midpoints(points: list[float]) -> list[float]:
-    return [(low + high) / 2 for low, high in pairwise(sorted(set(points)))]
-
-
-def _grow(examples: DataFrame, cuts: dict[str, list[float]], settings: Boosting) -> Node:
-    root, names = Node(0.0), list(cuts)
-    binned = examples.selectExpr("*", "posexplode(bins) AS (feature, bin)")
-    for _ in range(settings.depth):
-        leaves = root.leaves()
-        cells = binned.withColumn("leaf", F.expr(root.sql(iter(range(len(leaves)))))).groupBy("leaf", "feature", "bin")
-        # Exact sums do not depend on the order of rows, so equal data gives equal trees.
-        sums = (F.sum(F.expr(term).cast("decimal(8,7)")).cast("double") for term in ("label - p", "p * (1 - p)"))
-        histograms = defaultdict(list)
-        for leaf, feature, *cell in sorted(cells.agg(*sums).collect()):
-            histograms[leaf, names[feature]].append(cell)
-        best_gain = [0.0] * len(leaves)
-        for (leaf, name), histogram in histograms.items():
+            model.trees.append(_grow(examples.withColumn("p", model.probability("vector")), cuts, settings))
+    return model
+
+
+def _constant(trees: Sequence[Tree]) -> Column:
+    return constant_array(map(asdict, trees), TREE)
+
+
+def _node(tree: Column, vector: str, level: int) -> Column:
+    """The node of `level` that a row reaches."""
+
+    def child(node: Column, _: Column) -> Column:
+        return 2 * node + 1 + (F.col(vector)[tree["features"][node]] > tree["cuts"][node]).cast("int")
+
+    return F.aggregate(F.array_repeat(F.lit(0), level), F.lit(0), child)
+
+
+def _bin(value: Column, cuts: Column) -> Column:
+    return F.size(F.filter(cuts, lambda cut: cut < value))
+
+
+def _grow(examples: DataFrame, cuts: list[list[float]], settings: Boosting) -> Tree:
+    tree = Tree.constant(settings.depth)
+    # Exact sums do not depend on the order of rows, so equal data gives equal trees.
+    terms = {"gradient": "label - p", "curvature": "p * (1 - p)"}
+    examples = examples.withColumns({name: F.expr(term).cast("decimal(8,7)") for name, term in terms.items()})
+    for level in range(settings.depth):
+        placed = examples.withColumn("node", _node(_constant([tree])[0], "vector", level))
+        cells = placed.selectExpr("*", "posexplode(bins) AS (feature, bin)").groupBy("node", "feature", "bin")
+        histograms, best_gains = defaultdict(list), defaultdict(float)
+        for node, feature, last_bin, *sums in sorted(cells.sum(*terms).collect()):
+            histograms[node, feature].append((last_bin, *map(float, sums)))
+            tree.values[2 * node + 1] = tree.values[node]
+        for (node, feature), histogram in histograms.items():
             for gain, last_bin, values in _splits(histogram, settings):
-                if gain > best_gain[leaf]:
-                    best_gain[leaf] = gain
-                    leaves[leaf].test = f"{name} <= {cuts[name][last_bin]!r}D"
-                    leaves[leaf].children = [Node(value) for value in values]
-    return root
+                if gain > best_gains[node]:
+                    best_gains[node], tree.features[node], tree.cuts[node] = gain, feature, cuts[feature][last_bin]
+                    tree.values[2 * node + 1 : 2 * node + 3] = values
+    return tree
 
 
-def _splits(histogram: list, settings: Boosting):
+def _splits(histogram: list[tuple[int, float, float]], settings: Boosting) -> Iterator[tuple[float, int, list[float]]]:
     """For each way to part a leaf's (bin, gradient, curvature) rows: the gain, the last left bin, both Newton steps."""
     gradient, curvature = sum(cell[1] for cell in histogram), sum(cell[2] for cell in histogram)
     left_gradient = left_curvature = 0.0

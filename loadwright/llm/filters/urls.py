@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.filters.boosting import BoostedTrees, Boosting, fit_trees
 from loadwright.llm.frames import hashed_sample
+from loadwright.operators.projections import computed_once
 from loadwright.sources.scratch import Scratch
 
 # Suffixes are counted in this many hash buckets, which bounds the broadcast of their statistics.
@@ -123,6 +124,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, thre
     """
     ruled = apply_rules(pages.drop("block_score"), rules)
     urls = ruled.select(F.struct("*").alias("page"), F.coalesce("url", F.lit("")).alias("url"), "host", "path")
-    scored = model.suffixes.features(urls).select("page.*", model.trees.probability().alias("block_score"))
+    vectors = computed_once(model.suffixes.features(urls), vector=model.trees.feature_vector())
+    scored = vectors.select("page.*", model.trees.probability("vector").alias("block_score"))
     learned = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("verdict", learned))

@@ -89,8 +89,9 @@ def test_later_trees_mend_what_earlier_ones_cannot_express(spark):
     rows = spark.range(400).selectExpr("id % 20 AS x", "id div 20 AS y", "int(id % 20 + id div 20 > 19) AS label")
 
     def errors(trees):
-        score = fit_trees(rows, ["x", "y"], Boosting(trees=trees, depth=1, rate=1.0)).probability()
-        return rows.where((score > 0.5) != (rows.label == 1)).count()
+        model = fit_trees(rows, ["x", "y"], Boosting(trees=trees, depth=1, rate=1.0))
+        scored = rows.withColumn("vector", model.feature_vector()).withColumn("score", model.probability("vector"))
+        return scored.where("int(score > 0.5) <> label").count()
 
     assert errors(10) < errors(1) / 2
 
