@@ -47,7 +47,7 @@ Comparison = Callable[[pa.RecordBatch, Windows, bool], Findings]
 def remove_repeats(
     docs: DataFrame, length: int, of_words: bool, order: Sequence[Column | str], compare: Comparison, bucket_rows: int
 ) -> DataFrame:
-    """`docs` with n_tokens, `removed` (maximal token ranges, end exclusive) and the bytes `kept`.
+    """`docs` with n_words or n_bytes, `removed` (maximal token ranges, end exclusive) and the bytes `kept`.
 
     Passages are range-partitioned by `order`, which must keep equal anchors next to each other.
     """
@@ -121,8 +121,9 @@ def _compare_buckets(
 
 
 def _cut_out(docs: DataFrame, spans: DataFrame, of_words: bool) -> DataFrame:
+    size = "n_words" if of_words else "n_bytes"
     span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
-    result_type = pa.struct({"n_tokens": pa.int64(), "removed": pa.list_(span_type), "kept": pa.binary()})
+    result_type = pa.struct({size: pa.int64(), "removed": pa.list_(span_type), "kept": pa.binary()})
 
     def cut(data: bytes, ordered_spans: list[dict] | None) -> tuple:
         tokens = data.split() if of_words else data
@@ -135,7 +136,7 @@ def _cut_out(docs: DataFrame, spans: DataFrame, of_words: bool) -> DataFrame:
         kept.append(tokens[reached:])
         return len(tokens), removed, b" ".join(b" ".join(run) for run in kept if run) if of_words else b"".join(kept)
 
-    @F.arrow_udf("n_tokens bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
+    @F.arrow_udf(f"{size} bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
     def cut_spans(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
         return pa.array(list(map(cut, texts.to_pylist(), span_lists.to_pylist())), result_type)
 

@@ -24,8 +24,8 @@ def remove_seen_words(docs: DataFrame, min_words: int = 50, shard_passages: int
     loses words nor takes any. No rows give no rows.
     """
     order = ["fingerprint", "doc_id", "row_key"]
-    cleaned = remove_repeats(docs.drop("n_words"), min_words, True, order, _match_shard, shard_passages)
-    return cleaned.withColumn("kept", cleaned["kept"].cast("string")).withColumnRenamed("n_tokens", "n_words")
+    cleaned = remove_repeats(docs, min_words, True, order, _match_shard, shard_passages)
+    return cleaned.withColumn("kept", cleaned["kept"].cast("string"))
 
 
 def _match_shard(passages: pa.RecordBatch, windows: Windows, has_boundaries: bool) -> Findings:

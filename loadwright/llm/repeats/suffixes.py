@@ -30,8 +30,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, bucket_suffixes
     repeated row or one without an id loses its bytes like any other. No rows give no rows.
     """
     suffix = F.substr("data", F.col("anchor") + 1)
-    cleaned = remove_repeats(docs.drop("n_bytes"), min_bytes, False, [suffix, "row_key"], _compare, bucket_suffixes)
-    return cleaned.withColumnRenamed("n_tokens", "n_bytes")
+    return remove_repeats(docs, min_bytes, False, [suffix, "row_key"], _compare, bucket_suffixes)
 
 
 def multikey_quicksort(keys: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from loadwright.llm.repeats.substrings import remove_seen_words
 from loadwright.llm.repeats.suffixes import multikey_quicksort, remove_repeated_bytes
 from tests.llm.corpora import corpus, edited, prose, stored_texts
 
-CLASHING = ["row_key", "data", "kept", "removed", "spans", "doc", "owner", "result", "n_bytes", "n_words", "a.b"]
+CLASHING = "row_key data kept removed spans doc owner result n_tokens n_bytes n_words a.b".split()
 
 
 def without(tokens, length, is_repeat):
