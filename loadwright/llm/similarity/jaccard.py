@@ -5,6 +5,7 @@ a cell, a large cell is cut into tiles of bounded size, and each tile is searche
 row per node, never its pairs.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -41,28 +42,25 @@ def jaccard_join(
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold lies in (0, 1], and a shingle has at least one word")
-    share, steps = Fraction(threshold).limit_denominator(10**6), Steps(docs.sparkSession)
-    rows = screened_sets(docs, shingle_words, share, steps)
-    with_words = rows.where("digest IS NOT NULL")
-    classes = with_words.groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("shingles", True).alias("shingles")
-    )
-    classes = steps.keep(classes.withColumn("node", F.monotonically_increasing_id()))
-    sets = classes.where("shingles IS NOT NULL").select("node", "copies", "n_shingles", "shingles")
-    members = steps.keep(_cell_members(sets, share))
-
-    def search(tiles: DataFrame) -> DataFrame:
-        return steps.keep(_search_tiles(tiles, sets, share))
-
-    if count_links:
-        found = search(_all_tiles(_blocks(members, block_sets)))
-    else:
-        found = _connect(members, block_sets, search)
-    groups = steps.keep(_groups(classes.drop("shingles"), found, steps))
-    linked = lookup_join(with_words.select("doc_id", "row_key", "n_shingles", "digest"), groups, ["digest"])
-    alone = rows.where("digest IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+    share, spark = Fraction(threshold).limit_denominator(10**6), docs.sparkSession
     columns = ["doc_id", "row_key", "n_shingles", "component_id", *["n_links"] * count_links]
-    return linked.select(columns).unionByName(alone.select(columns))
+    with Steps(spark) as steps:
+        rows = screened_sets(docs, shingle_words, share, steps)
+        with_words = rows.where("digest IS NOT NULL")
+        classes = steps.keep(_equal_sets(with_words))
+        sets = classes.where("shingles IS NOT NULL").select("node", "copies", "n_shingles", "shingles")
+        members = steps.keep(_cell_members(sets, share))
+
+        def search(tiles: DataFrame) -> DataFrame:
+            return steps.keep(_search_tiles(tiles, sets, share))
+
+        if count_links:
+            found = search(_all_tiles(_blocks(members, block_sets)))
+        else:
+            found = _connect(members, block_sets, search, steps)
+        linked = lookup_join(with_words.drop("shingles"), steps.keep(_groups(classes, found, steps)), ["digest"])
+        alone = rows.where("digest IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+        return Steps(spark).keep(linked.select(columns).unionByName(alone.select(columns)))
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -78,6 +76,14 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, threshold: float
     return once.join(surplus, ["doc_id", "row_key"], "left_anti").select("doc.*")
 
 
+def _equal_sets(rows: DataFrame) -> DataFrame:
+    """One numbered `node` per distinct set, with its smallest doc_id and its number of copies."""
+    classes = rows.groupBy("digest", "n_shingles").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("shingles", True).alias("shingles")
+    )
+    return classes.withColumn("node", F.monotonically_increasing_id())
+
+
 def _cell_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per node and cell, with the list of all the node's `cells` and its `load`.
 
@@ -119,7 +125,7 @@ def _all_tiles(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("partners", F.expr("sequence(0, IF(settled, open_blocks, blocks) - 1)"))
 
 
-def _connect(members: DataFrame, block_sets: int, search) -> DataFrame:
+def _connect(members: DataFrame, block_sets: int, search: Callable[[DataFrame], DataFrame], steps: Steps) -> DataFrame:
     """Enough links for the same groups as all links would give.
 
     Blocks first meet only their neighbours, which connects a large group of near copies at a cost in
@@ -131,12 +137,13 @@ def _connect(members: DataFrame, block_sets: int, search) -> DataFrame:
     unfinished = blocks.where("blocks > 2").select(members.columns)
     if unfinished.isEmpty():
         return found
-    labelled = unfinished.join(_components(found), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    groups = _components(found)
+    labelled = unfinished.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = steps.keep(labelled)
     sizes = labelled.groupBy("cell", "component").count()
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    rest = _blocks(lookup_join(labelled, largest, ["cell"]), block_sets, settled="component = largest")
-    return found.unionByName(search(_all_tiles(rest)))
+    rest = _blocks(steps.keep(lookup_join(labelled, largest, ["cell"])), block_sets, settled="component = largest")
+    return groups.selectExpr("node", "component AS root", "0L AS links").unionByName(search(_all_tiles(rest)))
 
 
 def _search_tiles(blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
