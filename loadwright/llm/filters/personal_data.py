@@ -63,7 +63,7 @@ class Recognizer:
     """One kind of personal data. Where a pattern has a group, that is the span.
 
     `run` is the character class whose repetition opens the pattern. A search need not start inside such a run,
-    which keeps it linear in the length of the text.
+    which keeps it linear in the length of the text. A pattern that `overshoots` may take in words behind the span.
     """
 
     kind: str
@@ -72,14 +72,17 @@ class Recognizer:
     context: str = ""
     confirm: Callable[[str], bool] = bool
     run: str = ""
+    overshoots: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[str, int, int, float]]:
-        """Leftmost matches that do not overlap. One that is not confirmed is dropped, and no part of it retried."""
+        """Leftmost matches that do not overlap. One that is not confirmed is dropped, unless it has just overshot."""
         here = re.compile(self.pattern)
         further = re.compile(f"(?<!{self.run}){self.pattern}") if self.run else here
         place = 0
         while match := here.match(text, place) or further.search(text, place):
             place, (start, end) = match.end(), match.span(here.groups)
+            while self.overshoots and " " in text[start:end] and not self.confirm(text[start:end]):
+                place = end = text.rindex(" ", start, end)
             if self.confirm(text[start:end]):
                 around = f"{text[max(0, start - CONTEXT_BEFORE) : start]} {text[end : end + CONTEXT_AFTER]}"
                 yield self.kind, start, end, self._score_among(set(WORD.findall(around.lower())))
@@ -94,6 +97,10 @@ PHONE_WORDS = "call cell fax mobile phone tel telefon teléfono telephone télé
 ADDRESS_WORDS = "address client host ip ipv server"
 MAILBOX = "[A-Za-z0-9._%+-]"
 IBAN = r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+# Card numbers that run into other digits: those of an expiry date, or any. The latter may start at every group.
+SIXTEEN_DIGITS = r"(?<![0-9])[2-6][0-9]{3}(?:(?: [0-9]{4}){3}|(?:-[0-9]{4}){3}|[0-9]{12})(?![0-9])"
+DATED_CARD = rf"{SIXTEEN_DIGITS}(?=[ -][01][0-9] ?/ ?[0-9][0-9])"
+LISTED_CARD = rf"(?=({SIXTEEN_DIGITS}))(?:(?<=[0-9][ -])|(?=\1[ -][0-9]))[0-9]"
 ASSIGNED_SECRET = r"""(?i:password|secret|token|api[_-]?key) ?[=:] ?["']?([\w+/-]{8,}+)"""
 
 RECOGNIZERS = (
@@ -101,7 +108,9 @@ RECOGNIZERS = (
     Recognizer("ip", r"[0-9]++(?:\.[0-9]++){3}", 0.7, ADDRESS_WORDS, _is_ipv4, run="[0-9]"),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, CARD_WORDS, _is_card(16, 19)),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, PHONE_WORDS, lambda text: 8 <= len(digits_of(text)) <= 15),
-    Recognizer("iban", IBAN, 0.85, "account bank iban", passes_mod97),
+    Recognizer("iban", IBAN, 0.85, "account bank iban", passes_mod97, overshoots=True),
+    Recognizer("dated_card", DATED_CARD, 0.8, CARD_WORDS, _is_card(16, 16)),
+    Recognizer("listed_card", LISTED_CARD, 0.35, CARD_WORDS, _is_card(16, 16)),
     Recognizer("short_card", r"[0-9](?:[ -]?[0-9])++", 0.35, CARD_WORDS, _is_card(13, 15)),
     Recognizer("local_phone", r"(?<![\w+(-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}\b", 0.35, PHONE_WORDS),
     Recognizer("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", 0.35, "security social ssn", _is_social_security_number),
@@ -129,8 +138,9 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Add `spans` (kind, start, end, score) with at least `min_score`, and the `masked` text. Nothing is shuffled.
 
     Spans come by kind in the order of RECOGNIZERS, then by start. They count code points, end exclusive. At the
-    default score every confirmed email, ip, card, phone and iban counts, while short card numbers, local phone
-    numbers and social security numbers need a supporting word nearby.
+    default score every confirmed email, ip, card, phone and iban counts, and so does a card with its expiry date.
+    Short card numbers, cards among other numbers, local phone numbers and social security numbers need a supporting
+    word nearby.
 
     A null or empty text has no spans and stays as it is. Each row is judged alone; no rows give no rows.
     """

@@ -47,6 +47,12 @@ def test_the_counted_kinds_are_those_of_the_plain_patterns(text):
     [
         (f"pay {CARD} or {CARD[:-1]}2", f"pay <CARD> or {CARD[:-1]}2"),
         ("to GB82 WEST 1234 5698 7654 32, not GB83WEST12345698765432", "to <IBAN>, not GB83WEST12345698765432"),
+        ("ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "<IBAN> BIC CAIXESBB"),
+        ("BE68539007547034 2024 100 EUR", "<IBAN> 2024 100 EUR"),
+        ("BE68 5390 0754 7034 BE68 5390 0754 7034", "<IBAN> <IBAN>"),
+        (f"{CARD} 12/27 or {CARD[:-1]}2 12/27", f"<DATED_CARD> 12/27 or {CARD[:-1]}2 12/27"),
+        (f"visa 2024 {CARD} 5555555555554444", "visa 2024 <LISTED_CARD> <LISTED_CARD>"),
+        (f"totals 2024 {CARD} 7300", f"totals 2024 {CARD} 7300"),
         ("amex 378282246310005", "amex <SHORT_CARD>"),
         ("parcel 378282246310005", "parcel 378282246310005"),
         ("SSN: 123-45-6789 or 666-45-6789", "SSN: <SSN> or 666-45-6789"),
@@ -66,7 +72,7 @@ def test_context_words_raise_and_lower_a_score():
     assert 0.5 <= doubted < plain < supported
 
 
-@pytest.mark.parametrize("run", ["a", "1", "1.", "1 ", "a@", "+1", "+1 (", "a.", "AB12", "abcd:"])
+@pytest.mark.parametrize("run", ["a", "1", "1.", "1 ", "a@", "+1", "+1 (", "a.", "AB12", "AB12 ", "4000 ", "abcd:"])
 def test_a_long_run_takes_linear_time(run):
     started = time.process_time()
     assert spans_in(f"{run * 300_000} ; a@example.org", 0.5)[0][0] == "email"
