@@ -28,6 +28,8 @@ FULL_SCORE = 2**30
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 LEAK_FIELDS = {"item_id": pa.int64()} | dict.fromkeys(["score", "question_overlap", "answer_overlap"], pa.float64())
 IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+# Beyond ASCII: the characters that part words, and those that are written without spaces and so count as a word each.
+SEPARATOR, UNSPACED = r"[^\x00-\x7F\p{L}\p{M}\p{N}]", r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,10 @@ def split_items(items: DataFrame, question_share: float = 0.5) -> DataFrame:
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_words: int = 10**6) -> DataFrame:
     """Add `leaks`: per leaked item of (item_id, question, answer), its id, score and the overlap of its two parts.
 
-    Words are runs of letters and digits, in lower case. Passages overlap by more than the longest item, so no
-    copy is missed at a cut. The corpus is not shuffled: the index goes to the tasks. One index holds about
-    `index_words` words, and a larger benchmark takes one pass per index, with term statistics over all items.
+    Words are runs of letters and digits, in lower case, or single Chinese and Japanese characters. Passages overlap
+    by more than the longest item, so no copy is missed at a cut. The corpus is not shuffled: the index goes to the
+    tasks. One index holds about `index_words` words, and a larger benchmark takes one pass per index, with term
+    statistics over all items.
 
     Null texts, questions and answers are empty. An empty part has a null overlap and is not asked for, and an
     empty item never leaks. Repeated items are each reported, and each document is judged alone. Without items
@@ -90,7 +93,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), IN_WORD.take)
+    parted = pc.replace_substring_regex(pc.utf8_lower(texts), SEPARATOR, " ")
+    return Words.of(pc.replace_substring_regex(parted, UNSPACED, r" \0 "), IN_WORD.take)
 
 
 def _item_words(items: DataFrame) -> DataFrame:

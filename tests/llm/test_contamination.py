@@ -66,6 +66,21 @@ def test_an_item_is_found_whole_wherever_the_passages_are_cut(spark, items):
     assert [row.leaks for row in find_leaks(docs, items).collect()] == [[(0, 1, 1, 1)]] * 401
 
 
+def test_typographic_punctuation_and_scripts_without_spaces_hide_no_copy(spark):
+    ideographs = "".join(map(chr, range(0x4E00, 0x4E64)))
+    rows = [ITEMS[0], (1, ideographs[20:50], ideographs[50:55])]
+    items = small_table(spark, rows, "item_id bigint, question string, answer string")
+    item_words = " ".join(ITEMS[0][1:]).split()
+    texts = {
+        "\N{NO-BREAK SPACE}".join(item_words): [0],
+        "\N{EM DASH}".join(f"«{word}»" for word in item_words): [0],
+        ideographs: [1],
+        ideographs[::-1]: [],
+    }
+    found = find_leaks(corpus(spark, enumerate(texts)), items).collect()
+    assert {row.text: [leak.item_id for leak in row.leaks] for row in found} == texts
+
+
 def test_dropping_keeps_columns_and_repeats_and_takes_empty_tables(spark, items):
     docs = corpus(spark, [(1, ITEMS[0][1]), (2, "clean"), (2, "clean")], ["leaks", "doc"])
     assert drop_contaminated(docs, items).collect() == [(2, "clean", "leaks", "doc")] * 2
