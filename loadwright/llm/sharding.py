@@ -6,19 +6,30 @@ Fisher-Yates shuffle. The buckets in a row are then a uniform permutation of all
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from loadwright.llm.frames import row_key, text_bytes
+from loadwright.functions.names import named
+from loadwright.llm.frames import row_key
 from loadwright.sources.scratch import Scratch
 
-# What a row is taken to need in memory besides its text.
+# What a row is taken to need in memory besides its values.
 ROW_BYTES = 128
 # Bounds the broadcast list of bucket offsets. A corpus that would need more buckets gets larger ones.
 MAX_BUCKETS = 2**20
 BUCKETS_PER_TASK = 4
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row needs. A number counts as eight bytes, and any other value as its text."""
+    sizes = (
+        F.lit(8) if isinstance(field.dataType, NumericType) else F.octet_length(named(field.name).cast("string"))
+        for field in rows.schema
+    )
+    return F.aggregate(F.array(*sizes), F.lit(ROW_BYTES).cast("bigint"), lambda total, size: total + F.zeroifnull(size))
+
+
 def write_shuffled_shards(
     docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = 4 * 2**20
 ) -> DataFrame:
@@ -34,7 +45,7 @@ def write_shuffled_shards(
     if shards < 1:
         raise ValueError("there is at least one shard")
     docs, scratch = docs.drop("shard", "slot"), Scratch(docs.sparkSession)
-    total, size = docs.agg(F.count("*"), F.sum(F.octet_length(text_bytes()) + ROW_BYTES)).first()
+    total, size = docs.agg(F.count("*"), F.sum(row_bytes(docs))).first()
     buckets = min(MAX_BUCKETS, math.ceil((size or 1) / bucket_bytes))
     rows = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
     draw = F.xxhash64(F.lit(seed), "key").alias("draw")

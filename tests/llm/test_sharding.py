@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from loadwright.llm import queries
-from loadwright.llm.sharding import write_shuffled_shards
+from loadwright.llm.sharding import row_bytes, write_shuffled_shards
 from tests.llm.corpora import corpus, prose, stored_texts
 
 
@@ -39,6 +39,14 @@ def test_odd_and_repeated_rows_all_come_back(spark, target):
     assert all((row.bucket, row.position, row.unordered) == ("bucket", "position", {1: 2}) for row in written)
 
 
+def test_every_column_counts_towards_the_size_of_a_bucket(spark):
+    docs = corpus(spark, [(1, "é"), (None, None)])
+    wide = docs.selectExpr("*", "repeat('x', 5000) AS `page.html`", "sequence(1, 1000) AS ids", "binary(null) AS image")
+    narrow_sizes, wide_sizes = (np.array(rows.select(row_bytes(rows)).collect()).ravel() for rows in (docs, wide))
+    assert narrow_sizes[0] - narrow_sizes[1] == 2
+    assert all(wide_sizes - narrow_sizes > 9000)
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards(spark, target, count):
     written = write_shuffled_shards(corpus(spark, [(n, "x") for n in range(count)]), target, 24)
