@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadwright.llm.arrays import owners_of
 from loadwright.llm.batches import flat_values
 from loadwright.llm.frames import Steps, row_key
+from loadwright.llm.similarity.cliques import clique_links
 from loadwright.llm.similarity.divide_skip import InvertedLists
 from loadwright.llm.similarity.shingles import screened_sets
 from loadwright.operators.graphs import connected_components
@@ -23,6 +24,10 @@ from loadwright.operators.joins import lookup_join
 
 # In sizing blocks, a set counts as one more for each time it has this many shingles.
 SHINGLES_PER_SET = 1_000
+# A cell of more blocks than this is searched for a clique before its pairs are counted.
+CROWDED_BLOCKS = 2
+
+Search = Callable[[DataFrame], DataFrame]
 
 
 def jaccard_join(
@@ -34,8 +39,9 @@ def jaccard_join(
     threshold as an exact fraction. Returns per row: doc_id, row_key, n_shingles, component_id (the smallest doc_id
     within reach of links) and n_links. A task holds two blocks of about `block_sets` sets.
 
-    Counting the links of a group of different near copies means testing all its pairs. Without `count_links`,
-    n_links is left out, and a large group's members are no longer compared once they are known to be connected.
+    In a large group of different near copies, the links among those close to its core are counted without a test,
+    and each of the others is searched against the whole group. Without `count_links`, n_links is left out, and a
+    large group's members are no longer compared once they are known to be connected.
 
     A text shorter than a shingle is one shingle. A null or blank text, or a row without an id, is linked with
     nothing. Rows that repeat an id are documents of their own. Other columns are ignored; no rows give no rows.
@@ -55,7 +61,7 @@ def jaccard_join(
             return steps.keep(_search_tiles(tiles, sets, share))
 
         if count_links:
-            found = search(_all_tiles(_blocks(members, block_sets)))
+            found = _count(members, sets, share, block_sets, search, steps)
         else:
             found = _connect(members, block_sets, search, steps)
         linked = lookup_join(with_words.drop("shingles"), steps.keep(_groups(classes, found, steps)), ["digest"])
@@ -125,7 +131,33 @@ def _all_tiles(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("partners", F.expr("sequence(0, IF(settled, open_blocks, blocks) - 1)"))
 
 
-def _connect(members: DataFrame, block_sets: int, search: Callable[[DataFrame], DataFrame], steps: Steps) -> DataFrame:
+def _count(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, block_sets: int, search: Search, steps: Steps
+) -> DataFrame:
+    """All links, each once. The members of a cell's largest clique meet only the nodes outside it."""
+    loads = members.groupBy("cell").agg(F.sum("load").alias("cell_load"))
+    crowded = steps.keep(loads.where(F.col("cell_load") > CROWDED_BLOCKS * block_sets))
+    if crowded.isEmpty():
+        return search(_all_tiles(_blocks(members, block_sets)))
+    fullest_cell = F.max(F.struct("cell_load", "cell"))["cell"].alias("crowd")
+    crowds = lookup_join(members, crowded, ["cell"]).groupBy("node").agg(fullest_cell)
+    cliques = clique_links(sets, crowds, threshold, steps)
+    # A clique acts as a cell that comes before all others, so no tile counts its pairs again.
+    cells = F.array_compact(F.array_append("cells", -1 - F.col("root")))
+    labelled = members.join(cliques, "node", "left").withColumns({"cells": cells, "component": F.col("root")})
+    return cliques.unionByName(search(_tiles_outside_largest(labelled, block_sets, steps)))
+
+
+def _tiles_outside_largest(members: DataFrame, block_sets: int, steps: Steps) -> DataFrame:
+    """Tiles for all pairs but those within the `component` that has most of a cell's members. Null is no component."""
+    labelled = steps.keep(members.withColumn("component", F.coalesce("component", "node")))
+    sizes = labelled.groupBy("cell", "component").count()
+    largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    compared = steps.keep(lookup_join(labelled, largest, ["cell"]))
+    return _all_tiles(_blocks(compared, block_sets, settled="component = largest"))
+
+
+def _connect(members: DataFrame, block_sets: int, search: Search, steps: Steps) -> DataFrame:
     """Enough links for the same groups as all links would give.
 
     Blocks first meet only their neighbours, which connects a large group of near copies at a cost in
@@ -138,12 +170,8 @@ def _connect(members: DataFrame, block_sets: int, search: Callable[[DataFrame],
     if unfinished.isEmpty():
         return found
     groups = _components(found)
-    labelled = unfinished.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = steps.keep(labelled)
-    sizes = labelled.groupBy("cell", "component").count()
-    largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    rest = _blocks(steps.keep(lookup_join(labelled, largest, ["cell"])), block_sets, settled="component = largest")
-    return groups.selectExpr("node", "component AS root", "0L AS links").unionByName(search(_all_tiles(rest)))
+    rest = _tiles_outside_largest(unfinished.join(groups, "node", "left"), block_sets, steps)
+    return groups.selectExpr("node", "component AS root", "0L AS links").unionByName(search(rest))
 
 
 def _search_tiles(blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

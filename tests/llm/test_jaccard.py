@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from loadwright.llm import queries
 from loadwright.llm.arrays import offsets_of
+from loadwright.llm.similarity import jaccard
 from loadwright.llm.similarity.divide_skip import InvertedLists
 from loadwright.llm.similarity.jaccard import jaccard_join, keep_one_per_group
 from tests.llm.corpora import corpus, edited, prose, stored_texts, words
@@ -60,6 +61,21 @@ def test_skipping_connected_members_loses_no_group(spark, as_if_large):
     assert Counter(map(tuple, found.collect())) == Counter(row[:3] for row in by_all_pairs(rows, 5, "0.8"))
 
 
+def test_the_tiles_of_a_dense_group_grow_with_its_size_and_not_with_its_pairs(spark, as_if_large, monkeypatch):
+    original, search_tiles, tiled = prose("original", 150), jaccard._search_tiles, []
+    texts = [edited(original, n, 1) for n in range(400)] + [edited(original, -n, n) for n in (2, 3, 4)] + [original] * 3
+
+    def counted(blocks, *arguments):
+        tiled.append(blocks.selectExpr("sum(size(partners))").first()[0])
+        return search_tiles(blocks, *arguments)
+
+    monkeypatch.setattr(jaccard, "_search_tiles", counted)
+    rows = list(enumerate(texts))
+    found = jaccard_join(corpus(spark, rows), block_sets=10).drop("row_key")
+    assert sorted(found.collect()) == by_all_pairs(rows, 5, "0.8")
+    assert sum(tiled) < 5 * len(rows)
+
+
 def test_a_similarity_of_just_the_threshold_links(spark):
     def text(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count))
