@@ -24,6 +24,8 @@ from loadwright.operators.joins import lookup_join
 
 # In sizing blocks, a set counts as one more for each time it has this many shingles.
 SHINGLES_PER_SET = 1_000
+# Size bands are this much wider than they need be, so that rounding loses no pair.
+BAND_MARGIN = 1.001
 # A cell of more blocks than this is searched for a clique before its pairs are counted.
 CROWDED_BLOCKS = 2
 
@@ -55,7 +57,7 @@ def jaccard_join(
         with_words = rows.where("digest IS NOT NULL")
         classes = steps.keep(_equal_sets(with_words))
         sets = classes.where("shingles IS NOT NULL").select("node", "copies", "n_shingles", "shingles")
-        members = steps.keep(_cell_members(sets, share))
+        members = steps.keep(_cell_members(steps.keep(_prefix_cells(sets, share)), share))
 
         def search(tiles: DataFrame) -> DataFrame:
             return steps.keep(_search_tiles(tiles, sets, share))
@@ -90,8 +92,8 @@ def _equal_sets(rows: DataFrame) -> DataFrame:
     return classes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _cell_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per node and cell, with the list of all the node's `cells` and its `load`.
+def _prefix_cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per node and `cell` in which it may meet a similar one.
 
     With shingles ordered from rare to common, two similar sets share one that has at least a `threshold` share
     of each set at or behind it. Such a shingle names the first node that holds it as a cell. Near copies thus
@@ -103,8 +105,20 @@ def _cell_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     alike = shared.groupBy("node", "n_shingles", "holders", "cell").count()
     behind = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("cell")))
     in_prefix = behind * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    prefixes = alike.withColumn("in_prefix", in_prefix).where("in_prefix")
-    cells = prefixes.groupBy("node", "n_shingles").agg(F.collect_set("cell").alias("cells"))
+    return alike.withColumn("in_prefix", in_prefix).where("in_prefix").select("node", "n_shingles", "cell").distinct()
+
+
+def _cell_members(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per node and cell that has another of about its size, with all these `cells` and the node's `load`.
+
+    The sizes of similar sets differ by at most the factor `threshold`, so they lie in neighbouring bands. This
+    keeps a long text that quotes many short ones from being copied to the cell of each.
+    """
+    banded = prefixes.withColumn("band", F.floor(F.log(BAND_MARGIN / threshold, "n_shingles")))
+    nearby = F.sum("count").over(Window.partitionBy("cell").orderBy("band").rangeBetween(-1, 1))
+    bands = banded.groupBy("cell", "band").count().withColumn("nearby", nearby).where("nearby > 1")
+    matched = lookup_join(banded, bands, ["cell", "band"], "left_semi")
+    cells = matched.groupBy("node", "n_shingles").agg(F.collect_list("cell").alias("cells"))
     load = 1 + F.col("n_shingles") / SHINGLES_PER_SET
     return cells.select("node", "cells", load.alias("load"), F.explode("cells").alias("cell"))
 

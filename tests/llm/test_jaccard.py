@@ -61,21 +61,35 @@ def test_skipping_connected_members_loses_no_group(spark, as_if_large):
     assert Counter(map(tuple, found.collect())) == Counter(row[:3] for row in by_all_pairs(rows, 5, "0.8"))
 
 
-def test_the_tiles_of_a_dense_group_grow_with_its_size_and_not_with_its_pairs(spark, as_if_large, monkeypatch):
-    original, search_tiles, tiled = prose("original", 150), jaccard._search_tiles, []
-    texts = [edited(original, n, 1) for n in range(400)] + [edited(original, -n, n) for n in (2, 3, 4)] + [original] * 3
+@pytest.fixture
+def tiled(monkeypatch):
+    """Per search, how many sets were sent to tiles."""
+    search_tiles, counts = jaccard._search_tiles, []
 
     def counted(blocks, *arguments):
-        tiled.append(blocks.selectExpr("sum(size(partners))").first()[0])
+        counts.append(blocks.selectExpr("explode(partners)").count())
         return search_tiles(blocks, *arguments)
 
     monkeypatch.setattr(jaccard, "_search_tiles", counted)
+    return counts
+
+
+def test_the_tiles_of_a_dense_group_grow_with_its_size_and_not_with_its_pairs(spark, as_if_large, tiled):
+    original = prose("original", 150)
+    texts = [edited(original, n, 1) for n in range(400)] + [edited(original, -n, n) for n in (2, 3, 4)] + [original] * 3
     rows = list(enumerate(texts))
     found = jaccard_join(corpus(spark, rows), block_sets=10).drop("row_key")
     assert sorted(found.collect()) == by_all_pairs(rows, 5, "0.8")
     assert sum(tiled) < 5 * len(rows)
 
 
+def test_a_long_text_that_quotes_many_short_ones_is_compared_with_none(spark, tiled):
+    quoted = [prose(number, 100) for number in range(60)]
+    rows = list(enumerate([*quoted, " ".join(quoted)]))
+    assert sorted(jaccard_join(corpus(spark, rows)).drop("row_key").collect()) == by_all_pairs(rows, 5, "0.8")
+    assert sum(tiled) == 0
+
+
 def test_a_similarity_of_just_the_threshold_links(spark):
     def text(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count))
