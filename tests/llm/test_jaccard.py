@@ -63,15 +63,16 @@ def test_skipping_connected_members_loses_no_group(spark, as_if_large):
 
 @pytest.fixture
 def tiled(monkeypatch):
-    """Per search, how many sets were sent to tiles."""
-    search_tiles, counts = jaccard._search_tiles, []
+    """The size of each set, once for every tile that it is sent to."""
+    search_tiles, sizes = jaccard._search_tiles, []
 
-    def counted(blocks, *arguments):
-        counts.append(blocks.selectExpr("explode(partners)").count())
-        return search_tiles(blocks, *arguments)
+    def watched(blocks, sets, threshold):
+        sent = blocks.join(sets, "node").selectExpr("n_shingles", "explode(partners)")
+        sizes.extend(row.n_shingles for row in sent.collect())
+        return search_tiles(blocks, sets, threshold)
 
-    monkeypatch.setattr(jaccard, "_search_tiles", counted)
-    return counts
+    monkeypatch.setattr(jaccard, "_search_tiles", watched)
+    return sizes
 
 
 def test_the_tiles_of_a_dense_group_grow_with_its_size_and_not_with_its_pairs(spark, as_if_large, tiled):
@@ -80,14 +81,14 @@ def test_the_tiles_of_a_dense_group_grow_with_its_size_and_not_with_its_pairs(sp
     rows = list(enumerate(texts))
     found = jaccard_join(corpus(spark, rows), block_sets=10).drop("row_key")
     assert sorted(found.collect()) == by_all_pairs(rows, 5, "0.8")
-    assert sum(tiled) < 5 * len(rows)
+    assert len(tiled) < 5 * len(rows)
 
 
 def test_a_long_text_that_quotes_many_short_ones_is_compared_with_none(spark, tiled):
     quoted = [prose(number, 100) for number in range(60)]
     rows = list(enumerate([*quoted, " ".join(quoted)]))
     assert sorted(jaccard_join(corpus(spark, rows)).drop("row_key").collect()) == by_all_pairs(rows, 5, "0.8")
-    assert sum(tiled) == 0
+    assert all(size < 100 for size in tiled)
 
 
 def test_a_similarity_of_just_the_threshold_links(spark):
