@@ -21,6 +21,7 @@ from loadwright.llm.similarity.divide_skip import InvertedLists
 from loadwright.llm.similarity.shingles import screened_sets
 from loadwright.operators.graphs import connected_components
 from loadwright.operators.joins import lookup_join
+from loadwright.operators.skew import HotKeys
 
 # In sizing blocks, a set counts as one more for each time it has this many shingles.
 SHINGLES_PER_SET = 1_000
@@ -100,14 +101,26 @@ def _prefix_cells(sets: DataFrame, threshold: Fraction) -> DataFrame:
     meet in a cell or two, however long they are, and boilerplate makes no cell unless a text is little else.
     """
     postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("cell"))
-    shared = lookup_join(postings, lists.where("holders > 1"), ["shingle"])
-    alike = shared.groupBy("node", "n_shingles", "holders", "cell").count()
+    alike = _with_lists(postings).where("holders > 1").groupBy("node", "n_shingles", "holders", "cell").count()
     behind = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("cell")))
     in_prefix = behind * threshold.denominator >= F.col("n_shingles") * threshold.numerator
     return alike.withColumn("in_prefix", in_prefix).where("in_prefix").select("node", "n_shingles", "cell").distinct()
 
 
+def _with_lists(postings: DataFrame) -> DataFrame:
+    """Add the number of `holders` of each posting's shingle, and the first of them as its `cell`.
+
+    Postings are shuffled once. Those of hot shingles stay where they are, and their few lists are broadcast.
+    """
+    measures, hot = {"holders": F.count("*"), "cell": F.min("node")}, HotKeys.of(postings, ["shingle"])
+    per_shingle = {name: measure.over(Window.partitionBy("shingle")) for name, measure in measures.items()}
+    if not hot:
+        return postings.withColumns(per_shingle)
+    common, usual = postings.where(hot.include(["shingle"])), postings.where(~hot.include(["shingle"]))
+    lists = common.groupBy("shingle").agg(*(measure.alias(name) for name, measure in measures.items()))
+    return usual.withColumns(per_shingle).unionByName(common.join(F.broadcast(lists), "shingle"))
+
+
 def _cell_members(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per node and cell that has another of about its size, with all these `cells` and the node's `load`.
 
