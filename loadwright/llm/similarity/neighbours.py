@@ -13,6 +13,7 @@ from loadwright.llm.arrays import offsets_of, ranges, run_starts
 from loadwright.llm.batches import flat_values
 from loadwright.llm.frames import Steps, for_python, hashed_sample
 from loadwright.llm.similarity.dimension_scan import ColumnBlocks, Scan, directions
+from loadwright.operators.joins import lookup_join
 from loadwright.sources.small import small_table
 
 RESULT = "query_id bigint, rank int, vec_id bigint, score double"
@@ -75,7 +76,7 @@ def nearest_neighbours(
     segment_rows = min(task_rows, math.ceil(count / spark.sparkContext.defaultParallelism))
     lists = _Lists(centroids, sizes, _probes_needed(index, trial, centroids, k, settings.recall), k, segment_rows)
     rotation = np.linalg.qr(random.standard_normal((width, width)))[0]
-    found = _scan_segments(index, queries, lists, rotation, math.ceil(query_count / task_rows), settings)
+    found = _scan_segments(index, queries, lists, rotation, task_rows, settings)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -162,9 +163,13 @@ class _Lists:
 
 
 def _scan_segments(
-    index: DataFrame, queries: DataFrame, lists: _Lists, rotation: np.ndarray, blocks: int, settings: SearchSettings
+    index: DataFrame, queries: DataFrame, lists: _Lists, rotation: np.ndarray, task_rows: int, settings: SearchSettings
 ) -> DataFrame:
-    """The best of each segment for each query that probes it. Queries come in `blocks` of bounded size."""
+    """The best of each segment for each query that probes it.
+
+    A segment's queries come in blocks of about `task_rows`, and it is sent once to each. So the index is copied
+    only as often as it is asked for, and a segment that no query probes is not shuffled at all.
+    """
 
     @F.arrow_udf("array<bigint>")
     def probed_segments(embeddings: pa.Array) -> pa.Array:
@@ -188,11 +193,15 @@ def _scan_segments(
         columns = asked.ids[np.nonzero(found)[0]], candidates.ids[scan.rows[found]], scan.scores[found]
         return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
-    segments = index.withColumn("segment", lists.segment_of_row())
-    segments = segments.selectExpr("*", f"explode(sequence(1L, {blocks})) AS block")
-    routed = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) + 1)
-    routed = routed.withColumn("segment", F.explode(probed_segments("embedding")))
-    tasks = 2 * blocks * math.ceil(lists.sizes.sum() / lists.segment_rows)
+    steps = Steps(index.sparkSession)
+    routed = steps.keep(queries.withColumn("segments", probed_segments("embedding")))
+    routed = routed.select("vec_id", "embedding", F.explode("segments").alias("segment"))
+    demand = routed.groupBy("segment").agg(F.ceil(F.count("*") / task_rows).alias("blocks"))
+    demand, size = steps.keep_and_measure(demand, blocks=F.sum("blocks"))
+    segments = index.withColumn("segment", lists.segment_of_row()).join(demand, "segment")
+    segments = segments.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))")).drop("blocks")
+    routed = lookup_join(routed, demand, ["segment"])
+    routed = routed.withColumn("block", F.expr("pmod(xxhash64(vec_id), blocks)")).drop("blocks")
     task = ["segment", "block"]
-    left, right = (rows.repartition(tasks, *task).groupBy(*task) for rows in (segments, routed))
+    left, right = (rows.repartition(2 * size["blocks"], *task).groupBy(*task) for rows in (segments, routed))
     return left.cogroup(right).applyInArrow(scan_segment, "query_id bigint, vec_id bigint, score double")

@@ -53,6 +53,15 @@ def test_clusters_of_unequal_lengths_with_a_third_of_all_rows_equal(spark):
     assert recall_of(found, ids, matrix, ids[::10], 10) >= 0.9
 
 
+def test_segments_that_most_queries_ask_for_and_segments_that_none_does(spark, as_if_large):
+    random, ids = np.random.default_rng(1), np.arange(1200)
+    matrix = np.eye(24)[np.where(ids % 3 == 0, 0, ids % 24)] + random.normal(size=(1200, 24)) / 30
+    vectors = table_of(spark, zip(ids.tolist(), matrix.tolist()))
+    asking = vectors.where("vec_id % 3 = 0 OR vec_id = 1")
+    found = nearest_neighbours(vectors, asking, 10, SearchSettings(task_values=24 * 100)).collect()
+    assert recall_of(found, ids, matrix, [1, *ids[::3]], 10) >= 0.9
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (4, [-1.0]), (4, [-1.0]), (6, [1e-200, 1e-200])]
     unusable = [(7, None), (8, []), (9, [0.0, 0.0]), (10, [None, 1.0]), (11, [np.nan, 1.0]), (12, [np.inf, 1.0])]
