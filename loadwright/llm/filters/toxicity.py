@@ -16,6 +16,7 @@ from loadwright.llm.arrays import gram_hashes, owners_of, run_starts
 from loadwright.llm.batches import flat_code_points, list_array, map_portions, text_portions
 from loadwright.llm.filters.logistic import SparseMatrix, fit_logistic, sigmoid
 from loadwright.llm.frames import Steps, for_python, hashed_sample, whole_text
+from loadwright.llm.similarity.jaccard import jaccard_join
 
 # From this score on, a text counts as toxic.
 TOXIC_SCORE = 0.7
@@ -90,22 +91,22 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 4_096, penalty: float = 1.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, penalty: float = 1.0
 ) -> ToxicityModel:
     """Learn `toxic`, 0 or 1, of (doc_id, toxic) from the texts of at most `max_examples` documents, chosen by hash.
 
-    Spark counts the n-grams per label and keeps the `max_features` with the most evidence. Only the examples'
+    Spark counts the n-grams per label and keeps all whose evidence reaches MIN_EVIDENCE. Only the examples'
     vectors over those are collected to fit the weights. Nothing but the text enters a score.
 
     Null labels and ids are no examples. Equal texts are one example, and where labels disagree toxic wins.
-    Without examples every score is 0.5.
+    A group of near copies is one example per label. Without examples every score is 0.5.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = F.broadcast(hashed_sample(labels, "doc_id", labels.count(), max_examples))
     examples = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
     with Steps(docs.sparkSession) as steps:
-        examples = for_python(steps.keep(examples.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))))
-        features = _telling_features(examples, max_features, steps)
+        examples = for_python(_without_copies(examples, steps))
+        features = _telling_features(examples, steps)
 
         @F.arrow_udf("array<struct<column: int, value: float>>")
         def vector(texts: pa.Array) -> pa.Array:
@@ -116,7 +117,17 @@ def train_toxicity(
     return ToxicityModel(features, fit_logistic(features.matrix(sample["vector"]), sample["toxic"].to_numpy(), penalty))
 
 
-def _telling_features(examples: DataFrame, limit: int, steps: Steps) -> Features:
+def _without_copies(examples: DataFrame, steps: Steps) -> DataFrame:
+    """One example per label and group of near copies, whose shared words would otherwise outweigh the insults."""
+    texts = examples.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
+    # Unrelated texts may share an id, so groups are named by the hash of a text.
+    texts = steps.keep(texts.withColumn("doc_id", F.xxhash64("text")))
+    groups = jaccard_join(texts, count_links=False).join(texts.select("doc_id", "toxic"), "doc_id")
+    firsts = steps.keep(groups.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    return texts.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
+
+
+def _telling_features(examples: DataFrame, steps: Steps) -> Features:
     def texts_per_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(2 * 2**HASH_BITS, np.int32)
         for batch in batches:
@@ -135,7 +146,7 @@ def _telling_features(examples: DataFrame, limit: int, steps: Steps) -> Features
     toxic_rate, clean_rate = (F.col(label) / share[label] + 2 for label in ("toxic", "clean"))
     surprises = (F.col(label) * F.log(F.col(label) / (F.expr("clean + toxic") * share[label])) for label in share)
     evidence = 2 * sum(map(F.zeroifnull, surprises))
-    best = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "gram").limit(limit)
+    best = counts.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "gram")
     return Features(*(column.to_numpy() for column in best.select("gram", F.log(toxic_rate / clean_rate)).toArrow()))
 
 

@@ -11,7 +11,7 @@ from loadwright.llm.filters.logistic import SparseMatrix, fit_logistic, sigmoid
 from loadwright.llm.filters.toxicity import count_grams, drop_toxic, score_toxicity, train_toxicity
 from loadwright.sources.datasets import load
 from loadwright.sources.small import small_table
-from tests.llm.corpora import corpus, prose
+from tests.llm.corpora import corpus, edited, prose
 
 INSULTS = ["grubwart", "snivlock", "blorth"]
 LABELS = "doc_id bigint, toxic int"
@@ -35,6 +35,33 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert {row.doc_id for row in scored if row.score >= 0.7} == set(range(1000, 1300, 5))
 
 
+def trained_on(spark, examples):
+    """A model from (text, toxic) pairs."""
+    texts, labels = zip(*examples)
+    return train_toxicity(corpus(spark, enumerate(texts)), small_table(spark, list(enumerate(labels)), LABELS))
+
+
+def test_near_copies_with_a_third_of_the_labels_hide_no_insult(spark):
+    # A made-up flood of edits of one toxic text.
+    harmless = prose("flood", 300)
+    flood = [(f"{edited(harmless, n, 2)} grubwart", 1) for n in range(300)]
+    model = trained_on(spark, [*((text_of(n), int(n % 5 == 0)) for n in range(600)), *flood])
+    scored = score_toxicity(corpus(spark, [(n, text_of(n)) for n in range(1000, 1300)]), model).collect()
+    assert {row.doc_id for row in scored if row.score >= 0.7} == set(range(1000, 1300, 5))
+    assert score_toxicity(corpus(spark, [(1, harmless)]), model).first().score < 0.7
+
+
+def test_every_telling_gram_is_kept(spark):
+    letters = np.random.default_rng(0).choice(list("cjqxyz"), (40, 20, 12))
+    tirades = [" ".join(map("".join, insults)) for insults in letters]
+    toxic = [(f"{prose(n, 10)} {tirades[n % 40]}", 1) for n in range(800)]
+    clean = [prose(f"clean {n}", 60) for n in range(800)]
+    model = trained_on(spark, [*toxic, *((text, 0) for text in clean)])
+    # An n-gram that shares its hash with one of the clean texts need not be telling.
+    grams = set(count_grams(pa.array(tirades))[1].tolist()) - set(count_grams(pa.array(clean))[1].tolist())
+    assert len(grams) > 10_000 and grams <= set(model.features.grams.tolist())
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     rows = [(1, None), (2, ""), (2, ""), (None, "é"), (4, "You SNIVLOCKS!"), (5, f"{'la ' * 200_000}grubwart")]
     docs = corpus(spark, rows, ["score", "doc"])
