@@ -1,7 +1,7 @@
 """Benchmark decontamination: finding the training documents that hold a test item.
 
 Every passage of every document is a query to a BM25 index of the items. Each item that it retrieves is verified
-by how much of its question and of its answer the passage repeats word for word.
+by how much of its question and of its answer the passage repeats word for word, or by one long run of its words.
 """
 
 import math
@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -36,12 +37,11 @@ SEPARATOR, UNSPACED = r"[^\x00-\x7F\p{L}\p{M}\p{N}]", r"[\p{Han}\p{Hiragana}\p{K
 class LeakRule:
     """When a passage leaks an item.
 
-    It retrieves the item with `min_score` of the item's own BM25 score. A part's overlap is the share of its words
-    that lie in runs of `gram_words` which the passage has too. Both parts must overlap by `min_overlap`, or one
-    part with at least `min_words` words.
+    A part's overlap is the share of its words that lie in runs of `gram_words` which the passage has too. Both parts
+    must overlap by `min_overlap`, or one part with at least `min_words` words. So many consecutive words from
+    anywhere in the item are a leak too. An item is retrieved from the least score that such a passage can have.
     """
 
-    min_score: float = 0.4
     gram_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 12
@@ -127,11 +127,18 @@ class _LeakFinder:
     def __init__(self, items: pa.Table, rule: LeakRule, longest_item: int):
         postings = items["postings"].combine_chunks()
         terms, impacts = (column.to_numpy() for column in postings.flatten().flatten())
-        self._index = BlockMaxIndex(terms, owners_of(postings.value_lengths().to_numpy()), impacts)
+        term_counts = postings.value_lengths().to_numpy()
+        owners = owners_of(term_counts)
+        order = np.lexsort([terms, owners])
+        self._terms, self._impacts, self._term_offsets = terms[order], impacts[order], offsets_of(term_counts)
         self._words, self._offsets = flat_values(items["words"])
         self._ids, self._asked, self._rule = items["item_id"].to_pylist(), items["asked"].to_numpy(), rule
         # A copy may have words put in, so passages overlap by half as much again as the longest item.
         self._overlap = max(32, 3 * longest_item // 2)
+        # Scaled by each item's least score, the impacts let one threshold serve all items.
+        least = np.array([self._least_score(item) for item in range(items.num_rows)])
+        self._index = BlockMaxIndex(terms, owners, np.minimum(FULL_SCORE, -(-impacts * FULL_SCORE // least[owners])))
+        self._grams = self._verifiable_grams()
 
     def as_udf(self):
         @F.arrow_udf(LEAKS)
@@ -141,6 +148,45 @@ class _LeakFinder:
 
         return leaks
 
+    def _words_and_parts(self, item: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        words = self._words[self._offsets[item] : self._offsets[item + 1]]
+        return words, [words[: self._asked[item]], words[self._asked[item] :]]
+
+    def _postings(self, item: int) -> tuple[np.ndarray, np.ndarray]:
+        """The item's terms in ascending order, and their impacts."""
+        own = slice(self._term_offsets[item], self._term_offsets[item + 1])
+        return self._terms[own], self._impacts[own]
+
+    def _least_score(self, item: int) -> int:
+        """A score that the repeated words reach in every passage that `_verify` accepts."""
+        (words, parts), (terms, impacts), run = self._words_and_parts(item), self._postings(item), self._rule.min_words
+        places = np.searchsorted(terms, words)
+        # A term's uses share its impact, so no choice of words adds up to more than it scores.
+        shares = (impacts // np.bincount(places))[places]
+        totals = offsets_of(shares)
+        cheapest = [offsets_of(np.sort(part)) for part in np.split(shares, [self._asked[item]])]
+        needed = [math.ceil(self._rule.min_overlap * len(part)) for part in parts]
+        both_parts = sum(sums[count] for sums, count in zip(cheapest, needed))
+        one_part = [sums[max(count, run)] for sums, count in zip(cheapest, needed) if run < len(sums)]
+        return max(1, min([both_parts, *one_part, *(totals[run:] - totals[:-run])]))
+
+    def _verifiable_grams(self) -> dict[int, pd.Index]:
+        """By their number of words, the hashes of the runs that all verified overlaps are made of."""
+        grams = {}
+        for words, parts in map(self._words_and_parts, range(len(self._ids))):
+            for part, length in [(words, self._rule.min_words), *((part, len(part)) for part in parts)]:
+                if size := min(self._rule.gram_words, length):
+                    grams.setdefault(size, []).append(gram_hashes(part, size))
+        return {size: pd.Index(np.unique(np.concatenate(hashes))) for size, hashes in grams.items()}
+
+    def _in_shared_run(self, words: np.ndarray) -> np.ndarray:
+        """Which words lie in a run that some item has too. No others can count towards a leak."""
+        shared = np.zeros(len(words), bool)
+        for size, grams in self._grams.items():
+            starts = np.flatnonzero(grams.get_indexer(gram_hashes(words, size)) >= 0)
+            shared[starts[:, None] + np.arange(size)] = True
+        return shared
+
     def _leaks(self, texts: pa.Array) -> Iterator[list[tuple]]:
         words, stride = _words(texts), 2 * self._overlap
         hashes = words.hashes.view(np.int64)
@@ -148,23 +194,31 @@ class _LeakFinder:
         rows = owners_of(counts)
         begins = words.bounds[rows] + stride * (np.arange(len(rows)) - offsets_of(counts)[rows])
         lengths = np.minimum(stride + self._overlap, words.bounds[rows + 1] - begins)
-        terms = self._index.term_numbers(hashes)[ranges(begins, lengths)]
-        retrieved = self._index.search(owners_of(lengths), terms, max(1, round(self._rule.min_score * FULL_SCORE)))
+        terms, shared = np.full(len(hashes), -1), self._in_shared_run(hashes)
+        terms[shared] = self._index.term_numbers(hashes[shared])
+        retrieved = self._index.search(owners_of(lengths), terms[ranges(begins, lengths)], FULL_SCORE)
 
         best = [{} for _ in range(len(texts))]
-        for passage, item, score in retrieved.T.tolist():
-            if verified := self._verify(item, hashes[begins[passage] : begins[passage] + lengths[passage]]):
+        for passage, item, _ in retrieved.T.tolist():
+            passage_words = hashes[begins[passage] : begins[passage] + lengths[passage]]
+            if verified := self._verify(item, passage_words):
                 words_found, *overlaps = verified
-                leak = (words_found, self._ids[item], round(min(1.0, score / FULL_SCORE), 4), *overlaps)
+                leak = (words_found, self._ids[item], self._score(item, passage_words), *overlaps)
                 best[rows[passage]][item] = max(leak, best[rows[passage]].get(item, leak))
         return ([leak[1:] for leak in leaks.values()] for leaks in best)
 
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        """The share of the item's own BM25 score that all words of the passage reach."""
+        terms, impacts = self._postings(item)
+        return round(min(1.0, int(impacts[np.isin(terms, passage)].sum()) / FULL_SCORE), 4)
+
     def _verify(self, item: int, passage: np.ndarray) -> tuple | None:
         """If the passage leaks the item: how many of its words it has, and the overlaps of question and answer."""
-        words = self._words[self._offsets[item] : self._offsets[item + 1]]
-        parts = [(self._covered(part, passage), len(part)) for part in np.split(words, [self._asked[item]])]
+        (words, parts), run = self._words_and_parts(item), self._rule.min_words
+        parts = [(self._covered(part, passage), len(part)) for part in parts]
         present = [found for found, size in parts if found >= self._rule.min_overlap * size]
-        if len(present) == 2 or sum(present) >= self._rule.min_words:
+        by_parts = len(present) == 2 or sum(present) >= run
+        if by_parts or np.isin(gram_hashes(words, run), gram_hashes(passage, run)).any():
             return sum(found for found, _ in parts), *(found / size if size else None for found, size in parts)
         return None
 

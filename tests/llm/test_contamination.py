@@ -6,7 +6,7 @@ import pytest
 
 from loadwright.llm import queries
 from loadwright.llm.filters.block_max import BlockMaxIndex
-from loadwright.llm.filters.contamination import drop_contaminated, find_leaks
+from loadwright.llm.filters.contamination import drop_contaminated, find_leaks, split_items
 from loadwright.sources.small import small_table
 from tests.llm.corpora import corpus, edited, prose, stored_texts, words
 
@@ -66,6 +66,23 @@ def test_an_item_is_found_whole_wherever_the_passages_are_cut(spark, items):
     assert [row.leaks for row in find_leaks(docs, items).collect()] == [[(0, 1, 1, 1)]] * 401
 
 
+def test_a_long_excerpt_is_found_wherever_it_lies_in_the_item(spark):
+    item = words("excerpted", 59)
+    items = split_items(small_table(spark, [(1, " ".join(item))], "item_id bigint, text string"))
+    excerpts = [(size, " ".join(item[at : at + size])) for size in (11, 12, 34) for at in range(60 - size)]
+    docs = corpus(spark, [(size, f"{'before ' * 250}{excerpt} after") for size, excerpt in excerpts])
+    assert {(row.doc_id, len(row.leaks)) for row in find_leaks(docs, items).collect()} == {(11, 0), (12, 1), (34, 1)}
+
+
+def test_an_overlap_is_found_however_common_its_words_are(spark):
+    common = words("common", 12)
+    rows = [(n, " ".join([*common, *(f"q{n}x{at}" for at in range(8))]), f"a{n} b{n}") for n in range(30)]
+    items = small_table(spark, rows, "item_id bigint, question string, answer string")
+    leaks = find_leaks(corpus(spark, [(1, " ".join([*common[:6], "and", *common[6:]]))]), items).first().leaks
+    assert [(leak.item_id, leak.question_overlap) for leak in leaks] == [(n, 0.6) for n in range(30)]
+    assert all(leak.score < 0.05 for leak in leaks)
+
+
 def test_typographic_punctuation_and_scripts_without_spaces_hide_no_copy(spark):
     ideographs = "".join(map(chr, range(0x4E00, 0x4E64)))
     rows = [ITEMS[0], (1, ideographs[20:50], ideographs[50:55])]
