@@ -46,6 +46,7 @@ def rebuild_keys(
     partitions that hold such rows; only those are rewritten. Rebuilt rows may go to any partition.
 
     A small scope is broadcast, and the rows that stay are then copied without any shuffle.
+    The stored rows are never broadcast.
     """
     candidates = table.partitions if partitions is None else list(partitions)
     if not candidates:
@@ -58,7 +59,7 @@ def rebuild_keys(
     is_taken = named("in-scope") if condition is None else named("in-scope") & condition
 
     def with_scope(names: list[str]) -> DataFrame:
-        return lookup_join(table.read(names), scope, key, "left", hot)
+        return lookup_join(table.read(names), scope, key, "left", hot, shuffle=not is_small)
 
     touched = table.partitions_of(with_scope(candidates).where(is_taken))
     stored = with_scope(touched)

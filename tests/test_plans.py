@@ -4,9 +4,10 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from loadwright.operators import skew
+from loadwright.operators import sizes, skew
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.latest import latest
 from loadwright.operators.ordered import Ordering
@@ -24,9 +25,11 @@ from loadwright.plans.rounds.windows import ReloadWindows
 from loadwright.sources.datasets import SOURCE_ROUNDS, load
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.shards import FileShards
+from loadwright.streaming.calculations import open_streamed_wide, track_calculations
+from loadwright.streaming.feeds import Feed
 from loadwright.streaming.rounds import stored_at_times_of
 from tests.conditions import session_settings
-from tests.support import at, frame, plan_of
+from tests.support import at, document, frame, plan_of, values
 
 ROWS = 600_000
 WINDOWS = ReloadWindows(
@@ -52,6 +55,24 @@ def unaided(spark):
         yield
 
 
+@pytest.fixture
+def written_joins(monkeypatch):
+    """The kinds of join behind all rows that are written. Every batch counts as large, though its files are small."""
+    write, kinds = DataFrameWriter.parquet, set()
+
+    def noting(writer, *args, **options):
+        write(writer, *args, **options)
+        kinds.update(joins_of(writer._df))
+
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return kinds
+
+
+def joins_of(rows):
+    return set(re.findall(r"\w+Join\b", plan_of(rows)))
+
+
 def largest_task_share(rows, needed):
     tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max(needed)).collect()
     return max(task.rows for task in tasks) / ROWS
@@ -63,6 +84,22 @@ def test_no_task_of_a_join_gets_the_whole_hot_key(spark, skewed, unaided):
     assert largest_task_share(lookup_join(skewed, lookup, ["key"]), "value") < 1 / 6
 
 
+def test_a_join_that_must_shuffle_still_spreads_the_hot_key(spark, skewed, unaided):
+    lookup = spark.range(ROWS).selectExpr("id AS key", "-id AS value")
+    assert largest_task_share(lookup_join(skewed, lookup, ["key"], shuffle=True), "value") < 1 / 6
+
+
+def test_a_large_streamed_batch_broadcasts_no_stored_rows(spark, target, tmp_path, written_joins):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for day, oids in {"2025-02-01": "ab", "2025-02-02": "bc"}.items():
+        (landing / f"{day}.json").write_text("\n".join(document(oid, day, {"x": day[-1]}) for oid in oids))
+        track_calculations(spark, Feed(str(landing)), target, buckets=1).awaitTermination()
+    stored = open_streamed_wide(spark, target).read()
+    assert values(stored, "calculation_oid", "x") == [("a", "1"), ("b", "2"), ("c", "2")]
+    assert written_joins == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("time", ["time", "if(key = 0, burst, time)"], ids=["spread out", "within a second"])
 def test_no_task_of_a_window_gets_the_whole_hot_key(skewed, unaided, time):
     rows = skewed.selectExpr("key", f"{time} AS time")
