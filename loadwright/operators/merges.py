@@ -80,5 +80,5 @@ def partitions_holding(table: Table, rows: DataFrame, key: Sequence[str]) -> lis
 
 
 def without_keys_of(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `rows` whose key is not in `stored`."""
-    return rows.join(stored.select(*key).distinct(), list(key), "left_anti")
+    """The `rows` whose key is not in `stored`. The stored keys grow with the table, so they are never broadcast."""
+    return rows.join(stored.select(*key).distinct().hint("merge"), list(key), "left_anti")

@@ -26,7 +26,7 @@ def beside_stored(wide: DataFrame, batch: DataFrame, columns: Sequence[str]) ->
     stored = set(wide.columns)
     values = ", ".join(quoted(name) if name in stored else f"'{NOT_APPLICABLE}'" for name in columns)
     old = f"struct({CREATED}, {MODIFIED}, CAST(array({values}) AS array<string>) AS cells) AS old"
-    return lookup_join(wide.selectExpr(OID, old), batch, [OID])
+    return lookup_join(wide.selectExpr(OID, old), batch, [OID], shuffle=True)
 
 
 def compare(wide: DataFrame, batch: DataFrame, columns: Sequence[str], held_from: Column) -> DataFrame:

@@ -156,7 +156,7 @@ def _write_changes(table: Table, batch: DataFrame, changes: DataFrame, columns:
     others = sorted(set(pivot.input_columns(table.schema.names)) - set(columns))
 
     def merged(outdated: DataFrame) -> DataFrame:
-        updated = lookup_join(outdated.selectExpr(OID, *map(quoted, others)), batch, [OID])
+        updated = lookup_join(outdated.selectExpr(OID, *map(quoted, others)), batch, [OID], shuffle=True)
         kept = (f"coalesce({quoted(name)}, '{pivot.NOT_APPLICABLE}') AS {quoted(name)}" for name in others)
         rows = updated.unionByName(inserts, allowMissingColumns=True)
         return rows.selectExpr(*FIXED_COLUMNS, *kept, *pivot.cells_of(columns))

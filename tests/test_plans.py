@@ -13,9 +13,11 @@ from loadwright.operators.latest import latest
 from loadwright.operators.ordered import Ordering
 from loadwright.plans.agents.history import build_staging
 from loadwright.plans.agents.messages import readable
+from loadwright.plans.calculations.changes import read_feed
 from loadwright.plans.calculations.documents import saves_of
-from loadwright.plans.calculations.merge import MergeWindow
+from loadwright.plans.calculations.merge import MergeWindow, merge_calculations
 from loadwright.plans.calculations.pivot import newest_rows
+from loadwright.plans.calculations.table import open_wide
 from loadwright.plans.leads.metrics import kpi_matrix
 from loadwright.plans.rounds.audits import reconcile
 from loadwright.plans.rounds.estimates import stake_quantiles
@@ -29,7 +31,7 @@ from loadwright.streaming.calculations import open_streamed_wide, track_calculat
 from loadwright.streaming.feeds import Feed
 from loadwright.streaming.rounds import stored_at_times_of
 from tests.conditions import session_settings
-from tests.support import at, document, frame, plan_of, values
+from tests.support import at, document, documents, frame, plan_of, values
 
 ROWS = 600_000
 WINDOWS = ReloadWindows(
@@ -100,6 +102,16 @@ def test_a_large_streamed_batch_broadcasts_no_stored_rows(spark, target, tmp_pat
     assert written_joins == {"SortMergeJoin"}
 
 
+def test_a_large_merge_broadcasts_neither_its_batch_nor_stored_rows(spark, target, written_joins):
+    for run_no, oids in enumerate(["ab", "bc"], 1):
+        day = date(2025, 2, run_no)
+        export = documents(spark, [document(oid, str(day), {"x": run_no}) for oid in oids])
+        merge_calculations(export, target, mode="range", start=day, end=day, run_no=run_no)
+    feed = read_feed(open_wide(spark, target), after_batch=1)
+    assert values(feed, "calculation_oid", "merge_action") == [("b", "update"), ("c", "insert")]
+    assert written_joins == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("time", ["time", "if(key = 0, burst, time)"], ids=["spread out", "within a second"])
 def test_no_task_of_a_window_gets_the_whole_hot_key(skewed, unaided, time):
     rows = skewed.selectExpr("key", f"{time} AS time")
