@@ -76,7 +76,7 @@ def partitions_holding(table: Table, rows: DataFrame, key: Sequence[str]) -> lis
     keys, stored = rows.select(*key), table.read()
     if fits_broadcast(keys):
         return table.partitions_of(stored.join(F.broadcast(keys), list(key), "left_semi"))
-    return table.partitions_of(lookup_join(stored, keys, key, "left_semi"))
+    return table.partitions_of(lookup_join(stored, keys, key, "left_semi", shuffle=True))
 
 
 def without_keys_of(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from loadwright.plans.agents.history import build_staging
 from loadwright.plans.agents.messages import readable
 from loadwright.plans.calculations.changes import read_feed
 from loadwright.plans.calculations.documents import saves_of
-from loadwright.plans.calculations.merge import MergeWindow, merge_calculations
+from loadwright.plans.calculations.merge import MergeWindow, backfill_calculations, merge_calculations
 from loadwright.plans.calculations.pivot import newest_rows
 from loadwright.plans.calculations.table import open_wide
 from loadwright.plans.leads.metrics import kpi_matrix
@@ -27,6 +27,7 @@ from loadwright.plans.rounds.windows import ReloadWindows
 from loadwright.sources.datasets import SOURCE_ROUNDS, load
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.shards import FileShards
+from loadwright.sources.tables import Table
 from loadwright.streaming.calculations import open_streamed_wide, track_calculations
 from loadwright.streaming.feeds import Feed
 from loadwright.streaming.rounds import stored_at_times_of
@@ -112,6 +113,20 @@ def test_a_large_merge_broadcasts_neither_its_batch_nor_stored_rows(spark, targe
     assert written_joins == {"SortMergeJoin"}
 
 
+def test_a_large_backfill_finds_and_merges_stored_rows_without_a_broadcast(spark, target, written_joins, monkeypatch):
+    search, searched = Table.partitions_of, set()
+
+    def noting(table, rows):
+        searched.update(joins_of(rows))
+        return search(table, rows)
+
+    monkeypatch.setattr(Table, "partitions_of", noting)
+    history = documents(spark, [document("a", "2025-01-02", {"x": 1}), document("a", "2025-02-02", {"y": 2})])
+    backfill_calculations(history, target, date(2025, 1, 1), date(2025, 2, 28))
+    assert values(open_wide(spark, target).read(), "x", "y") == [("1", "2")]
+    assert searched == written_joins == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("time", ["time", "if(key = 0, burst, time)"], ids=["spread out", "within a second"])
 def test_no_task_of_a_window_gets_the_whole_hot_key(skewed, unaided, time):
     rows = skewed.selectExpr("key", f"{time} AS time")
