@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ DOUBTFUL_WORDS = frozenset("build invoice isbn order release serial sku tracking
 # Every pattern below needs one of these characters, so a text without any is not searched.
 TELLTALE = "[0-9@:=]"
 WORD = re.compile(r"[^\W\d_]+")
+AS_NUMBERS = str.maketrans({c: str(int(c, 36)) for c in string.digits + string.ascii_letters})
 
 
 def digits_of(text: str) -> str:
@@ -34,7 +36,7 @@ def passes_luhn(digits: str) -> bool:
 def passes_mod97(iban: str) -> bool:
     """The ISO 13616 check: with its first four characters moved to the end and letters as numbers, the rest is 1."""
     compact = iban.replace(" ", "")
-    return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+    return 15 <= len(compact) <= 34 and int((compact[4:] + compact[:4]).translate(AS_NUMBERS)) % 97 == 1
 
 
 def _is_card(least: int, most: int) -> Callable[[str], bool]:
