stream_lead_kpi_matrix: shuffle the KPIs side by side

Symptom: Streaming 10 MB of messages and persons into the metrics table wrote and read 308 MB of shuffle.
Evidence: 223 MB of it came from adding each batch to the stored rows and dealing them to their periods: both shuffles carried one row per KPI, repeating the period and seven attributes up to six times.
Fix: Both now carry one row with a column per KPI, which is unpivoted only as it is written. Each period gets write tasks by its unpivoted size, so their sorts do not grow; only one row per period is broadcast.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 596 -> 587 s, shuffle 2.13 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.56 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 111 MB; at 6 GB of input CPU 1395 -> 1144 s, shuffle 8.90 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 3.14 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 352 MB; with hot keys, at 1 GB of input CPU 565 -> 542 s, shuffle 1.93 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.55 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 168 -> 111 MB.

@@ -17,16 +17,20 @@ from loadwright.sources.tables import Marks, Table
 Rebuild = Callable[[DataFrame], DataFrame]
 
 
-def fold_into(table: Table, rows: DataFrame, combine: Rebuild, marks: Marks = None) -> None:
+def fold_into(table: Table, rows: DataFrame, combine: Rebuild, marks: Marks = None, *, clustered: bool = False) -> None:
     """Replace the partitions that `rows` fall into by `combine` of their old and new rows.
 
     Rows that `combine` merges must share a partition. `rows` is evaluated twice.
+    With `clustered`, `combine` gathers its result for the table itself, which is then not shuffled again.
     """
+    touched = []
     if table.partitions:
         touched = table.partitions_of(rows)
-        table.write(combine(table.read(touched).unionByName(rows)), replacing=touched, marks=marks)
+        rows = table.read(touched).unionByName(rows)
+    if clustered:
+        table.write(clustered=combine(rows), replacing=touched, marks=marks)
     else:
-        table.write(combine(rows), marks=marks)
+        table.write(combine(rows), replacing=touched, marks=marks)
 
 
 def rebuild_keys(

@@ -1,6 +1,6 @@
 """Choosing a route by the size of the input. No result depends on these choices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Below this much stored data per core, a scan may have fewer Parquet row groups than there are cores.
 BYTES_PER_CORE = 8 * 2**20
@@ -19,6 +19,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) < BROADCAST_BYTES
 
 
+def task_bytes(spark: SparkSession, total: int) -> int:
+    """One task's share of `total` bytes: a core's share, within the session's bounds for the tasks of a shuffle."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    least = as_bytes(spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize"))
+    most = as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    return max(least, min(total // spark.sparkContext.defaultParallelism, most))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores, ahead of work that costs much more per row than a shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

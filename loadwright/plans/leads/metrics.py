@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import on_days, period_start
+from loadwright.sources.scratch import Scratch
 from loadwright.sources.tables import Partitioning, Table
 
 ATTRIBUTES = ["acquisition_id", "source_id", "country", "nationality", "age_group", "gender", "locale"]
@@ -28,6 +29,8 @@ LONGEST_PERIOD = timedelta(days=31)
 FULL_LEVEL = (
     "kpiName, aggregationLevel, periodType, date, acquisitionId, sourceId, country, nationality, ageGroup, gender, locale"
 )
+# About the uncompressed size of a row of the metrics table: that label, and eight bytes for each other column.
+ROW_BYTES = len(FULL_LEVEL) + 8 * len(["kpi_name", "kpi_value", *PERIOD, *ATTRIBUTES])
 
 BY_PERIOD = Partitioning("period", "concat_ws('_', period_type, period_date)")
 # The mark that lists the partitions which the last refresh recounted.
@@ -99,6 +102,17 @@ def open_by_period(spark: SparkSession, target: str) -> Table:
     return Table(spark, target, partitioning=BY_PERIOD)
 
 
+def added_up_for(table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Metrics `rows` with those of one KPI, period and attribute values added up, clustered for a table by period.
+
+    The KPIs are shuffled side by side, so their period and attributes travel once and not once for each.
+    """
+    value = F.col("kpi_value").cast("bigint")
+    side_by_side = rows.withColumns({kpi: F.when(F.col("kpi_name") == kpi, value) for kpi in KPIS})
+    counts = side_by_side.groupBy(*PERIOD, *ATTRIBUTES).agg(*_kpi_sums())
+    return as_published(_per_kpi(_gathered_for(table, counts, scratch)))
+
+
 def build_by_period(leads: DataFrame, persons: DataFrame, target: str) -> Table:
     """The first build of a table that `refresh_periods` and `refresh_persons` keep current."""
     table = open_by_period(leads.sparkSession, target)
@@ -144,6 +158,12 @@ def _recount(leads: DataFrame, persons: DataFrame, period_starts: DataFrame, tar
     return table
 
 
+def _gathered_for(table: Table, counts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Counts with a column per KPI, shuffled to their periods in tasks sized for the rows that they will become."""
+    kpi_rows = sum(F.col(kpi).isNotNull().cast("int") for kpi in KPIS)
+    return table.gather(scratch.keep(counts), widened_bytes=kpi_rows * ROW_BYTES)
+
+
 def _can_fall_into(partitions: Iterable[str]) -> Column:
     """Time ranges that cover the periods, in a form by which the scan skips files."""
     created, spans = F.col("kafka_created"), []

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from loadwright.functions.names import named, quoted
-from loadwright.operators.sizes import input_bytes
+from loadwright.operators.sizes import input_bytes, task_bytes
 from loadwright.sources import manifests
 from loadwright.sources.catalog import NULL_PARTITION, Files, move_views
 from loadwright.sources.filesystem import FileSystem
@@ -176,11 +176,15 @@ class Table:
             folders[name] = [*folders.get(name, []), folder]
         self._publish(schema, self._defaults, folders, marks)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows to their partitions while they are still narrow, to write them as `clustered` once widened."""
+    def gather(self, rows: DataFrame, widened_bytes: Column | None = None) -> DataFrame:
+        """Shuffle rows to their partitions while they are still narrow, to write them as `clustered` once widened.
+
+        A task sorts all that it writes, so for rows that grow a lot, give the `widened_bytes` of each. Tasks
+        are then sized by those and not by what is shuffled, for which `rows` is evaluated twice.
+        """
         if self.partitioning and self.partitioning.derived:
             rows = rows.withColumn(self.partitioning.name, F.expr(self.partitioning.derived))
-        return self._gathered(rows)
+        return self._gathered(rows, widened_bytes)
 
     def overwrite(self, rows: DataFrame, *, check: Check | None = None, marks: Marks = None) -> None:
         """Replace rows and schema whole."""
@@ -272,10 +276,12 @@ class Table:
             columns.append(f"{self.partitioning.derived} AS {quoted(self.partitioning.name)}")
         return rows.selectExpr(*columns)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, rows: DataFrame, row_bytes: Column | None = None) -> DataFrame:
         """Rebalancing gives a small partition few files and spreads a large one over many tasks."""
         if not self.partitioning:
             return rows
+        if row_bytes is not None:
+            return self._dealt_by_size(rows, row_bytes)
         partition = named(self.partitioning.name)
         if input_bytes(rows) < SALTED_BYTES:
             return rows.hint("rebalance", partition)
@@ -283,6 +289,21 @@ class Table:
         salt = F.pmod(F.hash(named(rows.columns[0])).bitwiseXOR(F.spark_partition_id()), F.lit(self.partitioning.salts))
         return rows.withColumn("write-salt", salt).hint("rebalance", partition, named("write-salt")).drop("write-salt")
 
+    def _dealt_by_size(self, rows: DataFrame, row_bytes: Column) -> DataFrame:
+        """Give each partition as many tasks of its own as its bytes need. Only one row per partition is broadcast."""
+        partition, columns = self.partitioning.value, [named(name) for name in rows.columns]
+        sizes = dict(collect_small(rows.groupBy(partition).agg(F.sum(row_bytes)), MAX_PARTITIONS, "partitions"))
+        per_task = task_bytes(self.spark, sum(sizes.values()))
+        shares, tasks = [], 0
+        for name, size in sizes.items():
+            needed = size // per_task + 1
+            shares.append((name, tasks, needed))
+            tasks += needed
+        share = F.broadcast(small_table(self.spark, shares, "`share-of` string, `first-task` int, `task-count` int"))
+        task = named("first-task") + F.pmod(F.xxhash64(*columns), named("task-count")).cast("int")
+        placed = rows.join(share, partition == named("share-of"), "left").select(*columns, task.alias("write-task"))
+        return placed.repartitionById(max(tasks, 1), named("write-task")).drop("write-task")
+
     def _publish(self, schema: StructType, defaults: dict, folders: dict, marks: Marks) -> None:
         marks = {**self.marks, **(marks or {})}
         manifest = {

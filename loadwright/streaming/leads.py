@@ -10,7 +10,7 @@ from loadwright.functions.times import seconds_between
 from loadwright.operators.joins import asof_join, narrowed_to
 from loadwright.operators.merges import fold_into, rebuild_keys
 from loadwright.plans.leads.journeys import timed
-from loadwright.plans.leads.metrics import ATTRIBUTES, PERIOD, as_published, kpi_matrix, open_by_period
+from loadwright.plans.leads.metrics import added_up_for, kpi_matrix, open_by_period
 from loadwright.sources.datasets import SCHEMAS
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.tables import Marks, Partitioning, Table
@@ -24,14 +24,10 @@ def track_metrics(feed: Feed, persons: DataFrame, target: str) -> StreamingQuery
     """Add each batch's counts to the weeks and months of the metrics table that it falls into."""
     spark = persons.sparkSession
 
-    def added_up(rows: DataFrame) -> DataFrame:
-        value = F.sum(F.col("kpi_value").cast("bigint")).alias("kpi_value")
-        return as_published(rows.groupBy("kpi_name", *PERIOD, *ATTRIBUTES).agg(value))
-
     def add_counts(batch: DataFrame, table: Table, marks: Marks) -> None:
         with Scratch(spark) as scratch:
-            counts = kpi_matrix(batch, narrowed_to(persons, batch, ["person_id"]))
-            fold_into(table, scratch.keep(counts), added_up, marks)
+            counts = scratch.keep(kpi_matrix(batch, narrowed_to(persons, batch, ["person_id"])))
+            fold_into(table, counts, lambda rows: added_up_for(table, rows, scratch), marks, clustered=True)
 
     return feed.load(feed.rows(spark, SCHEMAS["fact_leads"]), lambda: open_by_period(spark, target), add_counts)
 

@@ -30,6 +30,7 @@ from loadwright.sources.shards import FileShards
 from loadwright.sources.tables import Table
 from loadwright.streaming.calculations import open_streamed_wide, track_calculations
 from loadwright.streaming.feeds import Feed
+from loadwright.streaming.leads import track_metrics
 from loadwright.streaming.rounds import stored_at_times_of
 from tests.conditions import session_settings
 from tests.support import at, document, documents, frame, plan_of, values
@@ -72,6 +73,21 @@ def written_joins(monkeypatch):
     return kinds
 
 
+@pytest.fixture
+def written_shuffles(monkeypatch, capsys):
+    """The columns of each shuffle behind all rows that are written."""
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def noting(writer, *args, **options):
+        write(writer, *args, **options)
+        writer._df.explain("formatted")
+        for columns in re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out):
+            shuffles.append(set(re.findall(r"(\w+)#", columns)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return shuffles
+
+
 def joins_of(rows):
     return set(re.findall(r"\w+Join\b", plan_of(rows)))
 
@@ -149,6 +165,14 @@ def test_the_metrics_scan_each_input_once_and_skip_unused_columns(spark, awkward
     assert "agent_id" not in plan
 
 
+def test_streamed_metrics_are_never_shuffled_as_one_row_per_kpi(spark, awkward_dir, target, tmp_path, written_shuffles):
+    landing, persons = str(tmp_path / "landing"), load(spark, awkward_dir, "dim_persons")
+    load(spark, awkward_dir, "fact_leads").repartition(2).write.parquet(landing)
+    track_metrics(Feed(landing, files_per_batch=1), persons, target).awaitTermination()
+    shuffled = set().union(*written_shuffles)
+    assert "period_date" in shuffled and "kpi_name" not in shuffled
+
+
 def test_inputs_are_parsed_once_and_only_inside_the_window(spark, awkward_dir):
     window = MergeWindow(date(2025, 1, 1), date(2025, 2, 1))
     plan = plan_of(saves_of(load(spark, awkward_dir, "calculations")).where(window.covers()))

@@ -113,6 +113,20 @@ def test_streamed_metrics_equal_a_rebuild_also_after_a_crash(spark, awkward_dir,
     assert bag(Table(spark, target).read().collect()) == bag(kpi_matrix(leads, persons).collect())
 
 
+def test_streamed_metrics_keep_zeros_nulls_and_copies_across_empty_batches(spark, feed, target, deliver):
+    persons = frame(spark, "dim_persons", [*[{"person_id": 1, "country": "a"}] * 2, {"person_id": 1}, {"country": "b"}])
+    opened, without_lead = {"lead_id": 1, "person_id": 1, "status": "OPEN"}, {"status": "open"}
+    deliver("fact_leads", lambda: track_metrics(feed, persons, target), [], [opened, without_lead], [], [opened])
+    monthly = Table(spark, target).read().where("period_type = 'year-month' AND period_date IS NULL")
+    assert values(monthly, "country", "kpi_name", "kpi_value") == [
+        (None, "count_leads_generated", "2"),
+        (None, "count_leads_open", "2"),
+        (None, "count_unknown", "0"),
+        ("a", "count_leads_generated", "4"),
+        ("a", "count_leads_open", "4"),
+    ]
+
+
 def test_a_contact_is_found_whether_it_arrives_before_or_after_the_opening(spark, feed, target, deliver):
     def message(lead, status, time):
         return {"lead_id": lead, "status": status, "kafka_created": at(time)}

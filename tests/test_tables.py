@@ -15,6 +15,7 @@ from loadwright.sources.scratch import Scratch, shared_folder
 from loadwright.sources.shards import DaySlices, open_shards
 from loadwright.sources.small import collect_small, small_table
 from loadwright.sources.tables import NULL_PARTITION, Partitioning, Table
+from tests.conditions import session_settings
 from tests.support import values
 
 SCHEMA = "part string, n int"
@@ -162,6 +163,17 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(table, rows):
     assert all(Path(folder).is_dir() for folder in scattered)
 
 
+def test_gathering_by_widened_size_bounds_each_task_and_cuts_only_large_partitions(spark, target):
+    table = Table(spark, target, SCHEMA, Partitioning("part"))
+    narrow = spark.range(10_000).selectExpr("CASE WHEN id >= 20 THEN 'a' WHEN id >= 10 THEN 'b' END part", "int(id) n")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        table.write(clustered=table.gather(narrow, widened_bytes=F.lit(1024)))
+    files = table.read().groupBy("part", F.input_file_name()).count()
+    assert values(files.where("part IS DISTINCT FROM 'a'"), "part", "count") == [(None, 10), ("b", 10)]
+    large = values(files.where("part = 'a'"), "count")
+    assert (len(large), sum(large)) == (10, 9_980) and max(large) < 1_200
+
+
 def test_scratch_removes_its_own_folder_only(spark, rows):
     other = Scratch(spark).keep(rows(("a", 1)))
     with Scratch(spark) as scratch:
