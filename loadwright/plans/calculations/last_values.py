@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.names import column_name, quoted
 from loadwright.operators.latest import latest
+from loadwright.operators.skew import HotKeys
 from loadwright.plans.calculations.documents import take_in, valued_entries
 from loadwright.plans.calculations.parsing import CREATED, FIXED_COLUMNS, MODIFIED, OID
 from loadwright.plans.calculations.pivot import NOT_APPLICABLE, batch_columns, cells_of, input_columns, sparse_rows
@@ -15,8 +16,18 @@ from loadwright.sources.tables import Table
 
 
 def last_entries(saves: DataFrame) -> DataFrame:
-    """Per calculation and raw name, the entry last saved. Among those that tie, the smallest value wins."""
-    return latest(valued_entries(saves), [OID, "raw_name"], [MODIFIED, F.asc("value"), CREATED])
+    """Per calculation and raw name, the entry last saved. Among those that tie, the smallest value wins.
+
+    Saves are shuffled whole and by calculation, so their id and times travel once and not with each entry, and
+    grouping within a calculation takes no further shuffle. A calculation with very many entries is first
+    reduced to its last ones, so that no task gets all of them.
+    """
+    saves = saves.select(*FIXED_COLUMNS, "inputs")
+    if hot := HotKeys.of(saves.select(OID, F.explode("inputs.name")), [OID]):
+        busy = _last_of_each_name(saves.where(hot.include([OID])))
+        reduced = busy.selectExpr(*FIXED_COLUMNS, "array(struct(raw_name AS name, value)) AS inputs")
+        saves = saves.where(~hot.include([OID])).unionByName(reduced, allowMissingColumns=True)
+    return _last_of_each_name(saves.repartition(OID))
 
 
 def build_long(documents: DataFrame, target: str) -> Table:
@@ -52,3 +63,7 @@ def split_report(wide: DataFrame, shown: Sequence[str]) -> DataFrame:
         *(f"{quoted(name) if name in columns else empty} AS {quoted(name)}" for name in shown),
         f"size(array_remove(array({', '.join([empty, *map(quoted, columns)])}), {empty})) AS filled_cells",
     ).withColumn("oid_rows", F.count("*").over(Window.partitionBy(OID)))
+
+
+def _last_of_each_name(saves: DataFrame) -> DataFrame:
+    return latest(valued_entries(saves), [OID, "raw_name"], [MODIFIED, F.asc("value"), CREATED])

@@ -9,6 +9,7 @@ from loadwright.plans.calculations import merge as merging
 from loadwright.plans.calculations import pivot
 from loadwright.plans.calculations.changes import read_feed
 from loadwright.plans.calculations.documents import read_documents
+from loadwright.plans.calculations.last_values import build_wide
 from loadwright.plans.calculations.merge import backfill_calculations, merge_calculations
 from loadwright.plans.calculations.purge import purge_deleted
 from loadwright.plans.calculations.table import open_wide
@@ -137,3 +138,24 @@ def test_a_purge_spares_flawed_and_newer_calculations_and_refuses_too_many(spark
         purge_deleted(export, target, TODAY, at_most=0)
     assert [purge_deleted(export, target, TODAY) for _ in range(2)] == [1, 0]
     assert stored() == ["flawed", "kept", "newer"]
+
+
+@pytest.mark.parametrize("is_large", [False, True], ids=["small", "as if large"])
+def test_last_values_withstand_ties_copies_and_nulls(spark, target, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    texts = [
+        *[document("a", "2025-01-01", {"x": "old", "y": None})] * 3,
+        document("a", "2025-01-02", [("x", "2"), ("x", "1"), ("X", "3")]),
+        document("a", "2025-01-02", {"x": "2"}, created="2024-12-01"),
+        document("b", "2025-01-02", {"x": ""}),
+        document("c", "2025-01-02", {}),
+        document(None, "2025-01-02", {"x": "no id"}),
+        None,
+    ]
+    wide = build_wide(documents(spark, texts), target).read()
+    assert values(wide, *wide.columns) == [
+        ("a", at("2024-11-01"), at("2025-01-01"), NONE, "unknown"),
+        ("a", at("2024-11-01"), at("2025-01-02"), "13", NONE),
+        ("b", at("2024-11-01"), at("2025-01-02"), NONE, NONE),
+    ]

@@ -15,8 +15,9 @@ from loadwright.plans.agents.history import build_staging
 from loadwright.plans.agents.messages import readable
 from loadwright.plans.calculations.changes import read_feed
 from loadwright.plans.calculations.documents import saves_of
+from loadwright.plans.calculations.last_values import last_entries
 from loadwright.plans.calculations.merge import MergeWindow, backfill_calculations, merge_calculations
-from loadwright.plans.calculations.pivot import newest_rows
+from loadwright.plans.calculations.pivot import newest_rows, sparse_rows
 from loadwright.plans.calculations.table import open_wide
 from loadwright.plans.leads.metrics import kpi_matrix
 from loadwright.plans.rounds.audits import reconcile
@@ -185,6 +186,19 @@ def test_older_saves_are_dropped_before_the_only_shuffle(spark, awkward_dir):
     assert plan.count("Exchange") == 1 and "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
+def test_last_values_become_rows_in_one_shuffle_of_whole_saves(spark, awkward_dir):
+    plan = plan_of(sparse_rows(last_entries(Scratch(spark).keep(saves_of(load(spark, awkward_dir, "calculations"))))))
+    assert plan.count("Exchange") == 1 and "Generate" not in plan.partition("Exchange")[2]
+
+
+def test_a_busy_calculation_is_reduced_before_it_meets_in_one_task(skewed):
+    inputs = "array(struct('x' AS name, string(time) AS value)) AS inputs"
+    saves = skewed.selectExpr("key AS calculation_oid", "burst AS created_date", "time AS last_modified_date", inputs)
+    last = last_entries(saves.where("calculation_oid < 2"))
+    assert values(last, "calculation_oid", "value") == [(0, "2025-03-07 22:39:57"), (1, "2025-03-01 00:00:01")]
+    assert "WindowGroupLimit" in plan_of(last).rpartition("Exchange")[2]
+
+
 def test_only_the_amounts_behind_a_quantile_are_shuffled(spark, awkward_dir, unaided):
     plan = plan_of(stake_quantiles(load(spark, awkward_dir, "tenant_rounds")))
     assert re.search("BroadcastHashJoin.*LeftSemi", plan.partition("partial_min")[2])
