lead_kpi_person_change: deal counts to periods before unpivoting

Symptom: Building and refreshing the metrics from 11 MB of messages and persons wrote and read 150 MB of shuffle.
Evidence: The build and the refresh spent 46 and 19 MB on dealing finished rows to their periods. They did so after the unpivot, which turns the build's 230,277 rows of counts into 762,627.
Fix: Both now deal the counts while they have a column per KPI, in tasks sized by what they will write, and unpivot on writing. The refresh after new messages takes the same route.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 460 -> 500 s, shuffle 1.14 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 114 MB; at 6 GB of input CPU 1132 -> 1119 s, shuffle 5.59 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.72 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 537 -> 445 MB; with hot keys, at 1 GB of input CPU 475 -> 482 s, shuffle 1.08 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 143 -> 114 MB.

@@ -1,6 +1,6 @@
 """The lead metrics: six status counts by week and by month for each combination of person attributes."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,8 @@ BY_PERIOD = Partitioning("period", "concat_ws('_', period_type, period_date)")
 # The mark that lists the partitions which the last refresh recounted.
 REFRESHED = "refreshed_periods"
 
+Arrange = Callable[[DataFrame], DataFrame] | None
+
 
 def paired_counts(
     leads: DataFrame, persons: DataFrame, attributes: Sequence[str], periods: Sequence[str] = PERIODS
@@ -56,14 +58,20 @@ def paired_counts(
 
 
 def kpi_counts(
-    leads: DataFrame, persons: DataFrame, attributes: Sequence[str], periods: Sequence[str] = PERIODS
+    leads: DataFrame,
+    persons: DataFrame,
+    attributes: Sequence[str],
+    periods: Sequence[str] = PERIODS,
+    arrange: Arrange = None,
 ) -> DataFrame:
     """One row per KPI, period and attribute values that has a message, with a numeric kpi_value.
 
-    `periods` are any of day, week, month, quarter and year.
+    `periods` are any of day, week, month, quarter and year. `arrange` may filter or shuffle the counts
+    while they have a column per KPI, and so up to six times fewer rows.
     """
     groups = _per_period(paired_counts(leads, persons, attributes, periods), periods).groupBy(*PERIOD, *attributes)
-    return _per_kpi(groups.agg(*_kpi_sums()))
+    counts = groups.agg(*_kpi_sums())
+    return _per_kpi(arrange(counts) if arrange else counts)
 
 
 def as_published(counts: DataFrame) -> DataFrame:
@@ -72,9 +80,9 @@ def as_published(counts: DataFrame) -> DataFrame:
     return counts.select("kpi_name", F.col("kpi_value").cast("string"), level, *PERIOD, *ATTRIBUTES)
 
 
-def kpi_matrix(leads: DataFrame, persons: DataFrame) -> DataFrame:
+def kpi_matrix(leads: DataFrame, persons: DataFrame, arrange: Arrange = None) -> DataFrame:
     """The metrics table, from one scan of each input instead of one per KPI and period type."""
-    return as_published(kpi_counts(leads, persons, ATTRIBUTES))
+    return as_published(kpi_counts(leads, persons, ATTRIBUTES, arrange=arrange))
 
 
 def kpi_levels(leads: DataFrame, persons: DataFrame, levels: Sequence[Sequence[str]]) -> DataFrame:
@@ -116,7 +124,9 @@ def added_up_for(table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
 def build_by_period(leads: DataFrame, persons: DataFrame, target: str) -> Table:
     """The first build of a table that `refresh_periods` and `refresh_persons` keep current."""
     table = open_by_period(leads.sparkSession, target)
-    table.overwrite(kpi_matrix(leads, persons), marks={REFRESHED: []})
+    with Scratch(table.spark) as scratch:
+        rows = kpi_matrix(leads, persons, lambda counts: _gathered_for(table, counts, scratch))
+        table.overwrite(clustered=rows, marks={REFRESHED: []})
     return table
 
 
@@ -151,8 +161,10 @@ def _recount(leads: DataFrame, persons: DataFrame, period_starts: DataFrame, tar
     table = open_by_period(leads.sparkSession, target)
     touched = table.partitions_of(_per_period(period_starts))
     if touched:
-        recounted = kpi_matrix(leads.where(_can_fall_into(touched)), persons).where(BY_PERIOD.value.isin(touched))
-        table.write(recounted, replacing=touched, marks={REFRESHED: touched})
+        leads, is_touched = leads.where(_can_fall_into(touched)), BY_PERIOD.value.isin(touched)
+        with Scratch(table.spark) as scratch:
+            rows = kpi_matrix(leads, persons, lambda counts: _gathered_for(table, counts.where(is_touched), scratch))
+            table.write(clustered=rows, replacing=touched, marks={REFRESHED: touched})
     elif table.marks.get(REFRESHED):
         table.write(marks={REFRESHED: []})
     return table

@@ -186,10 +186,18 @@ class Table:
             rows = rows.withColumn(self.partitioning.name, F.expr(self.partitioning.derived))
         return self._gathered(rows, widened_bytes)
 
-    def overwrite(self, rows: DataFrame, *, check: Check | None = None, marks: Marks = None) -> None:
-        """Replace rows and schema whole."""
-        stored = self._store(rows, None, rows.schema, check)
-        self._publish(rows.schema, {}, {name: [folder] for name, folder in stored.items()}, marks)
+    def overwrite(
+        self,
+        rows: DataFrame | None = None,
+        *,
+        clustered: DataFrame | None = None,
+        check: Check | None = None,
+        marks: Marks = None,
+    ) -> None:
+        """Replace rows and schema whole. As in `write`, `clustered` rows are not shuffled."""
+        schema = (clustered if rows is None else rows).schema
+        stored = self._store(rows, clustered, schema, check)
+        self._publish(schema, {}, {name: [folder] for name, folder in stored.items()}, marks)
 
     def compact(self, max_folders: int = MAX_APPENDS) -> None:
         """Rewrite the partitions that appends have spread over more than `max_folders` folders."""

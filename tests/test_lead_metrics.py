@@ -100,3 +100,20 @@ def test_a_changed_person_has_only_the_periods_of_their_messages_recounted(spark
     assert bag(table.read().collect()) == bag(kpi_matrix(leads, after).collect())
     assert refreshed_periods(table) == ["year-month", "year-month_2024-04-01", "year-week", "year-week_2024-04-01"]
     assert len(table.superseded_folders()) == 4
+
+
+def test_removing_a_repeated_person_moves_their_counts_to_null_attributes(spark, target):
+    leads = frame(spark, "fact_leads", [*[{"lead_id": 1, "person_id": 1}] * 2, {"person_id": 1, "status": ""}, {}])
+    before, after = frame(spark, "dim_persons", [{"person_id": 1, "country": ""}] * 2), frame(spark, "dim_persons", [])
+
+    def weekly(table):
+        return values(table.read(["year-week"]), "country", "kpi_name", "kpi_value")
+
+    assert weekly(build_by_period(leads, before, target)) == [
+        (None, "count_leads_generated", "0"),
+        ("", "count_leads_generated", "4"),
+        ("", "count_unknown", "0"),
+    ]
+    for _ in range(2):
+        table = refresh_persons(leads, before, after, target)
+        assert weekly(table) == [(None, "count_leads_generated", "2"), (None, "count_unknown", "0")]

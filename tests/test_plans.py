@@ -19,7 +19,7 @@ from loadwright.plans.calculations.last_values import last_entries
 from loadwright.plans.calculations.merge import MergeWindow, backfill_calculations, merge_calculations
 from loadwright.plans.calculations.pivot import newest_rows, sparse_rows
 from loadwright.plans.calculations.table import open_wide
-from loadwright.plans.leads.metrics import kpi_matrix
+from loadwright.plans.leads.metrics import build_by_period, kpi_matrix, refresh_persons
 from loadwright.plans.rounds.audits import reconcile
 from loadwright.plans.rounds.estimates import stake_quantiles
 from loadwright.plans.rounds.table import append_rounds, as_loaded
@@ -174,6 +174,14 @@ def test_streamed_metrics_are_never_shuffled_as_one_row_per_kpi(spark, awkward_d
     assert "period_date" in shuffled and "kpi_name" not in shuffled
 
 
+def test_metrics_by_period_are_never_shuffled_as_one_row_per_kpi(spark, awkward_dir, target, written_shuffles):
+    leads, persons = load(spark, awkward_dir, "fact_leads"), load(spark, awkward_dir, "dim_persons")
+    build_by_period(leads, persons, target)
+    assert refresh_persons(leads, persons, load(spark, awkward_dir, "dim_persons_next"), target).superseded_folders()
+    shuffled = set().union(*written_shuffles)
+    assert "period_date" in shuffled and "kpi_name" not in shuffled
+
+
 def test_inputs_are_parsed_once_and_only_inside_the_window(spark, awkward_dir):
     window = MergeWindow(date(2025, 1, 1), date(2025, 2, 1))
     plan = plan_of(saves_of(load(spark, awkward_dir, "calculations")).where(window.covers()))
