@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.times import on_days, period_start
+from loadwright.operators.skew import HotKeys
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.tables import Partitioning, Table
 
@@ -45,14 +46,13 @@ def paired_counts(
     """Partial counts with each period's first day, the attributes and a column per KPI, null where no message counts.
 
     A message counts once for each row of its person, and once under null attributes if there is
-    none. Both sides are aggregated before they meet, so a busy person joins with one row per week
-    and copies of a person become a factor.
+    none. Messages are aggregated before the join, so a busy person joins with one row per week,
+    and the copies of a person with very many rows become a factor.
     """
     per_person = leads.groupBy("person_id", *_period_starts(periods)).agg(
         *(F.expr(f"sum(int(lead_id IS NOT NULL)) FILTER (WHERE {applies}) AS {kpi}") for kpi, applies in KPIS.items())
     )
-    profiles = persons.groupBy("person_id", *attributes).agg(F.count("*").alias("copies"))
-    return per_person.join(profiles, "person_id", "left").selectExpr(
+    return per_person.join(_profiles(persons, attributes), "person_id", "left").selectExpr(
         *periods, *attributes, *(f"{kpi} * coalesce(copies, 1) AS {kpi}" for kpi in KPIS)
     )
 
@@ -157,6 +157,17 @@ def read_with_refreshed(table: Table) -> DataFrame:
     return table.read().withColumn("refreshed", BY_PERIOD.value.isin(table.marks.get(REFRESHED, [])))
 
 
+def _profiles(persons: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The persons' rows with how many `copies` each stands for. Merging takes a shuffle, so only hot ids get it."""
+    rows, hot = persons.select("person_id", *attributes), HotKeys.of(persons, ["person_id"])
+    single = rows.withColumn("copies", F.lit(1))
+    if not hot:
+        return single
+    is_hot = hot.include(["person_id"])
+    merged = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return single.where(~is_hot).unionByName(merged)
+
+
 def _recount(leads: DataFrame, persons: DataFrame, period_starts: DataFrame, target: str) -> Table:
     table = open_by_period(leads.sparkSession, target)
     touched = table.partitions_of(_per_period(period_starts))

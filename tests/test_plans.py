@@ -166,6 +166,25 @@ def test_the_metrics_scan_each_input_once_and_skip_unused_columns(spark, awkward
     assert "agent_id" not in plan
 
 
+def test_the_metrics_shuffle_the_persons_once(spark, awkward_dir, target, written_shuffles, unaided):
+    build_by_period(load(spark, awkward_dir, "fact_leads"), load(spark, awkward_dir, "dim_persons"), target)
+    assert sum({"person_id", "country"} <= columns for columns in written_shuffles) == 1
+
+
+def test_the_copies_of_a_hot_person_are_merged_before_the_join(spark, skewed, unaided):
+    persons = frame(spark, "dim_persons", []).unionByName(skewed.selectExpr("key AS person_id"), True)
+    sent = {0: "OPEN", 1: "CONTACTED", None: "QUALIFIED"}
+    leads = frame(spark, "fact_leads", [{"lead_id": 1, "person_id": key, "status": sent[key]} for key in sent])
+    weekly = kpi_matrix(leads, persons).where("period_type = 'year-week'")
+    assert values(weekly, "kpi_name", "kpi_value") == [
+        ("count_leads_contacted", "1"),
+        ("count_leads_generated", "200002"),
+        ("count_leads_open", "200000"),
+        ("count_leads_qualified", "1"),
+    ]
+    assert "partial_count" in plan_of(weekly).partition("Join")[2]
+
+
 def test_streamed_metrics_are_never_shuffled_as_one_row_per_kpi(spark, awkward_dir, target, tmp_path, written_shuffles):
     landing, persons = str(tmp_path / "landing"), load(spark, awkward_dir, "dim_persons")
     load(spark, awkward_dir, "fact_leads").repartition(2).write.parquet(landing)
