@@ -17,15 +17,24 @@ from loadwright.sources.tables import Marks, Table
 Rebuild = Callable[[DataFrame], DataFrame]
 
 
-def fold_into(table: Table, rows: DataFrame, combine: Rebuild, marks: Marks = None, *, clustered: bool = False) -> None:
+def fold_into(
+    table: Table,
+    rows: DataFrame,
+    combine: Rebuild,
+    marks: Marks = None,
+    *,
+    clustered: bool = False,
+    origin: DataFrame | None = None,
+) -> None:
     """Replace the partitions that `rows` fall into by `combine` of their old and new rows.
 
-    Rows that `combine` merges must share a partition. `rows` is evaluated twice.
+    Rows that `combine` merges must share a partition. `rows` is evaluated twice, unless a cheaper
+    `origin` that falls into exactly the same partitions is given to find those.
     With `clustered`, `combine` gathers its result for the table itself, which is then not shuffled again.
     """
     touched = []
     if table.partitions:
-        touched = table.partitions_of(rows)
+        touched = table.partitions_of(rows if origin is None else origin)
         rows = table.read(touched).unionByName(rows)
     if clustered:
         table.write(clustered=combine(rows), replacing=touched, marks=marks)

@@ -63,14 +63,17 @@ def kpi_counts(
     attributes: Sequence[str],
     periods: Sequence[str] = PERIODS,
     arrange: Arrange = None,
+    partial: bool = False,
 ) -> DataFrame:
     """One row per KPI, period and attribute values that has a message, with a numeric kpi_value.
 
     `periods` are any of day, week, month, quarter and year. `arrange` may filter or shuffle the counts
-    while they have a column per KPI, and so up to six times fewer rows.
+    while they have a column per KPI, and so up to six times fewer rows. With `partial`, a count may
+    come in several rows, which saves a shuffle for a caller that adds them up with others anyway.
     """
-    groups = _per_period(paired_counts(leads, persons, attributes, periods), periods).groupBy(*PERIOD, *attributes)
-    counts = groups.agg(*_kpi_sums())
+    counts = _per_period(paired_counts(leads, persons, attributes, periods), periods)
+    if not partial:
+        counts = counts.groupBy(*PERIOD, *attributes).agg(*_kpi_sums())
     return _per_kpi(arrange(counts) if arrange else counts)
 
 
@@ -80,9 +83,9 @@ def as_published(counts: DataFrame) -> DataFrame:
     return counts.select("kpi_name", F.col("kpi_value").cast("string"), level, *PERIOD, *ATTRIBUTES)
 
 
-def kpi_matrix(leads: DataFrame, persons: DataFrame, arrange: Arrange = None) -> DataFrame:
+def kpi_matrix(leads: DataFrame, persons: DataFrame, arrange: Arrange = None, partial: bool = False) -> DataFrame:
     """The metrics table, from one scan of each input instead of one per KPI and period type."""
-    return as_published(kpi_counts(leads, persons, ATTRIBUTES, arrange=arrange))
+    return as_published(kpi_counts(leads, persons, ATTRIBUTES, arrange=arrange, partial=partial))
 
 
 def kpi_levels(leads: DataFrame, persons: DataFrame, levels: Sequence[Sequence[str]]) -> DataFrame:
@@ -110,6 +113,11 @@ def open_by_period(spark: SparkSession, target: str) -> Table:
     return Table(spark, target, partitioning=BY_PERIOD)
 
 
+def periods_of(leads: DataFrame) -> DataFrame:
+    """The week and the month that each message counts in, whoever its person is."""
+    return _per_period(leads.select(*_period_starts(PERIODS)))
+
+
 def added_up_for(table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Metrics `rows` with those of one KPI, period and attribute values added up, clustered for a table by period.
 

@@ -10,7 +10,7 @@ from loadwright.functions.times import seconds_between
 from loadwright.operators.joins import asof_join, narrowed_to
 from loadwright.operators.merges import fold_into, rebuild_keys
 from loadwright.plans.leads.journeys import timed
-from loadwright.plans.leads.metrics import added_up_for, kpi_matrix, open_by_period
+from loadwright.plans.leads.metrics import added_up_for, kpi_matrix, open_by_period, periods_of
 from loadwright.sources.datasets import SCHEMAS
 from loadwright.sources.scratch import Scratch
 from loadwright.sources.tables import Marks, Partitioning, Table
@@ -26,8 +26,14 @@ def track_metrics(feed: Feed, persons: DataFrame, target: str) -> StreamingQuery
 
     def add_counts(batch: DataFrame, table: Table, marks: Marks) -> None:
         with Scratch(spark) as scratch:
-            counts = scratch.keep(kpi_matrix(batch, narrowed_to(persons, batch, ["person_id"])))
-            fold_into(table, counts, lambda rows: added_up_for(table, rows, scratch), marks, clustered=True)
+            fold_into(
+                table,
+                kpi_matrix(batch, narrowed_to(persons, batch, ["person_id"]), partial=True),
+                lambda rows: added_up_for(table, rows, scratch),
+                marks,
+                clustered=True,
+                origin=periods_of(batch),
+            )
 
     return feed.load(feed.rows(spark, SCHEMAS["fact_leads"]), lambda: open_by_period(spark, target), add_counts)
 

@@ -193,6 +193,15 @@ def test_streamed_metrics_are_never_shuffled_as_one_row_per_kpi(spark, awkward_d
     assert "period_date" in shuffled and "kpi_name" not in shuffled
 
 
+def test_a_streamed_batch_is_counted_and_added_in_one_shuffle(spark, awkward_dir, target, tmp_path, written_shuffles):
+    landing, persons = str(tmp_path / "landing"), load(spark, awkward_dir, "dim_persons")
+    for _ in range(2):
+        load(spark, awkward_dir, "fact_leads").write.mode("append").parquet(landing)
+        written_shuffles.clear()
+        track_metrics(Feed(landing), persons, target).awaitTermination()
+        assert sum("period_date" in columns and "task" not in columns for columns in written_shuffles) == 1
+
+
 def test_metrics_by_period_are_never_shuffled_as_one_row_per_kpi(spark, awkward_dir, target, written_shuffles):
     leads, persons = load(spark, awkward_dir, "fact_leads"), load(spark, awkward_dir, "dim_persons")
     build_by_period(leads, persons, target)

@@ -127,6 +127,16 @@ def test_streamed_metrics_keep_zeros_nulls_and_copies_across_empty_batches(spark
     ]
 
 
+def test_a_batch_of_messages_rewrites_only_its_own_weeks_and_months(spark, feed, target, deliver):
+    persons = frame(spark, "dim_persons", [])
+    old = [{"lead_id": 1, "kafka_created": at(day)} for day in ("2025-01-01", "2025-01-31")]
+    new = [*[{"lead_id": 1, "kafka_created": at("2025-02-01")}] * 2, {}]
+    deliver("fact_leads", lambda: track_metrics(feed, persons, target), old, new)
+    table = Table(spark, target)
+    assert bag(table.read().collect()) == bag(kpi_matrix(frame(spark, "fact_leads", old + new), persons).collect())
+    assert [folder.rpartition("=")[2] for folder in table.superseded_folders()] == ["year-week_2025-01-27"]
+
+
 def test_a_contact_is_found_whether_it_arrives_before_or_after_the_opening(spark, feed, target, deliver):
     def message(lead, status, time):
         return {"lead_id": lead, "status": status, "kafka_created": at(time)}
