stream_lead_kpi_matrix: sum a first batch by month

Symptom: Streaming 10 MB of messages and persons into the metrics table wrote and read 120 MB of shuffle.
Evidence: Adding up the first batch shuffled 190,938 rows (10.8 MB), repeating the seven attributes for a month and for each of its weeks.
Fix: While the table is empty, a month and the weeks that start in it are summed in one row and split after the shuffle. Later batches keep their plan, since stored rows are read period by period and would only take more memory.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 596 -> 587 s, shuffle 2.13 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.56 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 111 MB; at 6 GB of input CPU 1395 -> 1144 s, shuffle 8.90 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 3.14 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 352 MB; with hot keys, at 1 GB of input CPU 565 -> 542 s, shuffle 1.93 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.55 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 168 -> 111 MB.

@@ -25,6 +25,8 @@ KPIS = {
 PERIODS = ("week", "month")
 PERIOD = ["period_type", "period_date"]
 LONGEST_PERIOD = timedelta(days=31)
+# The most weeks that can start in one month.
+WEEKS_PER_MONTH = 5
 
 # The label by which dashboards select the level with all seven attributes.
 FULL_LEVEL = (
@@ -122,10 +124,14 @@ def added_up_for(table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Metrics `rows` with those of one KPI, period and attribute values added up, clustered for a table by period.
 
     The KPIs are shuffled side by side, so their period and attributes travel once and not once for each.
+    In a first load, so are the periods of a month. Stored rows are read period by period, and would only get wider.
     """
     value = F.col("kpi_value").cast("bigint")
     side_by_side = rows.withColumns({kpi: F.when(F.col("kpi_name") == kpi, value) for kpi in KPIS})
-    counts = side_by_side.groupBy(*PERIOD, *ATTRIBUTES).agg(*_kpi_sums())
+    if table.partitions:
+        counts = side_by_side.groupBy(*PERIOD, *ATTRIBUTES).agg(*_kpi_sums())
+    else:
+        counts = _added_up_by_month(side_by_side)
     return as_published(_per_kpi(_gathered_for(table, counts, scratch)))
 
 
@@ -189,6 +195,24 @@ def _recount(leads: DataFrame, persons: DataFrame, period_starts: DataFrame, tar
     return table
 
 
+def _added_up_by_month(counts: DataFrame) -> DataFrame:
+    """The sum of each KPI per period and attribute values, for counts that come in pairs of a week and a month.
+
+    A month and the weeks that start in it are summed in one row, so their attributes are shuffled once.
+    """
+    # Place 0 is the month, and its weeks follow. The week without a date is the first of the month without one.
+    place_in_month = F.expr("if(period_type = 'year-month', 0, coalesce(ceil(day(period_date) / 7), 1))")
+    in_months = counts.withColumns({"place": place_in_month, "period_date": F.trunc("period_date", "month")})
+    weeks = [f"'year-week', next_day(period_date - 1, 'Monday') + {7 * week}" for week in range(WEEKS_PER_MONTH)]
+    sums, rows = [], []
+    for place, period in enumerate(["'year-month', period_date", *weeks]):
+        sums += [F.expr(f"sum({kpi}) FILTER (WHERE place = {place}) AS {kpi}_{place}") for kpi in KPIS]
+        rows.append(", ".join([period, *(f"{kpi}_{place}" for kpi in KPIS)]))
+    months = in_months.groupBy("period_date", *ATTRIBUTES).agg(*sums)
+    periods = f"stack({len(rows)}, {', '.join(rows)}) AS ({', '.join([*PERIOD, *KPIS])})"
+    return months.selectExpr(*ATTRIBUTES, periods).dropna(how="all", subset=list(KPIS))
+
+
 def _gathered_for(table: Table, counts: DataFrame, scratch: Scratch) -> DataFrame:
     """Counts with a column per KPI, shuffled to their periods in tasks sized for the rows that they will become."""
     kpi_rows = sum(F.col(kpi).isNotNull().cast("int") for kpi in KPIS)

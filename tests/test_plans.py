@@ -202,6 +202,14 @@ def test_a_streamed_batch_is_counted_and_added_in_one_shuffle(spark, awkward_dir
         assert sum("period_date" in columns and "task" not in columns for columns in written_shuffles) == 1
 
 
+def test_only_a_first_batch_is_summed_by_month(spark, awkward_dir, target, tmp_path, written_shuffles):
+    landing, persons = str(tmp_path / "landing"), load(spark, awkward_dir, "dim_persons")
+    load(spark, awkward_dir, "fact_leads").repartition(2).write.parquet(landing)
+    track_metrics(Feed(landing, files_per_batch=1), persons, target).awaitTermination()
+    sums = [columns for columns in written_shuffles if {"period_date", "sum"} <= columns]
+    assert ["period_type" in columns for columns in sums] == [False, True]
+
+
 def test_metrics_by_period_are_never_shuffled_as_one_row_per_kpi(spark, awkward_dir, target, written_shuffles):
     leads, persons = load(spark, awkward_dir, "fact_leads"), load(spark, awkward_dir, "dim_persons")
     build_by_period(leads, persons, target)

@@ -127,6 +127,16 @@ def test_streamed_metrics_keep_zeros_nulls_and_copies_across_empty_batches(spark
     ]
 
 
+def test_a_first_batch_keeps_fifth_weeks_and_weeks_that_span_two_months(spark, feed, target, deliver):
+    persons = frame(spark, "dim_persons", [{"person_id": 1, "country": "a"}] * 2)
+    days = ["1969-12-31", "2024-02-29", "2024-07-01", "2024-07-29", "2024-10-07", "2024-12-31", "2025-01-01", None]
+    senders = [{"lead_id": 1, "person_id": 1, "status": "OPEN"}, {"status": ""}, {}]
+    sent = [{**sender, "kafka_created": day and at(day)} for day in days for sender in senders] * 2
+    deliver("fact_leads", lambda: track_metrics(feed, persons, target), sent)
+    rebuilt = kpi_matrix(frame(spark, "fact_leads", sent), persons)
+    assert bag(Table(spark, target).read().collect()) == bag(rebuilt.collect())
+
+
 def test_a_batch_of_messages_rewrites_only_its_own_weeks_and_months(spark, feed, target, deliver):
     persons = frame(spark, "dim_persons", [])
     old = [{"lead_id": 1, "kafka_created": at(day)} for day in ("2025-01-01", "2025-01-31")]
