@@ -69,7 +69,7 @@ def take_in(
     """
     is_save = F.col("has_entries") & (True if wanted is None else wanted)
     is_flawed = F.col("flaw").isNotNull()
-    parsed = parse(documents).where(is_flawed | is_save).drop("has_entries")
+    parsed = parse(documents, as_read=True).where(is_flawed | is_save).drop("has_entries")
     if refusal is not None:
         parsed = computed_once(parsed, inputs=F.col("inputs")).withColumn("flaw", F.coalesce("flaw", refusal))
     parsed = parsed.withColumns(

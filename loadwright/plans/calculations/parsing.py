@@ -50,16 +50,16 @@ NAMES_AND_VALUES = """if(
     transform(exact.inputs, entry -> named_struct('name', entry.name, 'value', entry.value)))"""
 
 
-def parse(documents: DataFrame, with_types: bool = False) -> DataFrame:
+def parse(documents: DataFrame, with_types: bool = False, *, as_read: bool = False) -> DataFrame:
     """Each document with its id, times, flaw (null if it is well-formed), has_entries and inputs.
 
     inputs holds the entries, each with name and value. Those of a plain document are only read if it passes
     the filters on the other columns. `with_types` adds each value's JSON type, which only the exact reader knows.
-    No document can make this fail.
+    With `as_read`, documents in enough files are parsed where they are read. No document can make this fail.
     """
     text = F.col("json_string")
     is_plain = F.lit(False) if with_types else (F.octet_length(text) < PLAIN_BYTES) & text.rlike(_spaced(DOCUMENT))
-    routed = computed_once(spread(documents).select(text), is_plain=is_plain)
+    routed = computed_once(spread(documents, as_read=as_read).select(text), is_plain=is_plain)
     read = routed.withColumn("exact", read_exactly(F.when(~F.col("is_plain"), text)))
 
     def head(group: int, field: str, sql_type: str) -> Column:

@@ -13,7 +13,8 @@ from loadwright.plans.calculations.last_values import build_wide
 from loadwright.plans.calculations.merge import backfill_calculations, merge_calculations
 from loadwright.plans.calculations.purge import purge_deleted
 from loadwright.plans.calculations.table import open_wide
-from tests.support import at, document, documents, values
+from loadwright.sources.datasets import load
+from tests.support import at, bag, document, documents, values
 
 TODAY = date(2025, 3, 3)
 FIRST_DAY = date(2024, 11, 1)
@@ -159,3 +160,14 @@ def test_last_values_withstand_ties_copies_and_nulls(spark, target, request, is_
         ("a", at("2024-11-01"), at("2025-01-02"), "13", NONE),
         ("b", at("2024-11-01"), at("2025-01-02"), NONE, NONE),
     ]
+
+
+def test_last_values_and_quarantine_do_not_depend_on_the_number_of_files(spark, awkward_dir, tmp_path):
+    once = load(spark, awkward_dir, "calculations").union(documents(spark, [None, ""]))
+    few, many = str(tmp_path / "few"), str(tmp_path / "many")
+    stored = []
+    for path, files in ((few, 1), (many, spark.sparkContext.defaultParallelism)):
+        once.union(once).repartition(files).write.parquet(path)
+        table = build_wide(spark.read.parquet(path), f"{path}-wide")
+        stored.append([bag(part.read().collect()) for part in (table, table.side_table("quarantine"))])
+    assert all(stored[0]) and stored[0] == stored[1]

@@ -14,7 +14,7 @@ from loadwright.operators.ordered import Ordering
 from loadwright.plans.agents.history import build_staging
 from loadwright.plans.agents.messages import readable
 from loadwright.plans.calculations.changes import read_feed
-from loadwright.plans.calculations.documents import saves_of
+from loadwright.plans.calculations.documents import saves_of, take_in
 from loadwright.plans.calculations.last_values import last_entries
 from loadwright.plans.calculations.merge import MergeWindow, backfill_calculations, merge_calculations
 from loadwright.plans.calculations.pivot import newest_rows, sparse_rows
@@ -225,6 +225,17 @@ def test_inputs_are_parsed_once_and_only_inside_the_window(spark, awkward_dir):
     assert plan.index("from_json") < plan.index("2025-01-01")
 
 
+def test_an_intake_deals_documents_out_only_from_fewer_files_than_cores(spark, awkward_dir, target, written_shuffles):
+    few, cores = load(spark, awkward_dir, "calculations"), spark.sparkContext.defaultParallelism
+    few.repartition(cores).write.parquet(target)
+    many = spark.read.parquet(target)
+    for exported, is_dealt_out in ((many, False), (few, len(few.inputFiles()) < cores)):
+        written_shuffles.clear()
+        take_in(exported, Scratch(spark))
+        assert bool(written_shuffles) == is_dealt_out
+    assert "Exchange" in plan_of(saves_of(many))
+
+
 def test_older_saves_are_dropped_before_the_only_shuffle(spark, awkward_dir):
     plan = plan_of(newest_rows(Scratch(spark).keep(saves_of(load(spark, awkward_dir, "calculations")))))
     assert plan.count("Exchange") == 1 and "WindowGroupLimit" in plan.partition("Exchange")[2]
