lead_kpi_person_change: sum a month with its weeks

Symptom: Building and refreshing the metrics from 11 MB of messages and persons wrote and read 93 MB of shuffle.
Evidence: Adding up the counts took 19.1 MB in the build and 8.5 MB in the refresh, repeating the seven attributes for a month and for each of its weeks.
Fix: Both now sum a month and the weeks that start in it in one row, split after the shuffle. Untouched periods are still dropped first. The refresh after new messages takes the same route.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 460 -> 500 s, shuffle 1.14 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 114 MB; at 6 GB of input CPU 1132 -> 1119 s, shuffle 5.59 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.72 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 537 -> 445 MB; with hot keys, at 1 GB of input CPU 475 -> 482 s, shuffle 1.08 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 143 -> 114 MB.

@@ -139,8 +139,7 @@ def build_by_period(leads: DataFrame, persons: DataFrame, target: str) -> Table:
     """The first build of a table that `refresh_periods` and `refresh_persons` keep current."""
     table = open_by_period(leads.sparkSession, target)
     with Scratch(table.spark) as scratch:
-        rows = kpi_matrix(leads, persons, lambda counts: _gathered_for(table, counts, scratch))
-        table.overwrite(clustered=rows, marks={REFRESHED: []})
+        table.overwrite(clustered=_counted_for(table, leads, persons, scratch), marks={REFRESHED: []})
     return table
 
 
@@ -188,13 +187,24 @@ def _recount(leads: DataFrame, persons: DataFrame, period_starts: DataFrame, tar
     if touched:
         leads, is_touched = leads.where(_can_fall_into(touched)), BY_PERIOD.value.isin(touched)
         with Scratch(table.spark) as scratch:
-            rows = kpi_matrix(leads, persons, lambda counts: _gathered_for(table, counts.where(is_touched), scratch))
+            rows = _counted_for(table, leads, persons, scratch, is_touched)
             table.write(clustered=rows, replacing=touched, marks={REFRESHED: touched})
     elif table.marks.get(REFRESHED):
         table.write(marks={REFRESHED: []})
     return table
 
 
+def _counted_for(
+    table: Table, leads: DataFrame, persons: DataFrame, scratch: Scratch, wanted: Column | None = None
+) -> DataFrame:
+    """The metrics of all periods or the `wanted` ones, clustered for a table by period."""
+
+    def arrange(counts: DataFrame) -> DataFrame:
+        return _gathered_for(table, _added_up_by_month(counts if wanted is None else counts.where(wanted)), scratch)
+
+    return kpi_matrix(leads, persons, arrange, partial=True)
+
+
 def _added_up_by_month(counts: DataFrame) -> DataFrame:
     """The sum of each KPI per period and attribute values, for counts that come in pairs of a week and a month.
 

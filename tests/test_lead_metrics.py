@@ -117,3 +117,14 @@ def test_removing_a_repeated_person_moves_their_counts_to_null_attributes(spark,
     for _ in range(2):
         table = refresh_persons(leads, before, after, target)
         assert weekly(table) == [(None, "count_leads_generated", "2"), (None, "count_unknown", "0")]
+
+
+def test_a_week_is_refreshed_without_the_month_that_it_starts_in(spark, target):
+    sent = [(1, "2025-01-01"), (2, "2024-12-31"), (2, "2024-12-02"), (None, "2024-12-30"), (2, None)] * 2
+    rows = [{"lead_id": 1, "person_id": person, "kafka_created": time and at(time)} for person, time in sent]
+    leads, before = frame(spark, "fact_leads", rows), frame(spark, "dim_persons", [{"person_id": 1}])
+    after = frame(spark, "dim_persons", [{"person_id": 1, "country": "a"}] * 2)
+    assert bag(build_by_period(leads, before, target).read().collect()) == bag(kpi_matrix(leads, before).collect())
+    table = refresh_persons(leads, before, after, target)
+    assert bag(table.read().collect()) == bag(kpi_matrix(leads, after).collect())
+    assert refreshed_periods(table) == ["year-month_2025-01-01", "year-week_2024-12-30"]

@@ -218,6 +218,14 @@ def test_metrics_by_period_are_never_shuffled_as_one_row_per_kpi(spark, awkward_
     assert "period_date" in shuffled and "kpi_name" not in shuffled
 
 
+def test_a_build_and_a_refresh_sum_a_month_with_its_weeks(spark, awkward_dir, target, written_shuffles):
+    leads, persons = load(spark, awkward_dir, "fact_leads"), load(spark, awkward_dir, "dim_persons")
+    build_by_period(leads, persons, target)
+    refresh_persons(leads, persons, load(spark, awkward_dir, "dim_persons_next"), target)
+    sums = [columns for columns in written_shuffles if {"period_date", "sum"} <= columns]
+    assert ["period_type" in columns for columns in sums] == [False, False]
+
+
 def test_inputs_are_parsed_once_and_only_inside_the_window(spark, awkward_dir):
     window = MergeWindow(date(2025, 1, 1), date(2025, 2, 1))
     plan = plan_of(saves_of(load(spark, awkward_dir, "calculations")).where(window.covers()))
